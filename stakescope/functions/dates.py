@@ -21,6 +21,11 @@ def epoch_start(epoch: int) -> datetime:
     return midnight(ANCHOR_DATE) + timedelta(days=(epoch - ANCHOR_EPOCH) * DAYS_PER_EPOCH)
 
 
+def next_month(day: date) -> date:
+    """Return the first day of the month after a date's."""
+    return (day.replace(day=1) + timedelta(days=31)).replace(day=1)
+
+
 def unix_day(seconds: Column) -> Column:
     """Return the UTC date of a number of Unix seconds; null beyond the range of dates."""
     return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).try_cast("int"))
@@ -54,6 +59,20 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+def _chain_seconds(instant: Column | str) -> Column:
+    return F.unix_seconds(instant) - int(epoch_start(0).timestamp())
+
+
+def epoch_of(instant: Column | str) -> Column:
+    """Return the epoch that a timestamp lies in."""
+    return F.floor(_chain_seconds(instant) / SECONDS_PER_EPOCH)
+
+
+def seconds_into_epoch(instant: Column | str) -> Column:
+    """Return how long a timestamp's epoch has been running."""
+    return F.pmod(_chain_seconds(instant), SECONDS_PER_EPOCH)
+
+
 def epoch_date(epoch: Column) -> Column:
     """Return the first whole UTC day of an epoch."""
     days_before_anchor = F.floor((ANCHOR_EPOCH - epoch) * DAYS_PER_EPOCH)

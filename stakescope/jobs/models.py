@@ -57,7 +57,7 @@ def publish_views(raw: RawTables) -> Models:
             "stg_blocks": staging.stage_blocks(raw.blocks),
             "stg_sol_price": staging.stage_prices(raw.prices),
             "int_validator_daily_rewards": rewards.daily_rewards(totals),
-            "int_validator_summary": rewards.validator_summary(rewards.lifetime_totals(totals)),
+            "int_validator_summary": rewards.validator_summary(totals),
             "int_daily_network_stats": rewards.daily_network_stats(totals),
         }
     )

@@ -40,7 +40,7 @@ class Progress:
         if self.is_finished(task):
             log.info("Task %s has already finished", task)
             return
-        self._marker(task).write(finished_by=None)
+        self._marker(task).unset()
         try:
             result = work()
         except Exception:

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakescope.operators.periods import broadcast_calendar
 from stakescope.operators.staging import active_validators, stage_snapshots
 from stakescope.scratch import checkpoint
 
@@ -76,7 +77,7 @@ def _cases(snapshots: DataFrame, horizon_days: int) -> DataFrame:
         .withColumn("day_number", F.unix_date("snapshot_date"))
         .withColumns({"inputs": F.array(*[it.cast("double") for it in features]), "stays": stays})
         .where("is_active")
-        .join(F.broadcast(decided), "snapshot_date", "left")
+        .join(broadcast_calendar(decided), "snapshot_date", "left")
         .select(
             "vote_pubkey",
             "snapshot_date",

@@ -1,25 +1,37 @@
 """Each validator's voting income for a coming month.
 
 Rewards are paid once an epoch, so scaling last month by its length miscounts the payouts, and
-it carries outliers, pauses and departures forward. The forecast is instead the validator's
-median income of its last epochs, times the payouts that fall into the month.
+it carries outliers, pauses and departures forward. The forecast starts instead from a
+validator's usual income per epoch and its *state*: how long it has been silent, whether its
+income is falling, and whether it is paid only now and then. Backtests on the month before tell
+what share of their usual income the validators in each state went on to earn.
 """
 
-import calendar
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import exact_sum, to_sol
-from stakescope.functions.dates import SECONDS_PER_EPOCH, epoch_start, midnight
+from stakescope.functions.dates import (
+    SECONDS_PER_EPOCH,
+    epoch_of,
+    epoch_start,
+    midnight,
+    next_month,
+    seconds_into_epoch,
+)
 from stakescope.scratch import checkpoint
 
-# The finished epochs that the usual income is taken from.
-RECENT_EPOCHS = 4
+# The finished epochs that a validator is judged by, and the latest payouts among them whose
+# median is its usual income.
+LOOKBACK_EPOCHS = 12
+USUAL_PAYOUTS = 4
 
-# A validator that was paid in none of this many finished epochs, nor since, has stopped.
-SILENT_EPOCHS = 2
+# The number of backtests, each starting one epoch before the last.
+BACKTESTS = 3
+
+_STATE = ["silence", "is_falling", "is_sporadic"]
 
 
 def forecast_month(staged: DataFrame, month: date) -> DataFrame:
@@ -28,14 +40,11 @@ def forecast_month(staged: DataFrame, month: date) -> DataFrame:
     Beside ``forecast_sol`` stand ``baseline_sol``, the month before scaled to the same length,
     and ``actual_sol``, what the validator then earned.
     """
-    end = month + timedelta(days=calendar.monthrange(month.year, month.month)[1])
-    previous = (month - timedelta(days=1)).replace(day=1)
+    previous, end = (month - timedelta(days=1)).replace(day=1), next_month(month)
 
-    def earned(first: date, until: date):
-        day = F.col("reward_date")
-        return F.zeroifnull(
-            to_sol(exact_sum(F.when((day >= first) & (day < until), F.col("lamports"))))
-        )
+    def earned(first: date, until: date) -> Column:
+        is_within = (F.col("reward_date") >= first) & (F.col("reward_date") < until)
+        return F.zeroifnull(to_sol(exact_sum(F.when(is_within, F.col("lamports")))))
 
     months = (
         staged.where(F.col("block_timestamp") < midnight(end))
@@ -54,35 +63,80 @@ def forecast_month(staged: DataFrame, month: date) -> DataFrame:
 
 def forecast_income(staged: DataFrame, start: date, end: date) -> DataFrame:
     """Forecast the SOL of each recently paid validator from ``start`` until before ``end``."""
-    origin = int(epoch_start(0).timestamp())
-    running, _ = divmod(int(midnight(start).timestamp()) - origin, SECONDS_PER_EPOCH)
-    last, seconds_into_last = divmod(int(midnight(end).timestamp()) - origin, SECONDS_PER_EPOCH)
+    epoch_length = timedelta(seconds=SECONDS_PER_EPOCH)
+    running = (midnight(start) - epoch_start(0)) // epoch_length
+    horizon, into_last = divmod(midnight(end) - epoch_start(running), epoch_length)
+    if horizon < 1:
+        raise ValueError("A forecast has to reach into the next epoch")
 
     instant = F.col("block_timestamp")
-    elapsed = F.unix_seconds(instant) - origin
-    per_epoch = checkpoint(
-        staged.where((instant >= epoch_start(running - RECENT_EPOCHS)) & (instant < midnight(start)))
-        .groupBy("pubkey", (running - F.floor(elapsed / SECONDS_PER_EPOCH)).alias("age"))
+    oldest = running - horizon - BACKTESTS - LOOKBACK_EPOCHS
+    incomes = checkpoint(
+        staged.where((instant >= epoch_start(oldest)) & (instant < midnight(start)))
+        .groupBy("pubkey", (running - epoch_of(instant)).alias("age"))
         .agg(
             F.greatest(to_sol(exact_sum("lamports")), F.lit(0.0)).alias("sol"),
             F.expr("count(*) AS payouts"),
-            F.count_if(F.pmod(elapsed, SECONDS_PER_EPOCH) < seconds_into_last).alias("early"),
+            F.count_if(seconds_into_epoch(instant) < into_last.total_seconds()).alias("early"),
         )
     )
+    states = checkpoint(_states(incomes, horizon))
+    # One row for each of the twelve states. Whole percents leave the median few values to hold.
+    kept_shares = (
+        states.where("shift > 0 AND usual > 0")
+        .groupBy(_STATE)
+        .agg(F.expr(f"median(round(least(later / usual / {horizon}, 2), 2)) AS kept"))
+    )
     # The last epoch counts for the share of payouts that usually come early enough in an epoch.
-    early_share = per_epoch.where("age > 0").agg(F.expr("sum(early) / sum(payouts)")).scalar()
-    usual = F.expr("coalesce(median(sol) FILTER (WHERE age > 0), max(sol))")
+    early_share = incomes.where("age > 0").agg(F.expr("sum(early) / sum(payouts)")).scalar()
+    return (
+        states.where("shift = 0")
+        .join(F.broadcast(kept_shares), _STATE, "left")
+        .withColumns(
+            {
+                "expected": F.expr("coalesce(usual, later) * coalesce(kept, 1)"),
+                "epochs_ahead": horizon - 1 + F.zeroifnull(early_share),
+            }
+        )
+        .selectExpr(
+            "pubkey", "expected * epochs_ahead + greatest(expected - later, 0) AS forecast_sol"
+        )
+    )
+
+
+def _median(values: str) -> str:
+    middle = [f"get(array_sort({values}), int((size({values}) - {by}) div 2))" for by in (0, 1)]
+    return f"({middle[0]} + {middle[1]}) / 2"
+
+
+def _states(incomes: DataFrame, horizon: int) -> DataFrame:
+    """Describe each validator now, at ``shift`` 0, and as it was at the start of each backtest.
+
+    ``later`` is what it is known to have earned from then on, up to the horizon.
+    """
+    shifts = [0, *range(horizon, horizon + BACKTESTS)]
     return (
-        per_epoch.groupBy("pubkey")
+        incomes.withColumn("shift", F.explode(F.lit(shifts)))
+        .withColumn("age", F.expr("age - shift"))
+        .where(F.col("age").between(1 - horizon, LOOKBACK_EPOCHS))
+        .groupBy("pubkey", "shift")
         .agg(
-            usual.alias("usual"),
-            F.expr("coalesce(max(sol) FILTER (WHERE age = 0), 0) AS already_paid"),
-            F.expr("min(age) AS epochs_since_paid"),
+            F.expr("sort_array(collect_list(struct(age, sol)) FILTER (WHERE age > 0)) AS past"),
+            F.expr("coalesce(sum(sol) FILTER (WHERE age <= 0), 0) AS later"),
         )
-        .where(F.col("epochs_since_paid") <= SILENT_EPOCHS)
-        .withColumn("epochs_ahead", last - running - 1 + F.zeroifnull(early_share))
         .selectExpr(
             "pubkey",
-            "greatest(usual * epochs_ahead + greatest(usual - already_paid, 0), 0) AS forecast_sol",
+            "shift",
+            "later",
+            f"{_median(f'slice(past.sol, 1, {USUAL_PAYOUTS})')} AS usual",
+            """
+            CASE
+                WHEN array_min(past.age) <= 2 THEN 'none'
+                WHEN array_min(past.age) <= 7 THEN 'short'
+                WHEN size(past) > 0 THEN 'long'
+            END AS silence
+            """,
+            f"array_max(slice(past.sol, 1, 2)) < 0.8 * {_median('past.sol')} AS is_falling",
+            "size(past) < 0.6 * (array_max(past.age) - array_min(past.age) + 1) AS is_sporadic",
         )
     )

@@ -12,12 +12,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakescope.functions.dates import SECONDS_PER_EPOCH, epoch_date, epoch_start
+from stakescope.functions.dates import epoch_date, epoch_of
 from stakescope.operators.components import connected_components
 from stakescope.operators.joins import lookup, union_all
 from stakescope.operators.ownership import linked_vote_keys, with_operator
 from stakescope.operators.staging import stage_rewards, stage_snapshots
 from stakescope.scratch import checkpoint
+from stakescope.session import run_together
 
 # A change in log stake between two snapshots beyond the usual drift.
 STAKE_MOVE = 0.2
@@ -60,15 +61,16 @@ def _snapshot_events(snapshots: DataFrame) -> DataFrame:
 
 
 def _reward_events(rewards: DataFrame) -> DataFrame:
-    elapsed = F.unix_seconds("block_timestamp") - int(epoch_start(0).timestamp())
     history = Window.partitionBy("vote_pubkey").orderBy("epoch")
     paid_epochs = (
         stage_rewards(rewards.where("block_timestamp IS NOT NULL"))
-        .select(F.expr("pubkey AS vote_pubkey"), F.floor(elapsed / SECONDS_PER_EPOCH).alias("epoch"))
+        .select(F.expr("pubkey AS vote_pubkey"), epoch_of("block_timestamp").alias("epoch"))
         .distinct()
         .withColumn("missed", F.lead("epoch").over(history) - F.col("epoch") - 1)
+        .withColumn("always_missed", F.min("missed").over(Window.partitionBy("vote_pubkey")))
     )
-    pause = "if(missed > 0, 'unpaid for ' || missed || ' epochs', NULL)"
+    # Some validators are only ever paid every other epoch. That is a habit, not a row of events.
+    pause = "if(missed > always_missed, 'unpaid for ' || missed || ' epochs', NULL)"
     return _events(paid_epochs, epoch_date(F.col("epoch") + 1), pause)
 
 
@@ -130,28 +132,36 @@ def fingerprints(events: DataFrame, validators: int, least_surprise: float) -> D
 def hidden_operator_groups(
     snapshots: DataFrame, rewards: DataFrame, mev: DataFrame, odds: float = 100
 ) -> DataFrame:
-    """Group validators of different known operators that share a fingerprint.
+    """Give each vote key its group: the keys of other known operators that it acts in step with.
 
     A fingerprint must be so surprising that, if events were independent, only one in ``odds``
     would turn up at another validator by chance. Raise ``odds`` for fewer, surer groups. The
-    groups are leads to look into, so each member comes with its strongest evidence.
+    groups are leads to look into, so each member comes with its strongest evidence. A key
+    without a match is a group of one.
     """
-    validators = snapshots.agg(F.count_distinct("vote_pubkey")).first()[0] or 1
-    events = checkpoint(behaviour_events(snapshots, rewards, mev))
+    keys = checkpoint(snapshots.where("vote_pubkey IS NOT NULL").select("vote_pubkey").distinct())
+    validators = max(keys.count(), 1)
+    linked, events = run_together(
+        snapshots.sparkSession,
+        lambda: checkpoint(linked_vote_keys(snapshots)),
+        lambda: checkpoint(behaviour_events(snapshots, rewards, mev).join(keys, "vote_pubkey")),
+    )
     prints = fingerprints(events, validators, math.log(validators * odds))
-    prints = checkpoint(with_operator(prints, linked_vote_keys(snapshots), "vote_pubkey"))
-
-    shared = (
-        prints.groupBy("fingerprint")
-        .agg(F.expr("min(vote_pubkey) AS anchor"), F.expr("min(operator) < max(operator) AS is_news"))
-        .where("is_news")
+    prints = checkpoint(with_operator(prints, linked, "vote_pubkey"))
+    shared = prints.groupBy("fingerprint").agg(
+        F.expr("min(vote_pubkey) AS anchor"), F.expr("min(operator) < max(operator) AS is_news")
     )
-    matches = checkpoint(lookup(prints, shared, "fingerprint").where("is_news"))
+    matches = checkpoint(lookup(prints, shared.where("is_news"), "fingerprint").where("is_news"))
+
     groups = connected_components(matches.select("vote_pubkey", "anchor"))
+    evidence = matches.groupBy("vote_pubkey").agg(
+        F.expr("max(struct(surprise, fingerprint)) AS best")
+    )
     members = checkpoint(
-        matches.groupBy("vote_pubkey", "operator")
-        .agg(F.expr("max(struct(surprise, fingerprint)) AS best"))
-        .join(groups.toDF("vote_pubkey", "component"), "vote_pubkey")
+        with_operator(keys, linked, "vote_pubkey")
+        .join(evidence, "vote_pubkey", "left")
+        .join(groups.toDF("vote_pubkey", "component"), "vote_pubkey", "left")
+        .withColumn("component", F.coalesce("component", "vote_pubkey"))
     )
     sizes = members.groupBy("component").agg(
         F.expr("min(vote_pubkey) AS group_id"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stakescope.functions.amounts import WHOLE, exact_sum, ratio, to_sol
 from stakescope.operators.components import connected_components
 from stakescope.operators.distribution import doubled_median, measure
-from stakescope.operators.periods import attach_as_of
+from stakescope.operators.periods import attach_as_of, broadcast_calendar
 from stakescope.operators.ranking import rank_rows, sliced
 from stakescope.operators.staging import stage_blocks, stage_led_blocks, stage_snapshots
 from stakescope.scratch import checkpoint
@@ -171,7 +171,7 @@ def fee_spikes(blocks: DataFrame, deviations: int = 10) -> DataFrame:
 
     def with_doubled_median(rows: DataFrame, amount: str, name: str) -> DataFrame:
         per_day = measure(rows, "block_date", amount, **{name: doubled_median()})
-        return rows.join(F.broadcast(checkpoint(per_day.select("block_date", name))), "block_date")
+        return rows.join(broadcast_calendar(checkpoint(per_day.select("block_date", name))), "block_date")
 
     fees = checkpoint(
         stage_blocks(blocks.where("block_timestamp IS NOT NULL AND leader_reward IS NOT NULL"))
@@ -219,7 +219,7 @@ def blocks_vs_stake(blocks: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.expr("try_divide(sum(blocks_made), sum(stake_sol)) AS blocks_per_sol")
     )
     return (
-        nodes.join(F.broadcast(per_date), "snapshot_date")
+        nodes.join(broadcast_calendar(per_date), "snapshot_date")
         .withColumn("expected_blocks", F.expr("stake_sol * blocks_per_sol"))
         .withColumn("production_ratio", F.try_divide("blocks_made", "expected_blocks"))
         .drop("blocks_per_sol")

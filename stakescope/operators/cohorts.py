@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import exact_mean, percent
 from stakescope.functions.labels import EARNINGS_TIERS, earnings_tier
+from stakescope.operators.periods import broadcast_calendar
 from stakescope.operators.staging import stage_snapshots
 from stakescope.scratch import checkpoint
 from stakescope.settings import Costs
@@ -41,8 +42,8 @@ def survival_by_tier(
         later.select("snapshot_date")
         .distinct()
         .withColumn("validator_tier", F.explode(F.lit(list(EARNINGS_TIERS))))
-        .join(F.broadcast(sizes), "validator_tier")
-        .join(F.broadcast(survivors), ["validator_tier", "snapshot_date"], "left")
+        .join(broadcast_calendar(sizes), "validator_tier")
+        .join(broadcast_calendar(survivors), ["validator_tier", "snapshot_date"], "left")
         .withColumn("still_active", F.zeroifnull("still_active"))
         .withColumn("survival_pct", percent(F.col("still_active"), F.col("cohort_size")))
     )

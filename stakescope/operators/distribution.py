@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import WHOLE
 from stakescope.operators.joins import join_null_safe
+from stakescope.operators.periods import broadcast_calendar
 from stakescope.settings import NAKAMOTO_PERCENT
 
 BUCKETS_PER_DOUBLING = 32
@@ -145,7 +146,7 @@ def measure(frame: DataFrame, period: str, amount: str, **measures: Measure) ->
         # The first bucket keeps a period in the result even if no measure is defined for it.
         # Each measure opens at most two more per period, which bounds the broadcast.
         opened = buckets.where(reduce(operator.or_, places, F.expr("members_above = 0")))
-        inside = join_null_safe(values, F.broadcast(opened.drop("members", "amount")), keys)
+        inside = join_null_safe(values, broadcast_calendar(opened.drop("members", "amount")), keys)
         levels = inside.groupBy(inside.columns).agg(count)
 
     descending = Window.partitionBy(*keys).orderBy(F.desc("value"))

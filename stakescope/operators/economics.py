@@ -16,7 +16,7 @@ from stakescope.functions.amounts import (
 )
 from stakescope.functions.labels import earnings_tier, risk_level
 from stakescope.operators.joins import lookup
-from stakescope.operators.periods import attach_as_of, calendar_order
+from stakescope.operators.periods import attach_as_of, broadcast_calendar, calendar_order
 from stakescope.operators.prices import daily_prices, latest_price
 from stakescope.operators.rewards import mean_sol
 from stakescope.settings import DAYS_PER_MONTH, DAYS_PER_YEAR, LAMPORTS_PER_SOL, Costs
@@ -190,7 +190,7 @@ def network_risk_carried_price(
 def with_daily_value(totals: DataFrame, prices: DataFrame, costs: Costs = Costs()) -> DataFrame:
     """Add each total in SOL, whether it covers the vote cost, and its USD value on that day."""
     quotes = daily_prices(prices).withColumnRenamed("price_date", "reward_date")
-    return totals.join(F.broadcast(quotes), "reward_date", "left").select(
+    return totals.join(broadcast_calendar(quotes), "reward_date", "left").select(
         *totals.columns,
         to_sol("lamports").alias("total_reward_sol"),
         (F.col("lamports") >= costs.vote_lamports).alias("covers_vote_cost"),

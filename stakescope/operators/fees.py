@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stakescope.functions.amounts import percent
 from stakescope.functions.dates import utc_date
 from stakescope.operators.joins import join_null_safe
+from stakescope.operators.periods import broadcast_calendar
 from stakescope.scratch import checkpoint
 from stakescope.sources.schemas import FEE_EXPORT
 
@@ -65,17 +66,19 @@ def fee_mix(series: DataFrame) -> DataFrame:
 
     Shares are taken per day and then averaged, so that one extreme day cannot dominate.
     """
-    # Decimals let amounts that cancel out add up to exactly 0, which gives a day no shares.
     daily = series.groupBy("series", "fee_date").agg(
-        F.expr("sum(cast(value_sol AS decimal(38,15))) AS sol")
+        F.expr("sum(value_sol) AS sol"), F.expr("sum(abs(value_sol)) AS turnover")
+    )
+    # Amounts that cancel out leave a trace of rounding error, which must not count as a total.
+    all_series = daily.groupBy("fee_date").agg(
+        F.expr("if(abs(sum(sol)) > 1e-13 * sum(turnover), sum(sol), 0) AS day_sol")
     )
-    all_series = daily.groupBy("fee_date").agg(F.expr("sum(sol) AS day_sol"))
     means = checkpoint(
-        join_null_safe(daily, F.broadcast(all_series), ["fee_date"])
+        join_null_safe(daily, broadcast_calendar(all_series), ["fee_date"])
         .groupBy("series")
         .agg(
             F.expr("count(*) AS days"),
-            F.expr("double(sum(sol)) / count(*) AS avg_daily_sol"),
+            F.expr("avg(sol) AS avg_daily_sol"),
             F.avg(percent(F.col("sol"), F.col("day_sol"))).alias("avg_share_pct"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stakescope.functions.amounts import QUOTED, rounded_percent, to_sol
 from stakescope.functions.dates import epoch_start
 from stakescope.operators.joins import lookup, union_all
-from stakescope.operators.periods import presence_flows
+from stakescope.operators.periods import broadcast_calendar, presence_flows
 from stakescope.operators.ranking import rank_rows
 from stakescope.operators.staging import active_validators
 from stakescope.scratch import checkpoint
@@ -71,7 +71,7 @@ def client_adoption_flows(validator_responses: DataFrame) -> DataFrame:
     usable = pages.groupBy("period").agg(F.expr("count(reason) AS failed")).where("failed = 0")
     epochs = checkpoint(usable.select("period"))
     presence = (
-        pages.join(F.broadcast(epochs), "period")
+        pages.join(broadcast_calendar(epochs), "period")
         .selectExpr("period", "explode(array_compact(users)) AS member", "1 AS weight")
         .distinct()
     )

@@ -10,6 +10,7 @@ from stakescope.functions.amounts import rounded_percent, rounded_sol
 from stakescope.functions.json_values import json_integer, member, parse_object
 from stakescope.operators.distribution import measure, top_amount
 from stakescope.operators.joins import union_all
+from stakescope.operators.periods import broadcast_calendar
 from stakescope.scratch import checkpoint
 from stakescope.sources.responses import parse_mev_validators
 
@@ -61,7 +62,7 @@ def validator_mev(
 
     rows = (
         pages.drop("reason")
-        .join(F.broadcast(verdicts.where("reason IS NULL")), "epoch")
+        .join(broadcast_calendar(verdicts.where("reason IS NULL")), "epoch")
         .select("epoch", "total_network_mev_lamports", F.inline("entries"))
         .fillna({"identity_account": "", "priority_fee_rewards": 0, "running_bam": False})
         .select(
@@ -105,7 +106,7 @@ def mev_history(
     network_sol = rounded_sol(F.col("total_network_mev_lamports"), 4, half_even=True)
     rows = (
         verdicts.where("reason IS NULL")
-        .join(F.broadcast(measure(amounts, "epoch", "lamports", **tops)), "epoch", "left")
+        .join(broadcast_calendar(measure(amounts, "epoch", "lamports", **tops)), "epoch", "left")
         .select(
             "epoch",
             network_sol.alias("total_mev_sol"),

@@ -8,6 +8,7 @@ from stakescope.operators.components import connected_components
 from stakescope.operators.concentration import if_positive_total
 from stakescope.operators.distribution import measure, nakamoto, top_amount
 from stakescope.operators.joins import join_null_safe, lookup, union_all
+from stakescope.operators.periods import broadcast_calendar
 from stakescope.scratch import checkpoint
 
 
@@ -74,7 +75,7 @@ def operator_reward_concentration(totals: DataFrame, snapshots: DataFrame) -> Da
         "reward_date", "all_members AS validators", "fewest AS fewest_validators"
     )
     operators = measure(by_operator, "reward_date", "lamports", fewest=nakamoto(), top=top_amount(1))
-    return join_null_safe(operators, F.broadcast(keys), ["reward_date"]).select(
+    return join_null_safe(operators, broadcast_calendar(keys), ["reward_date"]).select(
         "reward_date",
         "validators",
         F.expr("all_members AS operators"),

@@ -13,6 +13,11 @@ def calendar_order(period: str) -> WindowSpec:
     return Window.orderBy(period)
 
 
+def broadcast_calendar(table: DataFrame) -> DataFrame:
+    """Broadcast a table that has, by construction, a fixed few rows per date or epoch."""
+    return F.broadcast(table)
+
+
 def attach_as_of(rows: DataFrame, day: str, table: DataFrame, since: str) -> DataFrame:
     """Give each row the calendar table's row with the greatest ``since`` not after its ``day``.
 
@@ -29,7 +34,7 @@ def attach_as_of(rows: DataFrame, day: str, table: DataFrame, since: str) -> Dat
     lookup_day = F.when(F.isnotnull(day), F.unix_date(F.least(day, newest)))
     return (
         rows.withColumn("lookup_day", lookup_day)
-        .join(F.broadcast(filled), "lookup_day", "left")
+        .join(broadcast_calendar(filled), "lookup_day", "left")
         .drop("lookup_day")
     )
 
@@ -57,7 +62,7 @@ def presence_flows(presence: DataFrame, periods: DataFrame) -> DataFrame:
                 "next_present": F.lead("period").over(own_periods),
             }
         )
-        .join(F.broadcast(timeline), "period")
+        .join(broadcast_calendar(timeline), "period")
         .withColumn("leaves", ~F.equal_null("next_present", "next_period"))
         .groupBy("period")
         .agg(

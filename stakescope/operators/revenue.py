@@ -11,7 +11,6 @@ from stakescope.functions.amounts import (
     QUOTED,
     WHOLE,
     exact_mean,
-    exact_sum,
     percent,
     ratio,
     rounded_percent,
@@ -24,7 +23,7 @@ from stakescope.operators.joins import lookup
 from stakescope.operators.mev import finished_mev_per_account
 from stakescope.operators.prices import latest_price
 from stakescope.operators.ranking import rank_rows
-from stakescope.operators.rewards import mean_sol
+from stakescope.operators.rewards import lifetime_totals_of_events, mean_sol
 from stakescope.operators.staging import stage_led_blocks
 from stakescope.settings import DAYS_PER_EPOCH, LAMPORTS_PER_SOL, Costs, ReportScope
 
@@ -62,18 +61,14 @@ def voting_rates(lifetime: DataFrame) -> DataFrame:
 
 def block_fee_rates(blocks: DataFrame) -> DataFrame:
     """Give each node key's mean fees per day with a block, and the exact fraction behind it."""
-    return (
-        stage_led_blocks(blocks)
-        .groupBy("leader", "block_date")
-        .agg(exact_sum("leader_reward").alias("lamports"))
-        .groupBy("leader")
-        .agg(F.expr("sum(lamports) AS fee_lamports"), F.expr("count(*) AS fee_days"))
-        .select(
-            F.expr("leader AS pubkey"),
-            mean_sol("fee_lamports", "fee_days").alias("daily_block_fees"),
-            "fee_lamports",
-            "fee_days",
-        )
+    fees = stage_led_blocks(blocks).selectExpr(
+        "leader AS pubkey", "block_date AS reward_date", "leader_reward AS lamports"
+    )
+    return lifetime_totals_of_events(fees).select(
+        "pubkey",
+        mean_sol("lamports", "active_days").alias("daily_block_fees"),
+        F.expr("lamports AS fee_lamports"),
+        F.expr("active_days AS fee_days"),
     )
 
 

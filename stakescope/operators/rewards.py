@@ -1,8 +1,8 @@
 """Voting rewards per validator and day, and the summaries drawn from them.
 
-``daily_totals`` is the only step that touches reward events. It aggregates before it shuffles,
-so a key with a third of all events still ends as one row a day. Everything else starts from its
-rows, called ``totals`` throughout, where a validator's history is bounded by the calendar.
+Reward events are aggregated before they are shuffled, so a key with a third of all events still
+ends as one row a day. Most operators start from those rows, called ``totals`` throughout, where
+a validator's history is bounded by the calendar.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,33 +40,59 @@ def daily_rewards(totals: DataFrame) -> DataFrame:
     )
 
 
+def _lifetime_sums() -> list[Column]:
+    return [
+        F.expr("count(reward_date) AS active_days"),
+        F.expr("count(lamports) AS paid_days"),
+        F.expr("sum(lamports) AS lamports"),
+    ]
+
+
 def lifetime_totals(totals: DataFrame) -> DataFrame:
-    """Reduce daily totals to one row per validator, still in exact lamports.
+    """Reduce daily totals to each validator's ``active_days``, ``paid_days`` and ``lamports``.
 
     ``paid_days`` counts the totals that have an amount, an undated one included. It is the
     divisor of every "daily" mean, which is thus per rewarded day and overstates the income of a
     validator that is rarely paid; see ``economics.calendar_day_profitability``.
     """
-    return totals.groupBy("pubkey").agg(
-        F.expr("count(reward_date) AS active_days"),
-        F.expr("count(lamports) AS paid_days"),
-        F.expr("sum(lamports) AS lamports"),
-        F.expr("min(lamports) AS least_lamports"),
-        F.expr("max(lamports) AS greatest_lamports"),
-        F.expr("min(reward_date) AS first_seen"),
-        F.expr("max(reward_date) AS last_seen"),
+    return totals.groupBy("pubkey").agg(*_lifetime_sums())
+
+
+def lifetime_totals_of_events(events: DataFrame) -> DataFrame:
+    """Give ``lifetime_totals`` straight from rows of ``pubkey``, ``reward_date`` and ``lamports``.
+
+    Days are kept as the bits of a long, so up to 64 of them cross the shuffle as one row. Use
+    this when nothing else needs the daily totals.
+    """
+    return (
+        events.withColumn("day", F.expr("shiftleft(1L, coalesce(unix_date(reward_date), 0) & 63)"))
+        .groupBy("pubkey", F.expr("shiftright(unix_date(reward_date), 6) AS stretch"))
+        .agg(
+            F.expr("bit_count(bit_or(if(reward_date IS NULL, 0, day))) AS active_days"),
+            F.expr("bit_count(bit_or(if(lamports IS NULL, 0, day))) AS paid_days"),
+            exact_sum("lamports").alias("lamports"),
+        )
+        .groupBy("pubkey")
+        .agg(*[F.sum(name).alias(name) for name in ("active_days", "paid_days", "lamports")])
     )
 
 
-def validator_summary(lifetime: DataFrame) -> DataFrame:
+def validator_summary(totals: DataFrame) -> DataFrame:
     """Give each validator's active days, earnings, daily range, and first and last day."""
+    lifetime = totals.groupBy("pubkey").agg(
+        *_lifetime_sums(),
+        to_sol(F.min("lamports")).alias("min_daily_reward_sol"),
+        to_sol(F.max("lamports")).alias("max_daily_reward_sol"),
+        F.expr("min(reward_date) AS first_seen"),
+        F.expr("max(reward_date) AS last_seen"),
+    )
     return lifetime.select(
         "pubkey",
         "active_days",
         to_sol("lamports").alias("total_earned_sol"),
         mean_sol("lamports", "paid_days").alias("avg_daily_reward_sol"),
-        to_sol("least_lamports").alias("min_daily_reward_sol"),
-        to_sol("greatest_lamports").alias("max_daily_reward_sol"),
+        "min_daily_reward_sol",
+        "max_daily_reward_sol",
         "first_seen",
         "last_seen",
     )

@@ -1,12 +1,13 @@
 """Queries on voting rewards: staged rows, daily totals, summaries and cohorts."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakescope.functions.dates import next_month
 from stakescope.jobs.report import VALIDATOR_COUNTS
 from stakescope.operators import cohorts, rewards, staging
-from stakescope.plans.shared import complete_totals, lifetime_totals, totals
+from stakescope.plans.shared import complete_totals, totals
 from stakescope.settings import ExtractWindow
 from stakescope.sources.landed import Landed
 from stakescope.sources.stores import Workspace
@@ -24,7 +25,7 @@ def validator_daily_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validator_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validator's active days, earnings, daily range, and first and last day."""
-    return rewards.validator_summary(lifetime_totals(Landed(spark, data_dir)))
+    return rewards.validator_summary(totals(Landed(spark, data_dir)))
 
 
 def daily_network_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def survival_by_earnings_tier(
 ) -> DataFrame:
     """How many of one month's validators of each tier still vote at each later snapshot."""
     landed = Landed(spark, data_dir)
-    end = (month + timedelta(days=31)).replace(day=1)
+    end = next_month(month)
     in_month = staging.within_window(landed.rewards, ExtractWindow(end, (end - month).days))
     cohort = rewards.daily_totals(staging.stage_complete_rewards(in_month))
     return cohorts.survival_by_tier(cohort, landed.snapshots, since=end)

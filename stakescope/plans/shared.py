@@ -19,7 +19,7 @@ def complete_totals(landed: Landed) -> DataFrame:
 
 def lifetime_totals(landed: Landed) -> DataFrame:
     """One row of voting rewards per validator."""
-    return rewards.lifetime_totals(totals(landed))
+    return rewards.lifetime_totals_of_events(staging.stage_rewards(landed.rewards))
 
 
 def prices(landed: Landed) -> DataFrame:

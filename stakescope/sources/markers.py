@@ -15,11 +15,11 @@ class Marker:
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def write(self, **fields: Any) -> None:
-        stream = self._files.create(self._path, True)
-        try:
-            stream.write(json.dumps(fields).encode())
-        finally:
-            stream.close()
+        self._replace(json.dumps(fields))
+
+    def unset(self) -> None:
+        if self._files.exists(self._path):
+            self._replace("null")
 
     def read(self) -> dict[str, Any] | None:
         if not self._files.exists(self._path):
@@ -34,3 +34,10 @@ class Marker:
 
     def is_set(self) -> bool:
         return self.read() is not None
+
+    def _replace(self, text: str) -> None:
+        stream = self._files.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()

@@ -57,16 +57,18 @@ class MergedTable:
         self._created = Marker(spark, f"{folder}_merge/created")
 
     def exists(self) -> bool:
-        return self._created.is_set()
+        return self._created.is_set() or self._staged_in_full.is_set()
 
     def read(self) -> DataFrame:
-        """Return the stored rows, after finishing a merge that was stopped while copying."""
-        self._copy_staged()
-        return _read(self.spark, self.folder, self.schema, self._created)
-
-    def has_applied(self, delivery: int | str) -> bool:
-        self._copy_staged()
-        return self._applied(delivery).is_set()
+        """Return the stored rows. A merge that is staged but not yet copied already counts."""
+        if not self._staged_in_full.is_set():
+            return _read(self.spark, self.folder, self.schema, self._created)
+        staged = self.spark.read.schema(self.schema).parquet(self._staged)
+        if not self.partition_by:
+            return staged
+        stored = _read(self.spark, self.folder, self.schema, self._created)
+        is_staged = among_periods_of(staged, self.partition_by).eqNullSafe(True)
+        return stored.where(~is_staged).unionByName(staged)
 
     def merge(
         self,
@@ -97,32 +99,30 @@ class MergedTable:
         apply: Callable[[DataFrame, DataFrame], DataFrame],
         delivery: int | str | None,
     ) -> None:
-        if delivery is not None and self.has_applied(delivery):
+        self._copy_staged()
+        if delivery is not None and self._applied(delivery).is_set():
             return
         stored = self.read()
         if self.partition_by:
             changes = checkpoint(changes)
             stored = stored.where(among_periods_of(changes, self.partition_by))
-            merged = apply(stored, changes).hint("rebalance", self.partition_by)
-        else:
-            merged = apply(stored, changes)
-        merged.to(self.schema).write.mode("overwrite").parquet(self._staged)
-        self._staged_in_full.write(pending=True, delivery=delivery)
+        apply(stored, changes).to(self.schema).write.mode("overwrite").parquet(self._staged)
+        self._staged_in_full.write(delivery=delivery)
         self._copy_staged()
 
     def _copy_staged(self) -> None:
         staged = self._staged_in_full.read()
-        if not staged or not staged["pending"]:
+        if staged is None:
             return
         writer = self.spark.read.schema(self.schema).parquet(self._staged).write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by).options(partitionOverwriteMode="dynamic")
         writer.parquet(self.folder)
-        if not self.exists():
+        if not self._created.is_set():
             self._created.write()
         if staged["delivery"] is not None:
             self._applied(staged["delivery"]).write()
-        self._staged_in_full.write(pending=False)
+        self._staged_in_full.unset()
 
     def _applied(self, delivery: int | str) -> Marker:
         return Marker(self.spark, f"{self.folder}_merge/applied/{delivery}")
@@ -144,7 +144,6 @@ class DeliveryLog:
     def append(self, rows: DataFrame, delivery: int) -> None:
         (
             rows.to(self.schema)
-            .hint("rebalance", *self.periods)
             .withColumn("delivery", F.lit(delivery))
             .write.mode("overwrite")
             .options(partitionOverwriteMode="dynamic")

@@ -26,7 +26,7 @@ class Store:
     """A folder of named tables, each a plain folder of Parquet or JSON lines files.
 
     A marker with the table's layout is added once a write has finished. Replacing a table
-    removes it first, so a half-written table is never read as a finished one. The write methods
+    withdraws it first, so a half-written table is never read as a finished one. The write methods
     log and return the number of rows that they wrote.
     """
 
@@ -44,6 +44,7 @@ class Store:
         self, name: str, rows: DataFrame, partition_by: str | None = None, form: str = "parquet"
     ) -> int:
         """Replace the whole table."""
+        self._marker(name).unset()
         return self._write(name, rows, partition_by, form, "overwrite", "static")
 
     def replace_partitions(
@@ -73,6 +74,7 @@ class Store:
 
         One file means one task, so this is only for tables of calendar size, such as prices.
         """
+        self._marker(name).unset()
         records = F.sort_array(F.collect_list(F.struct(*rows.columns)))
         text = rows.agg(F.to_json(records, {"ignoreNullFields": "false"}))
         text.write.mode("overwrite").text(self.path(name))
@@ -116,12 +118,13 @@ class Store:
     def _finish(
         self, name: str, rows: DataFrame, partition_by: str | None, form: str, **options: str
     ) -> None:
-        self._marker(name).write(
-            form=form,
-            options={**_FORMAT_OPTIONS[form], **options},
-            partition_by=partition_by,
-            schema=rows.schema.jsonValue(),
-        )
+        if not self.has(name):
+            self._marker(name).write(
+                form=form,
+                options={**_FORMAT_OPTIONS[form], **options},
+                partition_by=partition_by,
+                schema=rows.schema.jsonValue(),
+            )
 
     def _layout(self, name: str) -> dict:
         layout = self._marker(name).read()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import exact_sum, percent, to_sol
 from stakescope.functions.dates import unix_day, utc_date, week_start
+from stakescope.operators.periods import broadcast_calendar
 from stakescope.operators.staging import stage_led_blocks
 from stakescope.scratch import checkpoint
 from stakescope.sources.merged import DeliveryLog, MergedTable, among_periods_of
@@ -56,7 +57,7 @@ class LeaderShare(StreamJob):
         windows_of_pane = coverage.groupBy("pane").agg(F.expr("collect_set(first_pane) AS windows"))
         # Slots are made distinct before they fan out to their windows, to shuffle each once.
         per_leader = (
-            sightings.join(F.broadcast(windows_of_pane), "pane")
+            sightings.join(broadcast_calendar(windows_of_pane), "pane")
             .groupBy("leader", "slot")
             .agg(F.expr("array_distinct(flatten(collect_set(windows))) AS windows"))
             .selectExpr("leader", "explode(windows) AS first_pane")

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import WHOLE, exact_sum, to_sol
@@ -10,7 +10,6 @@ from stakescope.functions.dates import utc_month
 from stakescope.jobs.daily_totals import TOTALS_SCHEMA, add_up, delivery_totals
 from stakescope.operators.concentration import reward_concentration
 from stakescope.operators.economics import with_daily_value
-from stakescope.operators.joins import join_null_safe
 from stakescope.operators.staging import stage_complete_rewards, stage_prices
 from stakescope.scratch import checkpoint
 from stakescope.session import run_together
@@ -44,12 +43,19 @@ class RewardLake(StreamJob):
         dated = rows.where("block_timestamp IS NOT NULL")
         dated = dated.withColumn("block_month", utc_month("block_timestamp"))
         micros = F.unix_micros("block_timestamp")
-        months, *limits = dated.agg(F.collect_set("block_month"), F.min(micros), F.max(micros)).first()
+        extent = dated.agg(F.collect_set("block_month"), F.min(micros), F.max(micros))
+        months, *limits = extent.first()
         earliest, latest = (F.timestamp_micros(F.lit(limit).cast("long")) for limit in limits)
         seen = self.lake.read(before=delivery).where(
             F.col("block_month").isin(months) & F.col("block_timestamp").between(earliest, latest)
         )
-        return join_null_safe(dated.distinct(), seen, dated.columns, "left_anti")
+        # One aggregation drops the copies within the delivery and those already in the lake.
+        return (
+            dated.unionByName(seen.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+            .groupBy(dated.columns)
+            .agg(F.expr("count(is_stored) AS stored_copies"))
+            .where("stored_copies = 0")
+        )
 
     def result(self) -> DataFrame:
         return self.lake.read().drop("block_month")
@@ -145,9 +151,7 @@ class RewardSessions(StreamJob):
 
     def _join_spans(self, spans: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("pubkey").orderBy("session_start")
-        reached: Column = F.max("session_end").over(
-            in_time.rowsBetween(Window.unboundedPreceding, -1)
-        )
+        reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         silence = F.unix_micros("session_start") - F.unix_micros(reached)
         return (
             spans.withColumn("is_break", silence > self.gap_micros)
