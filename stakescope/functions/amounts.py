@@ -15,20 +15,19 @@ WHOLE = "decimal(38,0)"
 QUOTED = "decimal(28,6)"
 
 _LAMPORT_DIGITS = 9
-_LIMB_BITS = 21
+_LOW_BITS = 22
 
 
 def exact_sum(lamports: Column | str) -> Column:
     """Aggregate 64-bit amounts into a ``WHOLE`` total, which may pass 64 bits.
 
-    Three 21-bit parts of each amount are summed as longs and joined once per group. On
-    event-sized input that is more than twice as fast as summing decimals, and it holds for
-    4e12 rows per group.
+    The high and the low bits of the amounts are summed as two longs and joined once per group.
+    On event-sized input that is more than twice as fast as summing decimals. It holds for
+    2e12 rows and 3e25 lamports per group.
     """
-    base = 1 << _LIMB_BITS
-    high, middle, low = (F.shiftright(lamports, limb * _LIMB_BITS) for limb in (2, 1, 0))
-    upper = F.sum(high).cast(WHOLE) * base + F.sum(middle.bitwiseAND(base - 1))
-    return upper * base + F.sum(low.bitwiseAND(base - 1))
+    base = 1 << _LOW_BITS
+    high, low = F.sum(F.shiftright(lamports, _LOW_BITS)), F.sum(F.pmod(lamports, base))
+    return high.cast(WHOLE) * base + low
 
 
 def exact_mean(lamports: Column, count: Column) -> Column:

@@ -71,10 +71,9 @@ def upsert_epochs(incoming: DataFrame, earlier: DataFrame, workspace: Workspace)
         table.upsert(_one_row_per_key(earlier), _KEY)
 
     changes = checkpoint(_one_row_per_key(incoming))
-    known = table.read().where(among_periods_of(changes, "epoch"))
-    actions = changes.join(known.select(*_KEY, F.expr("true AS is_known")), _KEY, "left").selectExpr(
-        *_KEY, "if(is_known, 'updated', 'inserted') AS action"
-    )
+    stored = table.read().where(among_periods_of(changes, "epoch"))
+    updates = stored.selectExpr(*_KEY, "'updated' AS action")
+    actions = changes.select(_KEY).join(updates, _KEY, "left").fillna({"action": "inserted"})
     _, actions = run_together(
         workspace.spark,
         lambda: workspace.set_aside(f"{MERGED_MEV}_keyless", offered.where("vote_account IS NULL")),

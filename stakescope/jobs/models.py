@@ -121,4 +121,4 @@ def check_keys(marts: Models) -> DataFrame:
 def _expose(models: Models) -> Models:
     for name, rows in models.items():
         rows.createOrReplaceTempView(name)
-    return {name: rows.sparkSession.table(name) for name, rows in models.items()}
+    return models

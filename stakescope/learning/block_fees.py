@@ -27,11 +27,12 @@ def score_block_fees(blocks: DataFrame, train_before: date) -> DataFrame:
 
     An unknown leader counts as average. Without anything to learn from, predictions are 0.
     """
+    is_early = F.col("block_timestamp") < midnight(train_before)
     slots = checkpoint(
         blocks.dropna(subset=["block_timestamp", "transaction_count", "leader_reward"])
         .groupBy("slot")
         .agg(
-            (F.min("block_timestamp") < midnight(train_before)).alias("is_training"),
+            to_sol(F.max(F.when(is_early, F.col("leader_reward")))).alias("training_fee"),
             F.expr("max(transaction_count) AS transaction_count"),
             to_sol(F.max("leader_reward")).alias("fee_sol"),
             # A hash stands for the leader, which keeps the aggregation and the shuffle narrow.
@@ -39,12 +40,13 @@ def score_block_fees(blocks: DataFrame, train_before: date) -> DataFrame:
         )
         .withColumn("x", F.expr("log1p(greatest(transaction_count, 0))"))
     )
-    moments = {"n": "1", "x": "x", "y": "ln(fee_sol)", "xx": "x * x", "xy": "x * ln(fee_sol)"}
+    moments = {"n": "1", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y"}
     leaders = checkpoint(
-        slots.where("is_training AND fee_sol > 0")
+        slots.where("training_fee > 0")
+        .withColumn("y", F.ln("training_fee"))
         .groupBy("leader_id")
         .agg(
-            F.expr("max(fee_sol) AS highest"),
+            F.expr("max(training_fee) AS highest"),
             *[F.expr(f"sum({term}) AS sum_{name}") for name, term in moments.items()],
         )
     )
@@ -53,7 +55,7 @@ def score_block_fees(blocks: DataFrame, train_before: date) -> DataFrame:
         *[F.expr(f"sum(sum_{name}) / sum(sum_n) AS {name}") for name in moments],
     ).first()
 
-    later = slots.where("NOT is_training")
+    later = slots.where("training_fee IS NULL")
     predicted = F.lit(0.0)
     if mean.highest is not None:
         variance = mean.xx - mean.x**2
@@ -64,4 +66,6 @@ def score_block_fees(blocks: DataFrame, train_before: date) -> DataFrame:
         later = lookup(later, leaders.select("leader_id", offset), "leader_id")
         fitted = F.exp(intercept + slope * F.col("x") + F.zeroifnull("offset"))
         predicted = F.least(fitted, F.lit(mean.highest))
-    return later.select("slot", "transaction_count", "fee_sol", predicted.alias("predicted_fee_sol"))
+    return later.select(
+        "slot", "transaction_count", "fee_sol", predicted.alias("predicted_fee_sol")
+    )

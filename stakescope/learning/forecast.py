@@ -31,6 +31,10 @@ USUAL_PAYOUTS = 4
 # The number of backtests, each starting one epoch before the last.
 BACKTESTS = 3
 
+# A state with fewer backtest cases is not learned. Its validators are taken to have stopped if
+# they are long silent or falling, and otherwise to carry on.
+LEAST_CASES = 20
+
 _STATE = ["silence", "is_falling", "is_sporadic"]
 
 
@@ -81,20 +85,26 @@ def forecast_income(staged: DataFrame, start: date, end: date) -> DataFrame:
         )
     )
     states = checkpoint(_states(incomes, horizon))
-    # One row for each of the twelve states. Whole percents leave the median few values to hold.
+    # One row for each of the twelve states. Windfalls are not expected to recur, so a share is
+    # at most 1, and whole percents leave the exact median few values to hold.
     kept_shares = (
         states.where("shift > 0 AND usual > 0")
         .groupBy(_STATE)
-        .agg(F.expr(f"median(round(least(later / usual / {horizon}, 2), 2)) AS kept"))
+        .agg(
+            F.expr(f"median(round(least(later / usual / {horizon}, 1), 2)) AS kept"),
+            F.expr("count(*) AS cases"),
+        )
+        .where(F.col("cases") >= LEAST_CASES)
     )
     # The last epoch counts for the share of payouts that usually come early enough in an epoch.
     early_share = incomes.where("age > 0").agg(F.expr("sum(early) / sum(payouts)")).scalar()
     return (
         states.where("shift = 0")
         .join(F.broadcast(kept_shares), _STATE, "left")
+        .withColumn("kept", F.expr("coalesce(kept, if(silence = 'long' OR is_falling, 0, 1))"))
         .withColumns(
             {
-                "expected": F.expr("coalesce(usual, later) * coalesce(kept, 1)"),
+                "expected": F.expr("coalesce(usual, later) * kept"),
                 "epochs_ahead": horizon - 1 + F.zeroifnull(early_share),
             }
         )

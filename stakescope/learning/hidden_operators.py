@@ -2,8 +2,8 @@
 
 Machines run by one party go down together, change commission together, gain or lose stake
 together and switch clients together. Each such *event* is weighed by its surprise: the log of
-how many validators there are for each one that had it. A *fingerprint* is a validator's shortest
-run of successive events that is too surprising for any two validators to share by chance.
+how many other validators there are for each one that had it too. A *fingerprint* is a
+validator's shortest run of successive events that is too surprising to be shared by chance.
 Validators with an equal fingerprint are linked, which is a grouping and needs no pairs.
 """
 
@@ -32,6 +32,7 @@ def _events(rows: DataFrame, day: Column, *kinds: str) -> DataFrame:
 
 def _snapshot_events(snapshots: DataFrame) -> DataFrame:
     history = Window.partitionBy("vote_pubkey").orderBy("snapshot_date")
+    from_now_on = history.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     states = (
         stage_snapshots(snapshots.where("vote_pubkey IS NOT NULL"))
         .groupBy("vote_pubkey", "snapshot_date")
@@ -43,6 +44,7 @@ def _snapshot_events(snapshots: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "was_down": F.lag("is_down", default=False).over(history),
+                "back_up": F.expr("min(if(is_down, NULL, snapshot_date))").over(from_now_on),
                 "old_commission": F.lag("commission").over(history),
                 "change": F.col("log_stake") - F.lag("log_stake").over(history),
             }
@@ -50,11 +52,11 @@ def _snapshot_events(snapshots: DataFrame) -> DataFrame:
         .withColumn("move", F.expr(f"if(abs(change) > {STAKE_MOVE}, sign(change), 0)"))
         .withColumn("last_move", F.lag("move", default=0).over(history))
     )
-    # An outage or a withdrawal often lasts for weeks. Only its start is news.
+    # An outage or a withdrawal often lasts for weeks, but is one event.
     return _events(
         states,
         F.col("snapshot_date"),
-        "if(is_down AND NOT was_down, 'outage', NULL)",
+        "if(is_down AND NOT was_down, concat_ws(' until ', 'outage', back_up), NULL)",
         "if(commission <> old_commission, 'commission to ' || commission, NULL)",
         "if(move <> 0 AND move <> last_move, if(move > 0, 'stake in', 'stake out'), NULL)",
     )
@@ -103,11 +105,15 @@ def behaviour_events(snapshots: DataFrame, rewards: DataFrame, mev: DataFrame) -
 def fingerprints(events: DataFrame, validators: int, least_surprise: float) -> DataFrame:
     """From each event on, take the validator's shortest run that reaches ``least_surprise``.
 
+    An event that nobody else had is private bad luck, and is left out so that it breaks no run.
     A validator has at most a few events a week, so its list is bounded by the calendar.
     """
     events = events.select("vote_pubkey", F.concat_ws(" ", "day", "kind").alias("event"))
-    rarity = events.groupBy("event").agg(
-        F.expr(f"cast(greatest(ln({validators} / count(*)), 0) AS decimal(8,6)) AS surprise")
+    rarity = (
+        events.groupBy("event")
+        .agg(F.expr("count(*) - 1 AS others"))
+        .where("others > 0")
+        .selectExpr("event", f"ln({validators - 1} / others) AS surprise")
     )
     runs = F.expr(
         f"""
@@ -121,6 +127,7 @@ def fingerprints(events: DataFrame, validators: int, least_surprise: float) -> D
     )
     return (
         lookup(events, rarity, "event")
+        .where("surprise IS NOT NULL")
         .groupBy("vote_pubkey")
         .agg(F.expr("sort_array(collect_list(struct(event, surprise))) AS history"))
         .select("vote_pubkey", F.inline(runs))

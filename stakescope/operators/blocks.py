@@ -171,7 +171,8 @@ def fee_spikes(blocks: DataFrame, deviations: int = 10) -> DataFrame:
 
     def with_doubled_median(rows: DataFrame, amount: str, name: str) -> DataFrame:
         per_day = measure(rows, "block_date", amount, **{name: doubled_median()})
-        return rows.join(broadcast_calendar(checkpoint(per_day.select("block_date", name))), "block_date")
+        medians = checkpoint(per_day.select("block_date", name))
+        return rows.join(broadcast_calendar(medians), "block_date")
 
     fees = checkpoint(
         stage_blocks(blocks.where("block_timestamp IS NOT NULL AND leader_reward IS NOT NULL"))

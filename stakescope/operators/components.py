@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame, residual_edges: int = RESIDUAL_EDGES)
     merges = []
     while graph.count() > residual_edges:
         merged_into = scratch_table(_least_neighbours(graph, seed=len(merges)))
-        graph = scratch_table(_simplify(_rename(_rename(graph, "a", merged_into), "b", merged_into)))
+        contracted = _rename(_rename(graph, "a", merged_into), "b", merged_into)
+        graph = scratch_table(_simplify(contracted))
         merges.append(merged_into)
 
     labels = _label_residual(graph)

@@ -147,7 +147,7 @@ def measure(frame: DataFrame, period: str, amount: str, **measures: Measure) ->
         # Each measure opens at most two more per period, which bounds the broadcast.
         opened = buckets.where(reduce(operator.or_, places, F.expr("members_above = 0")))
         inside = join_null_safe(values, broadcast_calendar(opened.drop("members", "amount")), keys)
-        levels = inside.groupBy(inside.columns).agg(count)
+        levels = inside.groupBy(inside.columns).agg(count).repartition(period)
 
     descending = Window.partitionBy(*keys).orderBy(F.desc("value"))
     return (

@@ -29,7 +29,9 @@ def daily_validator_sketches(staged: DataFrame) -> DataFrame:
     )
 
 
-def rolling_active_validators(sketches: DataFrame, windows: Sequence[int] = (1, 7, 30)) -> DataFrame:
+def rolling_active_validators(
+    sketches: DataFrame, windows: Sequence[int] = (1, 7, 30)
+) -> DataFrame:
     """Estimate the distinct validators of each trailing window from the daily sketches alone."""
     return (
         sketches.withColumn("window_days", F.explode(F.lit(list(windows))))

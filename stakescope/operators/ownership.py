@@ -74,7 +74,9 @@ def operator_reward_concentration(totals: DataFrame, snapshots: DataFrame) -> Da
     keys = measure(by_key, "reward_date", "lamports", fewest=nakamoto()).selectExpr(
         "reward_date", "all_members AS validators", "fewest AS fewest_validators"
     )
-    operators = measure(by_operator, "reward_date", "lamports", fewest=nakamoto(), top=top_amount(1))
+    operators = measure(
+        by_operator, "reward_date", "lamports", fewest=nakamoto(), top=top_amount(1)
+    )
     return join_null_safe(operators, broadcast_calendar(keys), ["reward_date"]).select(
         "reward_date",
         "validators",

@@ -25,9 +25,10 @@ def attach_as_of(rows: DataFrame, day: str, table: DataFrame, since: str) -> Dat
     range lookup into a broadcast equi-join that leaves ``rows`` unshuffled.
     """
     last_day = F.coalesce(F.date_sub(F.lead(since).over(calendar_order(since)), 1), since)
+    days_in_force = F.sequence(F.unix_date(since), F.unix_date("last_day"))
     filled = (
         table.withColumn("last_day", last_day)
-        .withColumn("lookup_day", F.explode(F.sequence(F.unix_date(since), F.unix_date("last_day"))))
+        .withColumn("lookup_day", F.explode(days_in_force))
         .drop("last_day")
     )
     newest = table.agg(F.max(since)).scalar()

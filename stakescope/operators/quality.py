@@ -74,8 +74,9 @@ def not_null_checks(models: Subjects) -> DataFrame:
 
 def key_counts(models: Subjects) -> DataFrame:
     """Count each model's rows and the distinct values of its key."""
+    row_count = F.expr("count(*) AS row_count")
     counts = {
-        name: rows.agg(F.expr("count(*) AS row_count"), F.count_distinct(key).alias("distinct_keys"))
+        name: rows.agg(row_count, F.count_distinct(key).alias("distinct_keys"))
         for name, (rows, key) in models.items()
     }
     return stacked(counts, "model")

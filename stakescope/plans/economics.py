@@ -23,7 +23,8 @@ def validator_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed(spark, data_dir)
     snapshot = staging.latest_snapshot(landed.snapshots)
     mart = economics.validator_economics(snapshot, lifetime_totals(landed), prices(landed))
-    return mart.orderBy(F.desc("activated_stake_sol"))
+    # The partition breaks ties, so that a very frequent stake is sorted by several tasks.
+    return mart.orderBy(F.desc("activated_stake_sol"), "vote_pubkey", F.spark_partition_id())
 
 
 def daily_reward_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ SELECT vote_pubkey, activated_stake_sol, commission, status,
        coalesce(earned, 0) / divisor / 1e9 AS avg_daily_reward_sol,
        surplus / divisor / 1e9 AS net_daily_sol, 30 * net_daily_sol AS net_monthly_sol,
        365 * net_daily_sol AS net_annual_sol,
-       if(stake_cents > 0, {half_up("36500 * surplus", "stake_cents * divisor * 10000000", 4)}, NULL)
+       {half_up("36500 * surplus", "greatest(stake_cents, 0) * divisor * 10000000", 4)}
            AS annual_return_pct,
        net_daily_sol * {LATEST_PRICE} AS net_daily_usd,
        if(surplus > 0, 'profitable', 'unprofitable') AS profitability_status
@@ -81,7 +81,8 @@ WITH days AS (
 )
 SELECT * EXCLUDE (profitable),
        total_validators - validators_covering_votes AS validators_underwater_votes,
-       {half_up("100 * validators_underwater_votes", "total_validators", 1)} AS pct_underwater_votes,
+       {half_up("100 * validators_underwater_votes", "total_validators", 1)}
+           AS pct_underwater_votes,
        profitable AS validators_fully_profitable,
        {half_up("100 * profitable", "total_validators", 1)} AS pct_fully_profitable,
        {_RISK_LEVEL} AS network_risk_level
@@ -96,7 +97,8 @@ WITH days AS (
 )
 SELECT * EXCLUDE (profitable),
        if(price_date IS NULL, NULL, profitable) AS validators_fully_profitable,
-       {half_up("100 * validators_fully_profitable", "total_validators", 1)} AS pct_fully_profitable,
+       {half_up("100 * validators_fully_profitable", "total_validators", 1)}
+           AS pct_fully_profitable,
        {_RISK_LEVEL} AS network_risk_level
 FROM days
 """

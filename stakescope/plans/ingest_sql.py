@@ -49,8 +49,8 @@ def boolean(document: str, path: str) -> str:
 
 def documents(table: str) -> str:
     """Return SQL that adds each response's ``document``, null unless it is a JSON object."""
-    parsed = "try_cast(body AS JSON)"
-    return f"(SELECT *, if(json_type({parsed}) = 'OBJECT', {parsed}, NULL) AS document FROM {table})"
+    json = "try_cast(body AS JSON)"
+    return f"(SELECT *, if(json_type({json}) = 'OBJECT', {json}, NULL) AS document FROM {table})"
 
 
 def _judged(table: str, lists: list[str], is_good_entry: str) -> str:

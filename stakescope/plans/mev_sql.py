@@ -125,6 +125,7 @@ means AS (
 )
 SELECT *, if(series IN ('Base & Vote Fees', 'Priority Fees'), avg_share_pct, NULL) / nullif(
            (SELECT avg_share_pct FROM means WHERE series = 'Base & Vote Fees')
-           + (SELECT avg_share_pct FROM means WHERE series = 'Priority Fees'), 0) AS block_fee_weight
+           + (SELECT avg_share_pct FROM means WHERE series = 'Priority Fees'), 0
+       ) AS block_fee_weight
 FROM means
 """

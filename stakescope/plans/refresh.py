@@ -29,7 +29,8 @@ def build_models(spark: SparkSession, data_dir: str, output: str | None = None)
 def mart_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the not-null tests on the keys of the marts."""
     landed = Landed(spark, data_dir)
-    return models.check_keys(models.reward_marts(models.shared_totals(landed.rewards), landed.prices))
+    totals = models.shared_totals(landed.rewards)
+    return models.check_keys(models.reward_marts(totals, landed.prices))
 
 
 def dashboard_refresh(

@@ -16,7 +16,9 @@ _FEES = f"""(
     FROM chain_blocks WHERE leader IS NOT NULL AND block_timestamp IS NOT NULL GROUP BY leader
 )"""
 
-DAILY_BLOCK_FEES = f"SELECT leader AS pubkey, fees / 1e9 / fee_days AS daily_block_fees FROM {_FEES}"
+DAILY_BLOCK_FEES = f"""
+SELECT leader AS pubkey, fees / 1e9 / fee_days AS daily_block_fees FROM {_FEES}
+"""
 
 DAILY_VOTING_REWARDS = f"SELECT pubkey, earned / days / 1e9 AS daily_voting_rewards FROM {LIFETIME}"
 

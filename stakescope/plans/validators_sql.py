@@ -19,8 +19,9 @@ dates AS (
 sides AS (
     SELECT *
     FROM (SELECT day AS snapshot_date, vote_pubkey, first_day FROM listed)
-    FULL JOIN (SELECT snapshot_date, vote_pubkey, stake FROM dates JOIN listed ON day = previous_date)
-    USING (snapshot_date, vote_pubkey)
+    FULL JOIN (
+        SELECT snapshot_date, vote_pubkey, stake FROM dates JOIN listed ON day = previous_date
+    ) USING (snapshot_date, vote_pubkey)
 )
 SELECT snapshot_date, previous_date, count(first_day) AS listed,
        count(*) FILTER (WHERE first_day = snapshot_date) AS joined,

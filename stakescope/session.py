@@ -16,7 +16,9 @@ TUNING = {
     # The default INT96 encoding has no statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the call site of every column expression makes building a plan several times slower.
+    # Streams and loops run the same plans again and again, which overflows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -81,16 +81,18 @@ class Store:
         self._finish(name, rows, None, "json", multiLine="true")
 
     def register(self, name: str, database: str) -> None:
-        """Make a finished table known to the catalog as an external table of ``database``."""
-        layout = self._layout(name)
-        catalog, table = self.spark.catalog, f"{database}.{name}"
+        """Make a finished Parquet table known to the catalog as an external table."""
+        partition_by, table = self._layout(name)["partition_by"], f"{database}.{name}"
+        partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-        if not catalog.tableExists(table):
-            schema = StructType.fromJson(layout["schema"])
-            catalog.createTable(table, self.path(name), layout["form"], schema, **layout["options"])
-        if layout["partition_by"]:
-            catalog.recoverPartitions(table)
-        catalog.refreshTable(table)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.read(name).schema.toDDL()})"
+            f" USING parquet {partitioning} LOCATION :path",
+            {"name": table, "path": self.path(name)},
+        )
+        if partition_by:
+            self.spark.catalog.recoverPartitions(table)
+        self.spark.catalog.refreshTable(table)
 
     def _write(
         self, name: str, rows: DataFrame, partition_by: str | None, form: str, mode: str, scope: str

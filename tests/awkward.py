@@ -41,7 +41,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "chain_blocks": _with_copies(rng, blocks),
         "validator_snapshots": _with_copies(rng, _snapshots(rng)),
         "validator_mev": _with_copies(rng, _mev(rng)),
-        "sol_prices": [price(rng.choice(DAYS[2:-1]), rng.choice([0, 80, 66.67])) for _ in range(14)],
+        "sol_prices": [
+            price(rng.choice(DAYS[2:-1]), rng.choice([0, 80, 66.67])) for _ in range(14)
+        ],
         "price_responses": _price_responses(rng),
         "vote_account_responses": _vote_account_responses(rng),
         "mev_validator_responses": _mev_validator_responses(rng),

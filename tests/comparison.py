@@ -1,13 +1,18 @@
-"""Comparing Spark results with DuckDB statements over the same tables."""
+"""Comparing Spark results with DuckDB statements and with brute force."""
 
 import math
 import os
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from fractions import Fraction
+from functools import partial
+from itertools import accumulate
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
+from stakescope.plans.catalog import Query
+from stakescope.session import run_together
 from stakescope.sources.schemas import LANDED_TABLES
 
 SPARK_TYPES = {
@@ -35,13 +40,22 @@ def sql_rows(statement: str, data_dir: str) -> list[tuple]:
         return connection.sql(statement).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Check that a result has the statement's columns, types and rows."""
-    with connect(data_dir) as connection:
-        expected = connection.sql(statement)
-        types = [SPARK_TYPES[str(kind)] for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result.collect(), expected.fetchall())
+def assert_matches_sql(spark: SparkSession, query: Query, statement: str, *data_dirs: str) -> None:
+    """Check on each folder that a query returns the statement's columns, types and rows."""
+
+    def check(data_dir: str) -> None:
+        try:
+            result = query(spark, data_dir)
+            with connect(data_dir) as connection:
+                expected = connection.sql(statement)
+                types = [SPARK_TYPES[str(kind)] for kind in expected.types]
+                assert result.dtypes == list(zip(expected.columns, types))
+                assert_same_rows(result.collect(), expected.fetchall())
+        except Exception as failure:
+            failure.add_note(f"On the tables in {data_dir}")
+            raise
+
+    run_together(spark, *[partial(check, data_dir) for data_dir in data_dirs])
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -52,6 +66,13 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} != {wanted}"
 
 
+def fewest_reaching(amounts: Sequence[int], percent: int) -> int | None:
+    """Count by brute force the fewest largest amounts that make up ``percent`` of their sum."""
+    total = sum(amounts)
+    running = enumerate(accumulate(sorted(amounts, reverse=True)), 1)
+    return next((k for k, top in running if total and Fraction(100 * top, total) >= percent), None)
+
+
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
     def comparable(value):
         return round(value.timestamp() * 1e6) if isinstance(value, datetime) else value

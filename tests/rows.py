@@ -1,28 +1,30 @@
 """Builders of small input tables. All keys, amounts and API responses are made up for the tests."""
 
 import json
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stakescope.sources.schemas import LANDED_TABLES
 
-ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "boolean": pa.bool_(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Build a DataFrame through Arrow, which unlike a list of rows starts no Python worker."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)))
 
 
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
     """Write rows with the declared schema of an input table; missing fields are null."""
-    columns = [column.split() for column in LANDED_TABLES[name].split(",")]
-    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
+    schema = to_arrow_schema(StructType.fromDDL(LANDED_TABLES[name]))
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 

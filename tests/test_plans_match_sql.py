@@ -19,11 +19,9 @@ EXACT_QUERIES = [query for query in named_queries().values() if statement_of(que
 OTHER_QUERIES = [query for query in named_queries().values() if not statement_of(query)]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", EXACT_QUERIES)
-def test_query_matches_its_statement(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), statement_of(query), data_dir)
+def test_query_matches_its_statement(spark, query, sample_dir, awkward_dir, empty_dir):
+    assert_matches_sql(spark, query, statement_of(query), sample_dir, awkward_dir, empty_dir)
 
 
 @pytest.mark.parametrize("query", OTHER_QUERIES)
