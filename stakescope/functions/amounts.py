@@ -57,7 +57,9 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 def percent(part: Column, whole: Column) -> Column:
     """Return ``part`` as percent of ``whole``, unrounded; null when ``whole`` is 0."""
-    return ratio(part, whole) * 100
+    # Scaling first is the more accurate order, but can miss 100 for amounts beyond 2 ** 53 / 100.
+    scaled_first = ratio(part.cast("double") * 100, whole)
+    return F.when(part == whole, ratio(part, whole) * 100).otherwise(scaled_first)
 
 
 def rounded_ratio(

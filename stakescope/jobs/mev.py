@@ -65,20 +65,21 @@ def upsert_epochs(incoming: DataFrame, earlier: DataFrame, workspace: Workspace)
     aside. Returns the stored rows, each with the ``action`` that this merge took on it.
     """
     table = MergedTable(workspace.spark, workspace.warehouse.path(MERGED_MEV), schemas.MEV, "epoch")
-    offered = incoming
-    if not table.exists():
-        offered = incoming.unionByName(earlier)
-        table.upsert(_one_row_per_key(earlier), _KEY)
+    is_new = not table.exists()
+    keyless = (incoming.unionByName(earlier) if is_new else incoming).where("vote_account IS NULL")
 
-    changes = checkpoint(_one_row_per_key(incoming))
+    def prepare_table() -> None:
+        workspace.set_aside(f"{MERGED_MEV}_keyless", keyless)
+        if is_new:
+            table.upsert(_one_row_per_key(earlier), _KEY)
+
+    _, changes = run_together(
+        workspace.spark, prepare_table, lambda: checkpoint(_one_row_per_key(incoming))
+    )
     stored = table.read().where(among_periods_of(changes, "epoch"))
     updates = stored.selectExpr(*_KEY, "'updated' AS action")
     actions = changes.select(_KEY).join(updates, _KEY, "left").fillna({"action": "inserted"})
-    _, actions = run_together(
-        workspace.spark,
-        lambda: workspace.set_aside(f"{MERGED_MEV}_keyless", offered.where("vote_account IS NULL")),
-        lambda: workspace.reports.publish(f"{MERGED_MEV}_actions", actions),
-    )
+    actions = workspace.reports.publish(f"{MERGED_MEV}_actions", actions)
     table.upsert(changes, _KEY)
     return table.read().join(actions, _KEY, "left").fillna({"action": "kept"})
 

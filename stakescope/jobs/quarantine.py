@@ -31,6 +31,5 @@ def quarantine(landed: Landed, workspace: Workspace) -> DataFrame:
     }
     judged = stacked({name: rows.drop("entries") for name, rows in parsed.items()}, "source")
     judged = judged.withColumn("verdict", F.expr("if(reason IS NULL, 'accepted', 'rejected')"))
-    path = workspace.lake.path(JUDGED_RESPONSES)
-    judged.write.options(partitionOverwriteMode="static").parquet(path, "overwrite", "verdict")
-    return workspace.spark.read.schema(judged.schema).parquet(path)
+    workspace.lake.replace(JUDGED_RESPONSES, judged, "verdict")
+    return workspace.lake.read(JUDGED_RESPONSES)

@@ -1,37 +1,65 @@
 """Loading vote account responses into the snapshot history, which is stored by date."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stakescope.operators.snapshots import snapshot_rows, snapshot_runs
 from stakescope.scratch import checkpoint
 from stakescope.session import run_together
 from stakescope.sources import schemas
-from stakescope.sources.responses import parse_vote_accounts
+from stakescope.sources.responses import failures, parse_vote_accounts
 from stakescope.sources.stores import Workspace
 
 HISTORY = "raw_validator_snapshots"
 RUNS = "snapshot_runs"
-FAILED_RUNS = "failed_snapshot_runs"
+FAILED_RESPONSES = "failed_vote_account_responses"
+
+
+@dataclass(frozen=True)
+class Runs:
+    """The parsed ``pages`` of some snapshot runs, and the ``verdicts`` on those runs."""
+
+    pages: DataFrame
+    verdicts: DataFrame
+
+    def good_rows(self) -> DataFrame:
+        return snapshot_rows(self.pages, self.verdicts.where("reason IS NULL"))
+
+    def latest_rows(self) -> DataFrame:
+        """Return the rows of each date's latest good run."""
+        return snapshot_rows(self.pages, self.verdicts.where("is_latest_good"))
+
+    def dates(self) -> list[str]:
+        """List the dates that have a good run."""
+        return sorted(run.snapshot_date for run in self.verdicts.where("is_latest_good").collect())
 
 
 def adopt_history(earlier: DataFrame, workspace: Workspace) -> None:
     """Start the history from existing snapshots, unless the warehouse already has one."""
     if not workspace.warehouse.has(HISTORY):
-        workspace.warehouse.replace(HISTORY, earlier, "snapshot_date")
+        workspace.warehouse.replace(HISTORY, _by_date(earlier), "snapshot_date")
 
 
 def read_history(workspace: Workspace) -> DataFrame:
     return workspace.warehouse.read(HISTORY, schemas.SNAPSHOTS)
 
 
-def extract(responses: DataFrame, workspace: Workspace) -> list[str]:
-    """Export each date's latest good run to the lake, report on all runs, and list the dates."""
-    pages, runs = _parse(responses)
-    _export(pages, runs, workspace)
-    return sorted(run.snapshot_date for run in runs.where("is_latest_good").collect())
+def extract(responses: DataFrame, workspace: Workspace) -> Runs:
+    """Export each date's latest good run to the lake, and report on every run and failed page."""
+    pages = checkpoint(parse_vote_accounts(responses).drop("body"))
+    runs = Runs(pages, checkpoint(snapshot_runs(pages)))
+    latest = _by_date(runs.latest_rows())
+    run_together(
+        workspace.spark,
+        lambda: workspace.lake.replace_partitions(HISTORY, latest, "snapshot_date", form="json"),
+        lambda: workspace.reports.replace(RUNS, runs.verdicts, form="json"),
+        lambda: workspace.set_aside(FAILED_RESPONSES, failures(pages)),
+    )
+    return runs
 
 
 def replace_days(dates: Sequence[str], workspace: Workspace) -> int:
@@ -41,27 +69,11 @@ def replace_days(dates: Sequence[str], workspace: Workspace) -> int:
     return workspace.warehouse.replace_partitions(HISTORY, rows, "snapshot_date")
 
 
-def append_runs(responses: DataFrame, workspace: Workspace) -> int:
-    """Export and report like ``extract``, and append every good run to the history.
-
-    This keeps several runs of one date, and adds them again if it is repeated.
-    """
-    pages, runs = _parse(responses)
-    rows = snapshot_rows(pages, runs.where("reason IS NULL"))
-    _export(pages, runs, workspace)
-    return workspace.warehouse.append(HISTORY, rows, "snapshot_date")
-
-
-def _parse(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    pages = checkpoint(parse_vote_accounts(responses).select("fetched_at", "reason", "entries"))
-    return pages, checkpoint(snapshot_runs(pages))
+def append_runs(runs: Runs, workspace: Workspace) -> int:
+    """Append every good run to the history, even several of one date; a rerun adds them again."""
+    return workspace.warehouse.append(HISTORY, _by_date(runs.good_rows()), "snapshot_date")
 
 
-def _export(pages: DataFrame, runs: DataFrame, workspace: Workspace) -> None:
-    latest = snapshot_rows(pages, runs.where("is_latest_good"))
-    run_together(
-        workspace.spark,
-        lambda: workspace.lake.replace_partitions(HISTORY, latest, "snapshot_date", form="json"),
-        lambda: workspace.reports.replace(RUNS, runs, form="json"),
-        lambda: workspace.set_aside(FAILED_RUNS, runs.where("reason IS NOT NULL")),
-    )
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Apply the declared schema, and gather each date into as few files as its size allows."""
+    return rows.to(StructType.fromDDL(schemas.SNAPSHOTS)).hint("rebalance", "snapshot_date")

@@ -94,7 +94,8 @@ class WeeklyRun:
         prices.extract(self.landed.table("price_responses"), self.workspace)
 
     def _extract_snapshots(self) -> list[str]:
-        return snapshots.extract(self.landed.pages("vote_account_responses"), self.workspace)
+        responses = self.landed.pages("vote_account_responses")
+        return snapshots.extract(responses, self.workspace).dates()
 
     def _load_snapshots(self) -> int:
         snapshots.adopt_history(self.landed.snapshots, self.workspace)

@@ -7,9 +7,9 @@ from stakescope.functions.amounts import WHOLE, exact_sum, ratio, to_sol
 from stakescope.operators.components import connected_components
 from stakescope.operators.distribution import doubled_median, measure
 from stakescope.operators.periods import attach_as_of, broadcast_calendar
-from stakescope.operators.ranking import rank_rows, sliced
+from stakescope.operators.ranking import gather_slices, rank_rows, sliced
 from stakescope.operators.staging import stage_blocks, stage_led_blocks, stage_snapshots
-from stakescope.scratch import checkpoint
+from stakescope.scratch import checkpoint, scratch_table
 
 # Heights are compared with their neighbours in stretches of 2 ** 16.
 _STRETCH_BITS = 16
@@ -107,45 +107,51 @@ def missing_block_ranges(blocks: DataFrame) -> DataFrame:
     )
 
 
-def chain_segments(blocks: DataFrame) -> DataFrame:
-    """Split the blocks into segments that parent hashes connect, in either direction.
+def _run_mentions(blocks: DataFrame) -> DataFrame:
+    """Cut the blocks, in slot order, into runs in which each row continues the one before.
 
-    In slot order nearly every block follows its parent, so each such run is first contracted to
-    one node by a window. Only the links between runs go through the general component search.
-    Slot order is just a hint here: any order gives the same segments.
+    Returns each row's ``block_hash``, ``slot`` and ``run``. A parent that does not lie just
+    before its child is mentioned under the child's run as well, without a slot.
     """
-    links = (
-        blocks.where("block_hash IS NOT NULL")
-        .groupBy("block_hash", "previous_block_hash")
-        .agg(F.expr("min(slot) AS first_slot"), F.expr("max(slot) AS last_slot"))
-    )
-    order = ("first_slot", "block_hash", "previous_block_hash")
+    order = ("slot", "block_hash", "previous_block_hash")
     in_slice = Window.partitionBy("slice").orderBy(*order)
-    follows_parent = F.equal_null("previous_block_hash", F.lag("block_hash").over(in_slice))
-    runs = checkpoint(
-        sliced(links, *order)
-        .withColumn("starts_run", F.isnull("previous_block_hash") | ~follows_parent)
-        .withColumn("run", F.expr("last(if(starts_run, block_hash, NULL), true)").over(in_slice))
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs_so_far = F.expr("count_if(NOT follows_parent AND NOT block_hash <=> before)").over(so_far)
+    return (
+        gather_slices(sliced(blocks.where("block_hash IS NOT NULL").select(*order), *order))
+        .withColumn("before", F.lag("block_hash").over(in_slice))
+        .withColumn("follows_parent", F.expr("(previous_block_hash = before) IS TRUE"))
+        .withColumn("run", F.expr("shiftleft(bigint(slice), 32)") + runs_so_far)
         .selectExpr(
-            "block_hash",
             "run",
-            "if(starts_run, previous_block_hash, NULL) AS outside_parent",
-            "first_slot",
-            "last_slot",
+            "stack(2, block_hash, slot, if(follows_parent, NULL, previous_block_hash), NULL)"
+            " AS (block_hash, slot)",
         )
+        .where("block_hash IS NOT NULL")
     )
-    # A block with several parents lies in several runs, and is counted in the least of them.
+
+
+def chain_segments(blocks: DataFrame) -> DataFrame:
+    """Split the blocks into segments that parent hashes connect, in either direction.
+
+    In slot order nearly every block follows its parent, so each such run is first contracted to
+    one node by a window. Only the links between runs go through the general component search.
+    Slot order is just a hint here: any order gives the same segments.
+    """
+    mentions = checkpoint(_run_mentions(blocks))
+    # A block that lies in several runs is counted in the least of them, its home.
     homes = checkpoint(
-        runs.groupBy("block_hash").agg(
-            F.expr("min(run) AS home"),
-            F.expr("count(*) > 1 AS is_shared"),
-            F.expr("min(first_slot) AS first_slot"),
-            F.expr("max(last_slot) AS last_slot"),
+        mentions.groupBy("block_hash")
+        .agg(
+            F.expr("min(run) FILTER (WHERE slot IS NOT NULL) AS home"),
+            F.expr("min(run) < max(run) AS joins_runs"),
+            F.expr("min(slot) AS first_slot"),
+            F.expr("max(slot) AS last_slot"),
         )
+        .where("home IS NOT NULL")
     )
-    to_parents = runs.selectExpr("outside_parent AS block_hash", "run").join(homes, "block_hash")
-    to_copies = runs.select("block_hash", "run").join(homes.where("is_shared"), "block_hash")
-    segments = connected_components(to_parents.union(to_copies).select("run", "home"))
+    junctions = scratch_table(homes.where("joins_runs").select("block_hash", "home"))
+    segments = connected_components(mentions.join(junctions, "block_hash").select("run", "home"))
 
     extent = [F.expr("min(first_slot) AS first_slot"), F.expr("max(last_slot) AS last_slot")]
     return (

@@ -17,7 +17,7 @@ RESIDUAL_EDGES = 200_000
 
 
 def connected_components(edges: DataFrame, residual_edges: int = RESIDUAL_EDGES) -> DataFrame:
-    """Label the nodes of an undirected graph, given as two text columns, with their component.
+    """Label the nodes of an undirected graph, given as two columns, with their component.
 
     Returns ``node`` and ``component``, which is one arbitrary node of the component. Nodes that
     are linked to no other node are left out.
@@ -82,8 +82,7 @@ def _label_residual(graph: DataFrame) -> DataFrame:
         if nodes:
             # Naming a component by its least node makes a retried task give the same answer.
             least = {root(node): node for node in sorted(nodes, reverse=True)}
-            yield pyarrow.record_batch(
-                {"node": nodes, "component": [least[root(node)] for node in nodes]}
-            )
+            components = [least[root(node)] for node in nodes]
+            yield pyarrow.record_batch([nodes, components], schema=batch.schema)
 
-    return graph.coalesce(1).mapInArrow(union_find, "node string, component string")
+    return graph.coalesce(1).mapInArrow(union_find, graph.schema).toDF("node", "component")

@@ -101,13 +101,9 @@ def reward_flow(
 
 def rank_daily_rewards(totals: DataFrame) -> DataFrame:
     """Rank the validators of each day by reward, with the running share of the day's total."""
-    ranked = rank_rows(
-        totals.select("reward_date", "pubkey", "lamports"),
-        [F.desc("lamports"), "pubkey"],
-        period="reward_date",
-        amount="lamports",
-    )
-    return ranked.select(
+    rows = totals.select("reward_date", "pubkey", "lamports")
+    order = [F.desc("lamports"), "pubkey"]
+    return rank_rows(rows, order, period="reward_date", amount="lamports").select(
         "reward_date",
         "pubkey",
         to_sol("lamports").alias("total_reward_sol"),

@@ -22,6 +22,12 @@ def sliced(frame: DataFrame, *order: Column | str) -> DataFrame:
     )
 
 
+def gather_slices(rows: DataFrame) -> DataFrame:
+    """Give each slice its own task for a window by ``slice``; hashing would double some up."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(partitions, "slice")
+
+
 def rank_rows(
     frame: DataFrame,
     order: Sequence[Column | str],
@@ -60,7 +66,8 @@ def rank_rows(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ranked = join_null_safe(rows, F.broadcast(offsets), [*group, "slice"]).withColumns(
+    placed = join_null_safe(gather_slices(rows), F.broadcast(offsets), [*group, "slice"])
+    ranked = placed.withColumns(
         {
             "rank": F.zeroifnull("rows_before") + F.row_number().over(so_far),
             "running_amount": F.zeroifnull("amount_before")

@@ -65,25 +65,30 @@ def price_daily_upsert(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def _extract_snapshots(landed: Landed, workspace: Workspace) -> snapshots.Runs:
+    runs, _ = run_together(
+        landed.spark,
+        lambda: snapshots.extract(landed.pages("vote_account_responses"), workspace),
+        lambda: snapshots.adopt_history(landed.snapshots, workspace),
+    )
+    return runs
+
+
 def ingest_validator_snapshots(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The snapshot history after appending every good run of vote account responses."""
-    landed, workspace = Landed(spark, data_dir), Workspace(spark, output)
-    snapshots.adopt_history(landed.snapshots, workspace)
-    snapshots.append_runs(landed.pages("vote_account_responses"), workspace)
+    workspace = Workspace(spark, output)
+    runs = _extract_snapshots(Landed(spark, data_dir), workspace)
+    snapshots.append_runs(runs, workspace)
     return snapshots.read_history(workspace)
 
 
 def snapshot_day_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The snapshot history after each date's latest good run has replaced that date."""
-    landed, workspace = Landed(spark, data_dir), Workspace(spark, output)
-    dates, _ = run_together(
-        spark,
-        lambda: snapshots.extract(landed.pages("vote_account_responses"), workspace),
-        lambda: snapshots.adopt_history(landed.snapshots, workspace),
-    )
-    snapshots.replace_days(dates, workspace)
+    workspace = Workspace(spark, output)
+    runs = _extract_snapshots(Landed(spark, data_dir), workspace)
+    snapshots.replace_days(runs.dates(), workspace)
     return snapshots.read_history(workspace)
 
 

@@ -42,8 +42,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def scratch_table(frame: DataFrame) -> DataFrame:
     """Store ``frame`` as Parquet and read it back.
 
-    Loops use this instead of ``checkpoint``: Spark then plans the next pass from the true size
-    of the files, where a checkpoint would hand on an estimate that grows with every join.
+    Spark then plans from the true size of the files, and broadcasts them only if they are small.
+    A checkpoint would hand on an estimate, which in a loop grows with every join.
     """
     path = new_folder(frame.sparkSession, "table")
     frame.write.parquet(path)

@@ -37,7 +37,8 @@ class Landed:
         reader = self.spark.readStream.schema(LANDED_TABLES[name])
         if files_per_delivery:
             reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-        return reader.parquet(self.path(name))
+        # As a pattern, the path may also name a single file, which is then the only delivery.
+        return reader.parquet(self.path(f"{{{name}}}"))
 
     @property
     def rewards(self) -> DataFrame:

@@ -6,13 +6,21 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+class ForeignFolder(RuntimeError):
+    """A table would be written over files that this library did not put there."""
+
+
+def _locate(spark: SparkSession, path: str):
+    """Return Hadoop's file system for a path, and the path in Hadoop's form."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+
+
 class Marker:
     """One JSON object in one file. A file that a stop cut short reads as not written."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._path = _locate(spark, path)
 
     def write(self, **fields: Any) -> None:
         self._replace(json.dumps(fields))
@@ -26,7 +34,7 @@ class Marker:
             return None
         stream = self._files.open(self._path)
         try:
-            return json.loads(self._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+            return json.loads(stream.readAllBytes())
         except json.JSONDecodeError:
             return None
         finally:
@@ -41,3 +49,18 @@ class Marker:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+def claim(spark: SparkSession, folder: str) -> None:
+    """Mark a new or empty folder as a table of this library, or check that it already is one.
+
+    Spark empties a folder to replace a table. Claiming it first means that a mistyped output
+    location stops the job instead of costing somebody else's files.
+    """
+    files, path = _locate(spark, folder)
+    marker = Marker(spark, f"{path.getParent()}/_{path.getName()}.table")
+    if marker.is_set():
+        return
+    if files.exists(path) and files.listStatusIterator(path).hasNext():
+        raise ForeignFolder(f"{folder} already holds other files")
+    marker.write()

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from stakescope.operators.joins import join_null_safe, union_all
 from stakescope.scratch import checkpoint
-from stakescope.sources.markers import Marker
+from stakescope.sources.markers import Marker, claim
 
 
 def among_periods_of(rows: DataFrame, *periods: str) -> Column:
@@ -89,9 +89,9 @@ class MergedTable:
 
         def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
             new = checkpoint(new)
-            return join_null_safe(stored, new.select(*keys), keys, "left_anti").unionByName(new)
+            return union_all([join_null_safe(stored, new.select(*keys), keys, "left_anti"), new])
 
-        self._rewrite(rows.to(self.schema), replace, delivery)
+        self._rewrite(rows, replace, delivery)
 
     def _rewrite(
         self,
@@ -102,6 +102,8 @@ class MergedTable:
         self._copy_staged()
         if delivery is not None and self._applied(delivery).is_set():
             return
+        claim(self.spark, self.folder)
+        claim(self.spark, self._staged)
         stored = self.read()
         if self.partition_by:
             changes = checkpoint(changes)
@@ -142,6 +144,7 @@ class DeliveryLog:
         self._created = Marker(spark, f"{folder}/_CREATED")
 
     def append(self, rows: DataFrame, delivery: int) -> None:
+        claim(self.spark, self.folder)
         (
             rows.to(self.schema)
             .withColumn("delivery", F.lit(delivery))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stakescope.functions.dates import midnight, utc_month
 from stakescope.operators.ranking import sliced
+from stakescope.sources.markers import claim
 
 
 def write_by_month(rows: DataFrame, path: str, cluster_by: Sequence[str]) -> None:
@@ -17,6 +18,7 @@ def write_by_month(rows: DataFrame, path: str, cluster_by: Sequence[str]) -> Non
     lookup to few of them. A very frequent key spans several files instead of filling one task.
     Undated rows get a partition of their own.
     """
+    claim(rows.sparkSession, path)
     order = ["block_month", *cluster_by]
     (
         sliced(rows.withColumn("block_month", utc_month("block_timestamp")), *order)

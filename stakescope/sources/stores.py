@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakescope.scratch import new_folder
-from stakescope.sources.markers import Marker
+from stakescope.sources.markers import Marker, claim
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +74,7 @@ class Store:
 
         One file means one task, so this is only for tables of calendar size, such as prices.
         """
+        claim(self.spark, self.path(name))
         self._marker(name).unset()
         records = F.sort_array(F.collect_list(F.struct(*rows.columns)))
         text = rows.agg(F.to_json(records, {"ignoreNullFields": "false"}))
@@ -97,10 +98,8 @@ class Store:
     def _write(
         self, name: str, rows: DataFrame, partition_by: str | None, form: str, mode: str, scope: str
     ) -> int:
+        claim(self.spark, self.path(name))
         partitions = [partition_by] if partition_by else []
-        if partitions:
-            # Gathers each partition into few files, and splits one that is too large for a task.
-            rows = rows.hint("rebalance", partition_by)
         written = Observation()
         (
             rows.observe(written, F.count("*").alias("rows"))

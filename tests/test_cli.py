@@ -2,7 +2,7 @@ import pytest
 
 from stakescope import cli
 from stakescope.plans.catalog import named_queries
-from tests.rows import price, reward, write_table
+from tests.rows import price, reward
 
 
 @pytest.fixture
@@ -49,9 +49,9 @@ def test_a_job_stores_its_table(run, awkward_dir, workspace, command, table):
     assert not workspace.warehouse.read(table).isEmpty()
 
 
-def test_a_stream_catches_up_and_stops(run, tmp_path):
-    (tmp_path / "block_rewards.parquet").mkdir()
-    paid = [reward("a", "2026-01-01", 2)]
-    write_table(tmp_path / "block_rewards.parquet" / "1.parquet", "block_rewards", paid)
-    write_table(tmp_path / "sol_prices.parquet", "sol_prices", [price("2026-01-01", 61.5)])
-    assert "123.0" in run(f"stream daily-rewards --data {tmp_path} --output {tmp_path}/output")
+def test_a_stream_catches_up_and_stops(run, land, workspace):
+    day = "2026-01-01"
+    landed = land(block_rewards=[reward("a", day, 2)], sol_prices=[price(day, 61)])
+    places = f"--data {landed.folder} --output {workspace.location}"
+    for _ in range(2):
+        assert "122.0" in run(f"stream daily-rewards {places}")

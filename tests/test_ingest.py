@@ -71,8 +71,8 @@ def test_a_snapshot_rerun_replaces_only_its_own_day(spark, land, workspace):
     assert [row.vote_pubkey for row in exported] == ["b", "b"]
     counts = report(workspace, snapshots.RUNS, "current_validators", "delinquent_validators")
     assert_same_rows(counts, [(1, 0), (0, 2), (1, 0)])
-    failed = report(workspace, snapshots.FAILED_RUNS, "fetched_at", "reason")
-    assert_same_rows(failed, [(at("2026-04-02T12:00"), "not_json")])
+    failed = report(workspace, snapshots.FAILED_RESPONSES, "response_id", "fetched_at", "reason")
+    assert_same_rows(failed, [(4, at("2026-04-02T12:00"), "not_json")])
 
 
 def test_skipped_mev_epochs_are_reported_with_their_reasons(spark, awkward_dir, workspace):

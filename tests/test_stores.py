@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stakescope.jobs import chain
 from stakescope.scratch import shared_folder
 from stakescope.sources.landed import Landed
-from stakescope.sources.markers import Marker
+from stakescope.sources.markers import ForeignFolder, Marker
 from stakescope.sources.merged import DeliveryLog, MergedTable
 from stakescope.sources.monthly import between_dates
 from stakescope.sources.stores import IncompleteTable
@@ -56,6 +56,17 @@ def test_a_half_written_table_cannot_be_read(spark, workspace):
         workspace.lake.read("table")
 
 
+def test_files_of_others_are_never_written_over(spark, workspace):
+    folder, rows = Path(workspace.lake.path("table")), frame(spark, ROWS, SCHEMA)
+    folder.mkdir(parents=True)
+    (folder / "notes.txt").write_text("keep me")
+    with pytest.raises(ForeignFolder):
+        workspace.lake.replace("table", rows)
+    with pytest.raises(ForeignFolder):
+        MergedTable(spark, str(folder), SCHEMA).merge(rows, add_up)
+    assert [path.name for path in folder.iterdir()] == ["notes.txt"]
+
+
 def test_a_marker_that_was_cut_short_is_not_set(spark, tmp_path):
     # The cut-off content is made up for the test.
     (tmp_path / "marker").write_text('{"finished_by": "20')
