@@ -13,8 +13,9 @@ from stakescope.settings import LAMPORTS_PER_SOL
 WHOLE = "decimal(38,0)"
 # Prices and SOL figures that arrive as doubles with up to six decimals.
 QUOTED = "decimal(28,6)"
+# The decimal place of SOL that a lamport stands in.
+LAMPORT_DIGITS = 9
 
-_LAMPORT_DIGITS = 9
 _LOW_BITS = 22
 
 
@@ -47,7 +48,7 @@ def to_sol(lamports: Column | str) -> Column:
 def rounded_sol(lamports: Column, digits: int, *, half_even: bool = False) -> Column:
     """Convert lamports to SOL at ``digits`` decimals; halves go away from zero by default."""
     to_digits = F.bround if half_even else F.round
-    return to_sol(to_digits(lamports.cast("decimal(38,9)"), digits - _LAMPORT_DIGITS))
+    return to_sol(to_digits(lamports.cast("decimal(38,9)"), digits - LAMPORT_DIGITS))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

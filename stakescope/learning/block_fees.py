@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakescope.functions.amounts import to_sol
+from stakescope.functions.amounts import LAMPORT_DIGITS, to_sol
 from stakescope.functions.dates import midnight
 from stakescope.operators.joins import lookup
 from stakescope.scratch import checkpoint
@@ -65,7 +65,7 @@ def score_block_fees(blocks: DataFrame, train_before: date) -> DataFrame:
         offset = (residual / (F.col("sum_n") + PRIOR_BLOCKS)).alias("offset")
         later = lookup(later, leaders.select("leader_id", offset), "leader_id")
         fitted = F.exp(intercept + slope * F.col("x") + F.zeroifnull("offset"))
-        predicted = F.least(fitted, F.lit(mean.highest))
+        predicted = F.round(F.least(fitted, F.lit(mean.highest)), LAMPORT_DIGITS)
     return later.select(
         "slot", "transaction_count", "fee_sol", predicted.alias("predicted_fee_sol")
     )

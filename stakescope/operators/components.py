@@ -1,6 +1,6 @@
 """Connected components by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis"
+The method is that of Boegeholz, Brand and Todor, "In-database connected component analysis"
 (2020). Each pass merges every node into the neighbour with the least hash, which shrinks the
 graph by a constant factor whatever its shape. A chain of n nodes thus takes O(log n) passes,
 where spreading labels along it would take n.

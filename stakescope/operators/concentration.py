@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import (
+    WHOLE,
     percent,
     ratio,
     rounded_percent,
@@ -25,7 +26,7 @@ from stakescope.operators.mev import finished_mev_per_account
 from stakescope.operators.periods import calendar_order
 from stakescope.operators.ranking import leading_totals, rank_rows
 from stakescope.operators.staging import stage_led_blocks, stage_snapshots
-from stakescope.settings import IMPLAUSIBLE_VALIDATORS, ReportScope
+from stakescope.settings import IMPLAUSIBLE_VALIDATORS, NAKAMOTO_PERCENT, ReportScope
 
 # The numbers of largest validators whose share of a day's rewards is reported.
 TOP_COUNTS = (10, 50, 100)
@@ -125,13 +126,35 @@ def reward_inequality(totals: DataFrame) -> DataFrame:
     )
 
 
-def stake_concentration(snapshots: DataFrame) -> DataFrame:
-    """Measure each snapshot date by the stake of its voting validators; repeats count once."""
-    stakes = (
+def _voting_stakes(snapshots: DataFrame) -> DataFrame:
+    """Give each voting validator's stake per snapshot date; reruns and repeats count once."""
+    return (
         stage_snapshots(snapshots.where("status = 'current' AND vote_pubkey IS NOT NULL"))
         .groupBy("snapshot_date", "vote_pubkey")
-        .agg(F.expr("max(activated_stake_lamports) AS lamports"))
+        .agg(F.max("activated_stake_lamports").cast(WHOLE).alias("lamports"))
+    )
+
+
+def superminority_members(snapshots: DataFrame) -> DataFrame:
+    """Name the largest validators that the Nakamoto coefficient by stake counts, per date."""
+    order = [F.desc("lamports"), "vote_pubkey"]
+    return (
+        rank_rows(_voting_stakes(snapshots), order, period="snapshot_date", amount="lamports")
+        .where("total_amount > 0")
+        .where(f"100 * (running_amount - lamports) < {NAKAMOTO_PERCENT} * total_amount")
+        .select(
+            "snapshot_date",
+            F.expr("rank AS stake_rank"),
+            "vote_pubkey",
+            to_sol("lamports").alias("stake_sol"),
+            percent(F.col("running_amount"), F.col("total_amount")).alias("cumulative_pct"),
+        )
     )
+
+
+def stake_concentration(snapshots: DataFrame) -> DataFrame:
+    """Measure each snapshot date by the stake of its voting validators."""
+    stakes = _voting_stakes(snapshots)
     tops = {"top_10_pct": top_amount(10), "top_100_pct": top_amount(100)}
     return measure(stakes, "snapshot_date", "lamports", fewest=nakamoto(), **tops).select(
         "snapshot_date",

@@ -13,12 +13,13 @@ from stakescope.sources.schemas import FEE_EXPORT
 # The two series of the export that together make up a leader's block fees.
 BLOCK_FEE_SERIES = ("Base & Vote Fees", "Priority Fees")
 
-# The grammar of the export's lines. Any field may stand in double quotes.
+# The grammar of the export's lines. Any field may stand in double quotes, and a header may start
+# with a byte order mark.
 _NAME = r'(?:"(?:[^"]|"")++"|[^",][^,]*+)'
 _INTEGER = r"[+-]?[0-9]+"
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _RECORD = rf'\A{_NAME},("?){_INTEGER}\1,("?){_NUMBER}\2\z'
-_HEADER_OR_EMPTY = r'\A(?:﻿?"?Series"?,"?Date"?,"?Value"?)?\z'
+_HEADER_OR_EMPTY = r'\A(?:\x{FEFF}?"?Series"?,"?Date"?,"?Value"?)?\z'
 
 # The greatest number of Unix milliseconds whose microseconds still fit a timestamp.
 _MILLIS_LIMIT = (2**63 - 1) // 1000

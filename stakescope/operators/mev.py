@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakescope.functions.amounts import QUOTED, rounded_percent, to_sol
+from stakescope.functions.amounts import QUOTED, WHOLE, percent, rounded_percent, to_sol
 from stakescope.functions.dates import epoch_start
 from stakescope.operators.joins import lookup, union_all
 from stakescope.operators.periods import broadcast_calendar, presence_flows
@@ -124,6 +124,38 @@ def mev_per_block_by_stake(
     )
 
 
+def mev_commission_split(mev: DataFrame) -> DataFrame:
+    """Split each epoch's MEV into what validators keep and what they pass on to their stakers.
+
+    The revenue reports credit a validator with all its MEV; this shows by how much that is too
+    kind. A repeated account counts once, with its greatest amount and commission. MEV without a
+    valid commission is ``unknown_sol``, and is left out of ``kept_pct``.
+    """
+    accounts = (
+        mev.where("vote_account IS NOT NULL")
+        .groupBy("epoch", "vote_account")
+        .agg(
+            F.max("mev_rewards_lamports").cast(WHOLE).alias("lamports"),
+            F.expr("max(mev_commission_bps) AS basis_points"),
+        )
+        .withColumn("is_known", F.expr("(basis_points BETWEEN 0 AND 10000) IS TRUE"))
+    )
+    epochs = accounts.groupBy("epoch").agg(
+        F.expr("count(*) AS validators"),
+        F.expr("sum(if(is_known, lamports * basis_points, 0)) / 10000 AS kept"),
+        F.expr("sum(if(is_known, lamports, 0)) AS known"),
+        F.expr("sum(if(is_known, 0, lamports)) AS not_known"),
+    )
+    return epochs.select(
+        "epoch",
+        "validators",
+        to_sol("kept").alias("kept_sol"),
+        to_sol(F.expr("known - kept")).alias("passed_on_sol"),
+        to_sol("not_known").alias("unknown_sol"),
+        percent(F.col("kept"), F.col("known")).alias("kept_pct"),
+    )
+
+
 def mev_stake_elasticity(mev: DataFrame) -> DataFrame:
     """Fit log MEV on log stake per epoch; a slope above 1 favours large validators."""
     points = (

@@ -25,7 +25,7 @@ from stakescope.operators.prices import latest_price
 from stakescope.operators.ranking import rank_rows
 from stakescope.operators.rewards import lifetime_totals_of_events, mean_sol
 from stakescope.operators.staging import stage_led_blocks
-from stakescope.settings import DAYS_PER_EPOCH, LAMPORTS_PER_SOL, Costs, ReportScope
+from stakescope.settings import DAYS_PER_EPOCH, DAYS_PER_MONTH, LAMPORTS_PER_SOL, Costs, ReportScope
 
 # Revenue tiers, numbered so that they sort, and the stake in SOL that the first two start at.
 TOP_TIER = "1. Top tier (1M+ SOL)"
@@ -177,6 +177,25 @@ def vote_cost_sweep(
     )
 
 
+def full_cost_profitability(
+    revenue: DataFrame, prices: DataFrame, costs: Costs = Costs()
+) -> DataFrame:
+    """Give each validator's monthly USD result after votes and mid-range hardware.
+
+    Unlike ``economics.validator_profitability``, the break-even price counts fees and MEV too.
+    """
+    monthly_sol = to_sol(F.col("revenue") - costs.vote_lamports) * DAYS_PER_MONTH
+    net, hardware = F.col("net_monthly_sol"), costs.mid_hardware_usd
+    return revenue.select(
+        "vote_pubkey", "activated_stake_sol", monthly_sol.alias("net_monthly_sol")
+    ).withColumns(
+        {
+            "net_monthly_usd": net * latest_price(prices) - hardware,
+            "breakeven_sol_price": F.when(net > 0, hardware / net),
+        }
+    )
+
+
 def _per_tier(revenue: DataFrame, costs: Costs, split: FeeSplit, *more: Column) -> DataFrame:
     def average(lamports: str, weight: Decimal = Decimal(1)) -> Column:
         # Daily rates are cut to twelve decimals. ``rounded_sol`` first drops the last three, so

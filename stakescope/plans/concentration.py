@@ -47,6 +47,11 @@ def stake_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return concentration.stake_concentration(Landed(spark, data_dir).snapshots)
 
 
+def superminority_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest validators that together hold 33% of the stake, for each snapshot date."""
+    return concentration.superminority_members(Landed(spark, data_dir).snapshots)
+
+
 def weekly_leader_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated block production is, week by week."""
     return concentration.weekly_leader_concentration(Landed(spark, data_dir).blocks)

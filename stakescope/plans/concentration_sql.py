@@ -120,6 +120,15 @@ SELECT day AS snapshot_date, count(*) AS validators, total / 1e9 AS total_stake_
 FROM {ranked(_STAKES, "day", "stake")} GROUP BY day, total
 """
 
+SUPERMINORITY_MEMBERS = f"""
+SELECT snapshot_date, row_number() OVER descending AS stake_rank, vote_pubkey,
+       stake / 1e9 AS stake_sol,
+       100 * sum(stake) OVER descending / sum(stake) OVER (PARTITION BY day) AS cumulative_pct
+FROM {_STAKES} JOIN ({STAKE_CONCENTRATION}) ON snapshot_date = day
+WINDOW descending AS (PARTITION BY day ORDER BY stake DESC, vote_pubkey)
+QUALIFY stake_rank <= nakamoto_coefficient
+"""
+
 _WEEKLY_BLOCKS = f"""(
     SELECT date_trunc('week', {BLOCK_DATE})::DATE AS week_start, leader,
            count(DISTINCT slot) AS blocks

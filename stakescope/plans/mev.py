@@ -44,6 +44,11 @@ def mev_per_block_by_stake(
     return mev.mev_per_block_by_stake(landed.snapshots, landed.blocks, landed.mev, scope)
 
 
+def mev_commission_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each epoch's MEV the validators keep, and how much goes to their stakers."""
+    return mev.mev_commission_split(Landed(spark, data_dir).mev)
+
+
 def mev_stake_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How MEV grows with stake in each epoch, as a line through their logarithms."""
     return mev.mev_stake_elasticity(Landed(spark, data_dir).mev)

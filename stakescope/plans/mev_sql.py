@@ -99,6 +99,19 @@ FROM validators LEFT JOIN made ON leader = node LEFT JOIN tips ON vote_account =
 GROUP BY stake_decile
 """
 
+MEV_COMMISSION_SPLIT = """
+WITH accounts AS (
+    SELECT epoch, max(mev_rewards_lamports)::HUGEINT AS amount,
+           if(max(mev_commission_bps) BETWEEN 0 AND 10000, max(mev_commission_bps), NULL) AS bps
+    FROM validator_mev WHERE vote_account IS NOT NULL GROUP BY epoch, vote_account
+)
+SELECT epoch, count(*) AS validators, coalesce(sum(amount * bps), 0) / 1e13 AS kept_sol,
+       coalesce(sum(amount * (10000 - bps)), 0) / 1e13 AS passed_on_sol,
+       coalesce(sum(amount) FILTER (WHERE bps IS NULL), 0) / 1e9 AS unknown_sol,
+       sum(amount * bps) / 100 / nullif(sum(amount) FILTER (WHERE bps IS NOT NULL), 0) AS kept_pct
+FROM accounts GROUP BY epoch
+"""
+
 MEV_STAKE_ELASTICITY = """
 WITH points AS (
     SELECT epoch, ln(max(active_stake_sol)) AS x, ln(max(mev_rewards_lamports) / 1e9) AS y

@@ -61,6 +61,14 @@ def vote_cost_sweep(
     return revenue.vote_cost_sweep(earnings(landed, scope), prices(landed))
 
 
+def full_cost_profitability(
+    spark: SparkSession, data_dir: str, scope: ReportScope = ReportScope()
+) -> DataFrame:
+    """Each active validator's monthly result and break-even price, from all its revenue."""
+    landed = Landed(spark, data_dir)
+    return revenue.full_cost_profitability(earnings(landed, scope), prices(landed))
+
+
 def revenue_by_tier(
     spark: SparkSession, data_dir: str, scope: ReportScope = ReportScope()
 ) -> DataFrame:

@@ -78,6 +78,14 @@ SELECT *, {half_even("100 * profitable", "profitable + underwater", 1)} AS profi
 FROM counts
 """
 
+FULL_COST_PROFITABILITY = f"""
+SELECT vote_pubkey, activated_stake_sol,
+       (numerator - {VOTE_COST} * denominator) / denominator / 1e9 * 30 AS net_monthly_sol,
+       net_monthly_sol * {LATEST_PRICE} - 2000 AS net_monthly_usd,
+       if(net_monthly_sol > 0, 2000 / net_monthly_sol, NULL) AS breakeven_sol_price
+FROM {_REVENUE}
+"""
+
 
 def _average(lamports: str, days: str, per_mille: int = 1000) -> str:
     """Return SQL for a mean of daily rates. Each is rounded up, so that exact halves survive."""

@@ -24,11 +24,11 @@ class Landed:
         """Read a table of paged API responses, spread over all cores.
 
         JSON compresses so well that a table too small to be split can still be slow to parse.
-        A table that already has a partition for every core is not shuffled.
+        A table that has a file for every core is not shuffled.
         """
         responses = self.table(name)
         cores = self.spark.sparkContext.defaultParallelism
-        if responses.rdd.getNumPartitions() >= cores:
+        if len(responses.inputFiles()) >= cores:
             return responses
         return responses.repartition(cores, "response_id")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import exact_sum, percent, to_sol
 from stakescope.functions.dates import unix_day, utc_date, week_start
+from stakescope.operators.joins import narrowed
 from stakescope.operators.periods import broadcast_calendar
 from stakescope.operators.staging import stage_led_blocks
 from stakescope.scratch import checkpoint
@@ -112,10 +113,9 @@ class FeeConfirmations(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, delivery: int) -> None:
-        known = (
-            self.payments.read(before=delivery)
-            .where(among_periods_of(rows, "block_week"))
-            .withColumn("sides_before", F.expr("int(has_block) + int(has_reward)"))
+        logged = self.payments.read(before=delivery).where(among_periods_of(rows, "block_week"))
+        known = narrowed(logged, rows, "slot").withColumn(
+            "sides_before", F.expr("int(has_block) + int(has_reward)")
         )
         news = (
             known.unionByName(rows.withColumn("sides_before", F.lit(0)))

@@ -10,6 +10,7 @@ from stakescope.functions.dates import utc_month
 from stakescope.jobs.daily_totals import TOTALS_SCHEMA, add_up, delivery_totals
 from stakescope.operators.concentration import reward_concentration
 from stakescope.operators.economics import with_daily_value
+from stakescope.operators.joins import narrowed
 from stakescope.operators.staging import stage_complete_rewards, stage_prices
 from stakescope.scratch import checkpoint
 from stakescope.session import run_together
@@ -22,8 +23,8 @@ from stakescope.streaming.base import StreamJob
 class RewardLake(StreamJob):
     """Appends reward events to a lake partitioned by month, keeping a redelivered event once.
 
-    A copy has the timestamp of its original, so only the delivery's own months and time range
-    of the lake are searched for it. Undated events are set aside in ``undated``.
+    A copy has the time and slot of its original, so only the delivery's own time range of the
+    lake is read, and only its slots are shuffled. Undated events are set aside in ``undated``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -46,9 +47,10 @@ class RewardLake(StreamJob):
         extent = dated.agg(F.collect_set("block_month"), F.min(micros), F.max(micros))
         months, *limits = extent.first()
         earliest, latest = (F.timestamp_micros(F.lit(limit).cast("long")) for limit in limits)
-        seen = self.lake.read(before=delivery).where(
+        nearby = self.lake.read(before=delivery).where(
             F.col("block_month").isin(months) & F.col("block_timestamp").between(earliest, latest)
         )
+        seen = narrowed(nearby, dated, "block_slot")
         # One aggregation drops the copies within the delivery and those already in the lake.
         return (
             dated.unionByName(seen.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)

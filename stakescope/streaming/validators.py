@@ -1,8 +1,9 @@
 """Streams over the validator set: each validator's current record, and alerts on changes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stakescope.operators.joins import union_all
 from stakescope.scratch import checkpoint
 from stakescope.session import run_together
 from stakescope.sources import schemas
@@ -97,7 +98,7 @@ class ValidatorAlerts(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, delivery: int) -> None:
-        stored = self.table.read().select(*rows.columns, F.expr("false AS is_delivered"))
+        stored = self._stored_around(rows).withColumn("is_delivered", F.lit(False))
         in_time = Window.partitionBy("vote_pubkey").orderBy("snapshot_timestamp")
         alerts = F.array(
             F.when(F.expr("is_delinquent AND NOT was_delinquent"), "went_delinquent"),
@@ -122,6 +123,19 @@ class ValidatorAlerts(StreamJob):
         )
         self.table.upsert(changed, self.KEY, delivery)
 
+    def _stored_around(self, rows: DataFrame) -> DataFrame:
+        """Return the observations during a delivery's time, and each validator's next outside."""
+        time = F.col("snapshot_timestamp")
+        first, last = rows.agg(F.min(time), F.max(time)).first()
+        stored = self.table.read().select(rows.columns)
+
+        def nearest(outside: Column, order: Column) -> DataFrame:
+            place = F.row_number().over(Window.partitionBy("vote_pubkey").orderBy(order))
+            return stored.where(outside).withColumn("place", place).where("place = 1").drop("place")
+
+        before, after = nearest(time < first, time.desc()), nearest(time > last, time.asc())
+        return union_all([before, stored.where(time.between(first, last)), after])
+
     def result(self) -> DataFrame:
         return self.table.read().selectExpr(
             *self.KEY,

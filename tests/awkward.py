@@ -157,6 +157,7 @@ def _mev(rng):
             rng.randrange(945, 952),
             rng.choice([0, 0.0005, 0.0015, -0.0025, round(rng.uniform(0, 9), 6)]),
             running_jito=rng.choice([True, True, False, None]),
+            mev_commission_bps=rng.choice([0, 333, 800, 10_000, 10_001, None]),
             active_stake_sol=rng.choice([0.0, 10.0, 5000.25]),
         )
         for _ in range(600)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stakescope.operators.joins import lookup
+from stakescope.operators.joins import lookup, narrowed
 from stakescope.operators.staging import within_window
 from stakescope.plans.catalog import named_queries
 from stakescope.settings import ExtractWindow
@@ -65,6 +65,12 @@ def test_snapshot_copies_are_cut_before_they_are_shuffled(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_stored_rows_are_narrowed_only_by_keys_that_are_few_enough_to_broadcast(spark):
+    stored, wanted = spark.range(100), spark.range(6).selectExpr("id % 3 AS id")
+    assert sorted(row.id for row in narrowed(stored, wanted, "id", 3).collect()) == [0, 1, 2]
+    assert narrowed(stored, wanted, "id", 2) is stored
+
+
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, configure):
     configure(
         {
