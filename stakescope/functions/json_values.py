@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 
 def parse_object(text: Column | str) -> Column:
-    """Parse text that is exactly one JSON object into a VARIANT; anything else gives null."""
+    """Parse text that is exactly one JSON object into a VARIANT; anything else gives null.
+
+    Unless the session allows it, an object that repeats a field name is not valid.
+    """
     # The parser stops after the first value. Inside a list, with the text's own hash as the
     # next item, trailing content either breaks the list or takes the place of the hash.
     seal = F.xxhash64(text)
@@ -53,4 +56,4 @@ def json_boolean(value: Column) -> Column:
 def json_list_text(value: Column) -> Column:
     """Write a JSON list of numbers back as text, with one space after each comma."""
     is_list = value.try_cast("array<variant>").isNotNull()
-    return F.when(is_list, F.replace(F.to_json(value), F.lit(","), F.lit(", ")))
+    return F.when(is_list, F.replace(value.cast("string"), F.lit(","), F.lit(", ")))

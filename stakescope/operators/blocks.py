@@ -11,8 +11,8 @@ from stakescope.operators.ranking import gather_slices, rank_rows, sliced
 from stakescope.operators.staging import stage_blocks, stage_led_blocks, stage_snapshots
 from stakescope.scratch import checkpoint, scratch_table
 
-# Heights are compared with their neighbours in stretches of 2 ** 16.
-_STRETCH_BITS = 16
+# Heights are compared with their neighbours in stretches of 2 ** 12.
+_STRETCH_BITS = 12
 
 
 def dedupe_blocks(blocks: DataFrame) -> DataFrame:

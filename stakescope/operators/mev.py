@@ -108,7 +108,7 @@ def mev_per_block_by_stake(
         .groupBy(F.expr("vote_account AS vote_pubkey"), "epoch")
         .agg(F.expr("max(mev_rewards_sol) AS mev_sol"))
         .groupBy("vote_pubkey")
-        .agg(F.sum(F.col("mev_sol").cast(QUOTED)).alias("mev_sol"))
+        .agg(F.expr("sum(mev_sol) AS mev_sol"))
     )
     ranked = rank_rows(validators, [F.desc("stake"), "vote_pubkey"])
     return (
@@ -118,7 +118,7 @@ def mev_per_block_by_stake(
         .agg(
             F.expr("count(*) AS validators"),
             F.expr("coalesce(sum(blocks), 0) AS total_blocks"),
-            F.expr("double(coalesce(sum(mev_sol), 0)) AS mev_sol"),
+            F.expr("coalesce(sum(mev_sol), 0) AS mev_sol"),
         )
         .withColumn("mev_per_block_sol", F.try_divide("mev_sol", "total_blocks"))
     )

@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,7 +128,8 @@ class MergedTable:
         self._staged_in_full.unset()
 
     def _applied(self, delivery: int | str) -> Marker:
-        return Marker(self.spark, f"{self.folder}_merge/applied/{delivery}")
+        name = quote(f"delivery-{delivery}", safe="")
+        return Marker(self.spark, f"{self.folder}_merge/applied/{name}")
 
 
 class DeliveryLog:

@@ -26,8 +26,8 @@ class Store:
     """A folder of named tables, each a plain folder of Parquet or JSON lines files.
 
     A marker with the table's layout is added once a write has finished. Replacing a table
-    withdraws it first, so a half-written table is never read as a finished one. The write methods
-    log and return the number of rows that they wrote.
+    withdraws it first, so a half-written table is never read as a finished one. Parquet and JSON
+    lines writes log and return their number of rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

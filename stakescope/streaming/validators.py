@@ -124,7 +124,7 @@ class ValidatorAlerts(StreamJob):
         self.table.upsert(changed, self.KEY, delivery)
 
     def _stored_around(self, rows: DataFrame) -> DataFrame:
-        """Return the observations during a delivery's time, and each validator's next outside."""
+        """Return the observations in a delivery's time span and the nearest on either side."""
         time = F.col("snapshot_timestamp")
         first, last = rows.agg(F.min(time), F.max(time)).first()
         stored = self.table.read().select(rows.columns)

@@ -35,6 +35,25 @@ def test_exit_risk_separates_and_is_calibrated(spark, large_dir):
     assert scores.exit_probability.mean() == pytest.approx(scores.exited.mean(), abs=0.03)
 
 
+def test_exit_risk_learns_that_a_withdrawal_comes_before_an_exit(spark, land):
+    # Each validator halves its stake in each of its last four weeks; week 10 is the scored one.
+    last_weeks = {f"v{n}": 5 + n % 40 for n in range(200)}
+    rows = [
+        snapshot(
+            key,
+            day=str(date(2025, 12, 25) + timedelta(weeks=week)),
+            stake=1000 * 2 ** min(last - week, 4),
+        )
+        for key, last in last_weeks.items()
+        for week in range(min(last, 14) + 1)
+    ]
+    landed = land(validator_snapshots=rows + rows[:50] + [snapshot(None, day="2026-03-05")])
+    scores = estimates.exit_risk_model(spark, landed.folder).toPandas()
+    assert scores.exited.sum() == 20
+    by_outcome = scores.groupby("exited").exit_probability
+    assert by_outcome.min()[True] > 0.5 > by_outcome.max()[False]
+
+
 def test_exit_risk_ignores_later_snapshots(spark, awkward_dir):
     snapshots, as_of = Landed(spark, awkward_dir).snapshots, date(2026, 3, 5)
     scores = score_exit_risk(snapshots, as_of).collect()
@@ -87,6 +106,21 @@ def test_block_fee_model_beats_the_median_fee(spark, large_dir):
     assert error <= 0.75 * (median - scored.fee_sol).abs().mean()
 
 
+def test_block_fee_model_learns_what_each_leader_earns_per_transaction(land):
+    rates = {"thrifty": 0.001, "greedy": 0.004, "unseen": 0.002, None: 0.002}
+
+    def made(slot, day, leader):
+        transactions = 100 + slot // 2 % 50 * 20
+        fee = round(rates[leader] * transactions, 9)
+        return block(slot, day, leader, fee, transaction_count=transactions)
+
+    earlier = [made(slot, "2026-02-01", list(rates)[slot % 2]) for slot in range(400)]
+    later = [made(400 + slot, "2026-03-01", list(rates)[slot % 4]) for slot in range(40)]
+    scored = score_block_fees(land(chain_blocks=earlier + later * 2).blocks, MARCH).collect()
+    assert len(scored) == len(later)
+    assert all(row.predicted_fee_sol == pytest.approx(row.fee_sol, rel=0.02) for row in scored)
+
+
 def test_block_fee_predictions_ignore_the_scored_fees(spark, awkward_dir):
     blocks = Landed(spark, awkward_dir).blocks
     original, changed = (

@@ -86,8 +86,9 @@ def test_a_merge_rewrites_only_touched_partitions_and_skips_a_repeat(spark, tmp_
     table = MergedTable(spark, str(tmp_path / "table"), SCHEMA, "epoch")
     table.merge(frame(spark, ROWS, SCHEMA), add_up, "first")
     untouched = file_versions(tmp_path / "table" / "epoch=2")
+    late_rows = frame(spark, [("a", 2, 1), (None, 1, None)], SCHEMA)
     for _ in range(2):
-        table.merge(frame(spark, [("a", 2, 1), (None, 1, None)], SCHEMA), add_up, "second")
+        table.merge(late_rows, add_up, "04/09 12:00")
     assert_same_rows(table.read().collect(), [("a", 3, 1), *ROWS[1:3], (None, 6, None)])
     assert file_versions(tmp_path / "table" / "epoch=2") == untouched
 
