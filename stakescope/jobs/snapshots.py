@@ -1,7 +1,8 @@
 """Loading vote account responses into the snapshot history, which is stored by date."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from stakescope.scratch import checkpoint
 from stakescope.session import run_together
 from stakescope.sources import schemas
 from stakescope.sources.responses import failures, parse_vote_accounts
-from stakescope.sources.stores import Workspace
+from stakescope.sources.stores import Store, Workspace
 
 HISTORY = "raw_validator_snapshots"
 RUNS = "snapshot_runs"
@@ -33,9 +34,13 @@ class Runs:
         """Return the rows of each date's latest good run."""
         return snapshot_rows(self.pages, self.verdicts.where("is_latest_good"))
 
-    def dates(self) -> list[str]:
-        """List the dates that have a good run."""
-        return sorted(run.snapshot_date for run in self.verdicts.where("is_latest_good").collect())
+    @cached_property
+    def rows_per_date(self) -> dict[str, int]:
+        """The dates that have a good run, each with the size of its latest."""
+        return {
+            run.snapshot_date: run.current_validators + run.delinquent_validators
+            for run in self.verdicts.where("is_latest_good").collect()
+        }
 
 
 def adopt_history(earlier: DataFrame, workspace: Workspace) -> None:
@@ -59,14 +64,17 @@ def extract(responses: DataFrame, workspace: Workspace) -> Runs:
         lambda: workspace.reports.replace(RUNS, runs.verdicts, form="json"),
         lambda: workspace.set_aside(FAILED_RESPONSES, failures(pages)),
     )
+    _empty_days_without_rows(runs.rows_per_date, workspace.lake)
     return runs
 
 
-def replace_days(dates: Sequence[str], workspace: Workspace) -> int:
+def replace_days(rows_per_date: Mapping[str, int], workspace: Workspace) -> int:
     """Replace the given dates of the history by the lake's export; a rerun doubles nothing."""
     exported = workspace.lake.read(HISTORY, schemas.SNAPSHOTS)
-    rows = exported.where(F.col("snapshot_date").isin(*dates))
-    return workspace.warehouse.replace_partitions(HISTORY, rows, "snapshot_date")
+    rows = exported.where(F.col("snapshot_date").isin(*rows_per_date))
+    written = workspace.warehouse.replace_partitions(HISTORY, rows, "snapshot_date")
+    _empty_days_without_rows(rows_per_date, workspace.warehouse)
+    return written
 
 
 def append_runs(runs: Runs, workspace: Workspace) -> int:
@@ -74,6 +82,13 @@ def append_runs(runs: Runs, workspace: Workspace) -> int:
     return workspace.warehouse.append(HISTORY, _by_date(runs.good_rows()), "snapshot_date")
 
 
+def _empty_days_without_rows(rows_per_date: Mapping[str, int], store: Store) -> None:
+    """Let a good run that lists nobody replace its day too."""
+    for day, rows in rows_per_date.items():
+        if not rows:
+            store.empty_partition(HISTORY, day)
+
+
 def _by_date(rows: DataFrame) -> DataFrame:
     """Apply the declared schema, and gather each date into as few files as its size allows."""
     return rows.to(StructType.fromDDL(schemas.SNAPSHOTS)).hint("rebalance", "snapshot_date")

@@ -93,9 +93,9 @@ class WeeklyRun:
     def _extract_prices(self) -> None:
         prices.extract(self.landed.table("price_responses"), self.workspace)
 
-    def _extract_snapshots(self) -> list[str]:
+    def _extract_snapshots(self) -> dict[str, int]:
         responses = self.landed.pages("vote_account_responses")
-        return snapshots.extract(responses, self.workspace).dates()
+        return snapshots.extract(responses, self.workspace).rows_per_date
 
     def _load_snapshots(self) -> int:
         snapshots.adopt_history(self.landed.snapshots, self.workspace)

@@ -88,7 +88,7 @@ def snapshot_day_upsert(spark: SparkSession, data_dir: str, output: str | None =
     """The snapshot history after each date's latest good run has replaced that date."""
     workspace = Workspace(spark, output)
     runs = _extract_snapshots(Landed(spark, data_dir), workspace)
-    snapshots.replace_days(runs.dates(), workspace)
+    snapshots.replace_days(runs.rows_per_date, workspace)
     return snapshots.read_history(workspace)
 
 

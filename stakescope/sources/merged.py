@@ -79,7 +79,8 @@ class MergedTable:
     ) -> None:
         """Store ``combine`` of the stored rows and ``changes`` together, in touched partitions.
 
-        A ``delivery`` that was applied before is skipped.
+        ``combine`` must leave each partition at least one row. A ``delivery`` that was applied
+        before is skipped.
         """
         self._rewrite(changes, lambda stored, new: combine(union_all([stored, new])), delivery)
 

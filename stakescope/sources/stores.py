@@ -1,6 +1,7 @@
 """Where jobs write: a staging area, a lake of exports, a warehouse and a folder of reports."""
 
 import logging
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,13 @@ class Store:
         """Replace the partitions that occur in ``rows`` and leave the others as they are."""
         return self._write(name, rows, partition_by, form, "overwrite", "dynamic")
 
+    def empty_partition(self, name: str, value: str) -> None:
+        """Replace one partition by no rows, which ``replace_partitions`` has no way to express."""
+        layout = self._layout(name)
+        nothing = self.read(name).drop(layout["partition_by"]).limit(0)
+        folder = f"{self.path(name)}/{layout['partition_by']}={quote(value, safe='')}"
+        nothing.write.save(folder, layout["form"], "overwrite")
+
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
         """Add rows to a Parquet table."""
         return self._write(name, rows, partition_by, "parquet", "append", "static")

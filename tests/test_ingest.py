@@ -75,6 +75,17 @@ def test_a_snapshot_rerun_replaces_only_its_own_day(spark, land, workspace):
     assert_same_rows(failed, [(4, at("2026-04-02T12:00"), "not_json")])
 
 
+def test_a_good_run_that_lists_nobody_still_replaces_its_day(spark, land, workspace):
+    for listed in ([vote_account("a")], []):
+        landed = land(
+            validator_snapshots=[snapshot("old", day="2026-03-26"), snapshot("replaced")],
+            vote_account_responses=[response(1, vote_accounts(listed), "2026-04-02T10:00")],
+        )
+        history = ingest.snapshot_day_upsert(spark, landed.folder, workspace.location)
+    assert [row.vote_pubkey for row in history.collect()] == ["old"]
+    assert workspace.lake.read(snapshots.HISTORY).isEmpty()
+
+
 def test_skipped_mev_epochs_are_reported_with_their_reasons(spark, awkward_dir, workspace):
     landed = Landed(spark, awkward_dir)
     mev.ingest_recent(landed, workspace)
