@@ -9,7 +9,7 @@ from stakescope.operators import concentration, revenue, rewards, staging, trend
 from stakescope.operators.quality import control_totals
 from stakescope.scratch import checkpoint
 from stakescope.session import run_together
-from stakescope.settings import ReportScope
+from stakescope.settings import Costs, FeeSplit, ReportScope
 from stakescope.sources.landed import Landed
 from stakescope.sources.stores import Store
 
@@ -32,7 +32,13 @@ DATA_SETS = {
 }
 
 
-def refresh(landed: Landed, warehouse: Store, scope: ReportScope = ReportScope()) -> None:
+def refresh(
+    landed: Landed,
+    warehouse: Store,
+    scope: ReportScope = ReportScope(),
+    costs: Costs = Costs(),
+    split: FeeSplit = FeeSplit(),
+) -> None:
     """Rebuild the two rate tables, then replace every data set.
 
     The reward events are read once, and revenue and concentration are computed once for all the
@@ -63,12 +69,12 @@ def refresh(landed: Landed, warehouse: Store, scope: ReportScope = ReportScope()
     )
     prices = staging.stage_prices(landed.prices)
     data_sets = {
-        "headline_metrics": revenue.headline_metrics(earnings, prices),
-        "net_revenue_curve": revenue.net_revenue_curve(earnings),
+        "headline_metrics": revenue.headline_metrics(earnings, prices, costs),
+        "net_revenue_curve": revenue.net_revenue_curve(earnings, costs),
         "vote_cost_sweep": revenue.vote_cost_sweep(earnings, prices),
         "validator_count_history": rewards.validator_count_history(totals),
         "nakamoto_series": concentration.nakamoto_series(days),
-        "revenue_mix": revenue.revenue_mix(revenue.revenue_by_tier(earnings)),
+        "revenue_mix": revenue.revenue_mix(revenue.revenue_by_tier(earnings, costs, split)),
         "block_share_bands": concentration.block_share_bands(landed.blocks, scope),
         "mev_share_bands": concentration.mev_share_bands(landed.mev, scope),
         "reward_flow": concentration.reward_flow(days),

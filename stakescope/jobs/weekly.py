@@ -14,7 +14,7 @@ from stakescope.jobs.progress import Progress
 from stakescope.operators.quality import control_totals, stacked
 from stakescope.operators.staging import stage_prices
 from stakescope.session import run_together
-from stakescope.settings import ExtractWindow
+from stakescope.settings import Costs, ExtractWindow
 from stakescope.sources.landed import Landed
 from stakescope.sources.stores import Store, Workspace
 
@@ -47,9 +47,11 @@ class WeeklyRun:
         workspace: Workspace,
         window: ExtractWindow = ExtractWindow(),
         retry_seconds: float = 0,
+        costs: Costs = Costs(),
     ):
         self.landed = landed
         self.workspace = workspace
+        self.costs = costs
         self.progress = Progress(
             workspace.spark,
             f"{workspace.location}/progress",
@@ -102,7 +104,7 @@ class WeeklyRun:
         return snapshots.replace_days(self.progress.result("extract_snapshots"), self.workspace)
 
     def _build_marts(self) -> dict[str, int]:
-        return models.rebuild_marts(self._raw(), self.workspace.warehouse)
+        return models.rebuild_marts(self._raw(), self.workspace.warehouse, self.costs)
 
     def _raw(self) -> models.RawTables:
         warehouse = self.workspace.warehouse

@@ -3,8 +3,8 @@
 Rewards are paid once an epoch, so scaling last month by its length miscounts the payouts, and
 it carries outliers, pauses and departures forward. The forecast starts instead from a
 validator's usual income per epoch and its *state*: how long it has been silent, whether its
-income is falling, and whether it is paid only now and then. Backtests on the month before tell
-what share of their usual income the validators in each state went on to earn.
+income is falling, and how often it is paid. Backtests on the month before tell what share of
+their usual income the validators in each state went on to earn.
 """
 
 from datetime import date, timedelta
@@ -35,7 +35,7 @@ BACKTESTS = 3
 # they are long silent or falling, and otherwise to carry on.
 LEAST_CASES = 20
 
-_STATE = ["silence", "is_falling", "is_sporadic"]
+_STATE = ["silence", "is_falling", "cadence"]
 
 
 def forecast_month(staged: DataFrame, month: date) -> DataFrame:
@@ -85,8 +85,8 @@ def forecast_income(staged: DataFrame, start: date, end: date) -> DataFrame:
         )
     )
     states = checkpoint(_states(incomes, horizon))
-    # One row for each of the twelve states. Windfalls are not expected to recur, so a share is
-    # at most 1, and whole percents leave the exact median few values to hold.
+    # One row for each of the eighteen states. Windfalls are not expected to recur, so a share
+    # is at most 1, and whole percents leave the exact median few values to hold.
     kept_shares = (
         states.where("shift > 0 AND usual > 0")
         .groupBy(_STATE)
@@ -132,6 +132,7 @@ def _states(incomes: DataFrame, horizon: int) -> DataFrame:
         .groupBy("pubkey", "shift")
         .agg(
             F.expr("sort_array(collect_list(struct(age, sol)) FILTER (WHERE age > 0)) AS past"),
+            F.expr("avg(payouts) FILTER (WHERE age > 0) AS payouts_per_epoch"),
             F.expr("coalesce(sum(sol) FILTER (WHERE age <= 0), 0) AS later"),
         )
         .selectExpr(
@@ -147,6 +148,13 @@ def _states(incomes: DataFrame, horizon: int) -> DataFrame:
             END AS silence
             """,
             f"array_max(slice(past.sol, 1, 2)) < 0.8 * {_median('past.sol')} AS is_falling",
-            "size(past) < 0.6 * (array_max(past.age) - array_min(past.age) + 1) AS is_sporadic",
+            """
+            CASE
+                WHEN size(past) < 0.6 * (array_max(past.age) - array_min(past.age) + 1)
+                    THEN 'sporadic'
+                WHEN payouts_per_epoch >= 5 THEN 'continuous'
+                ELSE 'each_epoch'
+            END AS cadence
+            """,
         )
     )

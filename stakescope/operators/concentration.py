@@ -1,5 +1,7 @@
 """How few validators take the rewards, hold the stake, make the blocks and extract the MEV."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,11 +48,13 @@ def if_positive_total(figure: Column) -> Column:
     return F.when(F.expr("total > 0"), figure)
 
 
-def reward_concentration(totals: DataFrame) -> DataFrame:
+def reward_concentration(
+    totals: DataFrame, top_counts: Sequence[int] = TOP_COUNTS, share: int = NAKAMOTO_PERCENT
+) -> DataFrame:
     """Give each day's top shares of the voting rewards, Nakamoto coefficient and status."""
-    tops = {f"top_{count}": top_amount(count) for count in TOP_COUNTS}
+    tops = {f"top_{count}": top_amount(count) for count in top_counts}
     total = F.col("total")
-    days = measure(totals, "reward_date", "lamports", nakamoto_coefficient=nakamoto(), **tops)
+    days = measure(totals, "reward_date", "lamports", nakamoto_coefficient=nakamoto(share), **tops)
     return days.select(
         "reward_date",
         F.expr("all_members AS total_validators"),

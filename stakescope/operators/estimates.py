@@ -54,6 +54,7 @@ def block_fee_quantiles(blocks: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Estimate the median and tail of block fees per day and overall, in one pass.
 
     Each estimate is a true fee whose position is off by at most ``1 / accuracy`` of the blocks.
+    The summary holds doubles, so a fee above nine million SOL would lose its last digits.
     """
     return (
         stage_blocks(blocks.where("block_timestamp IS NOT NULL AND leader_reward IS NOT NULL"))

@@ -1,5 +1,7 @@
 """The CSV export of network-wide fees, and the split of block revenue that follows from it."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from stakescope.functions.dates import utc_date
 from stakescope.operators.joins import join_null_safe
 from stakescope.operators.periods import broadcast_calendar
 from stakescope.scratch import checkpoint
+from stakescope.settings import FeeSplit
 from stakescope.sources.schemas import FEE_EXPORT
 
 # The two series of the export that together make up a leader's block fees.
@@ -89,3 +92,12 @@ def fee_mix(series: DataFrame) -> DataFrame:
     )
     weight = F.try_divide("avg_share_pct", both_shares.scalar())
     return means.withColumn("block_fee_weight", F.when(is_block_fee, weight))
+
+
+def measured_split(mix: DataFrame) -> FeeSplit:
+    """Read the two weights of ``fee_mix``, at three decimals, for the reports by tier."""
+    weighted = mix.where("block_fee_weight IS NOT NULL").select("series", "block_fee_weight")
+    weights = dict(weighted.take(len(BLOCK_FEE_SERIES)))
+    if not weights:
+        raise ValueError("The fee export has no shares of both base and priority fees")
+    return FeeSplit(*(Decimal(f"{weights[series]:.3f}") for series in BLOCK_FEE_SERIES))

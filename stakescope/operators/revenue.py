@@ -1,7 +1,6 @@
 """Daily revenue of the active validators from votes, block fees and MEV, and reports on it."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +24,14 @@ from stakescope.operators.prices import latest_price
 from stakescope.operators.ranking import rank_rows
 from stakescope.operators.rewards import lifetime_totals_of_events, mean_sol
 from stakescope.operators.staging import stage_led_blocks
-from stakescope.settings import DAYS_PER_EPOCH, DAYS_PER_MONTH, LAMPORTS_PER_SOL, Costs, ReportScope
+from stakescope.settings import (
+    DAYS_PER_EPOCH,
+    DAYS_PER_MONTH,
+    LAMPORTS_PER_SOL,
+    Costs,
+    FeeSplit,
+    ReportScope,
+)
 
 # Revenue tiers, numbered so that they sort, and the stake in SOL that the first two start at.
 TOP_TIER = "1. Top tier (1M+ SOL)"
@@ -41,14 +47,6 @@ VOTE_COST_SCENARIOS = tuple(Decimal(step) / 10 for step in range(12))
 LEAST_TIER_REVENUE = Decimal("0.001")
 
 
-@dataclass(frozen=True)
-class FeeSplit:
-    """How block fees divide into base and priority fees; ``fees.fee_mix`` measures this."""
-
-    base: Decimal = Decimal("0.218")
-    priority: Decimal = Decimal("0.782")
-
-
 def voting_rates(lifetime: DataFrame) -> DataFrame:
     """Give each vote key's mean reward per rewarded day, and the exact fraction behind it."""
     return lifetime.select(

@@ -36,6 +36,14 @@ class Costs:
         return round(self.vote_sol * LAMPORTS_PER_SOL)
 
 
+@dataclass(frozen=True)
+class FeeSplit:
+    """How block fees divide into base and priority fees; a fee export can measure this anew."""
+
+    base: Decimal = Decimal("0.218")
+    priority: Decimal = Decimal("0.782")
+
+
 @dataclass(frozen=True)
 class ExtractWindow:
     """The whole UTC days that a weekly run extracts; the run date itself is not among them."""

@@ -152,10 +152,18 @@ def test_forecast_ignores_the_month_it_predicts(spark, awkward_dir):
     assert original and all(0 <= row.forecast_sol < math.inf for row in original)
 
 
-def test_forecast_counts_payouts_and_shrugs_off_an_outlier(spark, land):
-    def payout(key, epoch, sol):
-        return reward(key, None, sol, block_timestamp=epoch_start(epoch))
+def payout(key, epoch, sol):
+    return reward(key, None, sol, block_timestamp=epoch_start(epoch))
+
+
+def test_forecast_does_not_charge_a_constantly_paid_key_with_the_misses_of_others(spark, land):
+    rows = [payout("hot", epoch, 1) for epoch in range(900, 952) for _ in range(10)]
+    rows += [payout(f"v{n}", it, 1) for it in range(900, 952) for n in range(30) if (it + n) % 3]
+    result = estimates.validator_reward_forecast(spark, land(block_rewards=rows).folder).collect()
+    assert all(row.forecast_sol == pytest.approx(row.actual_sol, rel=0.15) for row in result)
 
+
+def test_forecast_counts_payouts_and_shrugs_off_an_outlier(spark, land):
     rows = [payout("steady", epoch, 50 if epoch == 935 else 2) for epoch in range(900, 952)]
     rows += [payout("gone", 900, 2), payout("new", 940, 2)]
     result = estimates.validator_reward_forecast(spark, land(block_rewards=rows).folder)

@@ -6,6 +6,8 @@ from decimal import Decimal
 import pytest
 
 from stakescope.operators import economics as economics_operators
+from stakescope.operators.fees import measured_split
+from stakescope.operators.revenue import revenue_by_tier
 from stakescope.plans import concentration, economics, mev, revenue, shared
 from stakescope.settings import Costs, ReportScope
 from stakescope.sources.landed import Landed
@@ -185,7 +187,7 @@ def test_an_implausible_day_ends_the_reward_flow_span_but_adds_no_shares(spark,
     assert [row.total_validators for row in series] == [1, 20, 40]
 
 
-def test_fee_mix_averages_daily_shares_rather_than_totals(spark, land):
+def test_fee_mix_averages_daily_shares_rather_than_totals(spark, land, network):
     amounts = {"Base & Vote Fees": (1, 1), "Priority Fees": (2, 8), "Jito Tips": (1, 1)}
     lines = [
         f"{series},{number * 86_400_000},{sol}"
@@ -193,8 +195,9 @@ def test_fee_mix_averages_daily_shares_rather_than_totals(spark, land):
         for number, sol in enumerate(days)
     ]
     landed = land(fee_export_lines=[{"line_no": n, "line_text": it} for n, it in enumerate(lines)])
+    mix = mev.fee_mix(spark, landed.folder)
     assert_columns(
-        mev.fee_mix(spark, landed.folder),
+        mix,
         "series avg_share_pct block_fee_weight",
         [
             ("Base & Vote Fees", 17.5, 17.5 / 82.5),
@@ -202,3 +205,7 @@ def test_fee_mix_averages_daily_shares_rather_than_totals(spark, land):
             ("Jito Tips", 17.5, None),
         ],
     )
+
+    earnings = shared.earnings(Landed(spark, network), ReportScope()).where("vote_pubkey = 'A'")
+    tiers = revenue_by_tier(earnings, split=measured_split(mix))
+    assert_columns(tiers, "avg_base_fees avg_priority_fees", [(0.212, 0.788)])
