@@ -3,7 +3,7 @@
 Machines run by one party go down together, change commission together, gain or lose stake
 together and switch clients together. Each such *event* is weighed by its surprise: the log of
 how many other validators there are for each one that had it too. A *fingerprint* is a
-validator's shortest run of successive events that is too surprising to be shared by chance.
+validator's shortest run of successive incidents that is too surprising to be shared by chance.
 Validators with an equal fingerprint are linked, which is a grouping and needs no pairs.
 """
 
@@ -23,6 +23,9 @@ from stakescope.session import run_together
 # A change in log stake between two snapshots beyond the usual drift.
 STAKE_MOVE = 0.2
 
+# Events at most this many days apart, such as an outage and the missed pay, are one incident.
+INCIDENT_DAYS = 7
+
 
 def _events(rows: DataFrame, day: Column, *kinds: str) -> DataFrame:
     """List the events for which one of the SQL expressions ``kinds`` gives a name."""
@@ -77,24 +80,21 @@ def _reward_events(rewards: DataFrame) -> DataFrame:
 
 
 def _client_events(mev: DataFrame) -> DataFrame:
-    history = Window.partitionBy("vote_pubkey").orderBy("epoch")
-    clients = (
-        mev.where("vote_account IS NOT NULL AND running_jito IS NOT NULL")
+    history = Window.partitionBy("vote_pubkey", "software").orderBy("epoch")
+    usage = (
+        mev.where("vote_account IS NOT NULL")
         .groupBy(F.expr("vote_account AS vote_pubkey"), "epoch")
-        .agg(F.expr("max(if(running_jito, if(running_bam, 2, 1), 0)) AS client"))
-        .withColumns(
-            {
-                "last_client": F.lag("client").over(history),
-                "client_before": F.lag("client", 2).over(history),
-            }
-        )
+        .agg(F.expr("bool_or(running_jito) AS client"), F.expr("bool_or(running_bam) AS variant"))
+        .unpivot(["vote_pubkey", "epoch"], ["client", "variant"], "software", "runs")
+        .where("runs IS NOT NULL")
+        .withColumn("switches", F.col("runs") != F.lag("runs").over(history))
+        .withColumn("just_switched", F.lag("switches").over(history))
     )
     # Switching straight back belongs to the first switch.
     switch = """
-        if(client <> last_client AND NOT client <=> client_before,
-           array('client dropped', 'client taken up', 'client variant taken up')[client], NULL)
+        if(switches AND just_switched IS NOT TRUE, software || if(runs, ' on', ' off'), NULL)
     """
-    return _events(clients, epoch_date(F.col("epoch")), switch)
+    return _events(usage, epoch_date(F.col("epoch")), switch)
 
 
 def behaviour_events(snapshots: DataFrame, rewards: DataFrame, mev: DataFrame) -> DataFrame:
@@ -102,19 +102,35 @@ def behaviour_events(snapshots: DataFrame, rewards: DataFrame, mev: DataFrame) -
     return union_all([_snapshot_events(snapshots), _reward_events(rewards), _client_events(mev)])
 
 
-def fingerprints(events: DataFrame, validators: int, least_surprise: float) -> DataFrame:
-    """From each event on, take the validator's shortest run that reaches ``least_surprise``.
+def _incidents(events: DataFrame, validators: int) -> DataFrame:
+    """Let the most surprising event of each incident stand for it, as they are not independent.
 
     An event that nobody else had is private bad luck, and is left out so that it breaks no run.
-    A validator has at most a few events a week, so its list is bounded by the calendar.
     """
-    events = events.select("vote_pubkey", F.concat_ws(" ", "day", "kind").alias("event"))
+    events = events.withColumn("event", F.concat_ws(" ", "day", "kind"))
     rarity = (
         events.groupBy("event")
         .agg(F.expr("count(*) - 1 AS others"))
         .where("others > 0")
         .selectExpr("event", f"ln({validators - 1} / others) AS surprise")
     )
+    history = Window.partitionBy("vote_pubkey").orderBy("day")
+    return (
+        lookup(events, rarity, "event")
+        .where("surprise IS NOT NULL")
+        .withColumn("is_new", F.datediff("day", F.lag("day").over(history)) > INCIDENT_DAYS)
+        .withColumn("incident", F.count_if("is_new").over(history))
+        .groupBy("vote_pubkey", "incident")
+        .agg(F.expr("max(struct(surprise, event)) AS rarest"))
+        .select("vote_pubkey", "rarest.*")
+    )
+
+
+def fingerprints(events: DataFrame, validators: int, least_surprise: float) -> DataFrame:
+    """From each incident on, take the validator's shortest run that reaches ``least_surprise``.
+
+    A validator has at most one incident a week, so its list is bounded by the calendar.
+    """
     runs = F.expr(
         f"""
         transform(history, (first, skipped) -> aggregate(
@@ -126,8 +142,7 @@ def fingerprints(events: DataFrame, validators: int, least_surprise: float) -> D
         """
     )
     return (
-        lookup(events, rarity, "event")
-        .where("surprise IS NOT NULL")
+        _incidents(events, validators)
         .groupBy("vote_pubkey")
         .agg(F.expr("sort_array(collect_list(struct(event, surprise))) AS history"))
         .select("vote_pubkey", F.inline(runs))
@@ -141,9 +156,9 @@ def hidden_operator_groups(
 ) -> DataFrame:
     """Give each vote key its group: the keys of other known operators that it acts in step with.
 
-    A fingerprint must be so surprising that, if events were independent, only one in ``odds``
-    would turn up at another validator by chance. Raise ``odds`` for fewer, surer groups. The
-    groups are leads to look into, so each member comes with its strongest evidence. A key
+    A fingerprint must be so surprising that, if incidents were independent, only one in
+    ``odds`` would turn up at another validator by chance. Raise ``odds`` for fewer, surer groups.
+    The groups are leads to look into, so each member comes with its strongest evidence. A key
     without a match is a group of one.
     """
     keys = checkpoint(snapshots.where("vote_pubkey IS NOT NULL").select("vote_pubkey").distinct())

@@ -27,7 +27,7 @@ from stakescope.operators.distribution import (
 from stakescope.operators.mev import finished_mev_per_account
 from stakescope.operators.periods import calendar_order
 from stakescope.operators.ranking import leading_totals, rank_rows
-from stakescope.operators.staging import stage_led_blocks, stage_snapshots
+from stakescope.operators.staging import during, stage_led_blocks, stage_snapshots
 from stakescope.settings import IMPLAUSIBLE_VALIDATORS, NAKAMOTO_PERCENT, ReportScope
 
 # The numbers of largest validators whose share of a day's rewards is reported.
@@ -195,7 +195,7 @@ def weekly_leader_concentration(blocks: DataFrame) -> DataFrame:
 
 
 def _blocks_by_rank(blocks: DataFrame, scope: ReportScope) -> DataFrame:
-    recent = blocks.where(F.col("block_timestamp") >= midnight(scope.first_block_date))
+    recent = during(blocks, midnight(scope.first_block_date))
     per_leader = recent.groupBy("leader").agg(F.expr("count(*) AS blocks"))
     return leading_totals(per_leader, "blocks", BAND_EDGES)
 

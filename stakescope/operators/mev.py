@@ -8,7 +8,7 @@ from stakescope.functions.dates import epoch_start
 from stakescope.operators.joins import lookup, union_all
 from stakescope.operators.periods import broadcast_calendar, presence_flows
 from stakescope.operators.ranking import rank_rows
-from stakescope.operators.staging import active_validators
+from stakescope.operators.staging import active_validators, during
 from stakescope.scratch import checkpoint
 from stakescope.settings import ReportScope
 from stakescope.sources.responses import parse_mev_validators
@@ -96,10 +96,8 @@ def mev_per_block_by_stake(
         .groupBy("vote_pubkey")
         .agg(F.expr("max(activated_stake_lamports) AS stake"), F.expr("min(node_pubkey) AS leader"))
     )
-    instant = F.col("block_timestamp")
     produced = (
-        blocks.where(instant >= epoch_start(first_epoch))
-        .where(instant < epoch_start(scope.current_epoch))
+        during(blocks, epoch_start(first_epoch), epoch_start(scope.current_epoch))
         .groupBy("leader")
         .agg(F.expr("count(DISTINCT slot) AS blocks"))
     )

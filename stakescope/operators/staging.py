@@ -1,6 +1,6 @@
 """First cleaning of the raw tables: filters, units and dates."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +10,23 @@ from stakescope.functions.dates import midnight, utc_date
 from stakescope.settings import ExtractWindow
 
 
+def during(events: DataFrame, start: datetime, end: datetime | None = None) -> DataFrame:
+    """Keep the rewards or blocks from one UTC instant until before another; undated ones drop out.
+
+    Of a table that is partitioned by ``block_month``, only the months concerned are opened.
+    """
+    instant, month = F.col("block_timestamp"), F.col("block_month")
+    limits = [(instant >= start, month >= f"{start:%Y-%m}")]
+    if end:
+        limits.append((instant < end, month <= f"{end - datetime.resolution:%Y-%m}"))
+    for on_time, on_month in limits:
+        events = events.where(on_time & on_month if "block_month" in events.columns else on_time)
+    return events
+
+
 def within_window(events: DataFrame, window: ExtractWindow) -> DataFrame:
-    """Keep the rewards or blocks of the window's days; undated rows drop out."""
-    instant = F.col("block_timestamp")
-    return events.where(
-        (instant >= midnight(window.first_date)) & (instant < midnight(window.run_date))
-    )
+    """Keep the rewards or blocks of the window's days."""
+    return during(events, midnight(window.first_date), midnight(window.run_date))
 
 
 def stage_rewards(rewards: DataFrame) -> DataFrame:

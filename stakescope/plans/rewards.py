@@ -4,11 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakescope.functions.dates import next_month
+from stakescope.functions.dates import midnight, next_month
 from stakescope.jobs.report import VALIDATOR_COUNTS
 from stakescope.operators import cohorts, rewards, staging
 from stakescope.plans.shared import complete_totals, totals
-from stakescope.settings import ExtractWindow
 from stakescope.sources.landed import Landed
 from stakescope.sources.stores import Workspace
 
@@ -62,6 +61,6 @@ def survival_by_earnings_tier(
     """How many of one month's validators of each tier still vote at each later snapshot."""
     landed = Landed(spark, data_dir)
     end = next_month(month)
-    in_month = staging.within_window(landed.rewards, ExtractWindow(end, (end - month).days))
+    in_month = staging.during(landed.rewards, midnight(month), midnight(end))
     cohort = rewards.daily_totals(staging.stage_complete_rewards(in_month))
     return cohorts.survival_by_tier(cohort, landed.snapshots, since=end)

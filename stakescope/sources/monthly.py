@@ -1,12 +1,10 @@
 """A layout for chain tables in which a date range or one validator is cheap to read."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stakescope.functions.dates import midnight, utc_month
+from stakescope.functions.dates import utc_month
 from stakescope.operators.ranking import sliced
 from stakescope.sources.markers import claim
 
@@ -32,15 +30,5 @@ def write_by_month(rows: DataFrame, path: str, cluster_by: Sequence[str]) -> Non
 
 
 def read_by_month(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table of the given schema, with its ``block_month``."""
+    """Read a table of the given schema, with the ``block_month`` that time filters prune by."""
     return spark.read.schema(f"{schema}, block_month string").parquet(path)
-
-
-def between_dates(monthly: DataFrame, first: date, last: date) -> DataFrame:
-    """Keep the UTC days from ``first`` to ``last`` inclusive, reading only their months."""
-    instant = F.col("block_timestamp")
-    return monthly.where(
-        F.col("block_month").between(f"{first:%Y-%m}", f"{last:%Y-%m}")
-        & (instant >= midnight(first))
-        & (instant < midnight(last + timedelta(days=1)))
-    )

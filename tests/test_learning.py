@@ -1,6 +1,7 @@
 """The fitted models: accuracy on held-out data, no use of the future, and odd input."""
 
 import math
+from collections import Counter
 from datetime import date, timedelta
 from random import Random
 
@@ -12,6 +13,7 @@ from stakescope.functions.dates import epoch_start
 from stakescope.learning.block_fees import score_block_fees
 from stakescope.learning.exit_risk import score_exit_risk
 from stakescope.learning.forecast import forecast_month
+from stakescope.learning.hidden_operators import fingerprints
 from stakescope.learning.segments import PROFILE, segment_validators
 from stakescope.operators.staging import stage_complete_rewards
 from stakescope.plans import estimates
@@ -171,6 +173,35 @@ def test_forecast_counts_payouts_and_shrugs_off_an_outlier(spark, land):
     assert_same_rows(result.collect(), expected)
 
 
+def test_fingerprints_equal_those_found_by_brute_force(spark):
+    rng, validators, least = Random(2), 40, 5.0
+
+    def event():
+        return MARCH + timedelta(days=rng.choice([0, 7, 15, 30, 31, 50])), rng.choice("aaabbcdef")
+
+    histories = {f"v{n}": sorted({event() for _ in range(n % 9)}) for n in range(validators)}
+    counts = Counter(it for events in histories.values() for it in events)
+    expected = []
+    for key, events in histories.items():
+        incidents, last_day = [], date.min
+        for day, kind in (it for it in events if counts[it] > 1):
+            weighed = (math.log((validators - 1) / (counts[day, kind] - 1)), f"{day} {kind}")
+            is_new = (day - last_day).days > 7
+            incidents.append(weighed if is_new else max(weighed, incidents.pop()))
+            last_day = day
+        for first in range(len(incidents)):
+            for end in range(first + 1, len(incidents) + 1):
+                surprises, names = zip(*incidents[first:end])
+                if sum(surprises) >= least:
+                    expected.append((key, "; ".join(names), sum(surprises)))
+                    break
+
+    rows = [(key, *it) for key, events in histories.items() for it in events]
+    events = frame(spark, rows, "vote_pubkey string, day date, kind string")
+    assert expected
+    assert_same_rows(fingerprints(events, validators, least).collect(), expected)
+
+
 def test_planted_hidden_operators_are_found_and_nobody_else(spark, land):
     """Keys that share a node are no news, and two outages and one change are too little proof."""
     rng = Random(0)

@@ -1,7 +1,6 @@
 """Stored tables: round trips, reruns, and stops at every step of a write."""
 
 import json
-from datetime import date
 from itertools import count, pairwise
 from pathlib import Path
 from unittest.mock import Mock
@@ -11,15 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakescope.jobs import chain
+from stakescope.operators.staging import during
 from stakescope.scratch import shared_folder
 from stakescope.sources.landed import Landed
 from stakescope.sources.markers import ForeignFolder, Marker
 from stakescope.sources.merged import DeliveryLog, MergedTable
-from stakescope.sources.monthly import between_dates
 from stakescope.sources.stores import IncompleteTable
 from tests.comparison import assert_same_rows
 from tests.faults import Stopped, file_versions, stop_at_marker
-from tests.rows import frame, reward
+from tests.rows import at, frame, reward
 
 SCHEMA = "key string, amount bigint, epoch bigint"
 ROWS = [("a", 1, 1), ("", None, 1), ('北\n"', -(2**63), 2), (None, 5, None)]
@@ -147,8 +146,8 @@ def test_a_date_range_reads_only_its_months(spark, awkward_dir, workspace):
     # Other months are spoiled on purpose, so that opening one of their files would fail.
     for path in Path(workspace.warehouse.folder).glob("*/block_month=2026-0[24]/*.parquet"):
         path.write_text("spoiled")
-    in_march = "block_timestamp BETWEEN '2026-03-01 00:00:00Z' AND '2026-03-09 23:59:59.999999Z'"
-    found = between_dates(stored, date(2026, 3, 1), date(2026, 3, 9)).drop("block_month")
+    in_march = "block_timestamp BETWEEN '2026-03-01 00:00:00Z' AND '2026-03-31 23:59:59.999999Z'"
+    found = during(stored, at("2026-03-01"), at("2026-04-01")).drop("block_month")
     assert_same_rows(found.collect(), landed.blocks.where(in_march).collect())
 
 
