@@ -1,3 +1,5 @@
+"""The Spark session and the folders of input tables that the tests share."""
+
 import os
 
 import pytest

@@ -1,3 +1,5 @@
+"""The commands, run as a user would type them."""
+
 import pytest
 
 from stakescope import cli

@@ -1,3 +1,5 @@
+"""The column functions against exact arithmetic, the UTC calendar and the JSON grammar."""
+
 from datetime import date
 from fractions import Fraction
 
