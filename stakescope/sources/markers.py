@@ -16,6 +16,19 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
+def _write(files, path, content: bytes) -> None:
+    stream = files.create(path, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
+    _write(*_locate(spark, path), content)
+
+
 class Marker:
     """One JSON object in one file. A file that a stop cut short reads as not written."""
 
@@ -23,11 +36,11 @@ class Marker:
         self._files, self._path = _locate(spark, path)
 
     def write(self, **fields: Any) -> None:
-        self._replace(json.dumps(fields))
+        _write(self._files, self._path, json.dumps(fields).encode())
 
     def unset(self) -> None:
         if self._files.exists(self._path):
-            self._replace("null")
+            _write(self._files, self._path, b"null")
 
     def read(self) -> dict[str, Any] | None:
         if not self._files.exists(self._path):
@@ -43,13 +56,6 @@ class Marker:
     def is_set(self) -> bool:
         return self.read() is not None
 
-    def _replace(self, text: str) -> None:
-        stream = self._files.create(self._path, True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
 
 def claim(spark: SparkSession, folder: str) -> None:
     """Mark a new or empty folder as a table of this library, or check that it already is one.
