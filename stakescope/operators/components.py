@@ -1,22 +1,21 @@
 """Connected components by randomised contraction.
 
 The method is that of Boegeholz, Brand and Todor, "In-database connected component analysis"
-(2020). Each pass merges every node into the neighbour with the least hash, which shrinks the
-graph by a constant factor whatever its shape. A chain of n nodes thus takes O(log n) passes,
-where spreading labels along it would take n.
+(2020), here with two steps to a pass. Each pass merges every node into the one with the least
+hash within two edges of it. That dissolves a star at once and shrinks any other shape by a
+constant factor, so a chain of n nodes takes O(log n) passes, where spreading labels would take n.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakescope.operators.joins import lookup
 from stakescope.scratch import scratch_table
 
-# A contracted graph of at most this many edges, some 20 MB, is finished in one task.
-RESIDUAL_EDGES = 200_000
-
 
-def connected_components(edges: DataFrame, residual_edges: int = RESIDUAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns, with their component.
 
     Returns ``node`` and ``component``, which is one arbitrary node of the component. Nodes that
@@ -24,16 +23,25 @@ def connected_components(edges: DataFrame, residual_edges: int = RESIDUAL_EDGES)
     """
     graph = scratch_table(_simplify(edges.toDF("a", "b")))
     merges = []
-    while graph.count() > residual_edges:
-        merged_into = scratch_table(_least_neighbours(graph, seed=len(merges)))
-        contracted = _rename(_rename(graph, "a", merged_into), "b", merged_into)
+    while not graph.isEmpty():
+        merged_into = scratch_table(_least_nearby(graph, seed=len(merges)))
+        contracted = relabel(relabel(graph, "a", merged_into), "b", merged_into)
         graph = scratch_table(_simplify(contracted))
         merges.append(merged_into)
+    if not merges:
+        return graph.toDF("node", "component")
+    return reduce(
+        lambda later, earlier: scratch_table(relabel(earlier, "component", later)), reversed(merges)
+    )
 
-    labels = _label_residual(graph)
-    for merged_into in reversed(merges):
-        labels = scratch_table(_rename(merged_into, "component", labels))
-    return labels
+
+def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their components, where they have one."""
+    return (
+        lookup(frame, labels.toDF(column, "relabelled"), column)
+        .withColumn(column, F.coalesce("relabelled", column))
+        .drop("relabelled")
+    )
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -41,48 +49,16 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _least_neighbours(graph: DataFrame, seed: int) -> DataFrame:
-    """Pick for each node the one with the least hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("a", "b")]
+def _least_nearby(graph: DataFrame, seed: int) -> DataFrame:
+    """Pick for each node the one with the least hash within two edges, itself included."""
+    arcs = graph.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    ends = [
+        F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id"))
+        for end in ("node", "neighbour")
+    ]
+    around = arcs.groupBy("neighbour").agg(F.min(F.least(*ends)).alias("pick"))
     return (
-        graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("pick"))
+        lookup(arcs, around, "neighbour")
         .groupBy("node")
         .agg(F.min("pick")["id"].alias("component"))
     )
-
-
-def _rename(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, where they have one."""
-    return (
-        lookup(frame, labels.toDF(column, "label"), column)
-        .withColumn(column, F.coalesce("label", column))
-        .drop("label")
-    )
-
-
-def _label_residual(graph: DataFrame) -> DataFrame:
-    """Finish a graph of checked size with union-find."""
-
-    # Nested, so that Spark ships it by value and executors need no copy of this package.
-    def union_find(batches):
-        import pyarrow
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(b)] = root(a)
-        nodes = list(parent)
-        if nodes:
-            # Naming a component by its least node makes a retried task give the same answer.
-            least = {root(node): node for node in sorted(nodes, reverse=True)}
-            components = [least[root(node)] for node in nodes]
-            yield pyarrow.record_batch([nodes, components], schema=batch.schema)
-
-    return graph.coalesce(1).mapInArrow(union_find, graph.schema).toDF("node", "component")

@@ -28,8 +28,7 @@ def searched_components(nodes, edges) -> set[frozenset]:
     return components
 
 
-@pytest.mark.parametrize("residual_edges", [0, 150, 10_000])
-def test_components_are_the_same_however_far_the_graph_is_contracted(spark, residual_edges):
+def test_components_of_chains_stars_and_random_graphs(spark):
     rng = Random(1)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(200)]
     edges += [("hub", f"leaf{n}") for n in range(150)]
@@ -38,7 +37,7 @@ def test_components_are_the_same_however_far_the_graph_is_contracted(spark, resi
 
     found = defaultdict(list)
     graph = frame(spark, edges + [("lone", None)], "a string, b string")
-    for node, component in connected_components(graph, residual_edges).collect():
+    for node, component in connected_components(graph).collect():
         found[component].append(node)
 
     linked = {node for edge in edges if edge[0] != edge[1] for node in edge}
@@ -74,3 +73,10 @@ def test_only_shared_real_node_keys_link_vote_keys(spark, land):
         operator_clusters(spark, landed.folder).collect(),
         [(key, "a", 3, 2) for key in "abc"] + [(key, key, 1, 0) for key in ("x", "y", "n1")],
     )
+
+
+def test_a_long_chain_of_handed_over_nodes_is_one_cluster(spark, land):
+    keys = [f"vote{n:03}" for n in range(400)]
+    rows = [snapshot(key, f"node{n + step}") for n, key in enumerate(keys) for step in (0, 1)]
+    clusters = operator_clusters(spark, land(validator_snapshots=rows).folder)
+    assert_same_rows(clusters.collect(), [(key, "vote000", 400, 401) for key in keys])
