@@ -1,8 +1,8 @@
 """Array helpers with which a task works on many texts at once, straight from Arrow's buffers."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ Batches = Iterable[pa.RecordBatch]
 MEGABYTE = 1 << 20
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+NOT_WHITE_SPACE = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)])
 
 
 def slices(batches: Batches, size: int = MEGABYTE, column: str = "text") -> Batches:
@@ -81,9 +82,10 @@ def hash_runs(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """The 64-bit hashes of the words of several texts, and where each text's words start."""
+    """The words of several texts as 64-bit hashes and first eight bytes, with text offsets."""
 
     hashes: np.ndarray
+    openings: np.ndarray
     offsets: np.ndarray
 
     def grams(self, length: int) -> np.ndarray:
@@ -110,29 +112,51 @@ def hashed_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
 
     loads = eight_bytes(data)
-    hashes = scramble(loads[starts] & LOW_BYTES[np.minimum(lengths, 8)])
+    openings = loads[starts] & LOW_BYTES[np.minimum(lengths, 8)]
+    hashes = scramble(openings)
     long = np.flatnonzero(lengths > 8)
     blocks = offsets_of((lengths[long] - 1) // 8)
     word, skipped = long[owners(blocks)], 8 + 8 * places(blocks)
     rest = loads[starts[word] + skipped] & LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
     hashes[long] += hash_runs(rest, blocks)
-    return Words(scramble(hashes + lengths.view(np.uint64)), np.searchsorted(starts, offsets))
-
-
-def tally(tables: Iterable[pa.Table], most_rows: int = 1_000_000) -> Batches:
-    """Sum ``count`` by the other columns ahead of a shuffle, holding about ``most_rows`` rows."""
-
-    def summed(parts: list[pa.Table]) -> pa.Table:
-        keys = [name for name in parts[0].column_names if name != "count"]
-        groups = pa.concat_tables(parts).group_by(keys, use_threads=False)
-        return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-
-    held = []
-    for table in tables:
-        held.append(table)
-        if sum(map(len, held)) > most_rows:
-            held = [summed(held)]
-            if 2 * len(held[0]) > most_rows:
-                yield from held.pop().to_batches(1 << 16)
-    if held:
-        yield from summed(held).to_batches(1 << 16)
+    hashes = scramble(hashes + lengths.view(np.uint64))
+    return Words(hashes, openings, np.searchsorted(starts, offsets))
+
+
+def gathered(items: Iterable, weigh: Callable[[Any], int], weight: int) -> Iterator[list]:
+    """Group consecutive items into lists that just reach ``weight``; the last may be lighter."""
+    group, held = [], 0
+    for item in items:
+        group.append(item)
+        held += weigh(item)
+        if held >= weight:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
+def tally(arrays: Iterable[np.ndarray], most_keys: int = 2_000_000, least: int = 1) -> Batches:
+    """Count 64-bit keys ahead of a shuffle, as rows of ``key`` and ``count``.
+
+    The counts that reach ``least`` are sent on whenever ``most_keys`` distinct keys are held.
+    """
+
+    def rows(keys: np.ndarray, counts: np.ndarray) -> Batches:
+        kept = counts >= least
+        return pa.table({"key": keys[kept], "count": counts[kept]}).to_batches(1 << 16)
+
+    nothing = np.empty(0, np.int64)
+    keys, counts = nothing, nothing
+    for group in gathered(arrays, len, most_keys // 2):
+        more, times = np.unique(np.concatenate(group).view(np.int64), return_counts=True)
+        at = np.searchsorted(keys, more)
+        held = at < len(keys)
+        held[held] = keys[at[held]] == more[held]
+        counts[at[held]] += times[held]
+        keys = np.insert(keys, at[~held], more[~held])
+        counts = np.insert(counts, at[~held], times[~held])
+        if len(keys) >= most_keys:
+            yield from rows(keys, counts)
+            keys, counts = nothing, nothing
+    yield from rows(keys, counts)

@@ -4,6 +4,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -51,6 +52,24 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema
     return frame.mapInArrow(function, schema)
 
 
+def count_keys(frame: DataFrame, count: Callable[[Batches], Batches]) -> DataFrame:
+    """Sum by ``key`` the partial counts that ``count`` makes of each partition, and store them."""
+    partial = map_batches(frame, count, "key long, count long")
+    return scratch_table(partial.groupBy("key").agg(F.sum("count").alias("count")))
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each step that has stored its result."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 

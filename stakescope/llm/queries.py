@@ -10,7 +10,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakescope.llm import bpe, decontamination, line_spread, quality
+from stakescope.llm import bpe, decontamination, jaccard, line_spread, quality, secret_scan
+from stakescope.llm.frames import in_fold
+from stakescope.llm.language_id import train_language_filter
+from stakescope.llm.language_model import train_language_model
+from stakescope.llm.page_templates import extract_main_text
 from stakescope.llm.pieces import tokenizer_file
 from stakescope.llm.token_store import TokenStore
 from stakescope.scratch import new_folder
@@ -24,6 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length in code points."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, read back from a newly written token store."""
     store = TokenStore(spark, new_folder(spark, "tokens"))
@@ -61,6 +71,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has secrets, with counts and a checksum of those in fixed formats."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        return F.array_join(each, ",")
+
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.FORMATS],
+        F.sha2(listed(of_kinds(*secret_scan.FORMATS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def token_digests() -> list[Column]:
     """The columns that sum up a row of ``bpe.round_trip``."""
     return [
@@ -75,3 +103,31 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with checksums of its ids and their decoded text."""
     docs = read_table(spark, data_dir, "documents")
     return bpe.round_trip(docs, tokenizer_file(WORD_VOCABULARY)).select(token_digests())
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id among its copies and near copies."""
+    groups = jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model that learned from nine tenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(10, 0)
+    model = train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a filter that learned from three quarters of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
+    predicted = train_language_filter(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

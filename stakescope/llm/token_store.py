@@ -16,7 +16,7 @@ block as large as it needs. Other columns are ignored, and an empty table gives
 import hashlib
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stakescope.llm.arrays import MEGABYTE, Batches, lists, offsets_of, slices, text_bytes
+from stakescope.llm.arrays import MEGABYTE, Batches, gathered, lists, offsets_of, slices, text_bytes
 from stakescope.llm.frames import bounded_sample, document_id, map_batches, text_hash, whole_text
 from stakescope.llm.pieces import SLICE_BYTES, PieceEncoder, cut, piece_starts, word_openers
 from stakescope.operators.ranking import sliced
@@ -141,19 +141,6 @@ def _train_dictionary(texts: DataFrame, serializer: _Serializer, packing: Packin
         return b"".join(arrays)[: packing.dictionary_bytes]
 
 
-def _in_blocks(entries: Iterable[tuple], block_bytes: int) -> Iterator[list[tuple]]:
-    """Group entries, whose last field is a frame, into runs of about ``block_bytes``."""
-    block, size = [], 0
-    for entry in entries:
-        block.append(entry)
-        size += len(entry[-1])
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
 def _pack(
     ordered: DataFrame, serializer: _Serializer, dictionary: bytes, packing: Packing
 ) -> DataFrame:
@@ -174,7 +161,7 @@ def _pack(
 
     def pack(batches: Batches) -> Batches:
         written, longs = 0, pa.list_(pa.int64())
-        for block in _in_blocks(compressed(batches), packing.block_bytes):
+        for block in gathered(compressed(batches), lambda it: len(it[-1]), packing.block_bytes):
             shards, doc_ids, tokens, frames = zip(*block)
             yield pa.record_batch(
                 {
