@@ -24,10 +24,10 @@ class Architecture:
     """The network's size. Each update looks at ``window`` steps of ``lanes`` stretches of text."""
 
     hidden: int = 16
-    classes: int = 32
+    classes: int = 16
     class_size: int = 32
     window: int = 12
-    lanes: int = 192
+    lanes: int = 320
 
     @property
     def symbols(self) -> int:
@@ -38,37 +38,34 @@ class Architecture:
         return [
             (3, self.symbols, self.hidden),
             (3, self.hidden, self.hidden),
-            (self.classes, self.hidden),
-            (self.classes, 1),
-            (self.classes, self.class_size, self.hidden),
-            (self.classes, self.class_size),
+            (self.classes, self.hidden + 1),
+            (self.classes, self.class_size, self.hidden + 1),
         ]
 
 
 def _softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Turn each column into probabilities in place, and return the log of its chosen one."""
+    """Return each column's log probability of its chosen row, and leave the loss's gradient."""
+    cells, picks = logits.reshape(-1), chosen * len(chosen) + np.arange(len(chosen))
     logits -= logits.max(axis=0)
-    picked = logits[chosen, np.arange(len(chosen))]
+    picked = cells[picks]
     totals = np.exp(logits, out=logits).sum(axis=0)
     logits *= 1 / totals
+    cells[picks] -= 1
     return picked - np.log(totals)
 
 
 class Network:
-    """Named views of one flat vector of ``weights``. Gates are in the order keep, reset, new."""
+    """Named views of one flat vector of ``weights``.
+
+    Gates are in the order keep, reset, new. The last column of an output layer is its bias.
+    """
 
     def __init__(self, architecture: Architecture, weights: np.ndarray | None = None):
         bounds = offsets_of([math.prod(shape) for shape in architecture.shapes])
         self.architecture = architecture
         self.weights = np.zeros(bounds[-1], np.float32) if weights is None else weights
-        (
-            self.from_input,
-            self.from_state,
-            self.to_class,
-            self.class_bias,
-            self.to_member,
-            self.member_bias,
-        ) = map(np.reshape, np.split(self.weights, bounds[1:-1]), architecture.shapes)
+        views = map(np.reshape, np.split(self.weights, bounds[1:-1]), architecture.shapes)
+        self.from_input, self.from_state, self.to_class, self.to_member = views
 
     def __reduce__(self):
         return Network, (self.architecture, self.weights)
@@ -82,8 +79,8 @@ class Network:
         network.from_input[0] += 1
         by_class = frequencies.reshape(architecture.classes, -1)
         totals = by_class.sum(axis=1, keepdims=True)
-        network.class_bias[:] = np.log(totals / totals.sum())
-        network.member_bias[:] = np.log(by_class / totals)
+        network.to_class[:, -1:] = np.log(totals / totals.sum())
+        network.to_member[..., -1] = np.log(by_class / totals)
         return network
 
     def _step(self, state: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -106,31 +103,28 @@ class Network:
         by the gradient of the loss with respect to it.
         """
         order = np.argsort(targets, kind="stable")
-        ordered = states.take(order, axis=0)
-        classes, members = np.divmod(targets[order], self.architecture.class_size)
-        sizes = np.bincount(classes, minlength=self.architecture.classes)
-        spans = [(n, slice(a, b)) for n, (a, b) in enumerate(pairwise(offsets_of(sizes))) if b > a]
-
-        of_class = self.to_class @ ordered.T + self.class_bias
-        of_member = np.repeat(self.member_bias.T, sizes, axis=1)
+        ordered = np.ones((len(states), self.architecture.hidden + 1), states.dtype)
+        ordered[:, :-1] = states.take(order, axis=0)
+        classes, members = np.divmod(targets[order].astype(np.int64), self.architecture.class_size)
+        bounds = pairwise(offsets_of(np.bincount(classes)).tolist())
+        spans = [(number, slice(a, b)) for number, (a, b) in enumerate(bounds) if b > a]
+
+        of_class = self.to_class @ ordered.T
+        of_member = np.empty((self.architecture.class_size, len(states)), states.dtype)
         for number, span in spans:
-            of_member[:, span] += self.to_member[number] @ ordered[span].T
-        logs = np.empty(len(targets))
+            np.matmul(self.to_member[number], ordered[span].T, out=of_member[:, span])
+        logs = np.empty(len(states))
         logs[order] = _softmax(of_class, classes) + _softmax(of_member, members)
         if gradient is None:
             return logs
 
-        of_class[classes, np.arange(len(targets))] -= 1
-        of_member[members, np.arange(len(targets))] -= 1
-        gradient.to_class[:] = of_class @ ordered
-        gradient.class_bias[:] = of_class.sum(axis=1, keepdims=True)
-        back = of_class.T @ self.to_class
+        back = np.empty_like(ordered)
         for number, span in spans:
-            errors = of_member[:, span]
-            gradient.to_member[number] = errors @ ordered[span]
-            gradient.member_bias[number] = errors.sum(axis=1)
-            back[span] += errors.T @ self.to_member[number]
-        states[order] = back
+            np.matmul(of_member[:, span], ordered[span], out=gradient.to_member[number])
+            np.matmul(of_member[:, span].T, self.to_member[number], out=back[span])
+        gradient.to_class[:] = of_class @ ordered
+        back += of_class.T @ self.to_class
+        states[order] = back[:, :-1]
         return logs
 
     def backpropagate(
@@ -151,6 +145,7 @@ class Network:
 
         gradient = Network(self.architecture, np.zeros_like(self.weights))
         loss = -self._predict(states.reshape(-1, hidden), targets.ravel(), gradient).sum()
+        to_state = self.from_state.mT.copy()
 
         at_gates, flowing = np.empty((3, *states.shape), state.dtype), np.zeros_like(state)
         for step in reversed(range(len(inputs))):
@@ -163,7 +158,7 @@ class Network:
             at_gates[:, step] = errors = np.stack([at_keep, at_reset, at_new])
             errors[2] *= reset
             gradient.from_state += before.T @ errors
-            flowing = kept + (errors @ self.from_state.mT).sum(axis=0)
+            flowing = kept + (errors @ to_state).sum(axis=0)
             flowing[inputs[step] == END] = 0
 
         cells = (inputs.reshape(-1, 1).astype(np.int64) * hidden + np.arange(hidden)).ravel()
