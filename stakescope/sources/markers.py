@@ -36,11 +36,11 @@ class Marker:
         self._files, self._path = _locate(spark, path)
 
     def write(self, **fields: Any) -> None:
-        _write(self._files, self._path, json.dumps(fields).encode())
+        self._replace(json.dumps(fields))
 
     def unset(self) -> None:
         if self._files.exists(self._path):
-            _write(self._files, self._path, b"null")
+            self._replace("null")
 
     def read(self) -> dict[str, Any] | None:
         if not self._files.exists(self._path):
@@ -56,6 +56,9 @@ class Marker:
     def is_set(self) -> bool:
         return self.read() is not None
 
+    def _replace(self, text: str) -> None:
+        _write(self._files, self._path, text.encode())
+
 
 def claim(spark: SparkSession, folder: str) -> None:
     """Mark a new or empty folder as a table of this library, or check that it already is one.
