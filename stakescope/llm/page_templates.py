@@ -29,6 +29,9 @@ from stakescope.scratch import scratch_table
 TOKEN_FIELDS = ("position", "token", "times", "parent", "slot", "chars")
 HOST = r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 
+# Pages that differ only in blocks shorter than this are copies of each other.
+TELLING_CHARS = 100
+
 
 @dataclass(frozen=True)
 class Evidence:
@@ -67,11 +70,17 @@ def _tokens(page: Page) -> list[tuple]:
     return [(at, token, times.pop(token), *rest) for at, token, *rest in found if token in times]
 
 
+def _witness(page: Page) -> int:
+    """A hash that copies of a page share, though counters, dates and adverts may differ."""
+    prose = [block for block in page.blocks if _is_prose(block)]
+    telling = [block for block in prose if len(block.text) >= TELLING_CHARS] or prose
+    return sum(block.token for block in telling) % (1 << 63)
+
+
 def _witnesses(pages: DataFrame) -> DataFrame:
     """The ``tokens`` of each host's pages, leaving out copies.
 
-    Pages with the same longest block of prose are one ``witness``. Counting each of them would
-    make a much-copied article look like template.
+    Counting each copy would make a much-copied article look like template.
     """
     listed = pa.list_(pa.struct(dict.fromkeys(TOKEN_FIELDS, pa.int64())))
 
@@ -79,8 +88,7 @@ def _witnesses(pages: DataFrame) -> DataFrame:
         for batch in slices(batches, column="html"):
             witnesses, tokens = [], []
             for page in map(Page, batch["html"].to_pylist()):
-                prose = ((len(it.text), it.token) for it in page.blocks if _is_prose(it))
-                witnesses.append(max(prose, default=(0, 0))[1])
+                witnesses.append(_witness(page))
                 tokens.append(_tokens(page))
             columns = [batch["host"], pa.array(witnesses), pa.array(tokens, listed)]
             yield pa.record_batch(columns, ["host", "witness", "tokens"])
@@ -124,6 +132,7 @@ def _valid_classes(witnesses: DataFrame, frequent: DataFrame, evidence: Evidence
         .agg((F.min("sequence") == F.max("sequence")).alias("is_ordered"))
     )
     is_text, inside_own = F.isnotnull("slot"), F.col("outer_class") == F.col("class_id")
+    enclosing = F.when(~is_text & ~inside_own, F.col("outer_class"))
     is_constant = is_text & (inside_own | (F.col("pages") >= evidence.least_pages_among_varying))
     return (
         frequent.join(members.toDF("host", "parent", "outer_class"), ["host", "parent"], "left")
@@ -131,7 +140,7 @@ def _valid_classes(witnesses: DataFrame, frequent: DataFrame, evidence: Evidence
         .agg(
             F.max("pages").alias("pages"),
             F.count("*").alias("n_tokens"),
-            F.collect_set(F.when(~inside_own, F.col("outer_class"))).alias("outer_classes"),
+            F.collect_set(enclosing).alias("outer_classes"),
             F.collect_set(F.when(~is_text, F.col("token"))).alias("roles"),
             F.collect_set(F.when(is_constant, F.col("token"))).alias("constants"),
         )

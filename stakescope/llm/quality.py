@@ -159,7 +159,7 @@ def apply_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]
     rows = rows.withColumns({name: counts[name] for name in report})
     counts |= {name: F.col(name) for name in report}
     verdict = F.coalesce(*[F.when(rule.rejects(counts), rule.name) for rule in rules])
-    return rows.select("row.*", *report, verdict.alias("rejected_by"))
+    return rows.withColumn("rejected_by", verdict).select("row.*", *report, "rejected_by")
 
 
 def judge_quality(
