@@ -2,11 +2,12 @@
 
 A window over a whole day would put all of that day's members in one task. Here the amounts are
 first counted into logarithmic size buckets. A day has at most a few thousand of those, so they
-can be ordered to find the ones that hold the answer. Only these are opened, and within them
-equal amounts collapse into one level. A narrow bucket can hold many distinct whole numbers only
-if they are large, so it has fewer levels than the square root of the period's absolute total.
+can be ordered to find the ones that hold the answer. These are cut into strips, and in the strips
+that hold the answer, equal amounts collapse into one level. A bucket whose amounts range over r
+whole numbers gets sqrt(r) strips of sqrt(r) numbers each, so however crowded it is, no window
+has more rows than that: some 5,000 for amounts of 1 SOL.
 
-Buckets and levels are both *spans* of the descending ranking, with the same columns:
+Buckets, strips and levels are all *spans* of the descending ranking, with the same columns:
 
 * ``members``, ``amount``: how many rows the span holds, and their sum;
 * ``members_above``, ``amount_above``: the same for everything ranked before it;
@@ -111,12 +112,16 @@ def bucketed(
 
 
 def bucket_spans(values: DataFrame, period: str) -> DataFrame:
-    """Reduce ``bucketed`` values to one span per period and bucket."""
+    """Reduce ``bucketed`` values to one span per period and bucket, with its strips' width."""
     descending = Window.partitionBy(period).orderBy(F.desc("bucket"))
     whole = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         values.groupBy(period, "bucket")
-        .agg(F.expr("count(*) AS members"), F.expr("sum(value) AS amount"))
+        .agg(
+            F.expr("count(*) AS members"),
+            F.expr("sum(value) AS amount"),
+            F.expr("sqrt(max(double(value)) - min(double(value)) + 1) AS strip_width"),
+        )
         .withColumns(
             {
                 "members_above": _sum_before("members", descending),
@@ -128,36 +133,60 @@ def bucket_spans(values: DataFrame, period: str) -> DataFrame:
     )
 
 
-def measure(frame: DataFrame, period: str, amount: str, **measures: Measure) -> DataFrame:
-    """Return one row per period with ``all_members``, ``total`` and the named measures.
-
-    ``frame`` has one row per period and member. ``amount`` holds whole numbers, and ``period``
-    is a date or an epoch; a null period is a period of its own.
-    """
-    values = bucketed(frame, period, amount)
-    buckets = bucket_spans(values, period)
-    keys = [period, "bucket"]
-    count = F.expr("count(*) AS members")
-    places = [figure.lies_in for figure in measures.values()]
-    if any(place is None for place in places):
-        levels = values.groupBy(values.columns).agg(count)
-        levels = join_null_safe(levels, buckets.drop("members", "amount"), keys)
-    else:
-        # The first bucket keeps a period in the result even if no measure is defined for it.
-        # Each measure opens at most two more per period, which bounds the broadcast.
-        opened = buckets.where(reduce(operator.or_, places, F.expr("members_above = 0")))
-        inside = join_null_safe(values, broadcast_calendar(opened.drop("members", "amount")), keys)
-        levels = inside.groupBy(inside.columns).agg(count).repartition(period)
-
-    descending = Window.partitionBy(*keys).orderBy(F.desc("value"))
+def _subdivide(inside: DataFrame, keys: list[str], part: str) -> DataFrame:
+    """Reduce values that carry their enclosing span, named by ``keys``, to a span per ``part``."""
+    descending = Window.partitionBy(*keys).orderBy(F.desc(part))
     return (
-        levels.withColumn("amount", F.expr("value * members"))
+        inside.groupBy(*keys, part, "members_above", "amount_above", "all_members", "total")
+        .agg(F.expr("sum(copies) AS members"), F.expr("sum(value * copies) AS amount"))
         .withColumns(
             {
                 "members_above": F.col("members_above") + _sum_before("members", descending),
                 "amount_above": F.col("amount_above") + _sum_before("amount", descending),
             }
         )
+    )
+
+
+def levels(frame: DataFrame, period: str, amount: str, wanted: Column | None = None) -> DataFrame:
+    """Return each period's levels: all of them, or those of the strips that are ``wanted``.
+
+    ``wanted`` must hold for only a few spans of a period, which are broadcast. All of a period's
+    buckets can be, as they are at most ``BUCKETS_PER_DOUBLING`` for each bit of an amount.
+    """
+    values = bucketed(frame, period, amount)
+    buckets = bucket_spans(values, period)
+    if wanted is None:
+        # Equal amounts are joined to their strip as one row, so that none is a hot key.
+        values = values.groupBy(values.columns).agg(F.expr("count(*) AS copies"))
+    else:
+        values, buckets = values.withColumn("copies", F.lit(1)), buckets.where(wanted)
+
+    keys = [period, "bucket"]
+    inside = join_null_safe(values, broadcast_calendar(buckets), keys)
+    inside = inside.withColumn("strip", F.expr("rint(double(value) / strip_width)"))
+    strips = _subdivide(inside, keys, "strip")
+    if wanted is not None:
+        strips = broadcast_calendar(strips.where(wanted))
+
+    keys = [*keys, "strip"]
+    inside = join_null_safe(inside.select(*keys, "value", "copies"), strips, keys)
+    return _subdivide(inside, keys, "value")
+
+
+def measure(frame: DataFrame, period: str, amount: str, **measures: Measure) -> DataFrame:
+    """Return one row per period with ``all_members``, ``total`` and the named measures.
+
+    ``frame`` has one row per period and member. ``amount`` holds whole numbers, and ``period``
+    is a date or an epoch; a null period is a period of its own.
+    """
+    places, wanted = [figure.lies_in for figure in measures.values()], None
+    if all(place is not None for place in places):
+        # The first span keeps a period in the result even if no measure is defined for it.
+        # Each measure opens at most two more per period.
+        wanted = reduce(operator.or_, places, F.expr("members_above = 0"))
+    return (
+        levels(frame, period, amount, wanted)
         .groupBy(period, "all_members", "total")
         .agg(*[figure.aggregate().alias(name) for name, figure in measures.items()])
     )

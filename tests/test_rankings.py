@@ -63,6 +63,26 @@ def test_measures_equal_those_of_a_sorted_list(members, opens_every_bucket):
             assert row.differences == sum(a - b for a in amounts for b in amounts if a > b)
 
 
+@pytest.mark.parametrize("opens_every_bucket", [False, True])
+def test_a_crowded_bucket_is_measured_exactly_and_in_no_single_task(spark, opens_every_bucket):
+    amounts = range(1_100_000_000, 1_105_000_000, 10)
+    day = spark.range(amounts.start, amounts.stop, amounts.step).selectExpr("1 AS period", "id")
+    measures = {"third": distribution.nakamoto(), "top": distribution.top_amount(100)}
+    wanted = measures["third"].lies_in | measures["top"].lies_in
+    if opens_every_bucket:
+        measures["differences"], wanted = distribution.sum_of_differences(), None
+
+    row = distribution.measure(day, "period", "id", **measures).first()
+    assert (row.third, row.top) == (fewest_reaching(amounts, 33), sum(amounts[-100:]))
+    if opens_every_bucket:
+        weights = range(1 - len(amounts), len(amounts), 2)
+        assert row.differences == sum(amount * weight for amount, weight in zip(amounts, weights))
+
+    levels = distribution.levels(day, "period", "id", wanted)
+    tasks = levels.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("members_above"))
+    assert max(rows for _, rows, _ in tasks.collect()) < len(amounts) / 5
+
+
 def test_ranks_and_running_sums_continue_across_slices(members):
     exact = members.withColumn("amount", F.col("amount").cast("decimal(38,0)"))
     rows = rank_rows(exact, [F.desc("amount"), "key"], "period", "amount").collect()
