@@ -6,11 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakescope.scratch import checkpoint
-
-# The most 64-bit key hashes that are broadcast as a filter, some 30 MB as a hash table.
-BROADCAST_KEYS = 1_000_000
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -32,20 +27,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return join_null_safe(rows, table.where(F.isnotnull(key)), [key], "left")
 
 
-def narrowed(
-    stored: DataFrame, wanted: DataFrame, key: str, most_keys: int = BROADCAST_KEYS
-) -> DataFrame:
-    """Drop stored rows whose key is not in ``wanted``, where that can be done without a shuffle.
+def narrowed(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Keep the stored rows whose key, null or not, is in ``wanted``.
 
-    This only saves work for a later step that matches the keys exactly. With too many keys to
-    broadcast, all stored rows are kept.
+    Where Spark knows ``wanted`` to be small it broadcasts the keys, and ``stored`` is not shuffled.
     """
-    if stored.isEmpty():
-        return stored
-    hashes = checkpoint(wanted.select(F.xxhash64(key).alias("wanted_hash")).distinct())
-    if hashes.count() > most_keys:
-        return stored
-    return stored.join(F.broadcast(hashes), F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
+    return join_null_safe(stored, wanted.select(key).distinct(), [key], "left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

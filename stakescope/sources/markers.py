@@ -2,6 +2,7 @@
 
 import json
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,17 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, located = _locate(spark, path)
+    return files.exists(located)
+
+
+def partition_folder(table: str, column: str, value: Any) -> str:
+    """Return the folder in which Spark keeps a table's rows of one date, month or epoch."""
+    name = "__HIVE_DEFAULT_PARTITION__" if value is None else quote(str(value), safe="")
+    return f"{table}/{column}={name}"
+
+
 def _write(files, path, content: bytes) -> None:
     stream = files.create(path, True)
     try:

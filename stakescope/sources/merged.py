@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import starmap
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,29 +12,45 @@ from pyspark.sql.types import StructType
 
 from stakescope.operators.joins import join_null_safe, union_all
 from stakescope.scratch import checkpoint
-from stakescope.sources.markers import Marker, claim
+from stakescope.sources.markers import Marker, claim, exists, partition_folder
 
+# How many partitions a table that is keyed by validator gets. It is fixed for a table's lifetime.
+KEY_BUCKETS = 16
 
-def among_periods_of(rows: DataFrame, *periods: str) -> Column:
-    """Return a filter for the dates, weeks, months or epochs that occur in ``rows``.
 
-    The calendar bounds their number. As literals they prune partitions before any file is read.
+def key_bucket(key: str, buckets: int) -> Column:
+    """Return the partition of a table that is spread by a hash of ``key``."""
+    return F.pmod(F.xxhash64(key), buckets).cast("int")
+
+
+def partitions_of(rows: DataFrame, *columns: str) -> dict[str, set]:
+    """Return the dates, weeks, months, epochs or key buckets that occur in ``rows``.
+
+    The calendar and the number of buckets bound them.
     """
-    seen = rows.select(*periods).distinct().collect()
+    seen = rows.select(*columns).distinct().collect()
+    return {column: {row[column] for row in seen} for column in columns}
+
+
+def among_partitions_of(rows: DataFrame, *columns: str) -> Column:
+    """Return a filter for ``partitions_of``, whose literals prune before any file is read."""
+
+    def among(column: str, values: set) -> Column:
+        known = F.col(column).isin(sorted(values - {None}))
+        return known | F.isnull(column) if None in values else known
 
-    def among_seen(period: str) -> Column:
-        values = {row[period] for row in seen}
-        known = F.col(period).isin(sorted(values - {None}))
-        return known | F.isnull(period) if None in values else known
+    return reduce(operator.and_, starmap(among, partitions_of(rows, *columns).items()))
 
-    return reduce(operator.and_, map(among_seen, periods))
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def _read(spark: SparkSession, folder: str, schema: StructType, created: Marker) -> DataFrame:
     """Read a table, which has no rows until it is created."""
     if created.is_set():
         return spark.read.schema(schema).parquet(folder).select(schema.names)
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return _no_rows(spark, schema)
 
 
 class MergedTable:
@@ -46,9 +63,7 @@ class MergedTable:
     The rows lie in ``folder`` as plain Parquet; the bookkeeping lies in ``<folder>_merge``.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: str, partition_by: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, *partition_by: str):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
@@ -68,7 +83,7 @@ class MergedTable:
         if not self.partition_by:
             return staged
         stored = _read(self.spark, self.folder, self.schema, self._created)
-        is_staged = among_periods_of(staged, self.partition_by).eqNullSafe(True)
+        is_staged = among_partitions_of(staged, *self.partition_by).eqNullSafe(True)
         return stored.where(~is_staged).unionByName(staged)
 
     def merge(
@@ -109,8 +124,12 @@ class MergedTable:
         stored = self.read()
         if self.partition_by:
             changes = checkpoint(changes)
-            stored = stored.where(among_periods_of(changes, self.partition_by))
-        apply(stored, changes).to(self.schema).write.mode("overwrite").parquet(self._staged)
+            stored = stored.where(among_partitions_of(changes, *self.partition_by))
+        merged = apply(stored, changes).to(self.schema)
+        if self.partition_by:
+            # Otherwise every task would write a small file to every partition.
+            merged = merged.hint("rebalance", *self.partition_by)
+        merged.write.mode("overwrite").parquet(self._staged)
         self._staged_in_full.write(delivery=delivery)
         self._copy_staged()
 
@@ -118,10 +137,11 @@ class MergedTable:
         staged = self._staged_in_full.read()
         if staged is None:
             return
-        writer = self.spark.read.schema(self.schema).parquet(self._staged).write.mode("overwrite")
+        rows = self.spark.read.schema(self.schema).parquet(self._staged)
+        writer = rows.write.partitionBy(*self.partition_by)
         if self.partition_by:
-            writer = writer.partitionBy(self.partition_by).options(partitionOverwriteMode="dynamic")
-        writer.parquet(self.folder)
+            writer = writer.options(partitionOverwriteMode="dynamic")
+        writer.mode("overwrite").parquet(self.folder)
         if not self._created.is_set():
             self._created.write()
         if staged["delivery"] is not None:
@@ -159,10 +179,20 @@ class DeliveryLog:
         if not self._created.is_set():
             self._created.write()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Return all rows, or those of the deliveries ``before`` the one given."""
+    def read(self, before: int | None = None, around: DataFrame | None = None) -> DataFrame:
+        """Return all rows, or those of the deliveries ``before`` the one given.
+
+        With ``around``, only the folders of those rows' periods are listed and read.
+        """
+        folders = [self.folder]
+        if around is not None:
+            ((period, values),) = partitions_of(around, *self.periods).items()
+            folders = [partition_folder(self.folder, period, value) for value in values]
+        folders = [folder for folder in folders if exists(self.spark, folder)]
+        if not (folders and self._created.is_set()):
+            return _no_rows(self.spark, self.schema)
         columns = StructType(list(self.schema)).add("delivery", "long")
-        rows = _read(self.spark, self.folder, columns, self._created)
+        rows = self.spark.read.schema(columns).options(basePath=self.folder).parquet(*folders)
         if before is not None:
             rows = rows.where(F.col("delivery") < before)
         return rows.select(self.schema.names)

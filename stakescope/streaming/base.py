@@ -40,12 +40,20 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.foreachBatch(self.absorb)
+            .writeStream.foreachBatch(self._take)
             .option("checkpointLocation", f"{self.folder}/offsets")
             .trigger(**trigger)
             .start()
         )
 
+    def _take(self, rows: DataFrame, delivery: int) -> None:
+        """Read a delivery once for all its uses, which also tells the planner its true size."""
+        rows.persist().count()
+        try:
+            self.absorb(rows, delivery)
+        finally:
+            rows.unpersist()
+
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Absorb everything that has landed so far, and return the result."""
         self.start(*streams).awaitTermination()

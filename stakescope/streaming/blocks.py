@@ -9,7 +9,7 @@ from stakescope.operators.joins import narrowed
 from stakescope.operators.periods import broadcast_calendar
 from stakescope.operators.staging import stage_led_blocks
 from stakescope.scratch import checkpoint
-from stakescope.sources.merged import DeliveryLog, MergedTable, among_periods_of
+from stakescope.sources.merged import DeliveryLog, MergedTable
 from stakescope.streaming.base import StreamJob
 
 
@@ -51,7 +51,7 @@ class LeaderShare(StreamJob):
             .withColumn("pane", F.expr(f"explode(sequence(first_pane, first_pane + {reach}))"))
             .withColumn("block_week", self._week("pane"))
         )
-        sightings = self.sightings.read().where(among_periods_of(coverage, "block_week"))
+        sightings = self.sightings.read(around=coverage)
         self.windows.upsert(self._measure(sightings, coverage), ["window_start"], delivery)
 
     def _measure(self, sightings: DataFrame, coverage: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ class FeeConfirmations(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, delivery: int) -> None:
-        logged = self.payments.read(before=delivery).where(among_periods_of(rows, "block_week"))
+        logged = self.payments.read(before=delivery, around=rows)
         known = narrowed(logged, rows, "slot").withColumn(
             "sides_before", F.expr("int(has_block) + int(has_reward)")
         )

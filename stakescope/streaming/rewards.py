@@ -16,7 +16,13 @@ from stakescope.scratch import checkpoint
 from stakescope.session import run_together
 from stakescope.settings import DAYS_PER_EPOCH, Costs
 from stakescope.sources import schemas
-from stakescope.sources.merged import DeliveryLog, MergedTable, among_periods_of
+from stakescope.sources.merged import (
+    KEY_BUCKETS,
+    DeliveryLog,
+    MergedTable,
+    among_partitions_of,
+    key_bucket,
+)
 from stakescope.streaming.base import StreamJob
 
 
@@ -44,12 +50,10 @@ class RewardLake(StreamJob):
         dated = rows.where("block_timestamp IS NOT NULL")
         dated = dated.withColumn("block_month", utc_month("block_timestamp"))
         micros = F.unix_micros("block_timestamp")
-        extent = dated.agg(F.collect_set("block_month"), F.min(micros), F.max(micros))
-        months, *limits = extent.first()
+        limits = dated.agg(F.min(micros), F.max(micros)).first()
         earliest, latest = (F.timestamp_micros(F.lit(limit).cast("long")) for limit in limits)
-        nearby = self.lake.read(before=delivery).where(
-            F.col("block_month").isin(months) & F.col("block_timestamp").between(earliest, latest)
-        )
+        months = self.lake.read(before=delivery, around=dated)
+        nearby = months.where(F.col("block_timestamp").between(earliest, latest))
         seen = narrowed(nearby, dated, "block_slot")
         # One aggregation drops the copies within the delivery and those already in the lake.
         return (
@@ -110,7 +114,8 @@ class RewardConcentration(StreamJob):
     def absorb(self, rows: DataFrame, delivery: int) -> None:
         changes = checkpoint(delivery_totals(rows))
         self.totals.merge(changes, add_up, delivery)
-        touched = self.totals.read().where(among_periods_of(changes, "reward_week", "reward_date"))
+        is_touched = among_partitions_of(changes, "reward_week", "reward_date")
+        touched = self.totals.read().where(is_touched)
         self.mart.upsert(reward_concentration(touched), ["reward_date"], delivery)
 
     def result(self) -> DataFrame:
@@ -122,20 +127,26 @@ class RewardSessions(StreamJob):
 
     A delivery is first reduced to one span per validator and stretch of ``gap``, inside which no
     silence can be too long. However many events a validator has, the spans that are then ordered
-    and joined with its stored spells are bounded by the calendar.
+    and joined with its stored spells are bounded by the calendar. The table is partitioned by a
+    hash of the key, and a delivery rewrites only its own keys' partitions.
     """
 
     SCHEMA = f"""
         pubkey string, session_start timestamp, session_end timestamp, reward_events bigint,
-        lamports {WHOLE}
+        lamports {WHOLE}, key_bucket int
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, gap: timedelta = timedelta(days=2 * DAYS_PER_EPOCH)
+        self,
+        spark: SparkSession,
+        folder: str,
+        gap: timedelta = timedelta(days=2 * DAYS_PER_EPOCH),
+        buckets: int = KEY_BUCKETS,
     ):
         super().__init__(spark, folder)
         self.gap_micros = gap // timedelta(microseconds=1)
-        self.table = MergedTable(spark, f"{folder}/sessions", self.SCHEMA)
+        self.bucket = key_bucket("pubkey", buckets).alias("key_bucket")
+        self.table = MergedTable(spark, f"{folder}/sessions", self.SCHEMA, "key_bucket")
 
     def prepare(self, rewards: DataFrame) -> DataFrame:
         return stage_complete_rewards(rewards).select("pubkey", "block_timestamp", "lamports")
@@ -143,7 +154,7 @@ class RewardSessions(StreamJob):
     def absorb(self, rows: DataFrame, delivery: int) -> None:
         micros = F.unix_micros("block_timestamp")
         stretch = (micros - F.pmod(micros, self.gap_micros)).alias("stretch")
-        spans = rows.groupBy("pubkey", stretch).agg(
+        spans = rows.groupBy("pubkey", self.bucket, stretch).agg(
             F.expr("min(block_timestamp) AS session_start"),
             F.expr("max(block_timestamp) AS session_end"),
             F.expr("count(*) AS reward_events"),
@@ -158,7 +169,7 @@ class RewardSessions(StreamJob):
         return (
             spans.withColumn("is_break", silence > self.gap_micros)
             .withColumn("session", F.count_if("is_break").over(in_time))
-            .groupBy("pubkey", "session")
+            .groupBy("pubkey", "key_bucket", "session")
             .agg(
                 F.expr("min(session_start) AS session_start"),
                 F.expr("max(session_end) AS session_end"),
@@ -168,4 +179,5 @@ class RewardSessions(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.table.read().withColumn("total_reward_sol", to_sol("lamports")).drop("lamports")
+        sessions = self.table.read().withColumn("total_reward_sol", to_sol("lamports"))
+        return sessions.drop("lamports", "key_bucket")

@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stakescope.operators.joins import union_all
-from stakescope.scratch import checkpoint
+from stakescope.operators.joins import narrowed, union_all
 from stakescope.session import run_together
 from stakescope.sources import schemas
-from stakescope.sources.merged import DeliveryLog, MergedTable
+from stakescope.sources.merged import (
+    KEY_BUCKETS,
+    DeliveryLog,
+    MergedTable,
+    among_partitions_of,
+    key_bucket,
+)
 from stakescope.sources.responses import parse_vote_accounts
 from stakescope.streaming.base import StreamJob
 
@@ -16,18 +21,21 @@ class ValidatorState(StreamJob):
     """Keeps one current record per validator from vote account responses, in any order.
 
     A record remembers the response and place that it came from, so an older response cannot
-    overwrite it. Each response is judged alone, and bad ones are set aside in ``rejected``.
+    overwrite it. Each response is judged alone, and bad ones are set aside in ``rejected``. The
+    table is partitioned by a hash of the key, and a delivery rewrites only its keys' partitions.
     """
 
     SCHEMA = """
         vote_pubkey string, node_pubkey string, activated_stake_lamports bigint, commission bigint,
-        status string, first_seen timestamp, last_seen timestamp, response_id bigint, place int
+        status string, first_seen timestamp, last_seen timestamp, response_id bigint, place int,
+        key_bucket int
     """
     RECENCY = ("last_seen", "response_id", "place")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = KEY_BUCKETS):
         super().__init__(spark, folder)
-        self.table = MergedTable(spark, f"{folder}/validator_state", self.SCHEMA)
+        self.bucket = key_bucket("vote_pubkey", buckets)
+        self.table = MergedTable(spark, f"{folder}/validator_state", self.SCHEMA, "key_bucket")
         with_reason = f"{schemas.RESPONSES}, reason string"
         self.rejected = DeliveryLog(spark, f"{folder}/rejected", with_reason, None)
 
@@ -36,9 +44,8 @@ class ValidatorState(StreamJob):
         return parsed.withColumn("body", F.expr("if(reason IS NULL, NULL, body)"))
 
     def absorb(self, rows: DataFrame, delivery: int) -> None:
-        pages = checkpoint(rows)
         records = (
-            pages.where("reason IS NULL")
+            rows.where("reason IS NULL")
             .selectExpr("response_id", "fetched_at", "posexplode(entries) AS (place, entry)")
             .where("entry.votePubkey IS NOT NULL")
             .selectExpr(
@@ -52,10 +59,11 @@ class ValidatorState(StreamJob):
                 "response_id",
                 "place",
             )
+            .withColumn("key_bucket", self.bucket)
         )
         run_together(
             self.spark,
-            lambda: self.rejected.append(pages.where("reason IS NOT NULL"), delivery),
+            lambda: self.rejected.append(rows.where("reason IS NOT NULL"), delivery),
             lambda: self.table.merge(records, self._newest, delivery),
         )
 
@@ -64,13 +72,13 @@ class ValidatorState(StreamJob):
             *self.RECENCY, "node_pubkey", "activated_stake_lamports", "commission", "status"
         )
         return (
-            records.groupBy("vote_pubkey")
+            records.groupBy("vote_pubkey", "key_bucket")
             .agg(F.expr("min(first_seen) AS first_seen"), F.max(record).alias("newest"))
-            .select("vote_pubkey", "first_seen", "newest.*")
+            .select("vote_pubkey", "key_bucket", "first_seen", "newest.*")
         )
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("response_id", "place")
+        return self.table.read().drop("response_id", "place", "key_bucket")
 
 
 class ValidatorAlerts(StreamJob):
@@ -78,19 +86,22 @@ class ValidatorAlerts(StreamJob):
 
     The table has one row per observation, that is per validator and snapshot run, with the list
     of its alerts. A late row changes its own observation and the next, and can thereby withdraw
-    an alert as well as raise one. Only the months of those observations are rewritten.
+    an alert as well as raise one. The table is partitioned by a hash of the key and by month.
+    Only the delivered keys' partitions are read, and only the months that change are rewritten.
     """
 
     KEY = ("vote_pubkey", "snapshot_timestamp")
     SCHEMA = """
         vote_pubkey string, snapshot_timestamp string, is_delinquent boolean, commission bigint,
         previous_timestamp string, previous_commission bigint, alerts array<string>,
-        snapshot_month string
+        key_bucket int, snapshot_month string
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = KEY_BUCKETS):
         super().__init__(spark, folder)
-        self.table = MergedTable(spark, f"{folder}/alerts", self.SCHEMA, "snapshot_month")
+        self.bucket = key_bucket("vote_pubkey", buckets)
+        partitions = "key_bucket", "snapshot_month"
+        self.table = MergedTable(spark, f"{folder}/alerts", self.SCHEMA, *partitions)
 
     def prepare(self, snapshots: DataFrame) -> DataFrame:
         return snapshots.where("vote_pubkey IS NOT NULL").selectExpr(
@@ -119,15 +130,18 @@ class ValidatorAlerts(StreamJob):
             )
             .where("is_delivered OR follows_delivered")
             .withColumn("alerts", F.array_compact(alerts))
+            .withColumn("key_bucket", self.bucket)
             .withColumn("snapshot_month", F.substring("snapshot_timestamp", 1, 7))
         )
         self.table.upsert(changed, self.KEY, delivery)
 
     def _stored_around(self, rows: DataFrame) -> DataFrame:
-        """Return the observations in a delivery's time span and the nearest on either side."""
+        """Return a delivery's keys' observations in its time span, and the nearest outside."""
         time = F.col("snapshot_timestamp")
         first, last = rows.agg(F.min(time), F.max(time)).first()
-        stored = self.table.read().select(rows.columns)
+        is_touched = among_partitions_of(rows.withColumn("key_bucket", self.bucket), "key_bucket")
+        touched = self.table.read().where(is_touched).select(rows.columns)
+        stored = narrowed(touched, rows, "vote_pubkey")
 
         def nearest(outside: Column, order: Column) -> DataFrame:
             place = F.row_number().over(Window.partitionBy("vote_pubkey").orderBy(order))

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from stakescope.sources import schemas
 from stakescope.sources.landed import Landed
+from stakescope.sources.merged import KEY_BUCKETS
 from stakescope.streaming.blocks import FeeConfirmations, LeaderShare
 from stakescope.streaming.rewards import (
     DailyRewards,
@@ -18,7 +19,7 @@ from stakescope.streaming.rewards import (
 )
 from stakescope.streaming.validators import ValidatorAlerts, ValidatorState
 from tests.comparison import assert_same_rows
-from tests.faults import Stopped
+from tests.faults import Stopped, file_versions
 from tests.rows import (
     at,
     block,
@@ -167,3 +168,43 @@ def test_a_late_snapshot_moves_and_withdraws_alerts(feed):
     assert alerts_after(
         snapshot("a", day="2026-02-01", status="delinquent"), snapshot("a", day="2026-04-01")
     ) == [("2026-02-01", "went_delinquent"), ("2026-04-01", "recovered")]
+
+
+def rewards_of(keys, day):
+    return [reward(key, day, 1) for key in keys]
+
+
+def responses_of(keys, day):
+    return [response(len(keys), vote_accounts(map(vote_account, keys)), day)]
+
+
+def snapshots_of(keys, day):
+    return [snapshot(key, day=day) for key in keys]
+
+
+@pytest.mark.parametrize(
+    "make_job, table, rows_of",
+    [
+        (RewardSessions, "block_rewards", rewards_of),
+        (ValidatorState, "vote_account_responses", responses_of),
+        (ValidatorAlerts, "validator_snapshots", snapshots_of),
+    ],
+)
+def test_one_row_touches_only_its_key_s_partition(spark, land, tmp_path, make_job, table, rows_of):
+    job = make_job(spark, str(tmp_path))
+
+    def deliver(number, keys, day):
+        job.absorb(job.prepare(land(**{table: rows_of(keys, day)}).table(table)), number)
+
+    deliver(0, [f"v{n}" for n in range(200)], FIRST)
+    (own,) = [row.key_bucket for row in job.table.read().collect() if row[0] == "v0"]
+    others = [it for it in file_versions(job.table.folder) if f"key_bucket={own}" not in it.parts]
+    assert len(others) == KEY_BUCKETS - 1
+    # The other partitions are spoiled on purpose, so that reading one of them would fail.
+    for path in others:
+        path.write_text("spoiled")
+    before = file_versions(job.table.folder)
+
+    deliver(1, ["v0"], SECOND)
+    after = file_versions(job.table.folder)
+    assert after != before and all(after[path] == before[path] for path in others)
