@@ -4,7 +4,7 @@
 parsed as VARIANT, which keeps each value's own type.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,15 @@ def parse_object(text: Column | str) -> Column:
     return F.get(F.transform(F.array(sealed), unseal), 0)
 
 
+def with_document(responses: DataFrame) -> DataFrame:
+    """Add each ``body`` as a parsed ``document``; of a repeated field, the last value counts.
+
+    Spark takes that rule only from the session, so it is switched on there and stays on.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return responses.withColumn("document", parse_object("body"))
+
+
 def member(document: Column | str, path: str) -> Column:
     """Return the VARIANT at a JSON path; names are case-sensitive."""
     return F.try_variant_get(document, path, "variant")
@@ -37,10 +46,10 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def json_number(value: Column) -> Column:
-    """Read any JSON number as a decimal, so that rounding sees the digits that were sent."""
+def json_number(value: Column, kind: str = "decimal(38,20)") -> Column:
+    """Read a JSON number that fits ``kind``. As a decimal, it keeps the digits that were sent."""
     is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast("decimal(38,20)"))
+    return F.when(is_number, value.try_cast(kind))
 
 
 def json_text(value: Column) -> Column:

@@ -9,10 +9,11 @@ from stakescope.scratch import checkpoint
 from stakescope.session import run_together
 from stakescope.sources import schemas
 from stakescope.sources.landed import Landed
-from stakescope.sources.merged import MergedTable, among_periods_of
-from stakescope.sources.stores import Workspace
+from stakescope.sources.markers import Marker
+from stakescope.sources.merged import MergedTable, among_partitions_of
+from stakescope.sources.stores import Store, Workspace
 
-RECENT_MEV = "raw_validator_mev"
+RECENT_MEV = "raw_jito_mev"
 MEV_HISTORY = "raw_mev_history"
 MERGED_MEV = "validator_mev_by_epoch"
 
@@ -39,11 +40,22 @@ def read_history(landed: Landed) -> EpochLoad:
 
 def ingest_recent(landed: Landed, workspace: Workspace) -> DataFrame:
     """Replace the per-validator MEV table, and report its rows per epoch."""
-    loaded = _ingest(read_recent(landed), RECENT_MEV, schemas.MEV, workspace)
+    epochs = read_recent(landed)
+    loaded = _ingest(epochs, RECENT_MEV, schemas.MEV, workspace)
+    _running_epoch(workspace.warehouse).write(epoch=epochs.current_epoch)
     workspace.reports.replace(f"{RECENT_MEV}_rows", loaded.groupBy("epoch").count(), form="json")
     return loaded
 
 
+def loaded_epoch(warehouse: Store) -> int | None:
+    """Return the epoch that was running when the per-validator MEV was last loaded."""
+    return (_running_epoch(warehouse).read() or {}).get("epoch")
+
+
+def _running_epoch(warehouse: Store) -> Marker:
+    return Marker(warehouse.spark, f"{warehouse.path(RECENT_MEV)}/_RUNNING_EPOCH")
+
+
 def ingest_history(landed: Landed, workspace: Workspace) -> DataFrame:
     """Replace the table of MEV per epoch."""
     return _ingest(read_history(landed), MEV_HISTORY, schemas.MEV_HISTORY, workspace)
@@ -76,7 +88,7 @@ def upsert_epochs(incoming: DataFrame, earlier: DataFrame, workspace: Workspace)
     _, changes = run_together(
         workspace.spark, prepare_table, lambda: checkpoint(_one_row_per_key(incoming))
     )
-    stored = table.read().where(among_periods_of(changes, "epoch"))
+    stored = table.read().where(among_partitions_of(changes, "epoch"))
     updates = stored.selectExpr(*_KEY, "'updated' AS action")
     actions = changes.select(_KEY).join(updates, _KEY, "left").fillna({"action": "inserted"})
     actions = workspace.reports.publish(f"{MERGED_MEV}_actions", actions)

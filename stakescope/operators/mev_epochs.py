@@ -1,13 +1,12 @@
 """Turning the MEV provider's responses into rows per epoch. A failed epoch is skipped whole."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import rounded_percent, rounded_sol
-from stakescope.functions.json_values import json_integer, member, parse_object
+from stakescope.functions.json_values import json_integer, member, with_document
 from stakescope.operators.distribution import measure, top_amount
 from stakescope.operators.joins import union_all
 from stakescope.operators.periods import broadcast_calendar
@@ -25,12 +24,38 @@ class EpochLoad:
 
     rows: DataFrame
     skipped: DataFrame
+    current_epoch: int | None
+
+
+@dataclass(frozen=True)
+class Epochs:
+    """Every ``step``-th epoch from ``first`` on, ending with ``current``; none if that is unknown.
+
+    ``current`` comes from a response, so they are never listed outside Spark.
+    """
+
+    current: int | None
+    first: int
+    step: int
+
+    def includes(self) -> Column:
+        epoch, current = F.col("epoch"), F.lit(self.current).cast("long")
+        on_step = (epoch >= self.first) & (F.pmod(epoch, self.step) == self.first % self.step)
+        # The range is stated by itself so that it reaches the scan.
+        in_range = epoch.between(F.least(F.lit(self.first), current), current)
+        return in_range & (on_step | (epoch == current))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        earlier = spark.range(self.first, self.current or 0, self.step)
+        running = spark.range(1, numPartitions=1).select(F.lit(self.current))
+        return earlier.union(running).toDF("epoch").where(self.includes())
 
 
 def current_epoch(polls: DataFrame) -> int | None:
     """Return the epoch of the newest poll that names one."""
     newest = (
-        polls.withColumn("epoch", json_integer(member(parse_object("body"), "$.result.epoch")))
+        with_document(polls)
+        .withColumn("epoch", json_integer(member("document", "$.result.epoch")))
         .where("epoch IS NOT NULL")
         .orderBy(F.desc("fetched_at"), F.desc("response_id"))
         .select("epoch")
@@ -39,21 +64,21 @@ def current_epoch(polls: DataFrame) -> int | None:
     return newest.epoch if newest else None
 
 
-def recent_epochs(current: int | None) -> list[int]:
-    """List the running epoch and those just before it."""
-    return [] if current is None else list(range(current - RECENT_EPOCHS + 1, current + 1))
+def recent_epochs(current: int | None) -> Epochs:
+    """Choose the running epoch and those just before it."""
+    return Epochs(current, first=(current or 0) - RECENT_EPOCHS + 1, step=1)
 
 
-def history_epochs(current: int | None) -> list[int]:
-    """List the evenly spaced epochs that the long history is kept for, and the running one."""
-    return [] if current is None else [*range(FIRST_HISTORY_EPOCH, current, HISTORY_STEP), current]
+def history_epochs(current: int | None) -> Epochs:
+    """Choose the evenly spaced epochs that the long history is kept for, and the running one."""
+    return Epochs(current, FIRST_HISTORY_EPOCH, HISTORY_STEP)
 
 
 def validator_mev(
-    validator_responses: DataFrame, network_responses: DataFrame, epochs: Sequence[int]
+    validator_responses: DataFrame, network_responses: DataFrame, epochs: Epochs
 ) -> EpochLoad:
     """Flatten the given epochs to one row per listed validator, with the network's total."""
-    parsed = parse_mev_validators(validator_responses.where(F.col("epoch").isin(*epochs)))
+    parsed = parse_mev_validators(validator_responses.where(epochs.includes()))
     pages = checkpoint(parsed.select("epoch", "reason", "entries"))
     verdicts = _judge_epochs(pages, network_responses, epochs)
 
@@ -81,18 +106,18 @@ def validator_mev(
             sol("total_network_mev_lamports", 4, "total_network_mev_sol"),
         )
     )
-    return EpochLoad(rows, _skipped(verdicts))
+    return _load(rows, verdicts, epochs)
 
 
 def mev_history(
-    validator_responses: DataFrame, network_responses: DataFrame, epochs: Sequence[int]
+    validator_responses: DataFrame, network_responses: DataFrame, epochs: Epochs
 ) -> EpochLoad:
     """Summarise each of the given epochs: network MEV, listed validators and their top shares.
 
     The shares are of the listed validators' sum, which can be far from the network's total. A
     page without a list counts as empty here, because the earliest epochs have no validators.
     """
-    wanted = validator_responses.where(F.col("epoch").isin(*epochs))
+    wanted = validator_responses.where(epochs.includes())
     pages = checkpoint(
         parse_mev_validators(wanted, fields=(), required=("mev_rewards",)).selectExpr(
             "epoch", "nullif(reason, 'missing_list') AS reason", "entries.mev_rewards AS amounts"
@@ -117,26 +142,20 @@ def mev_history(
             ],
         )
     )
-    return EpochLoad(rows, _skipped(verdicts))
+    return _load(rows, verdicts, epochs)
 
 
-def _judge_epochs(
-    pages: DataFrame, network_responses: DataFrame, epochs: Sequence[int]
-) -> DataFrame:
-    """Give each of ``epochs`` one row: its newest network total, or the reason to skip it."""
-    wanted = pages.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(epochs)).cast("array<bigint>")).alias("epoch")
-    )
+def _judge_epochs(pages: DataFrame, network_responses: DataFrame, epochs: Epochs) -> DataFrame:
+    """Give each answered epoch one row: its newest network total, or the reason to skip it."""
     network = (
-        network_responses.where(F.col("epoch").isin(*epochs))
-        .withColumn("document", parse_object("body"))
+        with_document(network_responses.where(epochs.includes()))
         .withColumn("lamports", json_integer(member("document", "$.total_network_mev_lamports")))
         .selectExpr(
             "epoch",
             "struct(fetched_at, response_id, document IS NULL AS failed, lamports) AS network",
         )
     )
-    evidence = union_all([wanted, pages.selectExpr("epoch", "reason", "true AS is_page"), network])
+    evidence = union_all([pages.selectExpr("epoch", "reason", "true AS is_page"), network])
     per_epoch = evidence.groupBy("epoch").agg(
         F.expr("count(is_page) AS pages"),
         F.expr("min(reason) AS page_reason"),
@@ -158,5 +177,8 @@ def _judge_epochs(
     )
 
 
-def _skipped(verdicts: DataFrame) -> DataFrame:
-    return verdicts.where("reason IS NOT NULL").select("epoch", "reason")
+def _load(rows: DataFrame, verdicts: DataFrame, epochs: Epochs) -> EpochLoad:
+    unanswered = epochs.table(rows.sparkSession).join(verdicts, "epoch", "left_anti")
+    skipped = verdicts.where("reason IS NOT NULL").select("epoch", "reason")
+    skipped = skipped.union(unanswered.withColumn("reason", F.lit("no_validator_response")))
+    return EpochLoad(rows, skipped, epochs.current)

@@ -7,14 +7,14 @@ from stakescope.functions.dates import unix_day
 
 
 def chart_points(charts: DataFrame) -> DataFrame:
-    """Flatten the good parsed charts to one row per point, in cents rounded half to even."""
+    """Flatten the good parsed charts to one row per point."""
     return (
         charts.where("reason IS NULL")
         .select("response_id", "fetched_at", F.inline("entries"))
         .select(
-            unix_day(F.floor("millis") / 1000).alias("price_date"),
-            F.expr("double(bround(usd, 2)) AS sol_price_usd"),
-            F.expr("double(millis) AS point_millis"),
+            unix_day(F.col("millis") / 1000).alias("price_date"),
+            F.expr("usd AS sol_price_usd"),
+            F.expr("millis AS point_millis"),
             "fetched_at",
             "response_id",
         )

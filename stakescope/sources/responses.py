@@ -22,7 +22,7 @@ from stakescope.functions.json_values import (
     json_list_text,
     json_number,
     json_text,
-    parse_object,
+    with_document,
 )
 
 FieldReaders = Mapping[str, Callable[[Column], Column]]
@@ -55,10 +55,12 @@ MEV_REQUIRED = ("vote_account", "mev_rewards", "active_stake")
 
 
 def parse_price_charts(responses: DataFrame) -> DataFrame:
-    """Parse price charts into entries of ``millis`` and ``usd``."""
+    """Parse price charts into entries of ``millis`` and ``usd``, in cents rounded half to even."""
 
     def point(pair: Column) -> Column:
-        millis, usd = json_number(F.get(pair, 0)), json_number(F.get(pair, 1))
+        millis, usd = (json_number(F.get(pair, place), "double") for place in (0, 1))
+        # A price too large for a decimal has no cents left to round as a double.
+        usd = F.coalesce(F.bround(json_number(F.get(pair, 1)), 2).cast("double"), usd)
         return F.when(F.size(pair) == 2, F.struct(millis.alias("millis"), usd.alias("usd")))
 
     pairs = F.try_variant_get("document", "$.prices", "array<array<variant>>")
@@ -116,7 +118,7 @@ def _judge(responses: DataFrame, entries: Column, required: Sequence[str]) -> Da
         .when(F.exists("entries", lacks_field), "bad_entry")
     )
     return (
-        responses.withColumn("document", parse_object("body"))
+        with_document(responses)
         .withColumn("entries", entries)
         .withColumn("reason", reason)
         .drop("document")

@@ -151,3 +151,24 @@ def test_deliveries_in_any_order_add_up_to_the_batch_result(spark, awkward_dir,
         totals.apply(staged.where(deliveries[name]), name)
     expected = sql_rows(VALIDATOR_DAILY_REWARDS, awkward_dir)
     assert_same_rows(daily_rewards(totals.read()).collect(), expected)
+
+
+def test_a_repeated_field_name_is_valid_and_its_last_value_counts(spark, land, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    account = '{"votePubkey": "a", "activatedStake": "bad", "activatedStake": 7}'
+    entry = '{"vote_account": "a", "active_stake": 1, "mev_rewards": 1, "mev_rewards": 8}'
+    total = '{"total_network_mev_lamports": 1, "total_network_mev_lamports": 9000000000}'
+    folder = land(
+        price_responses=[response(1, '{"prices": null, "prices": [[1, 1e18]], "x": 1, "x": 2}')],
+        vote_account_responses=[
+            response(1, f'{{"result": {{"current": [{account}], "delinquent": []}}}}')
+        ],
+        epoch_responses=[response(1, '{"result": {"epoch": 5, "epoch": 400}}')],
+        mev_validator_responses=[response(1, f'{{"validators": [{entry}]}}', epoch=400)],
+        mev_network_responses=[response(1, total, epoch=400)],
+    ).folder
+    assert ingest.response_quarantine(spark, folder).collect() == []
+    assert ingest.ingest_prices(spark, folder).collect() == [("1970-01-01", 1e18)]
+    assert ingest.ingest_validator_snapshots(spark, folder).first().activated_stake_lamports == 7
+    assert ingest.ingest_recent_mev(spark, folder).first().mev_rewards_lamports == 8
+    assert ingest.ingest_mev_history(spark, folder).first()[:3] == (400, 9.0, 1)
