@@ -20,6 +20,7 @@ def dedupe_blocks(blocks: DataFrame) -> DataFrame:
 
     Among equally complete rows the greatest fee wins, then the greatest other values.
     """
+    blocks = blocks.drop("block_month")
     fields = [name for name in blocks.columns if name != "slot"]
     filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in fields) + " AS filled")
     preference = F.struct(filled, "leader_reward", *[f for f in fields if f != "leader_reward"])

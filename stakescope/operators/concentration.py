@@ -33,6 +33,9 @@ from stakescope.settings import IMPLAUSIBLE_VALIDATORS, NAKAMOTO_PERCENT, Report
 # The numbers of largest validators whose share of a day's rewards is reported.
 TOP_COUNTS = (10, 50, 100)
 
+# The days before the newest one over which the top shares are averaged.
+FLOW_DAYS = 30
+
 # The last rank of each band of leaders or MEV accounts; all later ranks form one more band.
 BAND_EDGES = (10, 20, 50, 100)
 LAST_BAND = "Remaining"
@@ -49,19 +52,22 @@ def if_positive_total(figure: Column) -> Column:
 
 
 def reward_concentration(
-    totals: DataFrame, top_counts: Sequence[int] = TOP_COUNTS, share: int = NAKAMOTO_PERCENT
+    totals: DataFrame, top_counts: Sequence[int] = TOP_COUNTS, share: int | None = NAKAMOTO_PERCENT
 ) -> DataFrame:
-    """Give each day's top shares of the voting rewards, Nakamoto coefficient and status."""
+    """Give each day's top shares of the voting rewards, Nakamoto coefficient and status.
+
+    Without a ``share`` to count up to, the last two are left out.
+    """
     tops = {f"top_{count}": top_amount(count) for count in top_counts}
+    fewest = {"nakamoto_coefficient": nakamoto(share)} if share else {}
+    status = decentralization_status(F.col("nakamoto_coefficient")).alias("decentralization_status")
     total = F.col("total")
-    days = measure(totals, "reward_date", "lamports", nakamoto_coefficient=nakamoto(share), **tops)
-    return days.select(
+    return measure(totals, "reward_date", "lamports", **fewest, **tops).select(
         "reward_date",
         F.expr("all_members AS total_validators"),
         rounded_sol(total, 2).alias("total_rewards_sol"),
         *[rounded_percent(F.col(top), total).alias(f"pct_rewards_{top}") for top in tops],
-        "nakamoto_coefficient",
-        decentralization_status(F.col("nakamoto_coefficient")).alias("decentralization_status"),
+        *([*fewest, status] if share else []),
     )
 
 
@@ -75,7 +81,7 @@ def nakamoto_series(
 
 
 def reward_flow(
-    concentration: DataFrame, days: int = 30, validator_limit: int = IMPLAUSIBLE_VALIDATORS
+    concentration: DataFrame, days: int = FLOW_DAYS, validator_limit: int = IMPLAUSIBLE_VALIDATORS
 ) -> DataFrame:
     """Split recent rewards among rank bands, from the mean of the daily top shares.
 

@@ -50,27 +50,29 @@ def rolling_active_validators(
     )
 
 
-def block_fee_quantiles(blocks: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def block_fee_quantiles(blocks: DataFrame, sketch_size: int = 8_000) -> DataFrame:
     """Estimate the median and tail of block fees per day and overall, in one pass.
 
-    Each estimate is a true fee whose position is off by at most ``1 / accuracy`` of the blocks.
-    The summary holds doubles, so a fee above nine million SOL would lose its last digits.
+    A KLL sketch keeps a sample of the fees as 64-bit integers, so each estimate is a true fee. At
+    the default size, its position is off by less than 0.04% of the blocks in 99 runs of 100.
     """
+    sketch = F.kll_sketch_agg_bigint("leader_reward", sketch_size)
     return (
         stage_blocks(blocks.where("block_timestamp IS NOT NULL AND leader_reward IS NOT NULL"))
         .rollup("block_date")
         .agg(
             F.expr("count(*) AS block_count"),
-            F.percentile_approx("leader_reward", [0.5, 0.9, 0.99], accuracy).alias("quantiles"),
+            sketch.alias("sketch"),
             F.expr("max(leader_reward) AS max_lamports"),
         )
         .where("block_count > 0")
         .selectExpr(
             "coalesce(string(block_date), 'all') AS period",
             "block_count",
-            "quantiles[0] AS p50_lamports",
-            "quantiles[1] AS p90_lamports",
-            "quantiles[2] AS p99_lamports",
+            *[
+                f"kll_sketch_get_quantile_bigint(sketch, {percent / 100}D) AS p{percent}_lamports"
+                for percent in (50, 90, 99)
+            ],
             "max_lamports",
         )
     )

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import percent, rounded_sol
 from stakescope.functions.dates import utc_date, utc_text
-from stakescope.operators.joins import lookup
-from stakescope.operators.periods import presence_flows
+from stakescope.operators.periods import broadcast_calendar, presence_flows
 from stakescope.operators.staging import stage_snapshots
 
 # The grammar of stored vote credits: a JSON list of [epoch, credits, previous_credits] integers.
@@ -137,6 +136,8 @@ def vote_credit_performance(snapshots: DataFrame) -> DataFrame:
     )
     best = earned.groupBy("epoch").agg(F.expr("max(credits_earned) AS best_credits"))
     share = percent(F.col("credits_earned"), F.col("best_credits"))
-    return lookup(earned, best, "epoch").withColumn(
-        "pct_of_best", F.when(F.expr("best_credits > 0"), share)
+    return earned.join(broadcast_calendar(best), "epoch").select(
+        *earned.columns,
+        "best_credits",
+        F.when(F.expr("best_credits > 0"), share).alias("pct_of_best"),
     )

@@ -1,6 +1,6 @@
 """First cleaning of the raw tables: filters, units and dates."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from stakescope.settings import ExtractWindow
 def during(events: DataFrame, start: datetime, end: datetime | None = None) -> DataFrame:
     """Keep the rewards or blocks from one UTC instant until before another; undated ones drop out.
 
-    Of a table that is partitioned by ``block_month``, only the months concerned are opened.
+    Of a table that is partitioned by ``block_month``, only the months concerned are opened, and
+    that column is left out.
     """
     instant, month = F.col("block_timestamp"), F.col("block_month")
     limits = [(instant >= start, month >= f"{start:%Y-%m}")]
@@ -21,7 +22,7 @@ def during(events: DataFrame, start: datetime, end: datetime | None = None) -> D
         limits.append((instant < end, month <= f"{end - datetime.resolution:%Y-%m}"))
     for on_time, on_month in limits:
         events = events.where(on_time & on_month if "block_month" in events.columns else on_time)
-    return events
+    return events.drop("block_month")
 
 
 def within_window(events: DataFrame, window: ExtractWindow) -> DataFrame:
@@ -50,9 +51,20 @@ def stage_complete_rewards(rewards: DataFrame) -> DataFrame:
     return stage_rewards(rewards.where("block_timestamp IS NOT NULL AND lamports IS NOT NULL"))
 
 
+def stage_recent_rewards(rewards: DataFrame, days: int) -> DataFrame:
+    """Stage the voting rewards of their newest date and of the ``days`` before it.
+
+    That date is looked up first, so that the bound is a literal and reaches the scan.
+    """
+    (newest,) = stage_rewards(rewards).agg(utc_date(F.max("block_timestamp"))).first()
+    if newest is None:
+        return stage_rewards(rewards).limit(0)
+    return stage_rewards(during(rewards, midnight(newest - timedelta(days=days))))
+
+
 def stage_blocks(blocks: DataFrame) -> DataFrame:
     """Add each block's UTC date. Nothing is filtered, and fees stay in lamports."""
-    return blocks.withColumn("block_date", utc_date("block_timestamp"))
+    return blocks.drop("block_month").withColumn("block_date", utc_date("block_timestamp"))
 
 
 def stage_led_blocks(blocks: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakescope.operators import concentration, ownership
+from stakescope.operators import concentration, ownership, rewards, staging
 from stakescope.plans.shared import complete_totals, totals
 from stakescope.settings import ReportScope
 from stakescope.sources.landed import Landed
@@ -16,13 +16,14 @@ def reward_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nakamoto_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily Nakamoto coefficient, without days that have implausibly many rewarded keys."""
-    mart = concentration.reward_concentration(totals(Landed(spark, data_dir)))
+    mart = concentration.reward_concentration(totals(Landed(spark, data_dir)), top_counts=())
     return concentration.nakamoto_series(mart).orderBy("reward_date")
 
 
 def reward_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last month's rewards, split among the top 10, 11-50, 51-100 and the rest."""
-    mart = concentration.reward_concentration(totals(Landed(spark, data_dir)))
+    recent = staging.stage_recent_rewards(Landed(spark, data_dir).rewards, concentration.FLOW_DAYS)
+    mart = concentration.reward_concentration(rewards.daily_totals(recent), share=None)
     return concentration.reward_flow(mart)
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakescope.operators.joins import lookup, narrowed
+from stakescope.operators.mev_epochs import history_epochs
 from stakescope.operators.staging import within_window
 from stakescope.plans.catalog import named_queries
 from stakescope.settings import ExtractWindow
@@ -65,10 +66,31 @@ def test_snapshot_copies_are_cut_before_they_are_shuffled(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_stored_rows_are_narrowed_only_by_keys_that_are_few_enough_to_broadcast(spark):
-    stored, wanted = spark.range(100), spark.range(6).selectExpr("id % 3 AS id")
-    assert sorted(row.id for row in narrowed(stored, wanted, "id", 3).collect()) == [0, 1, 2]
-    assert narrowed(stored, wanted, "id", 2) is stored
+def test_stored_rows_are_narrowed_to_a_small_delivery_without_a_shuffle(spark):
+    stored, wanted = spark.range(10_000_000), spark.range(6).selectExpr("id % 3 AS id")
+    kept = narrowed(stored, wanted, "id")
+    assert sorted(row.id for row in kept.collect()) == [0, 1, 2]
+    assert re.search(r"BroadcastHashJoin .*\n.*Range \(0, 10000000", executed_plan(kept))
+
+
+def test_the_reward_flow_reads_only_its_last_month(spark, sample_dir):
+    plan = executed_plan(named_queries()["reward_flow"](spark, sample_dir))
+    assert "GreaterThanOrEqual(block_timestamp" in scans(plan, "block_rewards")[0]
+
+
+def test_each_epoch_s_best_credits_are_broadcast_at_any_size(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = executed_plan(named_queries()["vote_credit_performance"](spark, sample_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_epochs_are_chosen_by_a_predicate_however_many_there_are(spark, sample_dir):
+    responses = Landed(spark, sample_dir).table("mev_network_responses").select("epoch")
+    chosen = responses.where(history_epochs(300_000_001).includes())
+    (scan,) = scans(executed_plan(chosen), "mev_network_responses")
+    assert "LessThanOrEqual(epoch,300000001)" in scan and "In(" not in scan
+    assert chosen.collect() == [it for it in responses.collect() if it.epoch in range(400, 999, 10)]
+    assert sorted(history_epochs(425).table(spark).collect()) == [(400,), (410,), (420,), (425,)]
 
 
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, configure):
