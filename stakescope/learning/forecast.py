@@ -31,9 +31,9 @@ USUAL_PAYOUTS = 4
 # The number of backtests, each starting one epoch before the last.
 BACKTESTS = 3
 
-# A state with fewer backtest cases is not learned. Its validators are taken to have stopped if
-# they are long silent or falling, and otherwise to carry on.
-LEAST_CASES = 20
+# Before any backtest, validators are taken to have stopped if they are long silent or falling, and
+# otherwise to carry on. That belief weighs as much as this many backtest cases.
+PRIOR_CASES = 5
 
 _STATE = ["silence", "is_falling", "cadence"]
 
@@ -94,14 +94,15 @@ def forecast_income(staged: DataFrame, start: date, end: date) -> DataFrame:
             F.expr(f"median(round(least(later / usual / {horizon}, 1), 2)) AS kept"),
             F.expr("count(*) AS cases"),
         )
-        .where(F.col("cases") >= LEAST_CASES)
     )
     # The last epoch counts for the share of payouts that usually come early enough in an epoch.
     early_share = incomes.where("age > 0").agg(F.expr("sum(early) / sum(payouts)")).scalar()
+    trust = f"cases / (cases + {PRIOR_CASES})"
     return (
         states.where("shift = 0")
         .join(F.broadcast(kept_shares), _STATE, "left")
-        .withColumn("kept", F.expr("coalesce(kept, if(silence = 'long' OR is_falling, 0, 1))"))
+        .withColumn("prior", F.expr("if(silence = 'long' OR is_falling, 0, 1)"))
+        .withColumn("kept", F.expr(f"prior + coalesce((kept - prior) * {trust}, 0)"))
         .withColumns(
             {
                 "expected": F.expr("coalesce(usual, later) * kept"),

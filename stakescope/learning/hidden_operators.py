@@ -1,13 +1,15 @@
 """Validators that probably share an operator, though they share no node key.
 
-Machines run by one party go down together, change commission together, gain or lose stake
-together and switch clients together. Each such *event* is weighed by its surprise: the log of
-how many other validators there are for each one that had it too. A *fingerprint* is a
-validator's shortest run of successive incidents that is too surprising to be shared by chance.
-Validators with an equal fingerprint are linked, which is a grouping and needs no pairs.
+Machines run by one party tend to go down, upgrade, change commission and move stake together,
+though each misses some of these *incidents* and has others of its own. Any three incidents that
+lie close together in a validator's history are one of its *fingerprints*. A fingerprint's holders
+are each compared with just one of them, so the work grows with the incidents and not with pairs.
+A comparison weighs the whole history: how much likelier its hits and misses are if the two act
+in step than if they are strangers.
 """
 
 import math
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,14 +25,56 @@ from stakescope.session import run_together
 # A change in log stake between two snapshots beyond the usual drift.
 STAKE_MOVE = 0.2
 
-# Events at most this many days apart, such as an outage and the missed pay, are one incident.
-INCIDENT_DAYS = 7
+# The same between two polls of the monitor, which leave stake far less time to drift.
+POLLED_STAKE_MOVE = 0.09
 
+# An event this many hours or fewer after another belongs to the same incident, as the pay missed
+# in an outage does. Sources that look only weekly need longer for that than the monitor.
+WEEKLY_ECHO_HOURS = 7 * 24
+POLLED_ECHO_HOURS = 6
 
-def _events(rows: DataFrame, day: Column, *kinds: str) -> DataFrame:
+# An event that more than this share of the validators had is the network's, not an operator's.
+NETWORK_SHARE = 0.25
+
+# A fingerprint is three of this many successive incidents.
+FINGERPRINT_SPAN = 6
+
+
+def _events(rows: DataFrame, hour: Column, echo_hours: int, *kinds: str) -> DataFrame:
     """List the events for which one of the SQL expressions ``kinds`` gives a name."""
-    names = F.array_compact(F.array(*map(F.expr, kinds)))
-    return rows.select("vote_pubkey", day.alias("day"), F.explode(names).alias("kind"))
+    kind = F.explode(F.array_compact(F.array(*map(F.expr, kinds)))).alias("kind")
+    return rows.select("vote_pubkey", hour.alias("hour"), F.lit(echo_hours).alias("echo"), kind)
+
+
+def _daily_events(rows: DataFrame, day: Column, *kinds: str) -> DataFrame:
+    return _events(rows, F.unix_date(day).cast("long") * 24, WEEKLY_ECHO_HOURS, *kinds)
+
+
+def _polled_events(polls: DataFrame) -> DataFrame:
+    history = Window.partitionBy("vote_pubkey").orderBy("hour")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    states = {
+        "is_down": "bool_or(status = 'delinquent')",
+        "commission": "max(commission)",
+        "version": "max(client_version)",
+        "log_stake": "log1p(max(activated_stake_lamports))",
+    }
+    hours = (
+        polls.where("vote_pubkey IS NOT NULL")
+        .groupBy("vote_pubkey", F.floor(F.unix_seconds("polled_at") / 3600).alias("hour"))
+        .agg(*[F.expr(state).alias(name) for name, state in states.items()])
+        .withColumns({f"old_{name}": F.last(name, True).over(earlier) for name in states})
+        .withColumn("change", F.expr("log_stake - old_log_stake"))
+    )
+    return _events(
+        hours,
+        F.col("hour"),
+        POLLED_ECHO_HOURS,
+        "if(is_down AND NOT old_is_down, 'outage', NULL)",
+        "if(commission <> old_commission, 'commission change', NULL)",
+        "if(version <> old_version, 'client change', NULL)",
+        f"if(abs(change) > {POLLED_STAKE_MOVE}, 'stake move', NULL)",
+    )
 
 
 def _snapshot_events(snapshots: DataFrame) -> DataFrame:
@@ -56,7 +100,7 @@ def _snapshot_events(snapshots: DataFrame) -> DataFrame:
         .withColumn("last_move", F.lag("move", default=0).over(history))
     )
     # An outage or a withdrawal often lasts for weeks, but is one event.
-    return _events(
+    return _daily_events(
         states,
         F.col("snapshot_date"),
         "if(is_down AND NOT was_down, concat_ws(' until ', 'outage', back_up), NULL)",
@@ -76,7 +120,7 @@ def _reward_events(rewards: DataFrame) -> DataFrame:
     )
     # Some validators are only ever paid every other epoch. That is a habit, not a row of events.
     pause = "if(missed > always_missed, 'unpaid for ' || missed || ' epochs', NULL)"
-    return _events(paid_epochs, epoch_date(F.col("epoch") + 1), pause)
+    return _daily_events(paid_epochs, epoch_date(F.col("epoch") + 1), pause)
 
 
 def _client_events(mev: DataFrame) -> DataFrame:
@@ -94,90 +138,114 @@ def _client_events(mev: DataFrame) -> DataFrame:
     switch = """
         if(switches AND just_switched IS NOT TRUE, software || if(runs, ' on', ' off'), NULL)
     """
-    return _events(usage, epoch_date(F.col("epoch")), switch)
+    return _daily_events(usage, epoch_date(F.col("epoch")), switch)
 
 
-def behaviour_events(snapshots: DataFrame, rewards: DataFrame, mev: DataFrame) -> DataFrame:
-    """List what each ``vote_pubkey`` did out of the ordinary, as a ``day`` and a ``kind``."""
-    return union_all([_snapshot_events(snapshots), _reward_events(rewards), _client_events(mev)])
+def behaviour_events(
+    snapshots: DataFrame, rewards: DataFrame, mev: DataFrame, polls: DataFrame
+) -> DataFrame:
+    """List what each ``vote_pubkey`` did out of the ordinary, by ``hour`` and ``kind``."""
+    weekly = [_snapshot_events(snapshots), _reward_events(rewards), _client_events(mev)]
+    return union_all([*weekly, _polled_events(polls)])
 
 
-def _incidents(events: DataFrame, validators: int) -> DataFrame:
-    """Let the most surprising event of each incident stand for it, as they are not independent.
+def incident_histories(events: DataFrame, validators: int) -> DataFrame:
+    """List each validator's incidents in order, with the ``chance`` that a stranger has each.
 
-    An event that nobody else had is private bad luck, and is left out so that it breaks no run.
+    The rarest event of an incident stands for it, as its events are not independent. An event
+    that nobody else had is private bad luck and is left out. The calendar bounds a history.
     """
-    events = events.withColumn("event", F.concat_ws(" ", "day", "kind"))
+    day, time = F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int")), F.pmod("hour", 24)
+    name = F.format_string("%s %02d:00 %s", day.cast("string"), time, "kind")
+    events = events.withColumn("event", name)
     rarity = (
         events.groupBy("event")
-        .agg(F.expr("count(*) - 1 AS others"))
-        .where("others > 0")
-        .selectExpr("event", f"ln({validators - 1} / others) AS surprise")
+        .agg(F.expr(f"(count(*) - 1) / {max(validators - 1, 1)} AS chance"))
+        .where(f"chance > 0 AND chance <= {NETWORK_SHARE}")
     )
-    history = Window.partitionBy("vote_pubkey").orderBy("day")
+    history = Window.partitionBy("vote_pubkey").orderBy("hour")
     return (
         lookup(events, rarity, "event")
-        .where("surprise IS NOT NULL")
-        .withColumn("is_new", F.datediff("day", F.lag("day").over(history)) > INCIDENT_DAYS)
+        .where("chance IS NOT NULL")
+        .withColumn("is_new", F.col("hour") - F.lag("hour").over(history) > F.col("echo"))
         .withColumn("incident", F.count_if("is_new").over(history))
         .groupBy("vote_pubkey", "incident")
-        .agg(F.expr("max(struct(surprise, event)) AS rarest"))
-        .select("vote_pubkey", "rarest.*")
+        .agg(F.expr("min(struct(chance, event)) AS rarest"))
+        .groupBy("vote_pubkey")
+        .agg(F.expr("sort_array(collect_list(struct(rarest.event, rarest.chance))) AS history"))
+    )
+
+
+def _candidates(histories: DataFrame) -> DataFrame:
+    """Pair each holder of a fingerprint with one holder, drawn anew for every fingerprint."""
+    steps = [list(it) for it in combinations(range(1, FINGERPRINT_SPAN), 2)]
+    runs = f"transform(history, (it, i) -> slice(history.event, i + 1, {FINGERPRINT_SPAN}))"
+    prints = (
+        histories.select("vote_pubkey", F.explode(F.expr(runs)).alias("run"))
+        .withColumn("step", F.explode(F.lit(steps)))
+        .where("step[1] < size(run)")
+        .selectExpr("vote_pubkey", "xxhash64(run[0], run[step[0]], run[step[1]]) AS fingerprint")
     )
+    anchors = prints.groupBy("fingerprint").agg(
+        F.expr("min_by(vote_pubkey, xxhash64(vote_pubkey, fingerprint)) AS anchor"),
+        F.expr("count(*) AS holders"),
+    )
+    paired = lookup(prints, anchors.where("holders > 1"), "fingerprint")
+    both_ways = "stack(2, vote_pubkey, anchor, anchor, vote_pubkey) AS (vote_pubkey, partner)"
+    return paired.where("vote_pubkey <> anchor").selectExpr(both_ways).distinct()
 
 
-def fingerprints(events: DataFrame, validators: int, least_surprise: float) -> DataFrame:
-    """From each incident on, take the validator's shortest run that reaches ``least_surprise``.
+def weighed_pairs(histories: DataFrame) -> DataFrame:
+    """Give candidate pairs their ``shared_events`` and, as ``evidence``, a log likelihood ratio.
 
-    A validator has at most one incident a week, so its list is bounded by the calendar.
+    A partner in step has each of a validator's incidents with one unknown probability, and a
+    stranger with the incident's own chance. For strangers the ratio averages 1, so it reaches x
+    for at most one in x of them.
     """
-    runs = F.expr(
-        f"""
-        transform(history, (first, skipped) -> aggregate(
-            slice(history, skipped + 1, size(history)),
-            struct(cast(array() AS array<string>) AS events, 0D AS surprise),
-            (run, next) -> if(run.surprise >= {least_surprise}, run, struct(
-                array_append(run.events, next.event) AS events,
-                run.surprise + next.surprise AS surprise))))
-        """
-    )
+    theirs = histories.selectExpr("vote_pubkey AS partner", "history.event AS theirs")
+    as_stranger = """aggregate(history, 0D, (sum, it) ->
+        sum + ln(if(array_contains(theirs, it.event), it.chance, 1 - it.chance)))"""
+    in_step = """aggregate(sequence(1, size(shared)), -ln(size(history) + 1), (sum, hit) ->
+        sum + ln(hit / (size(history) - size(shared) + hit)))"""
     return (
-        _incidents(events, validators)
-        .groupBy("vote_pubkey")
-        .agg(F.expr("sort_array(collect_list(struct(event, surprise))) AS history"))
-        .select("vote_pubkey", F.inline(runs))
-        .where(F.col("surprise") >= least_surprise)
-        .selectExpr("vote_pubkey", "array_join(events, '; ') AS fingerprint", "surprise")
+        _candidates(histories)
+        .join(histories, "vote_pubkey")
+        .join(theirs, "partner")
+        .withColumn("shared", F.array_intersect("history.event", "theirs"))
+        .selectExpr(
+            "vote_pubkey",
+            "partner",
+            f"{in_step} - {as_stranger} AS evidence",
+            "array_join(shared, '; ') AS shared_events",
+        )
     )
 
 
 def hidden_operator_groups(
-    snapshots: DataFrame, rewards: DataFrame, mev: DataFrame, odds: float = 100
+    snapshots: DataFrame, rewards: DataFrame, mev: DataFrame, polls: DataFrame, odds: float = 100
 ) -> DataFrame:
     """Give each vote key its group: the keys of other known operators that it acts in step with.
 
-    A fingerprint must be so surprising that, if incidents were independent, only one in
-    ``odds`` would turn up at another validator by chance. Raise ``odds`` for fewer, surer groups.
-    The groups are leads to look into, so each member comes with its strongest evidence. A key
-    without a match is a group of one.
+    The evidence must be so strong that, if incidents were independent, at most one validator in
+    ``odds`` would match any stranger. Raise ``odds`` for fewer, surer groups. The groups are leads
+    to look into, so each member comes with its strongest evidence. A key without a match is a
+    group of one.
     """
     keys = checkpoint(snapshots.where("vote_pubkey IS NOT NULL").select("vote_pubkey").distinct())
     validators = max(keys.count(), 1)
-    linked, events = run_together(
+    events = behaviour_events(snapshots, rewards, mev, polls).join(keys, "vote_pubkey")
+    linked, histories = run_together(
         snapshots.sparkSession,
-        lambda: checkpoint(linked_vote_keys(snapshots)),
-        lambda: checkpoint(behaviour_events(snapshots, rewards, mev).join(keys, "vote_pubkey")),
-    )
-    prints = fingerprints(events, validators, math.log(validators * odds))
-    prints = checkpoint(with_operator(prints, linked, "vote_pubkey"))
-    shared = prints.groupBy("fingerprint").agg(
-        F.expr("min(vote_pubkey) AS anchor"), F.expr("min(operator) < max(operator) AS is_news")
+        lambda: linked_vote_keys(snapshots),
+        lambda: checkpoint(incident_histories(checkpoint(events), validators)),
     )
-    matches = checkpoint(lookup(prints, shared.where("is_news"), "fingerprint").where("is_news"))
+    convincing = weighed_pairs(histories).where(F.col("evidence") >= math.log(validators * odds))
+    partners = with_operator(convincing, linked, "partner").withColumnRenamed("operator", "other")
+    matches = checkpoint(with_operator(partners, linked, "vote_pubkey").where("operator <> other"))
 
-    groups = connected_components(matches.select("vote_pubkey", "anchor"))
+    groups = connected_components(matches.select("vote_pubkey", "partner"))
     evidence = matches.groupBy("vote_pubkey").agg(
-        F.expr("max(struct(surprise, fingerprint)) AS best")
+        F.expr("max(struct(evidence, shared_events)) AS best")
     )
     members = checkpoint(
         with_operator(keys, linked, "vote_pubkey")
@@ -195,6 +263,6 @@ def hidden_operator_groups(
         "group_id",
         "group_size",
         "known_operators",
-        "best.fingerprint AS shared_events",
-        f"{validators - 1} * exp(-best.surprise) AS chance_of_match",
+        "best.shared_events",
+        f"{validators - 1} * exp(-best.evidence) AS chance_of_match",
     )

@@ -72,4 +72,6 @@ def validator_reward_forecast(
 def hidden_operator_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validators that act in step too often for chance, though they share no node key."""
     landed = Landed(spark, data_dir)
-    return hidden_operators.hidden_operator_groups(landed.snapshots, landed.rewards, landed.mev)
+    return hidden_operators.hidden_operator_groups(
+        landed.snapshots, landed.rewards, landed.mev, landed.table("validator_polls")
+    )

@@ -29,6 +29,11 @@ MEV_HISTORY = """
     mev_top_50_pct double
 """
 
+POLLS = """
+    polled_at timestamp, vote_pubkey string, status string, commission bigint,
+    client_version string, activated_stake_lamports bigint
+"""
+
 PRICES = "date string, sol_price_usd double"
 
 RESPONSES = "response_id bigint, fetched_at timestamp, body string"
@@ -45,6 +50,7 @@ LANDED_TABLES = {
     "chain_blocks": BLOCKS,
     "validator_snapshots": SNAPSHOTS,
     "validator_mev": MEV,
+    "validator_polls": POLLS,
     "sol_prices": PRICES,
     "price_responses": RESPONSES,
     "epoch_responses": RESPONSES,

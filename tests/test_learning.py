@@ -1,8 +1,9 @@
 """The fitted models: accuracy on held-out data, no use of the future, and odd input."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import permutations
 from random import Random
 
 import numpy as np
@@ -13,8 +14,13 @@ from stakescope.functions.dates import epoch_start
 from stakescope.learning.block_fees import score_block_fees
 from stakescope.learning.exit_risk import score_exit_risk
 from stakescope.learning.forecast import forecast_month
-from stakescope.learning.hidden_operators import fingerprints
+from stakescope.learning.hidden_operators import (
+    hidden_operator_groups,
+    incident_histories,
+    weighed_pairs,
+)
 from stakescope.learning.segments import PROFILE, segment_validators
+from stakescope.operators.ownership import linked_vote_keys
 from stakescope.operators.staging import stage_complete_rewards
 from stakescope.plans import estimates
 from stakescope.sources.landed import Landed
@@ -173,33 +179,72 @@ def test_forecast_counts_payouts_and_shrugs_off_an_outlier(spark, land):
     assert_same_rows(result.collect(), expected)
 
 
-def test_fingerprints_equal_those_found_by_brute_force(spark):
-    rng, validators, least = Random(2), 40, 5.0
+def test_evidence_equals_that_found_by_brute_force(spark):
+    rng, validators = Random(2), 40
 
     def event():
-        return MARCH + timedelta(days=rng.choice([0, 7, 15, 30, 31, 50])), rng.choice("aaabbcdef")
-
-    histories = {f"v{n}": sorted({event() for _ in range(n % 9)}) for n in range(validators)}
-    counts = Counter(it for events in histories.values() for it in events)
-    expected = []
-    for key, events in histories.items():
-        incidents, last_day = [], date.min
-        for day, kind in (it for it in events if counts[it] > 1):
-            weighed = (math.log((validators - 1) / (counts[day, kind] - 1)), f"{day} {kind}")
-            is_new = (day - last_day).days > 7
-            incidents.append(weighed if is_new else max(weighed, incidents.pop()))
-            last_day = day
-        for first in range(len(incidents)):
-            for end in range(first + 1, len(incidents) + 1):
-                surprises, names = zip(*incidents[first:end])
-                if sum(surprises) >= least:
-                    expected.append((key, "; ".join(names), sum(surprises)))
-                    break
-
-    rows = [(key, *it) for key, events in histories.items() for it in events]
-    events = frame(spark, rows, "vote_pubkey string, day date, kind string")
-    assert expected
-    assert_same_rows(fingerprints(events, validators, least).collect(), expected)
+        return rng.choice([0, 7, 15, 30, 31, 50, 70]), rng.choice("aabbcdef")
+
+    events = {f"v{n}": sorted({event() for _ in range(n % 14)}) for n in range(validators)}
+    counts = Counter(it for own in events.values() for it in own)
+    chances = {it: (count - 1) / (validators - 1) for it, count in counts.items()}
+    histories = {}
+    for key, own in events.items():
+        incidents, last_hour = [], -99
+        for hour, kind in (it for it in own if 0 < chances[it] <= 0.25):
+            weighed = chances[hour, kind], (hour, kind)
+            incidents.append(weighed if hour - last_hour > 7 else min(weighed, incidents.pop()))
+            last_hour = hour
+        histories[key] = {it for _, it in incidents}
+
+    expected = {}
+    for (key, ours), (partner, theirs) in permutations(histories.items(), 2):
+        if len(ours & theirs) >= 3:
+            in_step = 1 / (len(ours) + 1) / math.comb(len(ours), len(ours & theirs))
+            odds = [chances[it] if it in theirs else 1 - chances[it] for it in ours]
+            expected[key, partner] = math.log(in_step / math.prod(odds))
+
+    rows = [(key, hour, 7, kind) for key, own in events.items() for hour, kind in own]
+    table = frame(spark, rows, "vote_pubkey string, hour long, echo int, kind string")
+    found = weighed_pairs(incident_histories(table, validators)).collect()
+    assert expected and {row.vote_pubkey for row in found} == {key for key, _ in expected}
+    assert all(row.evidence == pytest.approx(expected[row[:2]]) for row in found)
+
+
+def test_groups_survive_missed_and_unrelated_incidents_and_few_are_false(spark, land):
+    rng, hours = Random(1), range(0, 3_000, 10)
+    outages = {f"solo{n}": rng.sample(hours, 9) for n in range(400)}
+    for group in range(12):
+        shared = rng.sample(hours, 9)
+        for member in range(2 + group % 4):
+            outages[f"group{group}-{member}"] = [*rng.sample(shared, 8), rng.choice(hours)]
+    start = epoch_start(800)
+    polls = [
+        {"vote_pubkey": key, "polled_at": start + timedelta(hours=hour + later), "status": it}
+        for key, own in outages.items()
+        for hour in own
+        for later, it in enumerate(["current", "delinquent", "current"])
+    ]
+    landed = land(validator_snapshots=[snapshot(key) for key in outages], validator_polls=polls)
+
+    groups = defaultdict(set)
+    for row in estimates.hidden_operator_groups(spark, landed.folder).collect():
+        groups[row.group_id].add(row.vote_pubkey)
+    planted = [{key for key in outages if key.startswith(f"group{n}-")} for n in range(12)]
+    assert all(members in groups.values() for members in planted)
+    assert sum(len(it) for it in groups.values() if len(it) > 1 and it not in planted) <= 4
+
+
+def test_validators_that_share_a_node_are_found_without_knowing_it(spark, large_dir):
+    landed = Landed(spark, large_dir)
+    polls, nodeless = landed.table("validator_polls"), F.lit(None).cast("string")
+    snapshots = landed.snapshots.withColumn("node_pubkey", nodeless)
+    found = hidden_operator_groups(snapshots, landed.rewards, landed.mev, polls)
+    known = linked_vote_keys(landed.snapshots).toDF("vote_pubkey", "operator")
+    rows = known.join(polls, "vote_pubkey", "semi").join(found, "vote_pubkey").collect()
+    pairs = [(a.operator == b.operator, a.group_id == b.group_id) for a, b in permutations(rows, 2)]
+    assert pairs.count((True, True)) > 10 * pairs.count((True, False))
+    assert pairs.count((False, False)) > 50 * pairs.count((False, True))
 
 
 def test_planted_hidden_operators_are_found_and_nobody_else(spark, land):
