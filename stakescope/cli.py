@@ -5,14 +5,15 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakescope.jobs import mev, report, weekly
+from stakescope.jobs import database, ledger, mev, report, weekly
 from stakescope.jobs.fees import ingest_fee_export
 from stakescope.plans.catalog import named_queries
 from stakescope.session import build_session
-from stakescope.settings import ExtractWindow, ReportScope
+from stakescope.settings import IMPLAUSIBLE_VALIDATORS, Costs, ExtractWindow, FeeSplit
 from stakescope.sources.landed import Landed, read_text_lines
 from stakescope.sources.stores import Workspace
 from stakescope.streaming.blocks import FeeConfirmations, LeaderShare
@@ -42,22 +43,36 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 def _weekly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Extract, load and rebuild the marts. A stopped run goes on where it was."""
     workspace = Workspace(spark, args.output)
-    window = ExtractWindow(args.run_date, args.days)
-    weekly.WeeklyRun(Landed(spark, args.data), workspace, window, args.retry_seconds).run()
-    if args.database:
-        for table in weekly.CONTROL_COLUMNS:
-            workspace.warehouse.register(table, args.database)
+    window, costs = ExtractWindow(args.run_date, args.days), Costs(args.vote_cost)
+    run = weekly.WeeklyRun(Landed(spark, args.data), workspace, window, args.retry_seconds, costs)
+    if args.rerun:
+        run.start_over()
+    run.run()
+    run.build_summaries()
     return weekly.table_report(workspace.warehouse)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Store the data sets behind the report page."""
+    """Store the report page's data sets, from what weekly, recent-mev and mev-history loaded."""
     warehouse = Workspace(spark, args.output).warehouse
-    scope = ReportScope(args.snapshot_date, args.current_epoch, args.first_block_date)
-    report.refresh(Landed(spark, args.data), warehouse, scope)
+    point_in_time = args.snapshot_date, args.current_epoch, args.first_block_date
+    report.refresh(
+        report.Sources.in_warehouse(warehouse),
+        warehouse,
+        report.loaded_scope(warehouse, *point_in_time),
+        Costs(args.vote_cost),
+        report.loaded_split(warehouse) if args.measured_split else FeeSplit(),
+        args.validator_limit,
+    )
     return report.data_set_report(warehouse)
 
 
+def _ledger(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Close the books of every month, or of one."""
+    warehouse = Workspace(spark, args.output).warehouse
+    return ledger.close_books(Landed(spark, args.data), warehouse, args.month)
+
+
 def _recent_mev(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load per-validator MEV for the last five epochs."""
     loaded = mev.ingest_recent(Landed(spark, args.data), Workspace(spark, args.output))
@@ -98,29 +113,48 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def command(name: str, run: Command, needs_output: bool = True) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Command, needs_data: bool = True, needs_output: bool = True
+    ) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        options.add_argument("--data", required=True, help="folder of the input tables")
+        options.set_defaults(run=run, database=None)
+        if needs_data:
+            options.add_argument("--data", required=True, help="folder of the input tables")
         options.add_argument("--output", required=needs_output, help="location to write to")
         options.add_argument("--show", type=int, default=20, help="rows of the result to print")
         return options
 
-    options = command("weekly", _weekly)
+    def job(name: str, run: Command, needs_data: bool = True) -> argparse.ArgumentParser:
+        options = command(name, run, needs_data)
+        options.add_argument("--database", help="catalog database to publish the warehouse in")
+        return options
+
+    vote_cost = {"type": Decimal, "default": Costs.vote_sol, "help": "SOL a day that votes cost"}
+    options = job("weekly", _weekly)
     today = datetime.now(timezone.utc).date()
     options.add_argument("--run-date", type=date.fromisoformat, default=today)
     options.add_argument("--days", type=int, default=ExtractWindow.days, help="days to extract")
     options.add_argument("--retry-seconds", type=float, default=300, help="wait before a retry")
-    options.add_argument("--database", help="catalog database to register the tables in")
+    options.add_argument("--rerun", action="store_true", help="redo the finished tasks too")
+    options.add_argument("--vote-cost", **vote_cost)
 
-    options = command("report", _report)
-    options.add_argument("--snapshot-date", type=date.fromisoformat, required=True)
-    options.add_argument("--current-epoch", type=int, required=True)
+    options = job("report", _report, needs_data=False)
+    options.add_argument("--snapshot-date", type=date.fromisoformat, help="default: the newest")
+    options.add_argument("--current-epoch", type=int, help="default: that of the last MEV load")
     options.add_argument("--first-block-date", type=date.fromisoformat, required=True)
-
-    command("recent-mev", _recent_mev)
-    command("mev-history", _mev_history)
-    command("fees", _fees)
+    options.add_argument(
+        "--validator-limit",
+        type=int,
+        default=IMPLAUSIBLE_VALIDATORS,
+        help="leave out days with this many rewarded keys or more",
+    )
+    options.add_argument("--measured-split", action="store_true", help="use the loaded fee export")
+    options.add_argument("--vote-cost", **vote_cost)
+
+    job("recent-mev", _recent_mev)
+    job("mev-history", _mev_history)
+    job("fees", _fees)
+    job("ledger", _ledger).add_argument("--month", type=date.fromisoformat, help="any day of it")
 
     options = command("stream", _stream)
     options.add_argument("name", choices=STREAMS)
@@ -141,4 +175,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stakescope").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    args.run(spark, args).show(args.show, truncate=False)
+    result = args.run(spark, args)
+    if args.database:
+        database.publish(Workspace(spark, args.output).warehouse, args.database)
+    result.show(args.show, truncate=False)

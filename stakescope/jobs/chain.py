@@ -10,7 +10,7 @@ from stakescope.operators.staging import within_window
 from stakescope.settings import ExtractWindow
 from stakescope.sources import schemas
 from stakescope.sources.landed import Landed
-from stakescope.sources.monthly import read_by_month, write_by_month
+from stakescope.sources.monthly import write_by_month
 from stakescope.sources.stores import Workspace
 
 
@@ -54,15 +54,16 @@ def extract(landed: Landed, workspace: Workspace, table: ChainTable, window: Ext
 
 
 def load(workspace: Workspace, table: ChainTable) -> int:
-    """Replace the raw warehouse table by all shards of the lake's export."""
-    return workspace.warehouse.replace(table.raw, workspace.lake.read(table.raw, table.schema))
+    """Replace the raw warehouse table by all shards of the lake's export, clustered by month."""
+    exported = workspace.lake.read(table.raw, table.schema)
+    return write_by_month(workspace.warehouse, table.raw, exported, table.cluster_by)
 
 
 def store_by_month(landed: Landed, workspace: Workspace, table: ChainTable) -> DataFrame:
     """Store the whole table in monthly, clustered partitions, and return it as stored."""
-    path = workspace.warehouse.path(f"{table.source}_by_month")
-    write_by_month(landed.table(table.source), path, table.cluster_by)
-    return read_by_month(workspace.spark, path, table.schema)
+    name = f"{table.source}_by_month"
+    write_by_month(workspace.warehouse, name, landed.table(table.source), table.cluster_by)
+    return workspace.warehouse.read(name)
 
 
 def month_inventory(monthly: DataFrame, table: ChainTable) -> DataFrame:

@@ -35,19 +35,26 @@ class Progress:
             raise RuntimeError(f"Task {task} of run {self.run} has not finished")
         return record["result"]
 
-    def finish(self, task: str, work: Callable[[], Any]) -> None:
-        """Do a task unless this run has finished it. A failure is retried once, then raised."""
-        if self.is_finished(task):
+    def forget(self, task: str) -> None:
+        self._marker(task).unset()
+
+    def finish(self, task: str, work: Callable[[], Any], settings: str | None = None) -> None:
+        """Do a task unless this run has finished it with the same ``settings``.
+
+        A failure is retried once, then raised.
+        """
+        record = self._record(task)
+        if record and record.get("settings") == settings:
             log.info("Task %s has already finished", task)
             return
-        self._marker(task).unset()
+        self.forget(task)
         try:
             result = work()
         except Exception:
             log.exception("Task %s failed and will be tried once more", task)
             time.sleep(self.retry_seconds)
             result = work()
-        self._marker(task).write(finished_by=self.run, result=result)
+        self._marker(task).write(finished_by=self.run, settings=settings, result=result)
 
     def _record(self, task: str) -> dict | None:
         record = self._marker(task).read()

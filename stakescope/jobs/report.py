@@ -1,15 +1,19 @@
 """Storing the data sets behind the report page, so that showing it scans no raw table."""
 
+from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stakescope.jobs import mev
+from stakescope.jobs import chain, fees, mev, prices, snapshots
 from stakescope.operators import concentration, revenue, rewards, staging, trends
-from stakescope.operators.quality import control_totals
+from stakescope.operators.fees import fee_mix, measured_split
+from stakescope.operators.quality import column_totals, control_totals
 from stakescope.scratch import checkpoint
 from stakescope.session import run_together
-from stakescope.settings import Costs, FeeSplit, ReportScope
+from stakescope.settings import IMPLAUSIBLE_VALIDATORS, Costs, FeeSplit, ReportScope
 from stakescope.sources.landed import Landed
 from stakescope.sources.stores import Store
 
@@ -32,58 +36,147 @@ DATA_SETS = {
 }
 
 
+@dataclass(frozen=True)
+class Sources:
+    """The tables that the data sets are drawn from. Only ``blocks`` has a row per event."""
+
+    voting_rates: DataFrame
+    fee_rates: DataFrame
+    validator_counts: DataFrame
+    concentration: DataFrame
+    mev_history: DataFrame
+    blocks: DataFrame
+    snapshots: DataFrame
+    mev: DataFrame
+    prices: DataFrame
+
+    @classmethod
+    def in_warehouse(cls, warehouse: Store) -> "Sources":
+        """Take what the weekly run and both MEV loads have stored; a missing table is an error."""
+        return cls(
+            voting_rates=warehouse.read(VOTING_RATES),
+            fee_rates=warehouse.read(BLOCK_FEE_RATES),
+            validator_counts=warehouse.read(VALIDATOR_COUNTS),
+            concentration=warehouse.read("fct_reward_concentration"),
+            mev_history=warehouse.read(mev.MEV_HISTORY),
+            blocks=warehouse.read(chain.BLOCKS.raw),
+            snapshots=warehouse.read(snapshots.HISTORY),
+            mev=warehouse.read(mev.RECENT_MEV),
+            prices=warehouse.read(prices.RAW_PRICES),
+        )
+
+    @classmethod
+    def from_landed(cls, landed: Landed, warehouse: Store) -> "Sources":
+        """Derive them from whole input tables, reading the rewards once and storing the rates."""
+        totals = rewards.daily_totals(staging.stage_rewards(landed.rewards))
+        totals = checkpoint(totals.select("pubkey", "reward_date", "lamports"))
+        _, days, mev_history = run_together(
+            warehouse.spark,
+            lambda: store_rates(rewards.lifetime_totals(totals), landed.blocks, warehouse),
+            lambda: checkpoint(concentration.reward_concentration(totals)),
+            lambda: mev.read_history(landed).rows,
+        )
+        return cls(
+            voting_rates=warehouse.read(VOTING_RATES),
+            fee_rates=warehouse.read(BLOCK_FEE_RATES),
+            validator_counts=rewards.validator_count_history(totals),
+            concentration=days,
+            mev_history=mev_history,
+            blocks=landed.blocks,
+            snapshots=landed.snapshots,
+            mev=landed.mev,
+            prices=landed.prices,
+        )
+
+
+def store_rates(lifetime: DataFrame, blocks: DataFrame, warehouse: Store) -> None:
+    """Replace the two tables of daily income per validator."""
+    run_together(
+        warehouse.spark,
+        partial(warehouse.replace, VOTING_RATES, revenue.voting_rates(lifetime)),
+        partial(warehouse.replace, BLOCK_FEE_RATES, revenue.block_fee_rates(blocks)),
+    )
+
+
+def store_loaded_rates(warehouse: Store) -> None:
+    """Replace the two rate tables by those of the warehouse's own rewards and blocks."""
+    staged = staging.stage_rewards(warehouse.read(chain.REWARDS.raw))
+    lifetime = rewards.lifetime_totals_of_events(staged)
+    store_rates(lifetime, warehouse.read(chain.BLOCKS.raw), warehouse)
+
+
+def store_summaries(all_rewards: DataFrame, warehouse: Store) -> None:
+    """Store the rates of the loaded window, and the validator count over the whole history."""
+    totals = rewards.daily_totals(staging.stage_rewards(all_rewards))
+    run_together(
+        warehouse.spark,
+        partial(store_loaded_rates, warehouse),
+        partial(warehouse.replace, VALIDATOR_COUNTS, rewards.validator_count_history(totals)),
+    )
+
+
+def loaded_scope(
+    warehouse: Store,
+    snapshot_date: date | None = None,
+    current_epoch: int | None = None,
+    first_block_date: date = ReportScope.first_block_date,
+) -> ReportScope:
+    """Fill in the newest loaded snapshot date and epoch. A requested date must have rows."""
+    dates = warehouse.read(snapshots.HISTORY).select("snapshot_date")
+    if snapshot_date is None:
+        snapshot_date = dates.agg(F.to_date(F.max("snapshot_date"))).first()[0] or date.max
+    elif dates.where(F.col("snapshot_date") == snapshot_date.isoformat()).isEmpty():
+        raise ValueError(f"The warehouse has no validator snapshot of {snapshot_date}")
+    if current_epoch is None:
+        current_epoch = mev.loaded_epoch(warehouse) or 0
+    return ReportScope(snapshot_date, current_epoch, first_block_date)
+
+
+def loaded_split(warehouse: Store) -> FeeSplit:
+    """Measure how block fees divide, from the loaded fee export."""
+    return measured_split(fee_mix(warehouse.read(fees.FEE_SERIES)))
+
+
 def refresh(
-    landed: Landed,
+    sources: Sources,
     warehouse: Store,
     scope: ReportScope = ReportScope(),
     costs: Costs = Costs(),
     split: FeeSplit = FeeSplit(),
+    validator_limit: int = IMPLAUSIBLE_VALIDATORS,
 ) -> None:
-    """Rebuild the two rate tables, then replace every data set.
-
-    The reward events are read once, and revenue and concentration are computed once for all the
-    data sets that show them, which also keeps those in agreement.
-    """
-    spark = warehouse.spark
-    totals = rewards.daily_totals(staging.stage_rewards(landed.rewards))
-    totals, fee_rates, mev_history = run_together(
-        spark,
-        partial(checkpoint, totals.select("pubkey", "reward_date", "lamports")),
-        lambda: warehouse.publish(BLOCK_FEE_RATES, revenue.block_fee_rates(landed.blocks)),
-        lambda: mev.read_history(landed).rows,
-    )
-
-    def validator_revenue() -> DataFrame:
-        voting_rates = revenue.voting_rates(rewards.lifetime_totals(totals))
-        return revenue.validator_revenue(
-            staging.active_validators(landed.snapshots, scope.snapshot_date),
-            warehouse.publish(VOTING_RATES, voting_rates),
-            fee_rates,
-            revenue.mev_rates(landed.mev, scope),
+    """Replace every data set. Revenue is computed once for all of them, so that they agree."""
+    earnings = checkpoint(
+        revenue.validator_revenue(
+            staging.active_validators(sources.snapshots, scope.snapshot_date),
+            sources.voting_rates,
+            sources.fee_rates,
+            revenue.mev_rates(sources.mev, scope),
         )
-
-    earnings, days = run_together(
-        spark,
-        lambda: checkpoint(validator_revenue()),
-        lambda: checkpoint(concentration.reward_concentration(totals)),
     )
-    prices = staging.stage_prices(landed.prices)
+    quotes, days = staging.stage_prices(sources.prices), sources.concentration
     data_sets = {
-        "headline_metrics": revenue.headline_metrics(earnings, prices, costs),
+        "headline_metrics": revenue.headline_metrics(earnings, quotes, costs),
         "net_revenue_curve": revenue.net_revenue_curve(earnings, costs),
-        "vote_cost_sweep": revenue.vote_cost_sweep(earnings, prices),
-        "validator_count_history": rewards.validator_count_history(totals),
-        "nakamoto_series": concentration.nakamoto_series(days),
+        "vote_cost_sweep": revenue.vote_cost_sweep(earnings, quotes),
+        "validator_count_history": sources.validator_counts,
+        "nakamoto_series": concentration.nakamoto_series(days, validator_limit),
         "revenue_mix": revenue.revenue_mix(revenue.revenue_by_tier(earnings, costs, split)),
-        "block_share_bands": concentration.block_share_bands(landed.blocks, scope),
-        "mev_share_bands": concentration.mev_share_bands(landed.mev, scope),
-        "reward_flow": concentration.reward_flow(days),
-        "mev_adoption_series": trends.mev_adoption_series(mev_history),
+        "block_share_bands": concentration.block_share_bands(sources.blocks, scope),
+        "mev_share_bands": concentration.mev_share_bands(sources.mev, scope),
+        "reward_flow": concentration.reward_flow(days, validator_limit=validator_limit),
+        "mev_adoption_series": trends.mev_adoption_series(sources.mev_history),
     }
-    run_together(spark, *[partial(warehouse.replace, *named) for named in data_sets.items()])
+    writes = [partial(warehouse.replace, *named) for named in data_sets.items()]
+    run_together(warehouse.spark, *writes)
 
 
 def data_set_report(warehouse: Store) -> DataFrame:
     """Give the rows and the control total of each data set, as stored."""
     stored = {name: (warehouse.read(name), column) for name, column in DATA_SETS.items()}
     return control_totals(stored, "dataset")
+
+
+def column_report(warehouse: Store) -> DataFrame:
+    """Give the rows of each data set and the total of each of its numeric columns, as stored."""
+    return column_totals({name: warehouse.read(name) for name in DATA_SETS}, "dataset")

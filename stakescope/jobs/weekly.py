@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stakescope.functions.amounts import exact_sum, to_sol
 from stakescope.functions.dates import utc_date
-from stakescope.jobs import chain, models, prices, snapshots
+from stakescope.jobs import chain, models, prices, report, snapshots
 from stakescope.jobs.progress import Progress
 from stakescope.operators.quality import control_totals, stacked
 from stakescope.operators.staging import stage_prices
@@ -68,6 +68,7 @@ class WeeklyRun:
             "load_prices": partial(prices.load, workspace),
             "load_snapshots": self._load_snapshots,
             "build_marts": self._build_marts,
+            "build_summaries": partial(report.store_summaries, landed.rewards, workspace.warehouse),
         }
 
     def run(self) -> models.Models:
@@ -83,13 +84,25 @@ class WeeklyRun:
         self._finish(tasks, after=EXTRACTS)
 
     def build_models(self) -> models.Models:
-        self._finish(["build_marts"], after=LOADS)
-        return models.publish_views(self._raw()) | models.open_marts(self.workspace.warehouse)
-
-    def _finish(self, tasks: Iterable[str], after: Iterable[str]) -> None:
+        self._finish(["build_marts"], after=LOADS, settings=repr(self.costs))
+        views = models.publish_views(loaded_tables(self.workspace))
+        return views | models.open_marts(self.workspace.warehouse)
+
+    def build_summaries(self) -> None:
+        """Store what the report needs beyond the marts."""
+        self._finish(["build_summaries"], after=LOADS)
+
+    def start_over(self) -> None:
+        """Forget what has finished, so that the run picks up what has landed since."""
+        for task in reversed(self.tasks):
+            self.progress.forget(task)
+
+    def _finish(
+        self, tasks: Iterable[str], after: Iterable[str], settings: str | None = None
+    ) -> None:
         if missing := [task for task in after if not self.progress.is_finished(task)]:
             raise RuntimeError(f"These tasks have to finish first: {', '.join(missing)}")
-        steps = [partial(self.progress.finish, task, self.tasks[task]) for task in tasks]
+        steps = [partial(self.progress.finish, task, self.tasks[task], settings) for task in tasks]
         run_together(self.workspace.spark, *steps)
 
     def _extract_prices(self) -> None:
@@ -104,16 +117,19 @@ class WeeklyRun:
         return snapshots.replace_days(self.progress.result("extract_snapshots"), self.workspace)
 
     def _build_marts(self) -> dict[str, int]:
-        return models.rebuild_marts(self._raw(), self.workspace.warehouse, self.costs)
-
-    def _raw(self) -> models.RawTables:
-        warehouse = self.workspace.warehouse
-        return models.RawTables(
-            rewards=warehouse.read(chain.REWARDS.raw),
-            blocks=warehouse.read(chain.BLOCKS.raw),
-            prices=warehouse.read(prices.RAW_PRICES),
-            snapshots=snapshots.read_history(self.workspace),
-        )
+        raw = loaded_tables(self.workspace)
+        return models.rebuild_marts(raw, self.workspace.warehouse, self.costs)
+
+
+def loaded_tables(workspace: Workspace) -> models.RawTables:
+    """Return the warehouse's four raw tables."""
+    warehouse = workspace.warehouse
+    return models.RawTables(
+        rewards=warehouse.read(chain.REWARDS.raw),
+        blocks=warehouse.read(chain.BLOCKS.raw),
+        prices=warehouse.read(prices.RAW_PRICES),
+        snapshots=snapshots.read_history(workspace),
+    )
 
 
 def load_exports(workspace: Workspace) -> None:

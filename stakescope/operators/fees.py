@@ -95,9 +95,9 @@ def fee_mix(series: DataFrame) -> DataFrame:
 
 
 def measured_split(mix: DataFrame) -> FeeSplit:
-    """Read the two weights of ``fee_mix``, at three decimals, for the reports by tier."""
+    """Read the two weights of ``fee_mix`` for the reports by tier, or else the usual split."""
     weighted = mix.where("block_fee_weight IS NOT NULL").select("series", "block_fee_weight")
     weights = dict(weighted.take(len(BLOCK_FEE_SERIES)))
     if not weights:
-        raise ValueError("The fee export has no shares of both base and priority fees")
-    return FeeSplit(*(Decimal(f"{weights[series]:.3f}") for series in BLOCK_FEE_SERIES))
+        return FeeSplit()
+    return FeeSplit(*(Decimal(f"{weights[series]:.16f}") for series in BLOCK_FEE_SERIES))

@@ -82,14 +82,31 @@ def key_counts(models: Subjects) -> DataFrame:
     return stacked(counts, "model")
 
 
+def _control_total(rows: DataFrame, column: str) -> Column:
+    total = exact_sum(column) if dict(rows.dtypes)[column] == "bigint" else F.sum(column)
+    return F.zeroifnull(total.cast("double"))
+
+
 def control_totals(tables: Subjects, label: str) -> DataFrame:
     """Count each table's rows and sum one of its columns, for comparing runs."""
 
     def summary(rows: DataFrame, column: str) -> DataFrame:
-        total = exact_sum(column) if dict(rows.dtypes)[column] == "bigint" else F.sum(column)
-        return rows.agg(
-            F.expr("count(*) AS row_count"),
-            F.zeroifnull(total.cast("double")).alias("control_total"),
-        )
+        total = _control_total(rows, column).alias("control_total")
+        return rows.agg(F.expr("count(*) AS row_count"), total)
 
     return stacked({name: summary(*subject) for name, subject in tables.items()}, label)
+
+
+def column_totals(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Count each table's rows and sum each of its bigint and double columns, in one pass."""
+
+    def summary(rows: DataFrame) -> DataFrame:
+        numeric = [name for name, kind in rows.dtypes if kind in ("bigint", "double")]
+        totals = [_control_total(rows, name).alias(name) for name in numeric]
+        return (
+            rows.agg(F.expr("count(*) AS row_count"), *totals)
+            .unpivot("row_count", numeric, "column_name", "control_total")
+            .select("column_name", "row_count", "control_total")
+        )
+
+    return stacked({name: summary(rows) for name, rows in tables.items()}, label)

@@ -181,7 +181,7 @@ SELECT * FROM validator_snapshots ANTI JOIN {_LATEST_RUNS} USING (snapshot_date)
 UNION ALL {_snapshot_rows(_LATEST_RUNS)}
 """
 
-_CURRENT_EPOCH = f"""(
+CURRENT_EPOCH = f"""(
     SELECT {integer("document", "$.result.epoch")} AS epoch FROM {documents("epoch_responses")}
     WHERE epoch IS NOT NULL {_NEWEST_FIRST} LIMIT 1
 )"""
@@ -194,7 +194,7 @@ _NETWORK_TOTALS = f"""(
 
 INGEST_RECENT_MEV = f"""
 WITH pages AS (
-    SELECT * FROM {_MEV_PAGES} WHERE {_CURRENT_EPOCH} - epoch BETWEEN 0 AND 4
+    SELECT * FROM {_MEV_PAGES} WHERE {CURRENT_EPOCH} - epoch BETWEEN 0 AND 4
     QUALIFY count(reason) OVER (PARTITION BY epoch) = 0
 )
 SELECT epoch, {text("entry", "$.vote_account")} AS vote_account,
@@ -226,7 +226,7 @@ def _top_share(count: int) -> str:
 INGEST_MEV_HISTORY = f"""
 WITH epochs AS (
     SELECT epoch FROM {documents("mev_validator_responses")}
-    WHERE epoch = {_CURRENT_EPOCH} OR epoch IN (SELECT unnest(range(400, {_CURRENT_EPOCH}, 10)))
+    WHERE epoch = {CURRENT_EPOCH} OR epoch IN (SELECT unnest(range(400, {CURRENT_EPOCH}, 10)))
     GROUP BY epoch HAVING count(document) = count(*)
 )
 SELECT epoch, {half_even("network", "1000000000", 4)} AS total_mev_sol,

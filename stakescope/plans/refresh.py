@@ -1,9 +1,16 @@
 """Queries that run a whole refresh, and return a report on what it published."""
 
+import uuid
+from dataclasses import replace
+from datetime import date, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stakescope.jobs import models, report, weekly
-from stakescope.settings import ExtractWindow, ReportScope
+from stakescope.jobs import chain, database, fees, ledger, mev, models, prices, report, weekly
+from stakescope.jobs.snapshots import adopt_history
+from stakescope.session import run_together
+from stakescope.settings import IMPLAUSIBLE_VALIDATORS, ExtractWindow, ReportScope
 from stakescope.sources.landed import Landed
 from stakescope.sources.stores import Workspace
 
@@ -41,5 +48,85 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Rows and control totals of the report page's ten data sets after storing them."""
     warehouse = Workspace(spark, output).warehouse
-    report.refresh(Landed(spark, data_dir), warehouse, scope)
+    report.refresh(report.Sources.from_landed(Landed(spark, data_dir), warehouse), warehouse, scope)
     return report.data_set_report(warehouse)
+
+
+def warehouse_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    snapshot_date: date | None = None,
+    current_epoch: int | None = None,
+    first_block_date: date = ReportScope.first_block_date,
+    validator_limit: int = IMPLAUSIBLE_VALIDATORS,
+) -> DataFrame:
+    """Column totals of the report page's data sets, drawn from a freshly loaded warehouse."""
+    landed, workspace = Landed(spark, data_dir), Workspace(spark, output)
+    run, warehouse = weekly.WeeklyRun(landed, workspace), workspace.warehouse
+    run_together(
+        spark,
+        run.run,
+        partial(mev.ingest_recent, landed, workspace),
+        partial(mev.ingest_history, landed, workspace),
+        partial(fees.ingest_fee_export, landed.table("fee_export_lines"), workspace),
+    )
+    run.build_summaries()
+    report.refresh(
+        report.Sources.in_warehouse(warehouse),
+        warehouse,
+        report.loaded_scope(warehouse, snapshot_date, current_epoch, first_block_date),
+        split=report.loaded_split(warehouse),
+        validator_limit=validator_limit,
+    )
+    return report.column_report(warehouse)
+
+
+def warehouse_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    name: str | None = None,
+    window: ExtractWindow = ExtractWindow(),
+) -> DataFrame:
+    """Rows of each table and view of the published database, before and after a week's load."""
+    landed, workspace = Landed(spark, data_dir), Workspace(spark, output)
+    name, warehouse = name or f"stakescope_{uuid.uuid4().hex}", workspace.warehouse
+
+    def load(days: ExtractWindow) -> None:
+        run_together(
+            spark,
+            partial(chain.extract, landed, workspace, chain.REWARDS, days),
+            partial(chain.extract, landed, workspace, chain.BLOCKS, days),
+            partial(workspace.lake.replace_json_array, prices.RAW_PRICES, landed.prices),
+        )
+        weekly.load_exports(workspace)
+        database.follow_load(warehouse, name)
+
+    run_together(
+        spark,
+        partial(load, replace(window, run_date=window.run_date - timedelta(weeks=1))),
+        partial(adopt_history, landed.snapshots, workspace),
+        partial(warehouse.replace, mev.RECENT_MEV, landed.mev),
+    )
+    run_together(
+        spark,
+        partial(models.rebuild_marts, weekly.loaded_tables(workspace), warehouse),
+        partial(report.store_loaded_rates, warehouse),
+    )
+    database.publish(warehouse, name)
+    before = database.census(spark, name)
+    load(window)
+    rows = [
+        (entry, kind, before[entry][1], count, months)
+        for entry, (kind, count, months) in database.census(spark, name).items()
+    ]
+    columns = "object_name string, kind string, rows_before long, rows_after long, months long"
+    return spark.createDataFrame(rows, columns)
+
+
+def monthly_revenue_ledger(
+    spark: SparkSession, data_dir: str, output: str | None = None, month: date | None = None
+) -> DataFrame:
+    """Each vote key's rewards and block fees per month, following nodes as they change hands."""
+    return ledger.close_books(Landed(spark, data_dir), Workspace(spark, output).warehouse, month)

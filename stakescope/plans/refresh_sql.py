@@ -9,7 +9,7 @@ from stakescope.plans import (
     revenue_sql,
     rewards_sql,
 )
-from stakescope.plans.shared_sql import TOTALS
+from stakescope.plans.shared_sql import BLOCK_DATE, LATEST_SNAPSHOT, TOTALS
 
 _MARTS = {
     "fct_validator_profitability": economics_sql.VALIDATOR_PROFITABILITY,
@@ -65,6 +65,15 @@ WEEKLY_REFRESH = after_weekly_load(
     )
 )
 
+_VIEWS = [
+    ("stg_block_rewards", rewards_sql.STAGE_REWARDS, "pubkey"),
+    ("stg_blocks", blocks_sql.STAGE_BLOCKS, "slot"),
+    ("stg_sol_price", economics_sql.STAGE_PRICES, "price_date"),
+    ("int_validator_daily_rewards", rewards_sql.VALIDATOR_DAILY_REWARDS, "pubkey"),
+    ("int_validator_summary", rewards_sql.VALIDATOR_SUMMARY, "pubkey"),
+    ("int_daily_network_stats", f"SELECT DISTINCT reward_date FROM {TOTALS}", "reward_date"),
+]
+
 BUILD_MODELS = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS model, '{"table" if name in _MARTS else "view"}' AS kind,
@@ -72,12 +81,7 @@ BUILD_MODELS = " UNION ALL ".join(
     FROM ({rows})
     """
     for name, rows, key in [
-        ("stg_block_rewards", rewards_sql.STAGE_REWARDS, "pubkey"),
-        ("stg_blocks", blocks_sql.STAGE_BLOCKS, "slot"),
-        ("stg_sol_price", economics_sql.STAGE_PRICES, "price_date"),
-        ("int_validator_daily_rewards", rewards_sql.VALIDATOR_DAILY_REWARDS, "pubkey"),
-        ("int_validator_summary", rewards_sql.VALIDATOR_SUMMARY, "pubkey"),
-        ("int_daily_network_stats", f"SELECT DISTINCT reward_date FROM {TOTALS}", "reward_date"),
+        *_VIEWS,
         _mart("fct_validator_profitability", "pubkey"),
         _mart("fct_validator_economics", "vote_pubkey"),
         _mart("fct_network_risk", "reward_date"),
@@ -113,3 +117,115 @@ DASHBOARD_REFRESH = _control_totals(
         ("mev_adoption_series", mev_sql.MEV_ADOPTION_SERIES, "jito_validator_count"),
     ],
 )
+
+
+def _measured_fees(series: str, usual: float) -> str:
+    weight = f"(SELECT block_fee_weight FROM ({mev_sql.FEE_MIX}) WHERE series = '{series}')"
+    return f"round(avg(led / led_days) / 1e9 * coalesce({weight}, {usual}), 4)"
+
+
+_MEASURED_MIX = revenue_sql.mix_of(
+    revenue_sql.tiers(
+        _measured_fees("Base & Vote Fees", 0.218), _measured_fees("Priority Fees", 0.782)
+    )
+)
+
+_COLUMN_TOTALS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS dataset, column_name, row_count, control_total
+    FROM (
+        SELECT count(*) AS row_count, coalesce(sum(COLUMNS(*)), 0)::DOUBLE AS "\\0"
+        FROM (SELECT * {labels and f"EXCLUDE ({labels})"} FROM ({rows}))
+    ) UNPIVOT (control_total FOR column_name IN (COLUMNS(* EXCLUDE (row_count))))
+    """
+    for name, rows, labels in [
+        ("headline_metrics", revenue_sql.HEADLINE_METRICS, ""),
+        ("net_revenue_curve", revenue_sql.NET_REVENUE_CURVE, "vote_pubkey"),
+        ("vote_cost_sweep", revenue_sql.VOTE_COST_SWEEP, ""),
+        ("validator_count_history", "FROM all_time_counts", "day"),
+        ("nakamoto_series", concentration_sql.NAKAMOTO_SERIES, "reward_date"),
+        ("revenue_mix", _MEASURED_MIX, "tier_name"),
+        ("block_share_bands", concentration_sql.BLOCK_SHARE_BANDS, "group_name"),
+        ("mev_share_bands", concentration_sql.MEV_SHARE_BANDS, "group_name"),
+        ("reward_flow", concentration_sql.REWARD_FLOW, "source, target"),
+        ("mev_adoption_series", mev_sql.MEV_ADOPTION_SERIES, "approx_date"),
+    ]
+)
+
+# The statements name a fixed snapshot date and epoch, so the loaded ones are renumbered to those.
+_AS_OF_LOAD = f"""
+WITH newest AS (SELECT * REPLACE ('2026-04-02' AS snapshot_date) FROM {LATEST_SNAPSHOT}),
+     validator_mev AS (
+         SELECT * REPLACE (epoch - {ingest_sql.CURRENT_EPOCH} + 950 AS epoch)
+         FROM ({ingest_sql.INGEST_RECENT_MEV}))
+SELECT * FROM (WITH validator_snapshots AS (FROM newest) SELECT * FROM ({_COLUMN_TOTALS}))
+"""
+
+WAREHOUSE_REPORT = f"""
+WITH all_time_counts AS ({rewards_sql.VALIDATOR_COUNT_HISTORY})
+SELECT * FROM ({after_weekly_load(_AS_OF_LOAD)})
+"""
+
+
+def _rows_after_load(rows: str, run_date: str) -> str:
+    is_loaded = f"DATE '{run_date}' - {BLOCK_DATE} BETWEEN 1 AND 90"
+    return f"""(
+        WITH loaded_rewards AS (FROM block_rewards WHERE {is_loaded}),
+             loaded_blocks AS (FROM chain_blocks WHERE {is_loaded})
+        SELECT count(*) FROM (
+            WITH block_rewards AS (FROM loaded_rewards), chain_blocks AS (FROM loaded_blocks)
+            SELECT * FROM ({rows})
+        )
+    )"""
+
+
+def _catalog_entry(name: str, kind: str, rows: str, shows: str, months: str = "NULL") -> str:
+    return f"""
+    SELECT '{name}' AS object_name, '{kind}' AS kind,
+           {_rows_after_load(rows, "2026-04-02")} AS rows_before,
+           {_rows_after_load(rows, shows)} AS rows_after, {months}::BIGINT AS months
+    """
+
+
+def _monthly_entry(name: str, source: str) -> str:
+    months = f"SELECT DISTINCT date_trunc('month', {BLOCK_DATE}) FROM {source}"
+    stored = _rows_after_load(months, "2026-04-09")
+    return _catalog_entry(name, "table", f"FROM {source}", "2026-04-09", stored)
+
+
+_UNCHANGED = _MARTS | {
+    "raw_sol_price": "FROM sol_prices",
+    "raw_validator_snapshots": "FROM validator_snapshots",
+    "raw_jito_mev": "FROM validator_mev",
+    "validator_daily_block_fees": revenue_sql.DAILY_BLOCK_FEES,
+    "validator_daily_voting_rewards": revenue_sql.DAILY_VOTING_REWARDS,
+}
+
+WAREHOUSE_CATALOG = " UNION ALL ".join(
+    [
+        _monthly_entry("raw_block_rewards", "block_rewards"),
+        _monthly_entry("raw_blocks", "chain_blocks"),
+        *[_catalog_entry(name, "view", rows, "2026-04-09") for name, rows, _ in _VIEWS],
+        *[_catalog_entry(it, "table", rows, "2026-04-02") for it, rows in _UNCHANGED.items()],
+    ]
+)
+
+MONTHLY_REVENUE_LEDGER = f"""
+WITH listings AS (
+    SELECT node_pubkey, snapshot_date::DATE AS listed_on, list(DISTINCT vote_pubkey) AS holders
+    FROM validator_snapshots WHERE vote_pubkey IS NOT NULL GROUP BY ALL
+),
+bookings AS (
+    SELECT {BLOCK_DATE} AS day, pubkey AS vote_pubkey, lamports AS voting, 0 AS fee, 1 AS sharers
+    FROM block_rewards WHERE reward_type = 'Voting'
+    UNION ALL
+    SELECT day, unnest(coalesce(holders, [NULL])), 0, leader_reward, coalesce(len(holders), 1)
+    FROM (SELECT *, {BLOCK_DATE} AS day FROM chain_blocks)
+    ASOF LEFT JOIN listings ON leader = node_pubkey AND day >= listed_on
+)
+SELECT strftime(day, '%Y-%m') AS ledger_month, vote_pubkey,
+       coalesce(sum(voting), 0) / 1e9 AS voting_sol,
+       coalesce(sum(fee::HUGEINT * 1000000000000 // sharers), 0) / 1e21 AS block_fees_sol,
+       voting_sol + block_fees_sol AS revenue_sol
+FROM bookings WHERE day IS NOT NULL GROUP BY 1, 2
+"""

@@ -93,38 +93,47 @@ def _average(lamports: str, days: str, per_mille: int = 1000) -> str:
     return half_up(f"{rates} * {per_mille}", f"count(*)::HUGEINT * {10**21}", 4)
 
 
-REVENUE_BY_TIER = f"""
-SELECT CASE WHEN numerator < {VOTE_COST} * denominator THEN '4. Underwater'
-            WHEN activated_stake_sol >= 1000000 THEN '1. Top tier (1M+ SOL)'
-            WHEN activated_stake_sol >= 100000 THEN '2. Mid tier (100k-1M)'
-            ELSE '3. Small profitable' END AS tier,
-       count(*) AS validators,
-       {_average("voted", "voted_days")} AS avg_voting,
-       {_average("led", "led_days", 218)} AS avg_base_fees,
-       {_average("led", "led_days", 782)} AS avg_priority_fees,
-       {_average("tips", "1")} AS avg_jito_tips
-FROM {_REVENUE} GROUP BY 1
-"""
+def tiers(base_fees: str, priority_fees: str) -> str:
+    """Return SQL for the revenue by tier, given the two averages of ``led`` over ``led_days``."""
+    return f"""
+    SELECT CASE WHEN numerator < {VOTE_COST} * denominator THEN '4. Underwater'
+                WHEN activated_stake_sol >= 1000000 THEN '1. Top tier (1M+ SOL)'
+                WHEN activated_stake_sol >= 100000 THEN '2. Mid tier (100k-1M)'
+                ELSE '3. Small profitable' END AS tier,
+           count(*) AS validators, {_average("voted", "voted_days")} AS avg_voting,
+           {base_fees} AS avg_base_fees, {priority_fees} AS avg_priority_fees,
+           {_average("tips", "1")} AS avg_jito_tips
+    FROM {_REVENUE} GROUP BY 1
+    """
+
+
+REVENUE_BY_TIER = tiers(_average("led", "led_days", 218), _average("led", "led_days", 782))
 
 
 def _share(units: str) -> str:
     return half_even(f"100 * ({units})", "greatest(voting + base + priority + tips, 10)", 1)
 
 
-REVENUE_MIX = f"""
-WITH units AS (
-    SELECT tier, validators, round(avg_voting * 1e4)::HUGEINT AS voting,
-           round(avg_base_fees * 1e4)::HUGEINT AS base,
-           round(avg_priority_fees * 1e4)::HUGEINT AS priority,
-           round(avg_jito_tips * 1e4)::HUGEINT AS tips
-    FROM ({REVENUE_BY_TIER})
-)
-SELECT substr(tier, 4) AS tier_name, validators, (voting + base + priority + tips) / 1e4 AS total,
-       (priority + tips) / 1e4 AS mev_related, {_share("priority + tips")} AS mev_pct,
-       {_share("voting")} AS pct_voting, {_share("base")} AS pct_base,
-       {_share("priority")} AS pct_priority, {_share("tips")} AS pct_tips
-FROM units
-"""
+def mix_of(by_tier: str) -> str:
+    """Return SQL for the shares of the revenue streams in the given tiers."""
+    return f"""
+    WITH units AS (
+        SELECT tier, validators, round(avg_voting * 1e4)::HUGEINT AS voting,
+               round(avg_base_fees * 1e4)::HUGEINT AS base,
+               round(avg_priority_fees * 1e4)::HUGEINT AS priority,
+               round(avg_jito_tips * 1e4)::HUGEINT AS tips
+        FROM ({by_tier})
+    )
+    SELECT substr(tier, 4) AS tier_name, validators,
+           (voting + base + priority + tips) / 1e4 AS total,
+           (priority + tips) / 1e4 AS mev_related, {_share("priority + tips")} AS mev_pct,
+           {_share("voting")} AS pct_voting, {_share("base")} AS pct_base,
+           {_share("priority")} AS pct_priority, {_share("tips")} AS pct_tips
+    FROM units
+    """
+
+
+REVENUE_MIX = mix_of(REVENUE_BY_TIER)
 
 EARNINGS_GAP = f"""
 WITH mix AS ({REVENUE_MIX}),

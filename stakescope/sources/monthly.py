@@ -2,33 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from stakescope.functions.dates import utc_month
 from stakescope.operators.ranking import sliced
-from stakescope.sources.markers import claim
+from stakescope.sources.stores import Store
 
 
-def write_by_month(rows: DataFrame, path: str, cluster_by: Sequence[str]) -> None:
-    """Replace ``path`` by the rows, partitioned by ``block_month`` and sorted within it.
+def write_by_month(store: Store, name: str, rows: DataFrame, cluster_by: Sequence[str]) -> int:
+    """Replace a table by the rows, partitioned by ``block_month`` and sorted within it.
 
     The files of a month cover separate ranges of ``cluster_by``, so Parquet statistics lead a
     lookup to few of them. A very frequent key spans several files instead of filling one task.
-    Undated rows get a partition of their own.
+    Undated rows get a partition of their own. The table is read back with ``block_month``, which
+    time filters prune by and no model passes on.
     """
-    claim(rows.sparkSession, path)
-    order = ["block_month", *cluster_by]
-    (
-        sliced(rows.withColumn("block_month", utc_month("block_timestamp")), *order)
-        .drop("slice")
-        .sortWithinPartitions(*order)
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="static")
-        .partitionBy("block_month")
-        .parquet(path)
-    )
-
-
-def read_by_month(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table of the given schema, with the ``block_month`` that time filters prune by."""
-    return spark.read.schema(f"{schema}, block_month string").parquet(path)
+    monthly = rows.withColumn("block_month", utc_month("block_timestamp"))
+    clustered = sliced(monthly, "block_month", *cluster_by).drop("slice")
+    return store.replace(name, clustered, "block_month", sort_by=cluster_by)

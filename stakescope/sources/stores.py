@@ -1,14 +1,15 @@
 """Where jobs write: a staging area, a lake of exports, a warehouse and a folder of reports."""
 
 import logging
-from urllib.parse import quote
+import zlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakescope.scratch import new_folder
-from stakescope.sources.markers import Marker, claim
+from stakescope.sources.markers import Marker, claim, partition_folder
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +19,9 @@ _FORMAT_OPTIONS = {
     "json": {"ignoreNullFields": "false", "mode": "FAILFAST"},
 }
 
+# The property by which this library knows its own entries in the catalog.
+_STAMP = "stakescope.layout"
+
 
 class IncompleteTable(RuntimeError):
     """A table was never written, or its write did not finish."""
@@ -42,11 +46,16 @@ class Store:
         return self._marker(name).is_set()
 
     def replace(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, form: str = "parquet"
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        form: str = "parquet",
+        sort_by: Sequence[str] = (),
     ) -> int:
-        """Replace the whole table."""
+        """Replace the whole table, with each file's rows in the order ``sort_by``."""
         self._marker(name).unset()
-        return self._write(name, rows, partition_by, form, "overwrite", "static")
+        return self._write(name, rows, partition_by, form, "overwrite", "static", sort_by)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, form: str = "parquet"
@@ -58,7 +67,7 @@ class Store:
         """Replace one partition by no rows, which ``replace_partitions`` has no way to express."""
         layout = self._layout(name)
         nothing = self.read(name).drop(layout["partition_by"]).limit(0)
-        folder = f"{self.path(name)}/{layout['partition_by']}={quote(value, safe='')}"
+        folder = partition_folder(self.path(name), layout["partition_by"], value)
         nothing.write.save(folder, layout["form"], "overwrite")
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
@@ -90,28 +99,50 @@ class Store:
         self._finish(name, rows, None, "json", multiLine="true")
 
     def register(self, name: str, database: str) -> None:
-        """Make a finished Parquet table known to the catalog as an external table."""
-        partition_by, table = self._layout(name)["partition_by"], f"{database}.{name}"
-        partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        """Make a finished Parquet table known to the catalog, with the partitions that it has now.
+
+        The table is external. An earlier entry of ours for another place or layout is replaced,
+        which deletes no file, and any other table of that name is an error.
+        """
+        layout, table = self._layout(name), {"name": f"{database}.{name}"}
+        partitioning = layout["partition_by"] and f"PARTITIONED BY ({layout['partition_by']})"
+        columns = self.read(name).schema.toDDL()
+        stamp = str(zlib.crc32(f"{self.path(name)} {columns} {partitioning}".encode()))
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        if self.spark.catalog.tableExists(table["name"]):
+            properties = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", table).collect()
+            earlier = dict(properties).get(_STAMP)
+            if earlier is None:
+                raise RuntimeError(f"The catalog already has another table {table['name']}")
+            if earlier != stamp:
+                self.spark.sql("DROP TABLE IDENTIFIER(:name)", table)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.read(name).schema.toDDL()})"
-            f" USING parquet {partitioning} LOCATION :path",
-            {"name": table, "path": self.path(name)},
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet"
+            f" {partitioning or ''} LOCATION :path TBLPROPERTIES ('{_STAMP}' = '{stamp}')",
+            table | {"path": self.path(name)},
         )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(table)
-        self.spark.catalog.refreshTable(table)
+        if partitioning:
+            self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", table)
+        self.spark.catalog.refreshTable(table["name"])
 
     def _write(
-        self, name: str, rows: DataFrame, partition_by: str | None, form: str, mode: str, scope: str
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None,
+        form: str,
+        mode: str,
+        scope: str,
+        sort_by: Sequence[str] = (),
     ) -> int:
         claim(self.spark, self.path(name))
         partitions = [partition_by] if partition_by else []
         written = Observation()
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        if sort_by:
+            rows = rows.sortWithinPartitions(*partitions, *sort_by)
         (
-            rows.observe(written, F.count("*").alias("rows"))
-            .write.format(form)
+            rows.write.format(form)
             .options(partitionOverwriteMode=scope, **_FORMAT_OPTIONS[form])
             .partitionBy(*partitions)
             .save(self.path(name), mode=mode)

@@ -33,17 +33,15 @@ def test_the_weekly_run_takes_its_window_and_registers_its_tables(run, spark, la
     run(f"weekly {places} --run-date 2030-01-05 --days 2 --retry-seconds 0 --database weekly")
     days = spark.table("weekly.fct_network_risk").collect()
     assert sorted(row.reward_date.day for row in days) == [3, 4]
+    assert spark.newSession().table("weekly.int_validator_summary").first().active_days == 2
 
 
 @pytest.mark.parametrize(
     "command, table",
     [
-        ("recent-mev", "raw_validator_mev"),
+        ("recent-mev", "raw_jito_mev"),
         ("mev-history", "raw_mev_history"),
-        (
-            "report --snapshot-date 2026-03-26 --current-epoch 948 --first-block-date 2026-01-01",
-            "validator_daily_voting_rewards",
-        ),
+        ("ledger --month 2026-03-01", "monthly_revenue_ledger"),
     ],
 )
 def test_a_job_stores_its_table(run, awkward_dir, workspace, command, table):
@@ -51,6 +49,25 @@ def test_a_job_stores_its_table(run, awkward_dir, workspace, command, table):
     assert not workspace.warehouse.read(table).isEmpty()
 
 
+def test_the_report_shows_what_the_week_s_jobs_loaded(run, spark, sample_dir, workspace, tmp_path):
+    output, read = f"--output {workspace.location}", workspace.warehouse.read
+    for job in ("weekly --run-date 2026-04-09 --retry-seconds 0", "recent-mev", "mev-history"):
+        run(f"{job} --data {sample_dir} {output}")
+    # The export, in which all block fees are base fees, is made up for the test.
+    (tmp_path / "fees.csv").write_text("Base & Vote Fees,0,5\nPriority Fees,0,0\n")
+    run(f"fees --data {tmp_path / 'fees.csv'} {output}")
+
+    report = f"report {output} --first-block-date 2026-03-01"
+    with pytest.raises(ValueError, match="no validator snapshot of 2026-04-10"):
+        run(f"{report} --snapshot-date 2026-04-10")
+    run(f"{report} --measured-split --validator-limit 100 --database page")
+    headline = spark.table("page.headline_metrics").first()
+    assert (headline.total, headline.sol_price_usd) == (174, 61.01)
+    assert read("net_revenue_curve").count() == 174
+    assert {row.pct_priority for row in read("revenue_mix").collect()} == {0}
+    assert max(row.total_validators for row in read("nakamoto_series").collect()) < 100
+
+
 def test_a_stream_catches_up_and_stops(run, land, workspace):
     day = "2026-01-01"
     landed = land(block_rewards=[reward("a", day, 2)], sol_prices=[price(day, 61)])

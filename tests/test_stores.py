@@ -75,12 +75,26 @@ def test_a_marker_that_was_cut_short_is_not_set(spark, tmp_path):
 @pytest.mark.parametrize("partition_by", [None, "epoch"])
 def test_a_registered_table_follows_later_writes(spark, workspace, partition_by):
     name = f"by_{partition_by}".lower()
-    for rows in (ROWS[:1], ROWS):
+    for rows in (ROWS[:1], ROWS, ROWS[2:3]):
         workspace.warehouse.replace(name, frame(spark, rows, SCHEMA), partition_by)
         workspace.warehouse.register(name, "analytics")
         assert_same_rows(spark.table(f"analytics.{name}").collect(), rows)
 
 
+def test_only_our_own_catalog_entries_are_replaced(spark, workspace):
+    for store, rows in ((workspace.lake, ROWS), (workspace.warehouse, ROWS[:1])):
+        store.replace("moved", frame(spark, rows, SCHEMA))
+        store.register("moved", "analytics")
+        assert_same_rows(spark.table("analytics.moved").collect(), rows)
+    assert_same_rows(workspace.lake.read("moved").collect(), ROWS)
+
+    spark.range(3).write.saveAsTable("analytics.theirs")
+    workspace.warehouse.replace("theirs", frame(spark, ROWS, SCHEMA))
+    with pytest.raises(RuntimeError, match="another table"):
+        workspace.warehouse.register("theirs", "analytics")
+    assert spark.table("analytics.theirs").count() == 3
+
+
 def test_a_merge_rewrites_only_touched_partitions_and_skips_a_repeat(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path / "table"), SCHEMA, "epoch")
     table.merge(frame(spark, ROWS, SCHEMA), add_up, "first")
@@ -92,10 +106,10 @@ def test_a_merge_rewrites_only_touched_partitions_and_skips_a_repeat(spark, tmp_
     assert file_versions(tmp_path / "table" / "epoch=2") == untouched
 
 
-@pytest.mark.parametrize("partition_by", [None, "epoch"])
+@pytest.mark.parametrize("partition_by", [(), ("epoch",), ("epoch", "key")])
 def test_a_merge_stopped_at_any_step_loses_and_doubles_nothing(spark, tmp_path, partition_by):
     def reopen():
-        return MergedTable(spark, str(tmp_path / "table"), SCHEMA, partition_by)
+        return MergedTable(spark, str(tmp_path / "table"), SCHEMA, *partition_by)
 
     def assert_amount_among(*amounts):
         stored = {row.key: row.amount for row in reopen().read().collect()}
@@ -124,6 +138,14 @@ def test_a_replayed_delivery_is_logged_once(spark, tmp_path):
     assert_same_rows(log.read(before=1).collect(), ROWS)
 
 
+def test_a_log_opens_only_the_periods_asked_for(spark, tmp_path):
+    log = DeliveryLog(spark, str(tmp_path / "log"), SCHEMA, "epoch")
+    log.append(frame(spark, ROWS, SCHEMA), 0)
+    opened = log.read(around=frame(spark, [(2,), (None,), (9,)], "epoch bigint"))
+    assert_same_rows(opened.collect(), ROWS[2:])
+    assert not any("epoch=1" in path for path in opened.inputFiles())
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_monthly_files_are_sorted_do_not_overlap_and_split_a_hot_key(land, workspace):
     rows = [
@@ -147,7 +169,7 @@ def test_a_date_range_reads_only_its_months(spark, awkward_dir, workspace):
     for path in Path(workspace.warehouse.folder).glob("*/block_month=2026-0[24]/*.parquet"):
         path.write_text("spoiled")
     in_march = "block_timestamp BETWEEN '2026-03-01 00:00:00Z' AND '2026-03-31 23:59:59.999999Z'"
-    found = during(stored, at("2026-03-01"), at("2026-04-01")).drop("block_month")
+    found = during(stored, at("2026-03-01"), at("2026-04-01"))
     assert_same_rows(found.collect(), landed.blocks.where(in_march).collect())
 
 

@@ -1,6 +1,7 @@
 """The weekly run: its order, its retries, and starting it again after a stop."""
 
 from datetime import date
+from decimal import Decimal
 from unittest.mock import Mock
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from stakescope.jobs import models, weekly
 from stakescope.jobs.progress import Progress
 from stakescope.plans.refresh_sql import WEEKLY_REFRESH
-from stakescope.settings import ExtractWindow
+from stakescope.settings import Costs, ExtractWindow
 from stakescope.sources.landed import Landed
 from tests.comparison import assert_same_rows, sql_rows
 from tests.faults import Stopped, file_versions
@@ -88,3 +89,16 @@ def test_the_next_week_replaces_the_window_but_keeps_the_snapshot_history(land,
     assert run.progress.result("load_rewards") == 1
     history = workspace.warehouse.read("raw_validator_snapshots").orderBy("snapshot_date").collect()
     assert [row.snapshot_date for row in history] == ["2026-03-26", "2026-04-02", "2026-04-09"]
+
+
+def test_changed_costs_rebuild_the_marts_and_starting_over_reads_anew(land, workspace):
+    def profitability(run):
+        row = run.run()["fct_validator_profitability"].first()
+        return row.total_earned_sol, row.daily_vote_cost_sol
+
+    early, late = (land(block_rewards=[reward("a", "2026-04-05", 1)] * it) for it in (1, 2))
+    assert profitability(weekly.WeeklyRun(early, workspace)) == (1, 1.1)
+    cheaper = weekly.WeeklyRun(late, workspace, costs=Costs(vote_sol=Decimal("0.3")))
+    assert profitability(cheaper) == (1, 0.3)
+    cheaper.start_over()
+    assert profitability(cheaper) == (2, 0.3)

@@ -208,4 +208,4 @@ def test_fee_mix_averages_daily_shares_rather_than_totals(spark, land, network):
 
     earnings = shared.earnings(Landed(spark, network), ReportScope()).where("vote_pubkey = 'A'")
     tiers = revenue_by_tier(earnings, split=measured_split(mix))
-    assert_columns(tiers, "avg_base_fees avg_priority_fees", [(0.212, 0.788)])
+    assert_columns(tiers, "avg_base_fees avg_priority_fees", [(0.2121, 0.7879)])
