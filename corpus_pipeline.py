@@ -21,17 +21,18 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove cross-site boilerplate, and the documents that consisted of nothing else."""
+    """Remove cross-site boilerplate from the texts.
+
+    A text that is widespread in every line is a much-copied document and not boilerplate. It stays
+    whole, so that the next stage keeps one of its copies instead of none.
+    """
     packed = docs.select(F.struct("*").alias("document"), "doc_id", "text", "source")
-    document = F.col("document").withField("text", F.col("text"))
+    text = F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise(F.col("document.text"))
+    document = F.col("document").withField("text", text)
     if "n_chars" in docs.columns:
-        document = document.withField("n_chars", F.length("text").cast("long"))
-    return (
-        line_spread.remove_widespread_lines(packed)
-        .where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-        .select(document.alias("document"))
-        .select("document.*")
-    )
+        document = document.withField("n_chars", F.length(text).cast("long"))
+    cleaned = line_spread.remove_widespread_lines(packed)
+    return cleaned.select(document.alias("document")).select("document.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
