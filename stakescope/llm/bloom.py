@@ -18,6 +18,9 @@ from stakescope.llm.frames import map_batches
 # Row b holds the eight bits of the byte b, lowest first.
 BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
+# A filter of keys takes 16 MB, and rejects most other keys until it holds some 50 million.
+KEY_FILTER_SLOT_BITS = 24
+
 
 def _slots(keys: np.ndarray, slot_bits: int, probes: int) -> Iterator[np.ndarray]:
     hashes = scramble(keys.view(np.uint64))
@@ -70,3 +73,18 @@ def build_filter(members: DataFrame, sets: int, slot_bits: int, probes: int) ->
     planes = np.zeros((max(1, -(-sets // 8)), 1 << slot_bits), np.uint8)
     planes.reshape(-1).view("<i8")[words["word"].to_numpy()] = words["bits"].to_numpy()
     return SlicedFilter(planes, slot_bits, probes)
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter of one set of 64-bit hashes, which it deals out over the eight slices."""
+
+    slices: SlicedFilter
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> "KeyFilter":
+        members = keys.toDF("key").withColumn("set", F.pmod("key", 8))
+        return cls(build_filter(members, sets=8, slot_bits=KEY_FILTER_SLOT_BITS, probes=2))
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        return self.slices.masks(keys)[0] >> (keys & 7) & 1 == 1

@@ -26,16 +26,13 @@ from stakescope.llm.arrays import (
     places,
     slices,
 )
-from stakescope.llm.bloom import build_filter
+from stakescope.llm.bloom import KeyFilter
 from stakescope.llm.frames import bind, document_id, map_batches, text_hash, whole_text, without
 from stakescope.scratch import scratch_table
 
 # Words consist of ASCII letters and digits, and of all characters beyond ASCII.
 WORD_BYTES = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 
-# The filter of benchmark fingerprints takes 16 MB.
-FILTER_SLOT_BITS = 24
-
 # A seed is a fingerprint at a word position, with the words before it, nearest first, and the
 # words from it onward.
 SEED = "fingerprint long, position long, before array<long>, onward array<long>"
@@ -115,15 +112,14 @@ def _item_seeds(benchmark: DataFrame, window: int) -> DataFrame:
 def _document_seeds(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """One row per document, with those of its seeds that some item may share."""
     guarantees = [row.guarantee for row in items.select("guarantee").distinct().collect()]
-    keys = items.select(F.col("fingerprint").alias("key"), F.lit(0).alias("set"))
-    known = docs.sparkSession.sparkContext.broadcast(build_filter(keys, 1, FILTER_SLOT_BITS, 2))
+    known = docs.sparkSession.sparkContext.broadcast(KeyFilter.of(items.select("fingerprint")))
 
     def fingerprint(batches: Batches) -> Batches:
         for batch in slices(batches):
             words, found = hashed_words(batch["text"], WORD_BYTES), []
             for guarantee in guarantees:
                 at, fingerprints = winnow(words, guarantee)
-                passed = known.value.masks(fingerprints)[0] > 0
+                passed = known.value.may_hold(fingerprints)
                 found.append((at[passed], fingerprints[passed]))
             yield pa.record_batch(
                 {

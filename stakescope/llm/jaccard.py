@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakescope.llm.arrays import Batches, lists, offsets_of, slices, tally
+from stakescope.llm.bloom import KeyFilter
 from stakescope.llm.frames import (
     count_keys,
     document_id,
@@ -50,17 +51,22 @@ BLOCK_WEIGHT = 1_000_000
 CELL = ("hub", "band")
 
 
+def _is_new(nodes: pa.Array, seen: set[int]) -> np.ndarray:
+    """Mark the first row of each text that is not yet in ``seen``, and add it."""
+    marks = np.zeros(len(nodes), bool)
+    for row, node in enumerate(nodes.to_pylist()):
+        marks[row] = node not in seen
+        seen.add(node)
+    return marks
+
+
 def _distinct_sets(batches: Batches, similarity: Similarity):
     """Yield each slice with its set sizes and its sets, which are empty for a repeated text."""
     seen = set()
     for batch in slices(batches):
-        sets = similarity.sets(batch["text"])
+        sets, marks = similarity.sets(batch["text"]), _is_new(batch["node"], seen)
         sizes = np.array([len(it) for it in sets])
-        for row, node in enumerate(batch["node"].to_pylist()):
-            if node in seen:
-                sets[row] = sets[row][:0]
-            seen.add(node)
-        yield batch, sizes, sets
+        yield batch, sizes, [it if is_new else it[:0] for it, is_new in zip(sets, marks)]
 
 
 def _common_shingles(texts: DataFrame, similarity: Similarity) -> pd.Index:
@@ -82,12 +88,12 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def take_prefixes(batches: Batches) -> Batches:
         common = order.value.to_numpy()
         for batch, sizes, sets in _distinct_sets(batches, similarity):
-            ranks = order.value.get_indexer(np.concatenate(sets).view(np.int64))
+            ranks = order.value.get_indexer(np.concatenate(sets))
             ranks = np.split(ranks, offsets_of([len(it) for it in sets])[1:-1])
             lengths = sizes * (100 - similarity.percent) // 100 + 1
             parts = {"rare": [], "common": []}
             for shingles, rank, length in zip(sets, ranks, lengths):
-                rare = shingles[rank < 0][:length].view(np.int64)
+                rare = shingles[rank < 0][:length]
                 parts["rare"].append(rare)
                 parts["common"].append(common[np.sort(rank[rank >= 0])[: length - len(rare)]])
             yield pa.record_batch(
@@ -102,59 +108,105 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_batches(texts, take_prefixes, schema)
 
 
-def _shared_postings(prefixes: DataFrame, percent: int) -> DataFrame:
-    """List the prefix shingles that another text may have, each with its text's ``reach``.
+def _shared_prefixes(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Per text, the shingles that another prefix may have too, and how many are ``unshared``.
 
-    The reach is the size of the largest set that the text can link with if this is the first
-    shingle they share. No rare shingle is hot: one that recurred within tasks more often than a
-    millionth of all shingles would be among the common ones, and those are not grouped here.
+    No rare shingle is hot: one that recurred within tasks more often than a millionth of all
+    shingles would be among the common ones, and those count as shared without being grouped.
     """
-    rare = prefixes.select("node", "size", F.posexplode("rare").alias("place", "shingle"))
     holders = Window.partitionBy("shingle")
-    shared = F.min("node").over(holders) != F.max("node").over(holders)
-    common = prefixes.select(
-        "node", "size", F.size("rare").alias("skipped"), F.posexplode("common")
-    ).selectExpr("node", "size", "skipped + pos AS place", "col AS shingle")
-    reach = f"(size - place) * {100 + percent} div {percent} - size AS reach"
-    postings = rare.withColumn("shared", shared).where("shared").drop("shared").unionByName(common)
-    return postings.selectExpr("shingle", "node", "size", "place", reach)
+    rare = (
+        prefixes.select("node", F.explode("rare").alias("shingle"))
+        .withColumn("is_shared", F.min("node").over(holders) != F.max("node").over(holders))
+        .where("is_shared")
+    )
+    unshared = f"size * {100 - percent} div 100 + 1 - size(rare) - size(common)"
+    return (
+        prefixes.where("size(rare) + size(common) > 0")
+        .select("node", "size", "common")
+        .unionByName(rare, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.max("size").alias("size"),
+            F.sort_array(F.collect_set("shingle")).alias("rare"),
+            F.first("common", ignorenulls=True).alias("common"),
+        )
+        .where("size(rare) + size(common) > 0")
+        .withColumn("unshared", F.expr(unshared))
+    )
 
 
-def _cell_members(postings: DataFrame, percent: int) -> DataFrame:
-    """Assign texts to cells: ``hub``, ``band``, ``node``, ``weight`` and ``at_home``."""
+def _cell_members(shared: DataFrame, percent: int) -> DataFrame:
+    """Assign texts to cells: ``hub``, ``band``, ``node``, ``weight`` and ``at_home``.
+
+    If a shingle is the first that two texts share, those before it are lost to their overlap,
+    which limits the size of the partner that each can ``reach``. The text whose prefix ends
+    earlier loses all its unshared shingles as well, so one of the two must do with its
+    ``short_reach``. That rules out nearly all texts that share a shingle by chance.
+    """
 
     def band_of(size: str) -> Column:
         # The margin keeps rounding from putting linked sizes two bands apart.
         return F.floor(F.ln(size) / math.log(1.001 * 100 / percent))
 
+    def reach(lost: str) -> Column:
+        return F.expr(f"(size - ({lost})) * {100 + percent} div {percent} - size")
+
     own = band_of("size")
     bands = F.when(band_of("reach") > own, F.array(own, own + 1)).otherwise(F.array(own))
-    banded = postings.withColumn("band", F.explode(bands))
-    banded = banded.withColumn("at_home", F.col("band") == own)
-    # The text that has least before the shingle is the likeliest to link with all the others.
-    novelty = F.floor(50 * F.col("place") / F.col("size"))
+    postings = (
+        shared.selectExpr(
+            "node", "size", "unshared", "size(rare) AS n_rare", "posexplode(concat(rare, common))"
+        )
+        .withColumns(
+            {
+                "shingle": F.col("col"),
+                "reach": reach("pos + if(pos < n_rare, 0, unshared)"),
+                "short_reach": reach("pos + unshared"),
+            }
+        )
+        .withColumn("band", F.explode(bands))
+    )
+    # The text with the least of its own is the likeliest to link with all the others.
+    plainest = F.min(F.struct(F.col("unshared") / F.col("size"), "node"))["node"]
+    at_home = F.col("band") == own
     buckets = (
-        banded.groupBy("shingle", "band")
+        postings.groupBy("shingle", "band")
         .agg(
-            F.count("*").alias("holders"),
-            F.min("node").alias("least_node"),
-            F.min(F.struct(novelty, "node"))["node"].alias("plainest_node"),
-            F.min("size").alias("smallest"),
-            F.max("reach").alias("farthest"),
-            (F.bool_or("at_home") & (F.min("node") != F.max("node"))).alias("has_pair"),
+            plainest.alias("hub"),
+            F.bool_or(at_home).alias("has_resident"),
+            F.expr("count(*) AS holders"),
+            F.expr("min(size) AS smallest"),
+            F.expr("max(size) AS largest"),
+            F.expr("max(short_reach) AS farthest"),
         )
-        .where("has_pair")
-        # Two holders need no election, and so get the same cell for all their shingles.
-        .withColumn("hub", F.expr("if(holders = 2, least_node, plainest_node)"))
+        .where("has_resident AND farthest >= smallest")
+        .where(f"holders > 2 OR holders = 2 AND 100 * smallest >= {percent} * largest")
     )
     return (
-        join_null_safe(banded, buckets, ["shingle", "band"])
-        .where("reach >= smallest AND size <= farthest")
-        .select(*CELL, "node", (F.col("size") + TEXT_WEIGHT).alias("weight"), "at_home")
+        join_null_safe(postings, buckets, ["shingle", "band"])
+        .where("short_reach >= smallest OR reach >= smallest AND size <= farthest")
+        .withColumns({"weight": F.col("size") + TEXT_WEIGHT, "at_home": at_home})
+        .select(*CELL, "node", "weight", "at_home")
         .distinct()
     )
 
 
+def _texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Fetch each member's text once. A filter of fixed size keeps most others from the shuffle."""
+    nodes = members.select("node").distinct()
+    wanted = texts.sparkSession.sparkContext.broadcast(KeyFilter.of(nodes))
+
+    def sift(batches: Batches) -> Batches:
+        seen = set()
+        for batch in batches:
+            batch = batch.filter(wanted.value.may_hold(batch["node"].to_numpy()))
+            yield batch.filter(_is_new(batch["node"], seen))
+
+    sifted = map_batches(texts.select("node", "text"), sift, "node long, text string")
+    return sifted.join(nodes, "node").dropDuplicates(["node"])
+
+
 @dataclass(frozen=True)
 class _Candidates:
     """The stored tables from which tiles are made."""
@@ -169,8 +221,8 @@ class _Candidates:
     def of(cls, docs: DataFrame, similarity: Similarity, block_weight: int) -> "_Candidates":
         texts = docs.select(document_id(), text_hash().alias("node"), whole_text())
         prefixes = scratch_table(_prefixes(texts, similarity))
-        postings = scratch_table(_shared_postings(prefixes, similarity.percent))
-        assigned = scratch_table(_cell_members(postings, similarity.percent))
+        shared = scratch_table(_shared_prefixes(prefixes, similarity.percent))
+        assigned = scratch_table(_cell_members(shared, similarity.percent))
         cells = (
             assigned.groupBy(*CELL)
             .agg(
@@ -180,11 +232,10 @@ class _Candidates:
             .where("has_pair")
         )
         members = scratch_table(join_null_safe(assigned, cells.drop("has_pair"), CELL))
-        needed = texts.drop("doc_id").dropDuplicates(["node"])
-        needed = needed.join(members.select("node").distinct(), "node", "left_semi")
+        needed = scratch_table(_texts_of(texts, members))
         documents = prefixes.select("doc_id", "node", "size")
         labelled = members.withColumn("label", F.col("node"))
-        return cls(similarity, block_weight, documents, labelled, scratch_table(needed))
+        return cls(similarity, block_weight, documents, labelled, needed)
 
     def within_blocks(self) -> DataFrame:
         """One tile per block, with the hub in each: linear work that settles most of any cell."""

@@ -1,6 +1,6 @@
 """Shingle sets, and the comparison of the sets that meet in one tile of the Jaccard join.
 
-A set's signature has one bit for each hash range in which it has a shingle. A bit in which two
+A set's signature is a bitmap with the bit set that each shingle hashes to. A bit in which two
 signatures differ proves a shingle that only one of the sets has, so counting those bits bounds
 the overlap from above (Sandes, Teodoro and Melo, 2017). Few pairs are left to intersect.
 """
@@ -31,14 +31,14 @@ class Similarity:
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's sorted, distinct shingle hashes; a text of too few words is one shingle."""
         words = hashed_words(texts, NOT_WHITE_SPACE)
-        grams, sets = words.grams(self.shingle_words), []
+        grams, sets = words.grams(self.shingle_words).view(np.int64), []
         for start, end in pairwise(words.offsets.tolist()):
             if end - start >= self.shingle_words:
                 shingles = np.sort(grams[start : end - self.shingle_words + 1])
                 sets.append(shingles[np.append(True, shingles[1:] != shingles[:-1])])
             else:
                 whole = hash_runs(words.hashes[start:end], np.array([0, end - start]))
-                sets.append(whole[: end - start])
+                sets.append(whole[: end - start].view(np.int64))
         return sets
 
     def suffices(self, shared, both_sizes):
@@ -51,7 +51,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     width_bits = max(6, (BITS_PER_SHINGLE * max(map(len, sets)) - 1).bit_length())
     bits = np.zeros((len(sets), 1 << width_bits), bool)
     for row, shingles in zip(bits, sets):
-        row[(shingles >> (64 - width_bits)).view(np.int64)] = True
+        row[shingles & (len(row) - 1)] = True
     return np.packbits(bits, axis=1).view(np.uint64)
 
 

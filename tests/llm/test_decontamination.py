@@ -7,7 +7,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from stakescope.llm import decontamination
+from stakescope.llm import bloom
 from stakescope.llm.arrays import hashed_words
 from stakescope.llm.decontamination import WORD_BYTES, drop_contaminated, find_contamination, winnow
 from tests.llm.corpus import ascii_lower, assert_same, documents, odd_rows, prose, with_clashes
@@ -54,7 +54,7 @@ def test_every_stretch_of_the_guaranteed_length_holds_a_fingerprint(guarantee):
 
 @pytest.mark.parametrize("filter_bits", [3, 24])
 def test_hits_equal_a_full_search_even_if_the_filter_is_full(spark, monkeypatch, filter_bits):
-    monkeypatch.setattr(decontamination, "FILTER_SLOT_BITS", filter_bits)
+    monkeypatch.setattr(bloom, "KEY_FILTER_SLOT_BITS", filter_bits)
     rng = Random(4)
 
     def monotonous(words):
@@ -65,7 +65,8 @@ def test_hits_equal_a_full_search_even_if_the_filter_is_full(spark, monkeypatch,
     rows = odd_rows() + [(200 + n, monotonous(60)) for n in range(20)]
     for doc_id in range(150):
         quotes = [(rng.choice(items)[1] or "").upper().split() for _ in range(rng.randrange(4))]
-        parts = [" - ".join(it[rng.choice([0, 0, 3]) :][: rng.choice([12, 13, 40])]) for it in quotes]
+        cut = [it[rng.choice([0, 0, 3]) :][: rng.choice([12, 13, 40])] for it in quotes]
+        parts = map(" - ".join, cut)
         rows.append((doc_id, f" {prose(rng, rng.randrange(3))}\n".join(parts)))
     assert_same(verdicts(spark, rows, items), searched(rows, items))
 
