@@ -67,6 +67,8 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 # Class names that describe an element's contents or neighbours, and not the element.
 MODIFIER = re.compile(r"(?<![^\s_-])(?:has|with|no|tag|category)[_-]\S*")
 SERIAL_NUMBER = re.compile(r"[_-]\d+$|\d{3,}$")
+# A generated name, in which letters spell words only by accident.
+GENERATED_NAME = re.compile(r"(?<![A-Za-z\d])[A-Za-z]*+\d++[A-Za-z][A-Za-z\d]*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 LONG_NUMBER = re.compile(r"&#(\d{9,})")
 
@@ -126,7 +128,7 @@ def _opening(tag: str, attributes: str) -> _Opening:
     classes, identifier, role = (values.get(key, "") for key in ("class", "id", "role"))
     # A heading's id repeats its words, which may be anything.
     described = MODIFIER.sub("", f"{classes} {'' if tag in HEADINGS else identifier} {role}")
-    words = {word.lower() for word in NAME_WORD.findall(described)}
+    words = {word.lower() for word in NAME_WORD.findall(GENERATED_NAME.sub("", described))}
     hidden = "hidden" in values or HIDING_STYLE.search(values.get("style", ""))
     if hidden or tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
         purpose = Purpose.FURNITURE

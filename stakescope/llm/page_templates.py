@@ -215,33 +215,56 @@ def deduce_templates(pages: DataFrame, evidence: Evidence = Evidence()) -> Templ
     return Templates(classes, slots)
 
 
-def _article_roots(blocks: list[Block], yields: Mapping[int, float]) -> set[Element]:
-    """The elements that make up the article, given the blocks that are not template."""
-    filled = Counter()
-    for block in filter(_is_prose, blocks):
-        filled[block.element.slot] += len(block.text)
-    if not filled:
-        return set()
-    titled = [slot for slot in filled if slot.article and slot.article.holds_title]
-    best = max(titled or filled, key=lambda it: (yields.get(it.role, filled[it]), filled[it]))
+def _richest_slot(filled: Mapping[Element, int], yields: Mapping[int, float]) -> Element:
+    """The slot with the most prose on the host's pages, or on this page where that is unknown."""
+
+    def richness(slot: Element) -> tuple[float, int]:
+        is_titled = slot.holds_title and slot.parent is not None
+        return yields.get(slot.role, filled[slot]) * (1 + is_titled), filled[slot]
+
+    declared = [slot for slot in filled if slot.article and slot.article.holds_title]
+    return max(declared or filled, key=richness)
+
+
+def _article_roots(best: Element, filled: Mapping[Element, int]) -> set[Element]:
+    """Widen the richest slot to the whole article, of which it may be one section."""
     if best.article:
         return {best.article}
     if best.is_repeated and (best.is_named or best.tag == "section"):
         return {best.parent}
+    if best.holds_title:
+        return {best}
     return {slot for slot in filled if slot.role == best.role and 4 * filled[slot] >= filled[best]}
 
 
+def _modules(page: Page, constants: Set[int], best: Element) -> set[Element]:
+    """The containers beside the richest slot that have template text, as a labelled advert does."""
+    around, element = set(), best
+    while element:
+        around.add(element.role)
+        element = element.parent
+    holders = (block.element.slot for block in page.blocks if block.token in constants)
+    labelled = {slot if slot.child_roles or not slot.parent else slot.parent for slot in holders}
+    return {slot for slot in labelled if slot.role not in around and not slot.holds_title}
+
+
 def main_text(page: Page, constants: Set[int], yields: Mapping[int, float]) -> str:
-    """Join the blocks of the page's richest slot, with its headline and without link lists."""
+    """Join the blocks of the page's article, with its headline and without link lists."""
     blocks = [
         block
         for block in page.blocks
         if block.token not in constants or block.element.tag == "h1" and block.element.article
     ]
-    roots = _article_roots(blocks, yields)
+    filled = Counter()
+    for block in filter(_is_prose, blocks):
+        filled[block.element.slot] += len(block.text)
+    if not filled:
+        return ""
+    best = _richest_slot(filled, yields)
+    roots, modules = _article_roots(best, filled), _modules(page, constants, best)
     inside = set(roots)
     for element in page.elements:
-        if element.parent in inside:
+        if element.parent in inside and element not in modules:
             inside.add(element)
 
     def belongs(block: Block) -> bool:

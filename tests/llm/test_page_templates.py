@@ -32,7 +32,8 @@ def opaque_page(number: int) -> tuple[str, str]:
         <a href="/">Home</a> | <a href="/{number}">{prose(rng, 2)}</a></div>
         <div class="q2"><p>{LEGAL}</p></div>
         <div class="q3" id="post-{number}"><h1>{title}</h1><div class="q4">Print this page</div>
-        {"".join(f"<p>{it}" for it in paragraphs)}<p>Thank you for reading.</p></div>
+        {"".join(f"<p>{it}" for it in paragraphs)}<p>Thank you for reading.</p>
+        <div class="q9"><div class="r1">From our partners</div><p>{prose(rng, 8)}</div></div>
         <div class="q5">{prose(rng, 12)}</div><div class="q6">{remarks}</div>"""
     return source, " ".join([title, *paragraphs])
 
@@ -45,11 +46,13 @@ def opaque_page(number: int) -> tuple[str, str]:
         ('<title>t</title><script>"</p>"</script><!-- <p>x --><p title="a>b">kept', "kept"),
         ("<nav>menu</nav><article><h1>A</h1><aside>x</aside><p>b</article><footer>f", "A b"),
         ("<article><header><h1>A</h1>by me</header><p>b<div class='Ad-box'>buy</div><p>c", "A b c"),
-        ("<main><p>a <a href=x>link</a><ul><li>b<li><a href=y>more</a></ul><p hidden>x", "a link b"),
+        ("<main><p>a <a href=x>to</a><ul><li>b<li><a href=y>more</a></ul><p hidden>x", "a to b"),
         ("<form><div class=has-sidebar><h1>A</h1><p>long enough</div><button>go", "A long enough"),
         ("<div><p>a</p><table><tr><td>b<td>c</table></div><div id=comments><p>a long one", "a b c"),
-        ("<h1>A</h1><div><div class=s><p>b</div><h2>c</h2><div class=s><p>dd</div></div>", "A b c dd"),
+        ("<h1>A</h1><div><div class=s><p>b</div><h2>c</h2><div class=s><p>dd</div>", "A b c dd"),
         ("<p>a <span class=share>x <span>y</span> z</span> b", "a b"),
+        ("<div class=c4ad7><p>a generated name</div><div class=ad2><p>buy it", "a generated name"),
+        ("<div><h1>A</h1><p>short story</div><div><p>a longer teaser</div>", "A short story"),
         ("<p>cut<a href='off", "cut"),
         ("<p>&#" + "9" * 5_000 + ";", "�"),
         ("<div>" * 20_000 + "deep" + "</i>" * 20_000, "deep"),
@@ -80,7 +83,8 @@ def test_a_template_reveals_the_article_where_markup_does_not(spark):
 def test_copies_of_an_article_are_not_taken_for_template(spark):
     source = f"<div><h2>Title</h2><p>{LEGAL}</p></div><div class=x>visitor %d</div>"
     rows = [(n, f"http://mirror.example.com/{n}", source % n) for n in range(20)]
-    assert {row.text for row in extract_main_text(pages(spark, rows)).collect()} == {f"Title {LEGAL}"}
+    extracted = extract_main_text(pages(spark, rows)).collect()
+    assert {row.text for row in extracted} == {f"Title {LEGAL}"}
 
 
 def test_tokens_that_change_their_order_form_no_valid_class(spark):
