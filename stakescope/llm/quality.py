@@ -8,6 +8,7 @@ Every row is judged by itself, so repeated rows and null ids need no care and an
 empty. A null text is empty and fails as too short. No measure is quadratic in a text's length.
 """
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -68,7 +69,6 @@ def measures(text: Column, words: Column) -> dict[str, Column]:
         "n_bullet_lines": lines_where(lambda line: F.left(line, F.lit(1)).isin(*"-*•‣◦")),
         "n_ellipsis_lines": lines_where(lambda line: line.endswith("...") | line.endswith("…")),
         "n_repeat_words": _repeated_words(words),
-        "n_insults": matches(rf"(?i)\b(?:{'|'.join(INSULTS)})s?\b"),
     }
     return {name: count.cast("long") for name, count in counts.items()}
 
@@ -85,6 +85,16 @@ def _above(part: str, percent: int, whole: str) -> Callable[[Measures], Column]:
     return lambda m: 100 * m[part] > percent * m[whole]
 
 
+def dwells_on(terms: Sequence[str]) -> Callable[[Measures], Column]:
+    """Reject a text that has the terms or their plurals repeatedly, in over 0.5% of its words."""
+    pattern = rf"(?i)\b(?:{'|'.join(map(re.escape, terms))})s?\b"
+
+    def rejects(m: Measures) -> Column:
+        return F.regexp_count(m["text"], F.lit(pattern)) > F.greatest(m["n_words"] / 200, F.lit(1))
+
+    return rejects
+
+
 BASE_RULES = (
     Rule("too_short", lambda m: m["n_words"] < 50),
     Rule("repeated_phrases", _above("n_repeat_words", 50, "n_words")),
@@ -98,7 +108,7 @@ RULES = (
     Rule("repeated_lines", _above("n_dup_lines", 50, "n_lines")),
     Rule("bullet_list", _above("n_bullet_lines", 90, "n_lines")),
     Rule("teasers", _above("n_ellipsis_lines", 30, "n_lines")),
-    Rule("abusive", lambda m: 200 * m["n_insults"] > F.greatest(m["n_words"], F.lit(200))),
+    Rule("abusive", dwells_on(INSULTS)),
 )
 
 

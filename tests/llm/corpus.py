@@ -51,7 +51,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple], *more: str) -> DataFra
 
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet").select(columns).to_pydict().values()))
+    stored = pq.read_table(f"{data_dir}/{table}.parquet").select(columns)
+    return list(zip(*stored.to_pydict().values()))
 
 
 def ascii_lower(text: str | None) -> str:

@@ -19,7 +19,7 @@ from tests.rows import frame
 
 MERGES = [(0, 0, 3), (1, 2, 4), (3, 0, 5), (0, 1, 6), (3, 3, 7), (4, 4, 8), (6, 3, 9), (2, 5, 10)]
 FRAGMENTS = [" ", "  ", "\n", "'s", "<|endoftext|>", "<|startoftext|>", "<|", "Σ", "́", "the"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=6)).map("".join), max_size=5)
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=6)).map("".join)
 
 
 def vocabulary() -> str:
@@ -46,7 +46,7 @@ def merged_one_by_one(word: list[int]) -> list[int]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.lists(st.integers(0, 2), max_size=12), st.integers(1, 12)), max_size=6))
+@given(st.lists(st.tuples(st.lists(st.integers(0, 2), max_size=12), st.integers(1, 12))))
 def test_short_and_long_words_merge_like_the_textbook_loop(repeats):
     words = [unit * times for unit, times in repeats]
     symbols = np.array(sum(words, []), np.int32)
@@ -56,11 +56,12 @@ def test_short_and_long_words_merge_like_the_textbook_loop(repeats):
 
 
 @settings(deadline=None, max_examples=300)
-@given(TEXTS)
+@given(st.lists(TEXT, max_size=5))
 def test_any_text_is_encoded_and_decoded_as_the_library_does(texts):
     ours = both()[0]
     ids = ours.encode(pa.array(texts, pa.string()))
-    assert list(zip(ids.to_pylist(), ours.decode(ids).to_pylist())) == list(map(expected_for, texts))
+    found = zip(ids.to_pylist(), ours.decode(ids).to_pylist())
+    assert list(found) == list(map(expected_for, texts))
 
 
 def test_a_crowded_cache_that_keeps_starting_afresh_changes_nothing(monkeypatch, sample_dir):

@@ -30,7 +30,8 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 def test_scores_are_true_shares_even_in_a_crowded_filter(spark, slot_bits, tolerance):
     rng = Random(1)
     learned, text = prose(rng, 300), "".join(rng.choices("abcdefgilmnorstuvÄ ,1", k=200_000))
-    model = train_language_filter(documents(spark, [(1, learned, "xx")], "lang"), slot_bits=slot_bits)
+    training = documents(spark, [(1, learned, "xx")], "lang")
+    model = train_language_filter(training, slot_bits=slot_bits)
     known = set(grams_of(learned))
     share = sum(gram in known for gram in grams_of(text)) / len(grams_of(text))
     assert model.predict(documents(spark, [(1, text)])).first().score == pytest.approx(

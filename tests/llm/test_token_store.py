@@ -35,7 +35,8 @@ def packed(text: str | None, name: str = queries.BYTE_VOCABULARY, end_id: int =
 def write(spark, tmp_path):
     def write_store(rows, name=queries.BYTE_VOCABULARY, end_id=2) -> TokenStore:
         store = TokenStore(spark, str(tmp_path / "store"))
-        store.write(documents(spark, rows), tokenizer_file(name), end_id, Packing(block_bytes=2_000))
+        small_blocks = Packing(block_bytes=2_000)
+        store.write(documents(spark, rows), tokenizer_file(name), end_id, small_blocks)
         return store
 
     return write_store
