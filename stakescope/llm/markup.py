@@ -54,7 +54,10 @@ FURNITURE_WORDS = _names(
     " ad ads advert adverts advertisement advertising banner promo sponsor sponsored"
     " cookie cookies consent gdpr notice alert dialog popup modal newsletter subscribe signup"
     " search share sharing social comment comments reply replies respond discussion"
+    " side rail teaser trending popular login disclaimer byline meta tags"
 )
+# And those that mark the article itself.
+STORY_WORDS = _names("article post story entry")
 
 TAG = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?"
@@ -85,6 +88,7 @@ class _Opening(NamedTuple):
     name: str
     purpose: Purpose
     is_article: bool
+    is_story: bool
 
 
 @dataclass(slots=True, eq=False)
@@ -95,6 +99,7 @@ class Element:
     parent: "Element | None" = None
     is_named: bool = False
     purpose: Purpose = Purpose.CONTENT
+    is_story: bool = False
     # The nearest element, from this one outward, that the markup calls an article.
     article: "Element | None" = None
     child_roles: dict[int, int] = field(default_factory=dict)
@@ -136,7 +141,7 @@ def _opening(tag: str, attributes: str) -> _Opening:
         purpose = Purpose.HEADER if tag == "header" or words & HEADER_WORDS else Purpose.CONTENT
     name = SERIAL_NUMBER.sub("", next(iter(classes.split()), identifier))
     is_article = "article" in (tag, role) or values.get("itemprop") == "articleBody"
-    return _Opening(name, purpose, is_article)
+    return _Opening(name, purpose, is_article, bool(words & STORY_WORDS))
 
 
 def _decoded(text: str) -> str:
@@ -190,7 +195,7 @@ class Page:
         if tag == "a":
             self._link_depth = len(self._open) if "href" in attributes.lower() else 0
             return
-        name, purpose, is_article = _opening(tag, attributes)
+        name, purpose, is_article, is_story = _opening(tag, attributes)
         if tag in INLINE and purpose < Purpose.FURNITURE and not self._open_tags[tag]:
             return
         self._end_block()
@@ -201,7 +206,7 @@ class Page:
                 self._pop()
         parent, position = self._open[-1], len(self.elements) + len(self.blocks)
         role = token_of(f"{tag} {name}", parent.role)
-        element = Element(tag, role, position, parent, bool(name), purpose)
+        element = Element(tag, role, position, parent, bool(name), purpose, is_story)
         element.article = element if is_article else parent.article
         parent.child_roles[role] = parent.child_roles.get(role, 0) + 1
         self.elements.append(element)
@@ -235,7 +240,8 @@ class Page:
         root.slot = root
         for element in inner:
             # Whatever a wrapper of the title and of most of the text is called, it is no furniture.
-            if element.holds_title and 2 * element.chars > root.chars and element.tag != "header":
+            is_wrapper = element.tag in ("article", "main") or 2 * element.chars > root.chars
+            if element.holds_title and is_wrapper and element.tag != "header":
                 element.purpose = Purpose.CONTENT
             element.purpose = max(element.purpose, element.parent.purpose)
             is_prose = element.tag in PROSE or element.is_repeated and not element.child_roles

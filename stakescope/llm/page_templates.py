@@ -230,10 +230,13 @@ def _article_roots(best: Element, filled: Mapping[Element, int]) -> set[Element]
     """Widen the richest slot to the whole article, of which it may be one section."""
     if best.article:
         return {best.article}
-    if best.is_repeated and (best.is_named or best.tag == "section"):
+    is_section = best.is_repeated and (best.is_named or best.tag == "section")
+    if is_section or best.parent and best.parent.is_story:
         return {best.parent}
     if best.holds_title:
         return {best}
+    if best.is_repeated and best.parent.parent and best.parent in filled:
+        return {best.parent}
     return {slot for slot in filled if slot.role == best.role and 4 * filled[slot] >= filled[best]}
 
 

@@ -53,6 +53,8 @@ def opaque_page(number: int) -> tuple[str, str]:
         ("<p>a <span class=share>x <span>y</span> z</span> b", "a b"),
         ("<div class=c4ad7><p>a generated name</div><div class=ad2><p>buy it", "a generated name"),
         ("<div><h1>A</h1><p>short story</div><div><p>a longer teaser</div>", "A short story"),
+        ("<div><h1>A</h1><div><p>b</div><div><p>wrapped paragraph</div>", "A b wrapped paragraph"),
+        ("<div id=post><p class=byline>me<div id=a>lead</div><div id=b>the rest", "lead the rest"),
         ("<p>cut<a href='off", "cut"),
         ("<p>&#" + "9" * 5_000 + ";", "�"),
         ("<div>" * 20_000 + "deep" + "</i>" * 20_000, "deep"),
