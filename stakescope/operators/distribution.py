@@ -133,18 +133,14 @@ def bucket_spans(values: DataFrame, period: str) -> DataFrame:
     )
 
 
-def _subdivide(inside: DataFrame, keys: list[str], part: str) -> DataFrame:
-    """Reduce values that carry their enclosing span, named by ``keys``, to a span per ``part``."""
-    descending = Window.partitionBy(*keys).orderBy(F.desc(part))
-    return (
-        inside.groupBy(*keys, part, "members_above", "amount_above", "all_members", "total")
-        .agg(F.expr("sum(copies) AS members"), F.expr("sum(value * copies) AS amount"))
-        .withColumns(
-            {
-                "members_above": F.col("members_above") + _sum_before("members", descending),
-                "amount_above": F.col("amount_above") + _sum_before("amount", descending),
-            }
-        )
+def _placed(parts: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Count as above each part of a span, which ``keys`` name, also the parts before it."""
+    descending = Window.partitionBy(*keys).orderBy(F.desc(order))
+    return parts.withColumns(
+        {
+            "members_above": F.col("members_above") + _sum_before("members", descending),
+            "amount_above": F.col("amount_above") + _sum_before("amount", descending),
+        }
     )
 
 
@@ -155,23 +151,25 @@ def levels(frame: DataFrame, period: str, amount: str, wanted: Column | None = N
     buckets can be, as they are at most ``BUCKETS_PER_DOUBLING`` for each bit of an amount.
     """
     values = bucketed(frame, period, amount)
-    buckets = bucket_spans(values, period)
+    buckets = bucket_spans(values, period).where(F.lit(True) if wanted is None else wanted)
+    in_bucket, in_strip = [period, "bucket"], [period, "bucket", "strip"]
+    inherited = ["members_above", "amount_above", "all_members", "total"]
+    equals = (
+        join_null_safe(values, broadcast_calendar(buckets), in_bucket)
+        .withColumn("strip", F.expr("rint(double(value) / strip_width)"))
+        .groupBy(*in_strip, *inherited, "value")
+        .agg(F.expr("count(*) AS members"), F.expr("value * count(*) AS amount"))
+    )
+    strips = equals.groupBy(*in_strip, *inherited).agg(
+        F.expr("sum(members) AS members"), F.expr("sum(amount) AS amount")
+    )
+    strips, equals = _placed(strips, in_bucket, "strip"), equals.drop(*inherited)
     if wanted is None:
-        # Equal amounts are joined to their strip as one row, so that none is a hot key.
-        values = values.groupBy(values.columns).agg(F.expr("count(*) AS copies"))
+        inside = join_null_safe(equals, strips.drop("members", "amount"), in_strip)
     else:
-        values, buckets = values.withColumn("copies", F.lit(1)), buckets.where(wanted)
-
-    keys = [period, "bucket"]
-    inside = join_null_safe(values, broadcast_calendar(buckets), keys)
-    inside = inside.withColumn("strip", F.expr("rint(double(value) / strip_width)"))
-    strips = _subdivide(inside, keys, "strip")
-    if wanted is not None:
-        strips = broadcast_calendar(strips.where(wanted))
-
-    keys = [*keys, "strip"]
-    inside = join_null_safe(inside.select(*keys, "value", "copies"), strips, keys)
-    return _subdivide(inside, keys, "value")
+        opened = broadcast_calendar(strips.where(wanted).drop("members", "amount"))
+        inside = join_null_safe(equals, opened, in_strip).repartition(period)
+    return _placed(inside, in_strip, "value")
 
 
 def measure(frame: DataFrame, period: str, amount: str, **measures: Measure) -> DataFrame:
