@@ -81,35 +81,51 @@ def _common_shingles(texts: DataFrame, similarity: Similarity) -> pd.Index:
     return pd.Index(rising["key"].to_numpy())
 
 
+def _low_hashes_end(percent: int) -> int:
+    """The hash below which a prefix of average length lies."""
+    return (100 - percent) * 2**64 // 100 - 2**63
+
+
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``doc_id``, ``node`` and ``size``, and its prefix as ``rare`` then ``common``."""
+    """Each row's ``doc_id``, ``node`` and ``size``, and its prefix as ``rare`` then ``common``.
+
+    A prefix is lengthened to hold all ``n_low`` rare shingles with a low hash. So if no other
+    prefix has such a shingle, no other text has it.
+    """
     order = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, similarity))
+    low_end = _low_hashes_end(similarity.percent)
 
     def take_prefixes(batches: Batches) -> Batches:
-        common = order.value.to_numpy()
+        ranked = order.value.to_numpy()
         for batch, sizes, sets in _distinct_sets(batches, similarity):
             ranks = order.value.get_indexer(np.concatenate(sets))
             ranks = np.split(ranks, offsets_of([len(it) for it in sets])[1:-1])
             lengths = sizes * (100 - similarity.percent) // 100 + 1
-            parts = {"rare": [], "common": []}
+            n_low, rare, common = [], [], []
             for shingles, rank, length in zip(sets, ranks, lengths):
-                rare = shingles[rank < 0][:length]
-                parts["rare"].append(rare)
-                parts["common"].append(common[np.sort(rank[rank >= 0])[: length - len(rare)]])
+                unranked = shingles[rank < 0]
+                n_low.append(unranked.searchsorted(low_end))
+                rare.append(unranked[: max(length, n_low[-1])])
+                common.append(ranked[np.sort(rank[rank >= 0])[: max(length - len(unranked), 0)]])
+            n_rare = [len(it) for it in rare]
             yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "node": batch["node"], "size": sizes}
-                | {
-                    name: lists(offsets_of([len(it) for it in rows]), np.concatenate(rows))
-                    for name, rows in parts.items()
+                {
+                    "doc_id": batch["doc_id"],
+                    "node": batch["node"],
+                    "size": sizes,
+                    "n_low": n_low,
+                    "n_rare": n_rare,
+                    "rare": lists(offsets_of(n_rare), np.concatenate(rare)),
+                    "common": lists(offsets_of([len(it) for it in common]), np.concatenate(common)),
                 }
             )
 
-    schema = "doc_id long, node long, size long, rare array<long>, common array<long>"
-    return map_batches(texts, take_prefixes, schema)
+    counts = "doc_id long, node long, size long, n_low long, n_rare long"
+    return map_batches(texts, take_prefixes, f"{counts}, rare array<long>, common array<long>")
 
 
 def _shared_prefixes(prefixes: DataFrame, percent: int) -> DataFrame:
-    """Per text, the shingles that another prefix may have too, and how many are ``unshared``.
+    """Per text, the shingles that another prefix may have too, and how many are its ``own``.
 
     No rare shingle is hot: one that recurred within tasks more often than a millionth of all
     shingles would be among the common ones, and those count as shared without being grouped.
@@ -119,74 +135,54 @@ def _shared_prefixes(prefixes: DataFrame, percent: int) -> DataFrame:
         prefixes.select("node", F.explode("rare").alias("shingle"))
         .withColumn("is_shared", F.min("node").over(holders) != F.max("node").over(holders))
         .where("is_shared")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_set("shingle")).alias("rare"))
     )
-    unshared = f"size * {100 - percent} div 100 + 1 - size(rare) - size(common)"
+    low_end = F.lit(_low_hashes_end(percent))
     return (
-        prefixes.where("size(rare) + size(common) > 0")
-        .select("node", "size", "common")
-        .unionByName(rare, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.max("size").alias("size"),
-            F.sort_array(F.collect_set("shingle")).alias("rare"),
-            F.first("common", ignorenulls=True).alias("common"),
-        )
-        .where("size(rare) + size(common) > 0")
-        .withColumn("unshared", F.expr(unshared))
+        prefixes.where("n_rare + size(common) > 0")
+        .select("node", "size", "n_low", "n_rare", "common")
+        .dropDuplicates(["node"])
+        .join(rare, "node", "left")
+        .withColumn("rare", F.coalesce("rare", F.array()))
+        .withColumn("own", F.col("n_low") - F.size(F.filter("rare", lambda it: it < low_end)))
+        .where(f"size(rare) + size(common) > 0 AND 100 * (size - own) >= {percent} * size")
     )
 
 
 def _cell_members(shared: DataFrame, percent: int) -> DataFrame:
     """Assign texts to cells: ``hub``, ``band``, ``node``, ``weight`` and ``at_home``.
 
-    If a shingle is the first that two texts share, those before it are lost to their overlap,
-    which limits the size of the partner that each can ``reach``. The text whose prefix ends
-    earlier loses all its unshared shingles as well, so one of the two must do with its
-    ``short_reach``. That rules out nearly all texts that share a shingle by chance.
+    A text's own shingles are lost to any overlap, and so are those before the first that it shares
+    with its partner. What is left limits the size of the partner that it can ``reach``, and the
+    smaller of two must at least reach its own size. Texts that only share a passage cannot.
     """
 
     def band_of(size: str) -> Column:
         # The margin keeps rounding from putting linked sizes two bands apart.
         return F.floor(F.ln(size) / math.log(1.001 * 100 / percent))
 
-    def reach(lost: str) -> Column:
-        return F.expr(f"(size - ({lost})) * {100 + percent} div {percent} - size")
-
-    own = band_of("size")
-    bands = F.when(band_of("reach") > own, F.array(own, own + 1)).otherwise(F.array(own))
+    home = band_of("size")
+    bands = F.when(band_of("reach") > home, F.array(home, home + 1)).otherwise(F.array(home))
+    lost = "if(place < n_shared, own + place, n_rare + place - n_shared)"
     postings = (
-        shared.selectExpr(
-            "node", "size", "unshared", "size(rare) AS n_rare", "posexplode(concat(rare, common))"
-        )
-        .withColumns(
-            {
-                "shingle": F.col("col"),
-                "reach": reach("pos + if(pos < n_rare, 0, unshared)"),
-                "short_reach": reach("pos + unshared"),
-            }
-        )
-        .withColumn("band", F.explode(bands))
+        shared.withColumn("n_shared", F.size("rare"))
+        .select("*", F.posexplode(F.concat("rare", "common")).alias("place", "shingle"))
+        .withColumn("reach", F.expr(f"(size - {lost}) * {100 + percent} div {percent} - size"))
+        .where(f"100 * reach >= {percent} * size")
+        .select("shingle", "node", "size", "own", "reach", F.explode(bands).alias("band"))
     )
     # The text with the least of its own is the likeliest to link with all the others.
-    plainest = F.min(F.struct(F.col("unshared") / F.col("size"), "node"))["node"]
-    at_home = F.col("band") == own
+    plainest = F.min(F.struct(F.col("own") / F.col("size"), "node"))["node"]
     buckets = (
-        postings.groupBy("shingle", "band")
-        .agg(
-            plainest.alias("hub"),
-            F.bool_or(at_home).alias("has_resident"),
-            F.expr("count(*) AS holders"),
-            F.expr("min(size) AS smallest"),
-            F.expr("max(size) AS largest"),
-            F.expr("max(short_reach) AS farthest"),
-        )
-        .where("has_resident AND farthest >= smallest")
-        .where(f"holders > 2 OR holders = 2 AND 100 * smallest >= {percent} * largest")
+        postings.where("reach >= size")
+        .groupBy("shingle", "band")
+        .agg(plainest.alias("hub"), F.min("size").alias("least"), F.max("reach").alias("most"))
     )
     return (
         join_null_safe(postings, buckets, ["shingle", "band"])
-        .where("short_reach >= smallest OR reach >= smallest AND size <= farthest")
-        .withColumns({"weight": F.col("size") + TEXT_WEIGHT, "at_home": at_home})
+        .where("reach >= least AND size BETWEEN least AND most")
+        .withColumns({"weight": F.col("size") + TEXT_WEIGHT, "at_home": F.col("band") == home})
         .select(*CELL, "node", "weight", "at_home")
         .distinct()
     )
