@@ -4,7 +4,7 @@ The most frequent words have a symbol of their own. Any other word has the symbo
 which its first two bytes decide, and takes a share of that symbol's probability by its count in
 the whole training corpus. So the network is small, yet every word has its own probability.
 
-Training is data-parallel. In each round the tasks continue from the same weights on their own
+Training is data-parallel. In each phase the tasks continue from the same weights on their own
 documents, and Spark averages what they return. Every training document is used once.
 
 Tokens are the words between ASCII white space with A to Z lower-cased, and one end per document.
@@ -150,7 +150,7 @@ class LanguageModel:
         return map_batches(docs.select(document_id(), whole_text()), score, schema)
 
 
-def _train_round(texts: DataFrame, start: Network, vocabulary: Broadcast, rate: float) -> Network:
+def _train_phase(texts: DataFrame, start: Network, vocabulary: Broadcast, rate: float) -> Network:
     """Train a copy of ``start`` on each partition, and average the copies by their tokens."""
 
     def train(batches: Batches) -> Batches:
@@ -175,11 +175,11 @@ def _train_round(texts: DataFrame, start: Network, vocabulary: Broadcast, rate:
 def train_language_model(
     docs: DataFrame,
     architecture: Architecture = Architecture(),
-    rounds: int = 3,
+    phases: int = 3,
     rate: float = 0.03,
     broadcast_counts: int = BROADCAST_COUNTS,
 ) -> LanguageModel:
-    """Count the tokens of every ``text``, and train on a different part of them in each round."""
+    """Count the tokens of every ``text``, and train on a different part of them in each phase."""
     if architecture.symbols < GROUPS:
         raise ValueError(f"The network needs at least {GROUPS} symbols")
     texts = docs.select(whole_text())
@@ -203,8 +203,8 @@ def train_language_model(
     )
 
     network = Network.from_frequencies(architecture, symbol_counts)
-    for number in range(rounds):
-        part = texts.where(F.pmod(F.xxhash64("text"), rounds) == number)
-        network = _train_round(part, network, vocabulary, rate / (number + 1))
+    for number in range(phases):
+        part = texts.where(F.pmod(F.xxhash64("text"), phases) == number)
+        network = _train_phase(part, network, vocabulary, rate / (number + 1))
     tokens, distinct = (sum(row[column] for row in groups) for column in (1, 2))
     return LanguageModel(network, vocabulary, counts, tokens, distinct)

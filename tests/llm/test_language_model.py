@@ -86,7 +86,7 @@ def test_odd_rows_have_exact_base_scores_however_few_counts_are_broadcast(spark,
     training = odd_rows() + [(n, f"The the {prose(Random(n % 7), n)}") for n in range(30)]
     rows = [*training, (-1, "THE unseen-word")]
     model = train_language_model(
-        documents(spark, training), rounds=1, broadcast_counts=broadcast_counts
+        documents(spark, training), phases=1, broadcast_counts=broadcast_counts
     )
     scored = model.score(documents(spark, rows)).collect()
     assert_same_rows([row[:4] for row in scored], base_scores(rows, training))
@@ -95,7 +95,7 @@ def test_odd_rows_have_exact_base_scores_however_few_counts_are_broadcast(spark,
 
 def test_the_words_of_a_symbol_share_exactly_its_probability(spark):
     words = prose(Random(8), 2_000).split()
-    model = train_language_model(documents(spark, [(1, " ".join(words + words[:300]))]), rounds=0)
+    model = train_language_model(documents(spark, [(1, " ".join(words + words[:300]))]), phases=0)
     counts = model.vocabulary.value.symbol_counts
     # Without weights from the state, the network predicts its symbols' counts.
     model.network.to_class[:, :-1] = model.network.to_member[..., :-1] = 0
