@@ -69,7 +69,7 @@ UNPARSED_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Class names that describe an element's contents or neighbours, and not the element.
 MODIFIER = re.compile(r"(?<![^\s_-])(?:has|with|no|tag|category)[_-]\S*")
-SERIAL_NUMBER = re.compile(r"[_-]\d+$|\d{3,}$")
+SERIAL_NUMBER = re.compile(r"[_-]\d++$|(?<!\d)\d{3,}+$")
 # A generated name, in which letters spell words only by accident.
 GENERATED_NAME = re.compile(r"(?<![A-Za-z\d])[A-Za-z]*+\d++[A-Za-z][A-Za-z\d]*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

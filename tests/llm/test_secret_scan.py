@@ -67,6 +67,7 @@ def test_contexts_formats_and_their_limits(spark):
         f"run --password {RANDOM} db://me:{RANDOM}@example.com": [("strong", RANDOM)] * 2,
         "pwd: Summer2024! pwd: ${DATABASE_PASSWORD} pwd: <fill this in>": [],
         "The password is unavailable to the bearer thereunder.": [],
+        f"monkey: extraordinary, Signing key = {RANDOM}": [("strong", RANDOM)],
         "pwd=" + "x" * 20_000: [],
     }
     texts = list(examples)
