@@ -104,21 +104,24 @@ def bounded_sample(frame: DataFrame, rows: int) -> DataFrame:
     return frame.sample(min(1.0, rows / max(frame.count(), 1)), seed=0).limit(rows)
 
 
-def most_frequent(counts: DataFrame, most_rows: int) -> pa.Table:
-    """Fetch the rows with the highest ``count``, never more than ``most_rows``.
+def among_most_frequent(counts: DataFrame, most_rows: int) -> Column:
+    """A filter for the rows with the highest ``count``, never more than ``most_rows``.
 
     The cut comes from a logarithmic histogram of some 500 rows at most, so nothing is sorted and
-    rows with equal counts stay together. ``counts`` is read twice.
+    rows with equal counts stay together.
     """
     level = F.floor(8 * F.log2("count"))
-    histogram = counts.groupBy(level.alias("level")).count().collect()
-    fetched, too_low = 0, -1
+    histogram, taken = counts.groupBy(level.alias("level")).count().collect(), 0
     for value, rows in sorted(histogram, reverse=True):
-        fetched += rows
-        if fetched > most_rows:
-            too_low = value
-            break
-    return counts.where(level > too_low).toArrow()
+        taken += rows
+        if taken > most_rows:
+            return level > value
+    return F.lit(True)
+
+
+def most_frequent(counts: DataFrame, most_rows: int) -> pa.Table:
+    """Fetch the rows that are ``among_most_frequent``; ``counts`` is read twice."""
+    return counts.where(among_most_frequent(counts, most_rows)).toArrow()
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -7,10 +7,21 @@ the threshold to trust have their sites counted exactly.
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakescope.llm.frames import DOCUMENT_KEY, bind, document_id, keyed_rows, text_hash
+from stakescope.llm.arrays import lists, offsets_of, places
+from stakescope.llm.bloom import KeyFilter
+from stakescope.llm.frames import (
+    DOCUMENT_KEY,
+    among_most_frequent,
+    bind,
+    document_id,
+    keyed_rows,
+    text_hash,
+)
 from stakescope.operators.joins import join_null_safe
 from stakescope.scratch import scratch_table
 
@@ -19,17 +30,24 @@ BLANKS = " \t\x0b\x0c\r"
 # An estimate within this many standard errors of the threshold is checked exactly.
 DOUBTED_ERRORS = 6
 
+# The most line hashes, of 8 bytes each, that are broadcast.
+BROADCAST_LINES = 4_000_000
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(BLANKS))
+
+
 def line_occurrences(docs: DataFrame, site: str = "source") -> DataFrame:
     """One row per line that is not blank: its document, ``site``, ``line_no`` and ``line_hash``."""
     return (
         docs.select(document_id(), text_hash(), F.col(site).cast("string").alias("site"), "text")
         .select(*DOCUMENT_KEY, "site", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
-        .withColumn("line", F.btrim("line", F.lit(BLANKS)))
+        .withColumn("line", _bare(F.col("line")))
         .where(F.col("line") != "")
         .select(*DOCUMENT_KEY, "site", "line_no", F.xxhash64("line").alias("line_hash"))
     )
@@ -59,8 +77,53 @@ def widespread_lines(occurrences: DataFrame, least_sites: int, precision: int =
     return estimated.unionByName(counted.withColumn("is_exact", F.lit(True)))
 
 
+def _with_removals(
+    rows: DataFrame, occurrences: DataFrame, widespread: DataFrame, broadcast_lines: int
+) -> DataFrame:
+    """Add to ``keyed_rows`` the numbers of the lines to be ``removed``.
+
+    The most widespread lines are broadcast, and found where a document is read. For all others a
+    Bloom filter is, and only the documents that may have one of those are shuffled and joined.
+    """
+    ranked = widespread.selectExpr("line_hash", "n_sites AS count")
+    is_broadcast = among_most_frequent(ranked, broadcast_lines)
+    others = ranked.where(~is_broadcast).select("line_hash")
+    listed = np.sort(ranked.where(is_broadcast).toArrow()["line_hash"].to_numpy())
+    shared = rows.sparkSession.sparkContext.broadcast((listed, KeyFilter.of(others)))
+
+    @F.arrow_udf("removed array<int>, is_settled boolean")
+    def look_up(line_hashes: pa.Array) -> pa.Array:
+        known, unlisted = shared.value
+        hashes = line_hashes.flatten().to_numpy()
+        offsets = offsets_of(line_hashes.value_lengths().fill_null(0).to_numpy())
+        found = np.flatnonzero(known.searchsorted(hashes) < known.searchsorted(hashes, "right"))
+        doubts = np.flatnonzero(unlisted.may_hold(hashes))
+        verdicts = {
+            "removed": lists(found.searchsorted(offsets), places(offsets)[found].astype(np.int32)),
+            "is_settled": np.diff(doubts.searchsorted(offsets)) == 0,
+        }
+        return pa.record_batch(verdicts).to_struct_array()
+
+    hashes = F.transform(_lines(F.col("row.text")), lambda line: F.xxhash64(_bare(line)))
+    # Marked so, the lookup is not repeated inside the filters that follow.
+    looked_up = rows.withColumn("found", look_up.asNondeterministic()(hashes))
+    looked_up = looked_up.select(*rows.columns, "found.*")
+    further = scratch_table(
+        occurrences.join(others, "line_hash", "left_semi")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_set("line_no").alias("further"))
+    )
+    joined = join_null_safe(looked_up.where("NOT is_settled"), further, DOCUMENT_KEY, "left")
+    joined = joined.selectExpr("row", "concat(removed, coalesce(further, array())) AS removed")
+    return looked_up.where("is_settled").select("row", "removed").union(joined)
+
+
 def remove_widespread_lines(
-    docs: DataFrame, least_sites: int = 5, site: str = "source", precision: int = 12
+    docs: DataFrame,
+    least_sites: int = 5,
+    site: str = "source",
+    precision: int = 12,
+    broadcast_lines: int = BROADCAST_LINES,
 ) -> DataFrame:
     """Remove from every ``text`` the lines that occur on at least ``least_sites`` distinct sites.
 
@@ -74,25 +137,20 @@ def remove_widespread_lines(
     """
     occurrences = scratch_table(line_occurrences(docs, site))
     widespread = scratch_table(widespread_lines(occurrences, least_sites, precision))
-    removals = scratch_table(
-        occurrences.join(widespread, "line_hash", "left_semi")
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_set("line_no").alias("removed"))
-    )
 
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
     text = F.col("row.text")
-    cleaned = F.when(F.isnull("removed"), text).otherwise(bind(_lines(text), rest))
+    cleaned = F.when(F.size("removed") == 0, text).otherwise(bind(_lines(text), rest))
     rows = keyed_rows(docs.drop("n_lines", "n_removed"))
     return (
-        join_null_safe(rows, removals, DOCUMENT_KEY, "left")
+        _with_removals(rows, occurrences, widespread, broadcast_lines)
         .select(
             F.col("row").withField("text", cleaned).alias("row"),
             F.zeroifnull(F.array_size(_lines(text))).cast("long").alias("n_lines"),
-            F.zeroifnull(F.array_size("removed")).cast("long").alias("n_removed"),
+            F.size("removed").cast("long").alias("n_removed"),
         )
         .select("row.*", "n_lines", "n_removed")
     )

@@ -1,11 +1,13 @@
 """Removing cross-site lines, on worked examples and where the sketches are inexact."""
 
+import pytest
+
 from stakescope.llm.line_spread import remove_widespread_lines, widespread_lines
 from tests.llm.corpus import assert_same, documents, odd_rows
 
 
-def cleaned(spark, rows, least_sites=3):
-    result = remove_widespread_lines(documents(spark, rows, "source"), least_sites)
+def cleaned(spark, rows, **options):
+    result = remove_widespread_lines(documents(spark, rows, "source"), least_sites=3, **options)
     return result.select("doc_id", "text", "n_lines", "n_removed", "site", "row").collect()
 
 
@@ -33,6 +35,13 @@ def test_only_distinct_real_sites_count(spark):
     assert_same(cleaned(spark, rows), [(*row, "extra", "extra") for row in expected])
 
 
+@pytest.mark.parametrize("broadcast_lines", [0, 1, 2])
+def test_lines_that_are_not_broadcast_are_removed_all_the_same(spark, broadcast_lines):
+    rows = [(n, f"everywhere\nown {n}" + "\nhere and there" * (n < 3), f"s{n}") for n in range(9)]
+    found = [row[:4] for row in cleaned(spark, rows * 2, broadcast_lines=broadcast_lines)]
+    assert_same(found, [(n, f"own {n}", 2 + (n < 3), 1 + (n < 3)) for n in range(9)] * 2)
+
+
 def test_odd_rows_without_boilerplate_stay_as_they_are(spark):
     rows = odd_rows()
     expected = [(key, it, 0 if it is None else it.count("\n") + 1, 0) for key, it in rows]
