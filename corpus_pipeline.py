@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from stakescope.llm import bpe, decontamination, jaccard, line_spread, quality
 from stakescope.llm.pieces import tokenizer_file
-from stakescope.llm.queries import WORD_VOCABULARY, read_table, token_digests
+from stakescope.llm.queries import WORD_VOCABULARY, read_table, rules_for, token_digests
 from stakescope.scratch import scratch_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
-    return quality.keep_good(docs)
+    return quality.keep_good(docs, rules_for(docs, sf_dir))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,14 +8,14 @@ Every row is judged by itself, so repeated rows and null ids need no care and an
 empty. A null text is empty and fails as too short. No measure is quadratic in a text's length.
 """
 
-import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakescope.llm.frames import bind, bounded_sample, whole_text
+from stakescope.llm.frames import bind, bounded_sample, document_id, whole_text
+from stakescope.scratch import scratch_table
 
 Measures = Mapping[str, Column]
 
@@ -27,6 +27,11 @@ INSULTS = (
     " scum scumbag stupid trash worthless"
 ).split()
 
+# A term is learned as abusive if toxic documents have it this many times as often as the others,
+# and if the log-likelihood ratio against chance is this high: about one chance in 20,000.
+LEAST_RATE_RATIO = 20
+LEAST_EVIDENCE = 10
+
 
 def _repeated_words(words: Column, length: int = 3) -> Column:
     """Count the words inside windows that occur twice or more; sorting puts those side by side."""
@@ -85,21 +90,94 @@ def _above(part: str, percent: int, whole: str) -> Callable[[Measures], Column]:
     return lambda m: 100 * m[part] > percent * m[whole]
 
 
-def dwells_on(terms: Sequence[str]) -> Callable[[Measures], Column]:
-    """Reject a text that has the terms or their plurals repeatedly, in over 0.5% of its words."""
-    pattern = rf"(?i)\b(?:{'|'.join(map(re.escape, terms))})s?\b"
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def dwells_on(terms: Iterable[str]) -> Callable[[Measures], Column]:
+    """Reject a text that has the terms or their plurals repeatedly, in over 0.5% of its words.
+
+    A term is one run of letters or digits, in any case. The cost does not grow with their number.
+    """
+    listed = sorted({term.lower() + ending for term in terms for ending in ("", "s")})
 
     def rejects(m: Measures) -> Column:
-        return F.regexp_count(m["text"], F.lit(pattern)) > F.greatest(m["n_words"] / 200, F.lit(1))
+        found = F.filter(_terms(m["text"]), lambda term: term.isin(listed))
+        return F.size(found) > F.greatest(m["n_words"] / 200, F.lit(1))
 
     return rejects
 
 
+def abuse_rule(more_terms: Iterable[str] = ()) -> Rule:
+    return Rule("abusive", dwells_on([*INSULTS, *more_terms]))
+
+
+def _labelled_terms(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
+    """The distinct ``terms`` and the ``toxic`` flag of at most ``sample_rows`` documents.
+
+    Texts with the same least hash of three terms count once. Otherwise the near copies of one
+    toxic text would make all of its rare words look abusive.
+    """
+
+    def least_window(terms: Column) -> Column:
+        return F.array_min(F.transform(terms, lambda _, i: F.xxhash64(F.slice(terms, i + 1, 3))))
+
+    verdicts = (
+        labels.select(document_id(), F.col("toxic").cast("boolean"))
+        .dropna()
+        .groupBy("doc_id")
+        .agg(F.bool_or("toxic").alias("toxic"))
+    )
+    lot = F.pmod(F.xxhash64("doc_id"), max(verdicts.count(), 1))
+    drawn = verdicts.where(lot < sample_rows).orderBy(lot, "doc_id").limit(sample_rows)
+    return (
+        docs.select(document_id(), whole_text())
+        .join(F.broadcast(drawn), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
+        .select("toxic", F.explode(F.array(_terms(F.col("text")))).alias("terms"))
+        .groupBy(least_window(F.col("terms")).alias("window"))
+        .agg(F.max(F.struct("toxic", F.array_distinct("terms").alias("terms"))).alias("example"))
+        .select("example.*")
+    )
+
+
+def learn_abusive_terms(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, most_terms: int = 1_000
+) -> list[str]:
+    """Return up to ``most_terms`` terms, in any language, that mark the documents called ``toxic``.
+
+    At most ``sample_rows`` labelled ids are drawn, by their hash, and each gives one whole text.
+    Null ids and labels are left out, and an id is toxic if any of its labels says so. The surest
+    terms come first, ties in sorted order. Without documents of both kinds nothing is learned.
+    """
+    examples = scratch_table(_labelled_terms(docs, labels, sample_rows))
+    of_each_kind = F.expr("count_if(toxic) AS bad"), F.expr("count_if(NOT toxic) AS good")
+    bad, good = examples.agg(*of_each_kind).first()
+    if not (bad and good):
+        return []
+
+    def surprise(kind: str, in_all: int) -> Column:
+        expected = F.expr("bad + good") * (in_all / (bad + good))
+        return F.when(F.col(kind) > 0, F.col(kind) * F.ln(F.col(kind) / expected)).otherwise(0)
+
+    evidence = surprise("bad", bad) + surprise("good", good)
+    telling = (
+        examples.select("toxic", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(*of_each_kind)
+        .where(F.col("bad") / bad >= LEAST_RATE_RATIO * F.col("good") / good)
+        .where(evidence >= LEAST_EVIDENCE)
+        .orderBy(evidence.desc(), "term")
+    )
+    return [row.term for row in telling.limit(most_terms).collect()]
+
+
 BASE_RULES = (
     Rule("too_short", lambda m: m["n_words"] < 50),
     Rule("repeated_phrases", _above("n_repeat_words", 50, "n_words")),
 )
-RULES = (
+FORM_RULES = (
     *BASE_RULES,
     Rule("odd_word_length", lambda m: ~F.try_divide(m["word_chars"], m["n_words"]).between(3, 10)),
     Rule("symbols", _above("n_symbols", 10, "n_words")),
@@ -108,8 +186,8 @@ RULES = (
     Rule("repeated_lines", _above("n_dup_lines", 50, "n_lines")),
     Rule("bullet_list", _above("n_bullet_lines", 90, "n_lines")),
     Rule("teasers", _above("n_ellipsis_lines", 30, "n_lines")),
-    Rule("abusive", dwells_on(INSULTS)),
 )
+RULES = (*FORM_RULES, abuse_rule())
 
 
 @dataclass(frozen=True)

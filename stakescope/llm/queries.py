@@ -18,6 +18,7 @@ from stakescope.llm.page_templates import extract_main_text
 from stakescope.llm.pieces import tokenizer_file
 from stakescope.llm.token_store import TokenStore
 from stakescope.scratch import new_folder
+from stakescope.sources.markers import exists
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -60,13 +61,21 @@ def cross_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 
 
+def rules_for(docs: DataFrame, data_dir: str) -> tuple[quality.Rule, ...]:
+    """The default quality rules. If the folder has ``labels``, they teach further abusive terms."""
+    if not exists(docs.sparkSession, f"{data_dir}/labels.parquet"):
+        return quality.RULES
+    terms = quality.learn_abusive_terms(docs, read_table(docs.sparkSession, data_dir, "labels"))
+    return (*quality.FORM_RULES, quality.abuse_rule(terms))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether they alone fail it, and whether all rules keep it."""
     report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     counts = {name: F.col(name) for name in report}
     base_failed = reduce(operator.or_, (rule.rejects(counts) for rule in quality.BASE_RULES))
-    return quality.judge_quality(docs, report=report).select(
+    return quality.judge_quality(docs, rules_for(docs, data_dir), report).select(
         "doc_id", *report, base_failed.alias("base_failed"), F.isnull("rejected_by").alias("kept")
     )
 

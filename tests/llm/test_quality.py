@@ -7,8 +7,10 @@ from random import Random
 from pyspark.sql import functions as F
 
 from stakescope.llm import quality, queries
+from stakescope.llm.frames import in_fold
 from stakescope.llm.quality import RULES, Rule
 from tests.llm.corpus import assert_same, documents, odd_rows, prose, spaced_words, stored_rows
+from tests.rows import frame
 
 REPORT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -93,3 +95,33 @@ def test_the_query_runs_no_python_and_agrees_with_the_labels(spark, sample_dir):
     clean = [rows[key] for key, good, toxic in labels if good and not toxic]
     assert all(row.kept or row.base_failed for row in clean)
     assert not any(rows[key].kept for key, good, _ in labels if not good)
+
+
+def test_only_terms_that_many_different_toxic_texts_share_are_learned(spark):
+    # The insults are made up for the test.
+    rng = Random(8)
+    copied = prose(rng, 200)
+    toxic = [f"{prose(rng, 60)} everyday Größkopf, {prose(rng, 9)} blorg!" for _ in range(12)]
+    toxic += [f"{copied} {n}" for n in range(30)]
+    texts = toxic + [f"everyday {prose(rng, 60)}" for _ in range(100)]
+    docs = documents(spark, [*enumerate(texts), *odd_rows()])
+    flags = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    flags += [(0, 0), (1, 1), (2, None), *[(doc_id, 0) for doc_id, _ in odd_rows()]]
+    labels = frame(spark, flags, "doc_id long, toxic long")
+
+    assert quality.learn_abusive_terms(docs, labels) == ["blorg", "größkopf"]
+    assert quality.learn_abusive_terms(docs, labels, most_terms=1) == ["blorg"]
+    assert quality.learn_abusive_terms(docs, labels, sample_rows=5) == []
+    assert quality.learn_abusive_terms(docs, labels.where("toxic = 1")) == []
+    assert quality.learn_abusive_terms(docs, labels.limit(0)) == []
+
+
+def test_learned_terms_catch_held_out_toxic_documents_in_other_languages(spark, large_dir):
+    docs, labels = (queries.read_table(spark, large_dir, it) for it in ("documents", "labels"))
+    held_out = in_fold(4, 3)
+    rule = quality.abuse_rule(quality.learn_abusive_terms(docs, labels.where(~held_out)))
+    unseen = docs.join(labels.where(held_out).where("quality = 1"), "doc_id")
+    rows = quality.apply_cascade(unseen, [rule]).select("toxic", "lang", "rejected_by").collect()
+    assert not any(row.rejected_by for row in rows if not row.toxic)
+    caught = [bool(row.rejected_by) for row in rows if row.toxic and row.lang != "en"]
+    assert sum(caught) >= 0.8 * len(caught) > 0
