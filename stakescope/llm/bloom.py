@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakescope.llm.arrays import ODD_MULTIPLIER, Batches, scramble
@@ -88,3 +88,18 @@ class KeyFilter:
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         return self.slices.masks(keys)[0] >> (keys & 7) & 1 == 1
+
+
+def split_by_keys(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part rows into those whose 64-bit ``key`` may be among ``keys``, and the rest.
+
+    Only the first part needs a join with ``keys``, so the rest is spared its shuffle. ``key`` must
+    not be null, and each part reads ``rows`` anew.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(KeyFilter.of(keys))
+
+    @F.arrow_udf("boolean")
+    def may_hold(hashes: pa.Array) -> pa.Array:
+        return pa.array(shared.value.may_hold(hashes.to_numpy()))
+
+    return rows.where(may_hold(key)), rows.where(~may_hold(key))

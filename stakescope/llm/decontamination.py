@@ -26,8 +26,17 @@ from stakescope.llm.arrays import (
     places,
     slices,
 )
-from stakescope.llm.bloom import KeyFilter
-from stakescope.llm.frames import bind, document_id, map_batches, text_hash, whole_text, without
+from stakescope.llm.bloom import KeyFilter, split_by_keys
+from stakescope.llm.frames import (
+    DOCUMENT_KEY,
+    bind,
+    document_id,
+    keyed_rows,
+    map_batches,
+    text_hash,
+    whole_text,
+)
+from stakescope.operators.joins import join_null_safe
 from stakescope.scratch import scratch_table
 
 # Words consist of ASCII letters and digits, and of all characters beyond ASCII.
@@ -206,4 +215,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """Return, unchanged, the rows that ``find_contamination`` does not call contaminated."""
     verdicts = find_contamination(docs, benchmark, window, least_percent)
-    return without(docs, verdicts.where("contaminated"))
+    unwanted = scratch_table(verdicts.where("contaminated").select(*DOCUMENT_KEY).distinct())
+    suspect, clean = split_by_keys(docs, text_hash(), unwanted.select("text_hash"))
+    cleared = join_null_safe(keyed_rows(suspect), unwanted, DOCUMENT_KEY, "left_anti")
+    return clean.union(cleared.select("row.*"))

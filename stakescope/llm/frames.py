@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakescope.llm.arrays import Batches
-from stakescope.operators.joins import join_null_safe
 from stakescope.scratch import new_folder, scratch_table
 from stakescope.sources.markers import write_file
 
@@ -88,12 +87,6 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), document_id(), text_hash())
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Drop the documents whose ``DOCUMENT_KEY`` is in ``unwanted``."""
-    keys = scratch_table(unwanted.select(*DOCUMENT_KEY).distinct())
-    return join_null_safe(keyed_rows(docs), keys, DOCUMENT_KEY, "left_anti").select("row.*")
-
-
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves ``fold`` modulo ``folds``; false for null."""
     return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(fold))

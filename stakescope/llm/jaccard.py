@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakescope.llm.arrays import Batches, lists, offsets_of, slices, tally
-from stakescope.llm.bloom import KeyFilter
+from stakescope.llm.bloom import KeyFilter, split_by_keys
 from stakescope.llm.frames import (
     count_keys,
     document_id,
@@ -329,15 +329,21 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep, unchanged, one row of each group: that with the smallest id.
 
     Rows without words form no group, so they all stay, but for repeats of the same id and text.
+    A row that leads its group and has no exact copy is seldom shuffled.
     """
-    groups = near_duplicate_groups(docs, similarity)
-    outranked = scratch_table(groups.where("NOT leads").select("text_hash").distinct())
+    contested = scratch_table(
+        near_duplicate_groups(docs, similarity)
+        .groupBy("text_hash", "leads")
+        .count()
+        .where("count > 1 OR NOT leads")
+    )
+    rivals, unrivalled = split_by_keys(docs, text_hash(), contested.select("text_hash"))
     has_words = whole_text().rlike(r"[^\x20\x09-\x0D]")
     identity = F.when(has_words, text_hash()).otherwise(F.xxhash64(document_id(), text_hash()))
-    return (
-        docs.select(F.struct("*").alias("row"), document_id(), identity.alias("text_hash"))
+    return unrivalled.union(
+        rivals.select(F.struct("*").alias("row"), document_id(), identity.alias("text_hash"))
         .groupBy("text_hash")
         .agg(F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id")).alias("row"))
-        .join(outranked, "text_hash", "left_anti")
+        .join(contested.where("NOT leads"), "text_hash", "left_anti")
         .select("row.*")
     )

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stakescope.llm.arrays import NOT_WHITE_SPACE, hashed_words, slices, tally
-from stakescope.llm.bloom import build_filter
+from stakescope.llm.bloom import build_filter, split_by_keys
 from stakescope.llm.frames import most_frequent
 from tests.llm.corpus import ascii_lower, spaced_words
 from tests.rows import frame
@@ -51,3 +51,11 @@ def test_a_sliced_filter_misses_nothing_and_knows_its_error_rate(spark):
     claims = np.unpackbits(built.masks(keys), axis=0, bitorder="little")
     assert claims[keys[:6_000] % 10, keys[:6_000]].all()
     assert np.allclose(claims[:, 6_000:].mean(axis=1), built.false_positive_rates(), atol=0.01)
+
+
+def test_a_split_loses_no_row_and_sets_aside_little_more_than_the_keys(spark):
+    rows = spark.range(-3_000, 3_000)
+    parts = split_by_keys(rows, rows["id"], rows.where("id % 10 = 0"))
+    possible, rest = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(possible + rest) == list(range(-3_000, 3_000))
+    assert all(key % 10 for key in rest) and len(possible) < 610

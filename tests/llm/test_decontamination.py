@@ -78,6 +78,15 @@ def test_exactly_a_twentieth_is_contaminated_and_the_rest_stays_unchanged(spark)
     assert_same(kept.collect(), documents(spark, [rows[1], rows[3]] * 2).collect())
 
 
+def test_clean_rows_stay_although_a_full_filter_suspects_them(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "KEY_FILTER_SLOT_BITS", 3)
+    item = prose(Random(-1), 13)
+    clean = [(n, prose(Random(n), 20)) for n in range(2, 60)]
+    rows = clean + [(n, f"{text} {item}") for n, text in clean]
+    kept = drop_contaminated(documents(spark, rows), benchmark(spark, [(0, item)]))
+    assert_same(kept.collect(), documents(spark, clean).collect())
+
+
 def test_either_table_may_be_empty(spark):
     assert list(verdicts(spark, [], [(1, "an item")])) == []
     assert list(verdicts(spark, [(1, "two words")], [])) == [(1, 2, [], [], False)]

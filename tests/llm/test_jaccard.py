@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stakescope.llm import jaccard, tiles
+from stakescope.llm import bloom, jaccard, tiles
 from stakescope.llm.tiles import Similarity
 from tests.llm.corpus import ascii_lower, assert_same, documents, odd_rows, prose, spaced_words
 
@@ -104,10 +104,14 @@ def test_a_crowd_of_near_copies_takes_one_intersection_each(monkeypatch):
     assert len(links) == len(calls) == 299
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("filter_bits", [3, 24])
+def test_one_row_of_each_group_stays(spark, monkeypatch, filter_bits):
+    monkeypatch.setattr(bloom, "KEY_FILTER_SLOT_BITS", filter_bits)
     text, other = prose(Random(1), 80), prose(Random(2), 80)
     kept = [(3, f"{text} more"), (8, other), (10, None), (11, ""), (12, "")]
     dropped = [(5, text), (None, text), (4, f"{text} more"), (8, other), (8, text.upper())]
+    kept += [(n, prose(Random(n), 20)) for n in range(100, 220)]
+    dropped += [(n + 200, prose(Random(n), 20)) for n in range(100, 160)]
     result = jaccard.drop_near_duplicates(documents(spark, dropped + kept))
     assert_same(result.collect(), documents(spark, kept).collect())
 
