@@ -57,10 +57,10 @@ def test_no_segmentation_is_cheaper_than_the_one_found(parts):
 
 def test_contexts_formats_and_their_limits(spark):
     examples = {
-        f'😀 Token" : "{HEX}"': [("assign", HEX), ("hex", HEX), ("strong", HEX)],
+        f'😀 Token" : "{HEX}"': [("assign", f'Token" : "{HEX}'), ("hex", HEX), ("strong", HEX)],
         f"x{ACCESS} {ACCESS[:-1]}": [("access", ACCESS)],
         f"{HEX[:23]} G{HEX[:24]}": [("hex", HEX[:24])],
-        "APIKEY=changeme secret=abcde": [("assign", "changeme")],
+        "APIKEY=changeme secret=abcde": [("assign", "APIKEY=changeme")],
         "token=token aaaaaaaa, ſecret=aaaaaaaa": [],
         f"db_pwd => '{RANDOM} two'": [("strong", f"{RANDOM} two")],
         f"My passphrase is {RANDOM}.": [("strong", RANDOM)],
@@ -76,6 +76,15 @@ def test_contexts_formats_and_their_limits(spark):
         assert [(it.kind, text[it.start : it.end]) for it in spans] == examples[text]
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    text = f"😀 api_key = '{ACCESS}' token=short Secret:{HEX}"
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = queries.secret_spans(spark, str(tmp_path)).collect()
+    base = ["assign:2:33", "access:13:33", "assign:47:86", "hex:54:86"]
+    assert row[:5] == (1, 2, 1, 1, hashlib.sha256(",".join(base).encode()).hexdigest())
+    assert [it for it in row.spans.split(",") if not it.startswith("strong")] == base
+
+
 def test_odd_rows_have_no_spans(spark):
     rows = odd_rows()
     assert_same(find_secrets(documents(spark, rows)).collect(), [(key, []) for key, _ in rows])
@@ -85,7 +94,7 @@ def test_odd_rows_have_no_spans(spark):
 def test_the_query_reports_the_planted_tokens_and_nothing_else(spark, sample_dir):
     expected = []
     for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text"):
-        values = [it.span(1) for it in re.finditer(r'(?i)token = "([0-9a-f]{6,})', text)]
+        values = [it.span() for it in re.finditer(r'(?i)token = "([0-9a-f]{6,})', text)]
         digests = [it.span() for it in re.finditer("[0-9a-f]+", text) if len(it[0]) >= 24]
         spans = [(*it, "assign") for it in values] + [(*it, "hex") for it in digests]
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in sorted(spans))
