@@ -18,6 +18,8 @@ from stakescope.functions.dates import epoch_date, epoch_of
 from stakescope.operators.components import connected_components
 from stakescope.operators.joins import lookup, union_all
 from stakescope.operators.ownership import linked_vote_keys, with_operator
+from stakescope.operators.periods import broadcast_calendar
+from stakescope.operators.ranking import rank_rows
 from stakescope.operators.staging import stage_rewards, stage_snapshots
 from stakescope.scratch import checkpoint
 from stakescope.session import run_together
@@ -114,7 +116,9 @@ def _reward_events(rewards: DataFrame) -> DataFrame:
     paid_epochs = (
         stage_rewards(rewards.where("block_timestamp IS NOT NULL"))
         .select(F.expr("pubkey AS vote_pubkey"), epoch_of("block_timestamp").alias("epoch"))
-        .distinct()
+        .groupBy("vote_pubkey")
+        .agg(F.collect_set("epoch").alias("epochs"))
+        .select("vote_pubkey", F.explode("epochs").alias("epoch"))
         .withColumn("missed", F.lead("epoch").over(history) - F.col("epoch") - 1)
         .withColumn("always_missed", F.min("missed").over(Window.partitionBy("vote_pubkey")))
     )
@@ -150,10 +154,11 @@ def behaviour_events(
 
 
 def incident_histories(events: DataFrame, validators: int) -> DataFrame:
-    """List each validator's incidents in order, with the ``chance`` that a stranger has each.
+    """Store each validator's incidents in order, with the ``chance`` that a stranger has each.
 
     The rarest event of an incident stands for it, as its events are not independent. An event
     that nobody else had is private bad luck and is left out. The calendar bounds a history.
+    Each validator gets a ``number`` and each event a ``code``, to stand for them in shuffles.
     """
     day, time = F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int")), F.pmod("hour", 24)
     name = F.format_string("%s %02d:00 %s", day.cast("string"), time, "kind")
@@ -163,60 +168,71 @@ def incident_histories(events: DataFrame, validators: int) -> DataFrame:
         .agg(F.expr(f"(count(*) - 1) / {max(validators - 1, 1)} AS chance"))
         .where(f"chance > 0 AND chance <= {NETWORK_SHARE}")
     )
+    coded = rank_rows(rarity, ["event"]).selectExpr("event", "chance", "int(rank) AS code")
     history = Window.partitionBy("vote_pubkey").orderBy("hour")
-    return (
-        lookup(events, rarity, "event")
-        .where("chance IS NOT NULL")
+    incident = "struct(rarest.event, rarest.chance, rarest.code)"
+    return checkpoint(
+        events.join(broadcast_calendar(coded), "event")
         .withColumn("is_new", F.col("hour") - F.lag("hour").over(history) > F.col("echo"))
         .withColumn("incident", F.count_if("is_new").over(history))
         .groupBy("vote_pubkey", "incident")
-        .agg(F.expr("min(struct(chance, event)) AS rarest"))
+        .agg(F.expr("min(struct(chance, event, code)) AS rarest"))
         .groupBy("vote_pubkey")
-        .agg(F.expr("sort_array(collect_list(struct(rarest.event, rarest.chance))) AS history"))
+        .agg(F.expr(f"sort_array(collect_list({incident})) AS history"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
 
 
 def _candidates(histories: DataFrame) -> DataFrame:
-    """Pair each holder of a fingerprint with one holder, drawn anew for every fingerprint."""
+    """Pair each holder of a fingerprint with one holder, drawn anew for every fingerprint.
+
+    A window holds one row per holder, and ``NETWORK_SHARE`` keeps the commonest events out.
+    """
     steps = [list(it) for it in combinations(range(1, FINGERPRINT_SPAN), 2)]
     runs = f"transform(history, (it, i) -> slice(history.event, i + 1, {FINGERPRINT_SPAN}))"
     prints = (
-        histories.select("vote_pubkey", F.explode(F.expr(runs)).alias("run"))
+        histories.select("vote_pubkey", "number", F.explode(F.expr(runs)).alias("run"))
         .withColumn("step", F.explode(F.lit(steps)))
         .where("step[1] < size(run)")
-        .selectExpr("vote_pubkey", "xxhash64(run[0], run[step[0]], run[step[1]]) AS fingerprint")
+        .withColumn("fingerprint", F.expr("xxhash64(run[0], run[step[0]], run[step[1]])"))
+        .selectExpr("number", "fingerprint", "xxhash64(vote_pubkey, fingerprint) AS draw")
     )
-    anchors = prints.groupBy("fingerprint").agg(
-        F.expr("min_by(vote_pubkey, xxhash64(vote_pubkey, fingerprint)) AS anchor"),
-        F.expr("count(*) AS holders"),
-    )
-    paired = lookup(prints, anchors.where("holders > 1"), "fingerprint")
-    both_ways = "stack(2, vote_pubkey, anchor, anchor, vote_pubkey) AS (vote_pubkey, partner)"
-    return paired.where("vote_pubkey <> anchor").selectExpr(both_ways).distinct()
+    holders = Window.partitionBy("fingerprint").orderBy("draw")
+    paired = prints.withColumn("anchor", F.first("number").over(holders))
+    both_ways = "stack(2, number, anchor, anchor, number) AS (number, partner_number)"
+    return paired.where("number <> anchor").selectExpr(both_ways).distinct()
 
 
-def weighed_pairs(histories: DataFrame) -> DataFrame:
+def weighed_pairs(histories: DataFrame, *carried: str) -> DataFrame:
     """Give candidate pairs their ``shared_events`` and, as ``evidence``, a log likelihood ratio.
 
     A partner in step has each of a validator's incidents with one unknown probability, and a
     stranger with the incident's own chance. For strangers the ratio averages 1, so it reaches x
     for at most one in x of them.
+
+    ``number`` and the ``carried`` columns come along, the partner's prefixed by ``partner_``.
     """
-    theirs = histories.selectExpr("vote_pubkey AS partner", "history.event AS theirs")
+    twins = {name: f"partner_{name}" for name in ("number", *carried)}
+    theirs = histories.selectExpr("vote_pubkey AS partner", "history.code AS theirs", *twins)
     as_stranger = """aggregate(history, 0D, (sum, it) ->
-        sum + ln(if(array_contains(theirs, it.event), it.chance, 1 - it.chance)))"""
-    in_step = """aggregate(sequence(1, size(shared)), -ln(size(history) + 1), (sum, hit) ->
-        sum + ln(hit / (size(history) - size(shared) + hit)))"""
+        sum + ln(if(array_contains(theirs, it.code), it.chance, 1 - it.chance)))"""
+    # As a lambda's argument, the hits are counted once even where a filter inlines all of this.
+    in_step = """transform(array(size(array_intersect(history.code, theirs))), hits ->
+        aggregate(sequence(1, hits), -ln(size(history) + 1), (sum, hit) ->
+            sum + ln(hit / (size(history) - hits + hit))))[0]"""
+    shared = "filter(history, it -> array_contains(theirs, it.code)).event"
+    # The full history is joined last, so that a pair is shuffled with only its partner's codes.
     return (
         _candidates(histories)
-        .join(histories, "vote_pubkey")
-        .join(theirs, "partner")
-        .withColumn("shared", F.array_intersect("history.event", "theirs"))
+        .join(theirs.withColumnsRenamed(twins), "partner_number")
+        .join(histories, "number")
         .selectExpr(
             "vote_pubkey",
             "partner",
             f"{in_step} - {as_stranger} AS evidence",
-            "array_join(shared, '; ') AS shared_events",
+            f"array_join({shared}, '; ') AS shared_events",
+            *twins,
+            *twins.values(),
         )
     )
 
@@ -237,32 +253,37 @@ def hidden_operator_groups(
     linked, histories = run_together(
         snapshots.sparkSession,
         lambda: linked_vote_keys(snapshots),
-        lambda: checkpoint(incident_histories(checkpoint(events), validators)),
+        lambda: incident_histories(checkpoint(events), validators),
+    )
+    labelled = lookup(histories, linked.toDF("vote_pubkey", "operator"), "vote_pubkey")
+    matches = checkpoint(
+        weighed_pairs(labelled, "operator")
+        .where("(operator = partner_operator) IS NOT TRUE")
+        .where(F.col("evidence") >= math.log(validators * odds))
+        .select("number", "partner_number", "evidence", "shared_events")
     )
-    convincing = weighed_pairs(histories).where(F.col("evidence") >= math.log(validators * odds))
-    partners = with_operator(convincing, linked, "partner").withColumnRenamed("operator", "other")
-    matches = checkpoint(with_operator(partners, linked, "vote_pubkey").where("operator <> other"))
 
-    groups = connected_components(matches.select("vote_pubkey", "partner"))
-    evidence = matches.groupBy("vote_pubkey").agg(
-        F.expr("max(struct(evidence, shared_events)) AS best")
+    groups = connected_components(matches.select("number", "partner_number"))
+    evidence = matches.groupBy("number").agg(F.expr("max(struct(evidence, shared_events)) AS best"))
+    matched = (
+        histories.select("vote_pubkey", "number")
+        .join(groups.toDF("number", "component"), "number")
+        .join(evidence, "number", "left")
     )
     members = checkpoint(
-        with_operator(keys, linked, "vote_pubkey")
-        .join(evidence, "vote_pubkey", "left")
-        .join(groups.toDF("vote_pubkey", "component"), "vote_pubkey", "left")
-        .withColumn("component", F.coalesce("component", "vote_pubkey"))
+        with_operator(keys, linked, "vote_pubkey").join(matched, "vote_pubkey", "left")
     )
-    sizes = members.groupBy("component").agg(
+    grouped = members.where("component IS NOT NULL")
+    sizes = grouped.groupBy("component").agg(
         F.expr("min(vote_pubkey) AS group_id"),
         F.expr("count(*) AS group_size"),
         F.expr("count(DISTINCT operator) AS known_operators"),
     )
     return lookup(members, sizes, "component").selectExpr(
         "vote_pubkey",
-        "group_id",
-        "group_size",
-        "known_operators",
+        "coalesce(group_id, vote_pubkey) AS group_id",
+        "coalesce(group_size, 1) AS group_size",
+        "coalesce(known_operators, 1) AS known_operators",
         "best.shared_events",
         f"{validators - 1} * exp(-best.evidence) AS chance_of_match",
     )

@@ -1,6 +1,7 @@
 """The fitted models: accuracy on held-out data, no use of the future, and odd input."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import permutations
@@ -211,6 +212,25 @@ def test_evidence_equals_that_found_by_brute_force(spark):
     assert all(row.evidence == pytest.approx(expected[row[:2]]) for row in found)
 
 
+def test_fingerprints_are_shuffled_without_keys_and_pairs_without_event_names(
+    spark, configure, capsys
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(key, hour, 7, "outage") for key in "ab" for hour in (0, 10, 30)]
+    table = frame(spark, rows, "vote_pubkey string, hour long, echo int, kind string")
+    pairs = weighed_pairs(incident_histories(table, 40))
+    pairs.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+
+    (prints,) = [columns for columns in shuffled if "fingerprint" in columns]
+    assert "vote_pubkey" not in prints
+    paired = [columns for columns in shuffled if "partner" in columns]
+    assert paired and not any("history" in columns for columns in paired)
+    shared = "1970-01-01 00:00 outage; 1970-01-01 10:00 outage; 1970-01-02 06:00 outage"
+    found = pairs.select("vote_pubkey", "partner", "shared_events").collect()
+    assert sorted(found) == [("a", "b", shared), ("b", "a", shared)]
+
+
 def test_groups_survive_missed_and_unrelated_incidents_and_few_are_false(spark, land):
     rng, hours = Random(1), range(0, 3_000, 10)
     outages = {f"solo{n}": rng.sample(hours, 9) for n in range(400)}
