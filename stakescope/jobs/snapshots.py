@@ -44,9 +44,13 @@ class Runs:
 
 
 def adopt_history(earlier: DataFrame, workspace: Workspace) -> None:
-    """Start the history from existing snapshots, unless the warehouse already has one."""
+    """Start the history from existing snapshots, unless the warehouse already has one.
+
+    The rows are not shuffled: each task writes one file for every date that it reads.
+    """
     if not workspace.warehouse.has(HISTORY):
-        workspace.warehouse.replace(HISTORY, _by_date(earlier), "snapshot_date")
+        declared = earlier.to(StructType.fromDDL(schemas.SNAPSHOTS))
+        workspace.warehouse.replace(HISTORY, declared, "snapshot_date")
 
 
 def read_history(workspace: Workspace) -> DataFrame:

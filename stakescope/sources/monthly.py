@@ -1,13 +1,20 @@
 """A layout for chain tables in which a date range or one validator is cheap to read."""
 
+import logging
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stakescope.functions.amounts import exact_sum
 from stakescope.functions.dates import utc_month
 from stakescope.operators.ranking import sliced
 from stakescope.sources.stores import Store
 
+log = logging.getLogger(__name__)
+
 
 def write_by_month(store: Store, name: str, rows: DataFrame, cluster_by: Sequence[str]) -> int:
     """Replace a table by the rows, partitioned by ``block_month`` and sorted within it.
@@ -16,7 +23,40 @@ def write_by_month(store: Store, name: str, rows: DataFrame, cluster_by: Sequenc
     lookup to few of them. A very frequent key spans several files instead of filling one task.
     Undated rows get a partition of their own. The table is read back with ``block_month``, which
     time filters prune by and no model passes on.
+
+    A month that is already stored with just these rows keeps its files, so moving a window on by
+    a week does not sort all of it again. Returns the rows of the whole table.
     """
     monthly = rows.withColumn("block_month", utc_month("block_timestamp"))
+    comparable = store.is_laid_out_as(name, monthly.schema, "block_month", cluster_by)
+    kept = _months_to_keep(store, name, monthly) if comparable else {}
+    if kept:
+        monthly = monthly.where(F.isnull("block_month") | ~F.col("block_month").isin(*kept))
     clustered = sliced(monthly, "block_month", *cluster_by).drop("slice")
-    return store.replace(name, clustered, "block_month", sort_by=cluster_by)
+    write = store.revise if kept else store.replace
+    return write(name, clustered, "block_month", sort_by=cluster_by) + sum(kept.values())
+
+
+def _months_to_keep(store: Store, name: str, monthly: DataFrame) -> dict[str, int]:
+    """Give the dated months whose stored rows equal the new ones, each with its number of rows.
+
+    None is kept if a stored month has to go, which only replacing the whole table brings about.
+    """
+    try:
+        stored = _digests(store.read(name))
+    except (Py4JJavaError, PySparkException):
+        log.warning("%s cannot be read and is written anew", store.path(name))
+        return {}
+    new = _digests(monthly)
+    if stored.keys() - new.keys():
+        return {}
+    return {month: digest[0] for month, digest in stored.items() if month and digest == new[month]}
+
+
+def _digests(monthly: DataFrame) -> dict[str | None, tuple]:
+    """Give each month's number of rows, and a checksum of all their values in any row order."""
+    # The hash skips nulls, so it has to be told in which columns they stand.
+    row_hash = F.xxhash64(*monthly.columns, *map(F.isnull, monthly.columns))
+    hashed = monthly.select("block_month", row_hash.alias("row_hash"))
+    months = hashed.groupBy("block_month").agg(F.count("*"), exact_sum("row_hash"))
+    return {month: (rows, checksum) for month, rows, checksum in months.collect()}

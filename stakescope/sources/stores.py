@@ -14,8 +14,9 @@ from stakescope.sources.markers import Marker, claim, partition_folder
 log = logging.getLogger(__name__)
 
 # Options for writing and reading each format. JSON keeps its nulls, and bad records stop a load.
+# Keys and hashes are random text, which Zstandard shortens by a quarter and Snappy not at all.
 _FORMAT_OPTIONS = {
-    "parquet": {},
+    "parquet": {"compression": "zstd"},
     "json": {"ignoreNullFields": "false", "mode": "FAILFAST"},
 }
 
@@ -45,6 +46,14 @@ class Store:
     def has(self, name: str) -> bool:
         return self._marker(name).is_set()
 
+    def is_laid_out_as(
+        self, name: str, schema: StructType, partition_by: str, sort_by: Sequence[str]
+    ) -> bool:
+        """Tell whether a table is finished, and has just these columns, partitions and order."""
+        layout = self._marker(name).read() or {}
+        stored = [layout.get(it) for it in ("schema", "partition_by", "sort_by")]
+        return stored == [schema.jsonValue(), partition_by, list(sort_by)]
+
     def replace(
         self,
         name: str,
@@ -63,6 +72,11 @@ class Store:
         """Replace the partitions that occur in ``rows`` and leave the others as they are."""
         return self._write(name, rows, partition_by, form, "overwrite", "dynamic")
 
+    def revise(self, name: str, rows: DataFrame, partition_by: str, sort_by: Sequence[str]) -> int:
+        """Replace the partitions in ``rows`` as one step, during which the table is unfinished."""
+        self._marker(name).unset()
+        return self._write(name, rows, partition_by, "parquet", "overwrite", "dynamic", sort_by)
+
     def empty_partition(self, name: str, value: str) -> None:
         """Replace one partition by no rows, which ``replace_partitions`` has no way to express."""
         layout = self._layout(name)
@@ -147,7 +161,7 @@ class Store:
             .partitionBy(*partitions)
             .save(self.path(name), mode=mode)
         )
-        self._finish(name, rows, partition_by, form)
+        self._finish(name, rows, partition_by, form, sort_by)
         count = written.get["rows"]
         log.info("Wrote %d rows to %s", count, self.path(name))
         return count
@@ -156,13 +170,20 @@ class Store:
         return Marker(self.spark, f"{self.path(name)}/_FINISHED")
 
     def _finish(
-        self, name: str, rows: DataFrame, partition_by: str | None, form: str, **options: str
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None,
+        form: str,
+        sort_by: Sequence[str] = (),
+        **options: str,
     ) -> None:
         if not self.has(name):
             self._marker(name).write(
                 form=form,
                 options={**_FORMAT_OPTIONS[form], **options},
                 partition_by=partition_by,
+                sort_by=list(sort_by),
                 schema=rows.schema.jsonValue(),
             )
 

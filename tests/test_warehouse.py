@@ -3,13 +3,17 @@
 import re
 from datetime import date
 
-from stakescope.jobs import chain, database, ledger, models, prices, weekly
+import pyarrow.parquet as pq
+import pytest
+
+from stakescope.jobs import chain, database, ledger, models, prices, snapshots, weekly
 from stakescope.operators.blocks import dedupe_blocks
 from stakescope.operators.staging import during, stage_blocks, within_window
 from stakescope.settings import ExtractWindow
 from stakescope.sources.landed import Landed
+from stakescope.sources.stores import IncompleteTable
 from tests.comparison import assert_same_rows
-from tests.faults import file_versions
+from tests.faults import Stopped, file_versions, stop_at_marker
 from tests.rows import at, block, price, reward, snapshot
 from tests.test_execution_plans import executed_plan
 
@@ -48,6 +52,56 @@ def test_the_second_week_replaces_the_first_and_the_views_follow(spark, land, wo
     assert found["raw_block_rewards"] == ("table", 3, 2)
 
 
+def test_a_load_writes_only_the_months_that_differ(land, workspace):
+    def load_rewards(rows, run_date):
+        landed, window = land(block_rewards=rows), ExtractWindow(run_date)
+        chain.extract(landed, workspace, chain.REWARDS, window)
+        expected = within_window(landed.rewards, window).collect()
+        assert chain.load(workspace, chain.REWARDS) == len(expected)
+        stored = workspace.warehouse.read(chain.REWARDS.raw, chain.REWARDS.schema)
+        assert_same_rows(stored.collect(), expected)
+        return file_versions(f"{workspace.warehouse.path(chain.REWARDS.raw)}/block_month=2026-02")
+
+    days = ["2026-01-05", "2026-01-20", "2026-02-10", "2026-03-10", "2026-04-01", "2026-04-05"]
+    rows = [reward("a", day, 2) for day in days]
+    february = load_rewards(rows, date(2026, 4, 2))
+    late = reward("b", "2026-03-11", None, commission=5)
+    moved = reward("b", "2026-03-11", None, post_balance=5)
+    for extra in ([], [], [late], [moved], [moved] * 2, [late] * 2):
+        assert load_rewards(rows + extra, date(2026, 4, 9)) == february
+    load_rewards(rows, date(2026, 5, 7))
+
+
+def test_a_load_mends_a_stopped_load_and_an_unreadable_month(land, workspace):
+    rows = [reward("a", day, 2) for day in ("2026-02-10", "2026-03-10", "2026-03-11")]
+    load(land(block_rewards=rows[:2]), workspace)
+    chain.extract(land(block_rewards=rows), workspace, chain.REWARDS, ExtractWindow())
+    with pytest.raises(Stopped), stop_at_marker(1):
+        chain.load(workspace, chain.REWARDS)
+    with pytest.raises(IncompleteTable):
+        workspace.warehouse.read(chain.REWARDS.raw)
+    assert chain.load(workspace, chain.REWARDS) == 3
+
+    # The damage to this file is made up for the test.
+    min(file_versions(workspace.warehouse.path(chain.REWARDS.raw))).write_text("spoiled")
+    assert chain.load(workspace, chain.REWARDS) == 3
+    assert len(workspace.warehouse.read(chain.REWARDS.raw).collect()) == 3
+
+
+def test_every_copy_of_a_load_is_compressed_with_zstandard(land, workspace):
+    load(land(block_rewards=[reward("a", "2026-03-10", 2)]), workspace)
+    for store in (workspace.staging, workspace.lake, workspace.warehouse):
+        (path,) = file_versions(store.path(chain.REWARDS.raw))
+        assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_history_is_adopted_by_the_tasks_that_read_it(land, workspace):
+    part = land(validator_snapshots=[snapshot("a")]).snapshots
+    snapshots.adopt_history(part.union(part), workspace)
+    assert_same_rows(snapshots.read_history(workspace).collect(), part.collect() * 2)
+    assert len(file_versions(workspace.warehouse.path(snapshots.HISTORY))) == 2
+
+
 def test_the_database_s_views_equal_the_models(spark, awkward_dir, workspace):
     load(Landed(spark, awkward_dir), workspace)
     database.publish(workspace.warehouse, "lasting")
