@@ -30,6 +30,16 @@ def slices(batches: Batches, size: int = MEGABYTE, column: str = "text") -> Batc
                 yield batch.slice(start, end - start)
 
 
+def releasing_memory(batches: Batches) -> Batches:
+    """Pass ``batches`` on, and then give the memory that was freed back to the system.
+
+    A Python worker outlives its task, and its allocators would keep their peak while it waits.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

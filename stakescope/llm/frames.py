@@ -13,7 +13,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakescope.llm.arrays import Batches
+from stakescope.llm.arrays import Batches, releasing_memory
 from stakescope.scratch import new_folder, scratch_table
 from stakescope.sources.markers import write_file
 
@@ -48,7 +48,7 @@ def supply_package(spark: SparkSession) -> None:
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
     supply_package(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    return frame.mapInArrow(lambda batches: releasing_memory(function(batches)), schema)
 
 
 def count_keys(frame: DataFrame, count: Callable[[Batches], Batches]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Tokenizing a corpus piece by piece, so that a word which recurs is encoded once."""
 
 import os
+from array import array
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
@@ -17,11 +18,13 @@ from stakescope.llm.arrays import (
     text_bytes,
 )
 
-# A worker's cache has 64 MB of slots, and starts afresh when its ids pass their own limit.
+# A worker's cache has 8 MB of slots, and by default 32 MB for ids together with their keys.
 CACHE_SLOT_BITS = 21
 CACHED_ID_BYTES = 32 * MEGABYTE
 LONGEST_CACHED = 23
-SLICE_BYTES = 2 * MEGABYTE
+
+# Encoding takes some tens of bytes of working memory for each byte of a slice.
+SLICE_BYTES = MEGABYTE // 2
 
 # The bytes with which white space outside ASCII begins in UTF-8.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -56,28 +59,38 @@ class PieceEncoder:
     """Cuts texts at their ``piece_starts`` and has only the unfamiliar pieces encoded.
 
     ``encode_pieces`` must give the same ids for a text as for its pieces in turn. A slot of the
-    cache holds a short piece's own bytes, so a hit is exact, and the row that has its ids.
+    cache holds only the number of a row. The row has the ids and, as its key, a short piece's own
+    bytes, so a hit is exact. Rows are appended in place, and the cache starts afresh when they
+    pass ``cached_bytes``.
     """
 
-    def __init__(self, encode_pieces: Callable[[pa.Array], pa.Array], openers: np.ndarray):
+    def __init__(
+        self,
+        encode_pieces: Callable[[pa.Array], pa.Array],
+        openers: np.ndarray,
+        cached_bytes: int | None = None,
+    ):
         self._encode_pieces = encode_pieces
         self._openers = openers
+        self._cached_bytes = CACHED_ID_BYTES if cached_bytes is None else cached_bytes
         self._forget()
 
     def _forget(self) -> None:
-        self._cache = np.zeros((1 << CACHE_SLOT_BITS, 4), np.uint64)
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        """Point every slot to row 0, which has no ids and a key that matches no piece."""
+        self._slots = np.zeros(1 << CACHE_SLOT_BITS, np.int32)
+        self._keys, self._offsets, self._ids = array("Q", [0, 0, 0]), array("i", [0, 0]), array("i")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of each text; a null text has none."""
-        if self._ids.nbytes > CACHED_ID_BYTES:
+        held = sum(len(it) * it.itemsize for it in (self._keys, self._offsets, self._ids))
+        if held > self._cached_bytes:
             self._forget()
         offsets, data = text_bytes(texts)
         is_cut = piece_starts(data, self._openers)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         rows = self._rows(data, cuts)
-        ids = self._ids.take(rows)
+        ids = lists(np.asarray(self._offsets), np.asarray(self._ids)).take(rows)
         return lists(ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)], ids.values)
 
     def _rows(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -90,14 +103,26 @@ class PieceEncoder:
         key[2] |= lengths.view(np.uint64) << 56
         mixed = (key[2] * ODD_MULTIPLIER + key[1]) * ODD_MULTIPLIER + key[0]
         slots = (scramble(mixed) >> (64 - CACHE_SLOT_BITS)).view(np.int64)
-        *cached, rows = self._cache.take(slots, axis=0).T
+        rows = self._slots.take(slots)
+        cached = np.asarray(self._keys).reshape(-1, 3).take(rows, axis=0).T
         fits = lengths <= LONGEST_CACHED
         known = fits & (cached[0] == key[0]) & (cached[1] == key[1]) & (cached[2] == key[2])
 
         missing = np.flatnonzero(~known)
         fresh = cut(data, cuts).take(missing).dictionary_encode()
-        rows[missing] = len(self._ids) + fresh.indices.to_numpy()
-        self._ids = pa.concat_arrays([self._ids, self._encode_pieces(fresh.dictionary)])
+        encoded, numbers = self._encode_pieces(fresh.dictionary), fresh.indices.to_numpy()
+        keys = np.empty((len(encoded), 3), np.uint64)
+        keys[numbers] = np.column_stack([part[missing] for part in key])
+        rows[missing] = self._append(keys, encoded) + numbers
         kept = missing[fits[missing]]
-        self._cache[slots[kept]] = np.column_stack([part[kept] for part in (*key, rows)])
+        self._slots[slots[kept]] = rows[kept]
         return rows
+
+    def _append(self, keys: np.ndarray, encoded: pa.ListArray) -> int:
+        """Add a row for each key and its ids, and return the number of the first."""
+        first = len(self._offsets) - 1
+        ends = len(self._ids) + np.cumsum(encoded.value_lengths().to_numpy(), dtype=np.int32)
+        self._keys.frombytes(keys.tobytes())
+        self._offsets.frombytes(ends.tobytes())
+        self._ids.frombytes(encoded.flatten().cast(pa.int32()).to_numpy().tobytes())
+        return first

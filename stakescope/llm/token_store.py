@@ -41,6 +41,9 @@ BLOCKS = (
 SHARDS = "shard int, tokens_before long"
 DICTIONARY = "content binary, sha256 string, id_bytes int"
 
+# Unfamiliar words are most of the work of writing, so a worker remembers some 1.5 million.
+CACHED_BYTES = 72 * MEGABYTE
+
 # Frames are compressed already. Small row groups and pages keep a single lookup cheap.
 BLOCK_FILES = {
     "compression": "none",
@@ -114,7 +117,7 @@ class _Serializer:
             covered = offsets_of(widths[ids.values.to_numpy()])
             return lists(np.searchsorted(covered, offsets), ids.values)
 
-        return PieceEncoder(encode_pieces, self._openers)
+        return PieceEncoder(encode_pieces, self._openers, CACHED_BYTES)
 
     def __getstate__(self) -> dict:
         """Each worker builds an encoder of its own."""
